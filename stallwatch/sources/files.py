@@ -1,0 +1,57 @@
+"""The little that the library needs from a file system, through Hadoop so that any cluster store works."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly `path`."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    system, resolved = _resolve(spark, path)
+    return system.isFile(resolved)
+
+
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes stored in the files and under the folders that match a pattern."""
+    system, resolved = _resolve(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(resolved) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    system, resolved = _resolve(spark, path)
+    system.mkdirs(resolved)
+
+
+def mark(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty marker file into a folder: one step that either happens or doesn't."""
+    system, resolved = _resolve(spark, f"{folder}/{marker}")
+    system.create(resolved).close()
+
+
+def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The names of the folders directly under `parent` that hold a marker file."""
+    system, pattern = _resolve(spark, f"{escape_glob(parent)}/*/{marker}")
+    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller created itself during this run."""
+    system, resolved = _resolve(spark, folder)
+    system.delete(resolved, True)
