@@ -1,15 +1,20 @@
 """Reading JSON that may be cut off, wrapped or mistyped, without ever failing a task.
 
-`parse_object` reads only the members it is asked for. A member declared `string` is read leniently, as its
-text. A member declared `variant` keeps its JSON type, for the strict readers `integer`, `number`, `text`
-and `text_list`.
+`parse_object` reads only the members it is asked for, and a mistyped one is null without affecting the rest.
+Numeric types are strict: quoted digits aren't a number, and a fraction isn't an integer. `string` is lenient
+and gives the text of any value; `strict_members` and `strict_values` accept only real strings.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The types that need a variant to be read strictly, and what such a variant may hold.
+_VARIANT_KINDS = {"string": "'STRING'", "array<string>": "'ARRAY<STRING>', 'ARRAY<VOID>'"}
+
 
 def parse_object(document: Column, members: str) -> Column:
     """A struct of `members` (DDL), or null unless `document` is exactly one well-formed JSON object.
@@ -21,25 +26,20 @@ def parse_object(document: Column, members: str) -> Column:
     return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
 
 
-def integer(member: Column) -> Column:
-    """The member if it is a JSON integer of at most 64 bits, else null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
-
+def strict_members(types: Mapping[str, str]) -> str:
+    """The DDL to give `parse_object` for members that are to be read by `strict_values`."""
+    return ", ".join(f"{name} {'variant' if kind in _VARIANT_KINDS else kind}" for name, kind in types.items())
 
-def number(member: Column) -> Column:
-    """The member as a double if it is a JSON number, else null; quoted digits are not a number."""
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
 
+def strict_values(parsed: str, types: Mapping[str, str]) -> dict[str, Column]:
+    """The members of the struct `parsed` in their `types`; null where the JSON holds anything else."""
 
-def text(member: Column) -> Column:
-    """The member if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    def value(member: str, kind: str) -> str:
+        if kind not in _VARIANT_KINDS:
+            return member
+        return f"if(schema_of_variant({member}) IN ({_VARIANT_KINDS[kind]}), try_cast({member} AS {kind}), NULL)"
 
-
-def text_list(member: Column) -> Column:
-    """The member if it is a JSON array of strings (possibly empty), else null."""
-    return F.when(F.schema_of_variant(member).isin("ARRAY<STRING>", "ARRAY<VOID>"), member.try_cast("array<string>"))
+    return {name: F.expr(value(f"{parsed}.{name}", kind)) for name, kind in types.items()}
 
 
 def member_json(document: Column, parsed: Column, name: str) -> Column:
@@ -48,5 +48,10 @@ def member_json(document: Column, parsed: Column, name: str) -> Column:
     That reading is already JSON unless the member is itself a string, which loses its quotes. Only
     documents where this may have happened are parsed a second time.
     """
-    exact = F.nullif(F.to_json(parse_object(document, f"{name} variant")[name]), F.lit("null"))
+    exact = F.to_json(parse_object(document, f"{name} variant")[name])
     return F.when(parsed[name].isNotNull() & document.rlike(rf'"{name}"\s*:\s*"'), exact).otherwise(parsed[name])
+
+
+def has_member(document: Column, parsed: Column, name: str) -> Column:
+    """Whether the object has a member at all, even one that `parsed` read as null because it is null or mistyped."""
+    return parsed[name].isNotNull() | (parsed.isNotNull() & F.array_contains(F.json_object_keys(document), name))

@@ -103,6 +103,23 @@ def window_openings(clock: str, length: int) -> GroupScan:
     return scan
 
 
+def path_ends(node: str, parent: str) -> GroupScan:
+    """Each row's first ancestor that isn't an earlier row of its group, and the steps to it."""
+
+    def scan(table: pa.Table, bounds: list[int]) -> list[pa.Array]:
+        nodes, ends = table[node].to_numpy().tolist(), table[parent].to_numpy().tolist()
+        steps = [1] * len(nodes)
+        for start, end in pairwise(bounds):
+            row_of = {}
+            for row in range(start, end):
+                if (above := row_of.get(ends[row])) is not None:
+                    ends[row], steps[row] = ends[above], steps[above] + 1
+                row_of[nodes[row]] = row
+        return [pa.array(ends, pa.int64()), pa.array(steps, pa.int64())]
+
+    return scan
+
+
 def remembered_counts(item: str, clock: str, window: int, memory: int) -> GroupScan:
     """Per row, the remembered rows in the `window` up to its time, and whether it is remembered at the end.
 

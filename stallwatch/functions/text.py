@@ -1,5 +1,7 @@
 """Words, shingles and MinHash signatures of a listing's whole text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,18 +17,18 @@ def listing_words() -> Column:
     return F.expr("regexp_extract_all(lower(concat(title, ' ', description)), '[a-z0-9]+', 0)")
 
 
-def _each_shingle(words: Column, convert) -> Column:
+def _each_shingle(words: Column, combine: Callable[..., Column]) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - rules.SHINGLE_WORDS, F.lit(0)))
 
     def shingle(start: Column) -> Column:
-        return convert(F.concat_ws(" ", *(F.get(words, start + step) for step in range(rules.SHINGLE_WORDS))))
+        return combine(F.get(words, start), *(F.get(words, start + step) for step in range(1, rules.SHINGLE_WORDS)))
 
     return F.array_distinct(F.transform(starts, shingle))
 
 
 def shingles(words: Column) -> Column:
     """The distinct word triples; a shorter text is one shingle. `words` should be an evaluated column."""
-    return _each_shingle(words, lambda shingle: shingle)
+    return _each_shingle(words, lambda *triple: F.concat_ws(" ", *triple))
 
 
 def shingle_hashes(words: Column) -> Column:

@@ -36,7 +36,7 @@ def from_epoch_ms(millis: Column) -> Column:
 
 def epoch_us(moment: Column) -> Column:
     """Epoch microseconds of a time."""
-    return ((moment - literal(_EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", moment - literal(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_ms(moment: Column) -> Column:
@@ -64,5 +64,7 @@ def from_iso_date_time(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, rf"({_CLOCK})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"(:\d\d:\d\d(\.\d+)?)$", "$1Z")
     micros = F.unix_micros(with_zone.try_cast("timestamp"))
-    well_formed = text.rlike(rf"^{_DATE}{_CLOCK}(:\d\d(\.\d+)?)?{_ZONE}?\z")
-    return F.when(well_formed, F.timestamp_add("MICROSECOND", micros, literal(_EPOCH)))
+    return F.when(text.rlike(rf"^{_DATE}{_CLOCK}:\d\d(\.\d+)?Z\z"), text.try_cast("timestamp_ntz")).when(
+        text.rlike(rf"^{_DATE}{_CLOCK}(:\d\d(\.\d+)?)?{_ZONE}?\z"),
+        F.timestamp_add("MICROSECOND", micros, literal(_EPOCH)),
+    )

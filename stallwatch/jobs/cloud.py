@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.plans import cloud
-from stallwatch.sources import files
+from stallwatch import files
 from stallwatch.sources.lake import append_by_hour, one_file_per_task, read_folders
 from stallwatch.tasks import Tasks
 from stallwatch.workspace import materialize

@@ -15,6 +15,7 @@ from stallwatch.plans.reconciliation import current_cutoffs, reconcile
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.tables import AppendTable
 from stallwatch.tasks import Tasks
+from stallwatch.workspace import scratch_space
 
 RESULTS = """topic string, kafka_events bigint, s3_events bigint, s3_duplicates bigint, warehouse_events bigint,
     pending_events bigint, mismatch bigint, status string, run_at timestamp_ntz"""
@@ -61,6 +62,7 @@ class BatchCycle:
             if number:
                 time.sleep(interval_seconds)
             try:
-                self.run()
+                with scratch_space(self.warehouse.spark):
+                    self.run()
             except Exception:
                 log.exception("batch cycle failed")

@@ -14,7 +14,7 @@ from stallwatch.operators.joins import lookup
 from stallwatch.operators.timeline import Timeline
 from stallwatch.plans.core import RISK_EVENT_ID
 from stallwatch.plans.staging import SOURCE_POSITION
-from stallwatch.sources import files
+from stallwatch import files
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
 from stallwatch.sources.tables import KeyedTable

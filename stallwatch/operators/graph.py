@@ -1,30 +1,35 @@
-"""Graph algorithms that need a logarithmic number of passes, each ending in a reliable checkpoint."""
+"""Graph algorithms that need a logarithmic number of passes, each of which ends in a written table."""
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions import kernels
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.scans import scan_groups
+from stallwatch.operators.timeline import BLOCK, Timeline
 from stallwatch.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` linked to another by `edges` (`a`, `b`), with a `component` label that is one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label of its lowest-ranked
-    neighbour or its own, which leaves a smaller graph of labels. Ranks are the ids in the first pass, which
-    folds a star around its smallest id at once, and fresh hashes afterwards, which shortens long chains.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): under fresh random ranks, each node steps to its
+    lowest neighbour and on to that one's lowest, and takes the lower of the two as its label. That folds a star
+    of any size at once, shortens a chain by a constant factor, and leaves a smaller graph of labels.
     """
     edges = materialize(edges.select("a", "b").where("a != b"))
     passes = []
-    for number in count():
-        if edges.isEmpty():
-            break
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        rank_a, rank_b = (F.xxhash64(F.lit(number), end) if number else F.col(end) for end in "ab")
-        lower = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
-        labels = materialize(ends.groupBy("node").agg(F.min_by(lower, F.least(rank_a, rank_b)).alias("component")))
+    while not edges.isEmpty():
+        rank = f"xxhash64({len(passes)}, {{}})".format
+        steps = (
+            edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(neighbour, {rank('neighbour')}) AS near"))
+        )
+        two_steps = lookup(steps, steps.selectExpr("node AS near", "near AS far"), ["near"])
+        labels = materialize(two_steps.selectExpr("node", f"if({rank('near')} < {rank('far')}, near, far) AS component"))
         passes.append(labels)
         contracted = _relabelled(_relabelled(edges, "a", labels), "b", labels).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -40,19 +45,27 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return lookup(rows, renamed, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def roots(parents: DataFrame) -> DataFrame:
-    """For each `node` with a `parent` in a forest, its `root` and its `depth` below it, by pointer jumping."""
-    reached = materialize(parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived"))
-    while not reached.where("NOT arrived").isEmpty():
-        onward = reached.selectExpr("node AS root", "root AS beyond", "depth AS further", "arrived AS arrives")
-        jumped = lookup(reached.where("NOT arrived"), onward, ["root"], "left").selectExpr(
-            "node",
-            "coalesce(beyond, root) AS root",
-            "depth + coalesce(further, 0) AS depth",
-            "coalesce(arrives, true) AS arrived",
-        )
-        reached = materialize(reached.where("arrived").unionByName(jumped))
-    return reached.drop("arrived")
+def roots(parents: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the `root` and `depth` of each `node` with a `parent`, in a forest whose parents come first in `order`.
+
+    Each block of that order first follows the paths within it. Pointer jumping is then left with only the
+    nodes through which paths enter a block, so one long chain costs little more than a scan.
+    """
+    parents = materialize(parents).withColumn("forest", F.lit(0))
+    blocks = Timeline(parents, ["forest"], order).with_blocks(parents)
+    shortened = materialize(scan_groups(blocks, [BLOCK], order, kernels.path_ends("node", "parent"), "root bigint, depth bigint"))
+
+    def jumped(paths: DataFrame, known: DataFrame) -> DataFrame:
+        onward = known.selectExpr("node AS root", "root AS beyond", "depth AS further", "arrived AS arrives")
+        longer = {"root": "coalesce(beyond, root)", "depth": "depth + zeroifnull(further)", "arrived": "arrives IS NOT FALSE"}
+        joined = lookup(paths, onward, ["root"], "left")
+        return joined.withColumns({name: F.expr(value) for name, value in longer.items()}).select(*paths.columns)
+
+    entered = shortened.join(shortened.selectExpr("root AS node").distinct(), "node", "semi")
+    entered = materialize(entered.selectExpr("node", "root", "depth", "false AS arrived"))
+    while not entered.where("NOT arrived").isEmpty():
+        entered = materialize(entered.where("arrived").unionByName(jumped(entered.where("NOT arrived"), entered)))
+    return jumped(shortened, entered).drop("forest", BLOCK)
 
 
 def walk(starts: DataFrame, steps: DataFrame) -> DataFrame:

@@ -56,6 +56,7 @@ def _entries(sets: DataFrame, limit: Fraction) -> DataFrame:
     frequencies = postings.groupBy("bucket").count().where("count > 1")
     shared = (
         lookup(postings, frequencies, ["bucket"])
+        .repartition("key")
         .groupBy("key")
         .agg(
             F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS rarest_first"),

@@ -14,13 +14,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows`, in which one key may dominate, to a `table` with few rows per key. Null keys match.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and nothing
-    relies on the join's partitioning, which rules out joins next to an aggregation on the same key. Adding
-    the key's hash to the join keys gives the join shuffles of its own, so that it can always be split.
+    relies on the join's partitioning, which rules out joins next to an aggregation on the same key. Joining on
+    the keys' hash gives the join shuffles of its own, so that it can always be split, and one number to sort by.
     """
     theirs = [f"_their_{key}" for key in keys]
-    equal = [F.col(key).eqNullSafe(F.col(their)) for key, their in zip(keys, theirs)]
-    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, [F.xxhash64(*keys) == F.xxhash64(*theirs), *equal], how).drop(*theirs)
+    # Written with AND, these would become join keys too.
+    equal = ", ".join(f"{key} <=> {their}" for key, their in zip(keys, theirs))
+    condition = F.expr(f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)}) AND least({equal}, true)")
+    return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(*theirs)
 
 
 def sized(table: DataFrame) -> DataFrame | None:

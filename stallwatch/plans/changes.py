@@ -14,12 +14,12 @@ from stallwatch.operators.frames import with_evaluated
 
 _LISTING_TEXTS = ("category", "subcategory", "location", "title", "description")
 _ROW_MEMBERS = {
-    **dict.fromkeys(("listing_id", "seller_id", "interaction_id", "image_phash"), js.integer),
-    **dict.fromkeys((*_LISTING_TEXTS, "phone", "created_at"), js.text),
-    "price": js.number,
+    **dict.fromkeys(("listing_id", "seller_id", "interaction_id", "image_phash"), "bigint"),
+    **dict.fromkeys((*_LISTING_TEXTS, "phone", "created_at"), "string"),
+    "price": "double",
 }
-_IMAGE = f"struct<{', '.join(f'{name} variant' for name in _ROW_MEMBERS)}>"
-_ENVELOPE = f"op variant, source struct<ts_ms variant>, before {_IMAGE}, after {_IMAGE}"
+_IMAGE = f"struct<{js.strict_members(_ROW_MEMBERS)}>"
+_ENVELOPE = f"op variant, source struct<ts_ms bigint>, before {_IMAGE}, after {_IMAGE}"
 
 # What the detector needs of a message, and the error of one that lacks it.
 _LISTING_RULES = {
@@ -36,6 +36,7 @@ _SELLER_RULES = {
     "NOT has_after OR seller_id IS NOT NULL": "seller_id is not an integer",
     "NOT has_after OR phone IS NOT NULL": "phone is not text",
 }
+_NOT_AN_OBJECT = "value is not a JSON object"
 _AFTER_IS_ROW = {"has_after OR get_json_object(message_value, '$.after') IS NULL": "after is not an object"}
 
 _IS_VALID_LISTING = f"topic = '{schemas.LISTINGS_TOPIC}' AND error IS NULL"
@@ -57,24 +58,20 @@ def decode(messages: DataFrame) -> DataFrame:
     Messages of other topics and those without a value are left out. Works on streams too.
     """
     changes = messages.where(F.col("topic").isin(*schemas.CHANGE_TOPICS) & F.col("message_value").isNotNull())
-    changes = with_evaluated(changes, envelope=js.parse_object(F.col("message_value"), _ENVELOPE))
-    row = F.expr("coalesce(envelope.after, envelope.before)")
-    members = {name: read(row[name]) for name, read in _ROW_MEMBERS.items()}
-    members["created_text"] = members.pop("created_at")
-    changes = with_evaluated(
-        changes,
-        is_object=F.expr("envelope IS NOT NULL"),
-        has_before=F.expr("envelope.before IS NOT NULL"),
-        has_after=F.expr("envelope.after IS NOT NULL"),
-        op=js.text(F.col("envelope.op")),
-        source_ts_ms=js.integer(F.col("envelope.source.ts_ms")),
-        price_before=js.number(F.col("envelope.before.price")),
-        **members,
-    )
-    changes = with_evaluated(changes, created_at=times.from_iso_date_time(F.col("created_text")))
-    return changes.withColumns({"error": _error(), "event_ts": times.from_epoch_ms(F.col("source_ts_ms"))}).drop(
-        "envelope", "is_object", "created_text"
+    changes = with_evaluated(changes, envelope=js.parse_object(F.col("message_value"), _ENVELOPE)).selectExpr(
+        "*",
+        "coalesce(envelope.after, envelope.before) AS row",
+        "envelope.before IS NOT NULL AS has_before",
+        "envelope.after IS NOT NULL AS has_after",
+        "envelope.source.ts_ms AS source_ts_ms",
+        "envelope.before.price AS price_before",
     )
+    members = js.strict_values("envelope", {"op": "string"}) | js.strict_values("row", _ROW_MEMBERS)
+    moments = {
+        "created_at": times.from_iso_date_time(F.col("created_at")),
+        "event_ts": times.from_epoch_ms(F.col("source_ts_ms")),
+    }
+    return with_evaluated(changes.withColumns(members).withColumns(moments), error=_error()).drop("envelope", "row")
 
 
 def _error() -> Column:
@@ -83,7 +80,7 @@ def _error() -> Column:
         for topic, rules in ((schemas.LISTINGS_TOPIC, _LISTING_RULES), (schemas.SELLERS_TOPIC, _SELLER_RULES))
         for rule, error in (_AFTER_IS_ROW | rules).items()
     ]
-    return F.expr(f"CASE WHEN NOT is_object THEN 'value is not a JSON object' {' '.join(cases)} END")
+    return F.expr(f"CASE WHEN envelope IS NULL THEN '{_NOT_AN_OBJECT}' {' '.join(cases)} END")
 
 
 def uniform_changes(changes: DataFrame) -> DataFrame:
@@ -118,12 +115,12 @@ def with_raw_members(rows: DataFrame, value: str) -> DataFrame:
 
     Also adds the parsed `envelope`, which is null unless the value is a JSON object.
     """
-    members = "op string, source variant, before string, after string, event_ts_ms variant"
+    members = "op string, source struct<ts_ms bigint>, before string, after string, event_ts_ms bigint"
     document, envelope = F.col(value), F.col("envelope")
     return with_evaluated(rows, envelope=js.parse_object(document, members)).withColumns(
         {
             "op": envelope["op"],
-            "source_ts_ms": js.integer(F.try_variant_get(envelope["source"], "$.ts_ms", "variant")),
+            "source_ts_ms": envelope["source"]["ts_ms"],
             "before_json": js.member_json(document, envelope, "before"),
             "after_json": js.member_json(document, envelope, "after"),
         }
@@ -135,18 +132,17 @@ def with_archive_form(messages: DataFrame) -> DataFrame:
 
     A change is split into its members; any other object, such as a risk record, goes whole into `after_json`.
     """
-    is_change = F.expr("envelope.source IS NOT NULL")
-    is_object = F.expr("envelope IS NOT NULL")
+    is_change = js.has_member(F.col("message_value"), F.col("envelope"), "source")
     arrival = times.from_epoch_ms(F.col("kafka_ts_ms"))
-    return with_raw_members(messages, "message_value").withColumns(
-        {
-            "op": F.when(is_change, F.col("op")),
-            "key_json": F.expr("nullif(message_key, '')"),
-            "source_ts_ms": F.when(is_change, F.col("source_ts_ms")).otherwise(js.integer(F.col("envelope.event_ts_ms"))),
-            "before_json": F.when(is_change, F.col("before_json")),
-            "after_json": F.when(is_change, F.col("after_json")).when(is_object, F.col("message_value")),
-            "dt": arrival.cast("date"),
-            "hour": F.hour(arrival),
-            "error": F.when(~is_object, "value is not a JSON object"),
-        }
-    ).drop("envelope")
+    columns = {
+        "op": F.expr("if(is_change, op, NULL)"),
+        "key_json": F.expr("nullif(message_key, '')"),
+        "source_ts_ms": F.expr("if(is_change, source_ts_ms, envelope.event_ts_ms)"),
+        "before_json": F.expr("if(is_change, before_json, NULL)"),
+        "after_json": F.expr("if(is_change, after_json, nvl2(envelope, message_value, NULL))"),
+        "dt": arrival.cast("date"),
+        "hour": F.hour(arrival),
+        "error": F.expr(f"nvl2(envelope, NULL, '{_NOT_AN_OBJECT}')"),
+    }
+    members = with_raw_members(messages, "message_value").withColumn("is_change", is_change)
+    return members.withColumns(columns).drop("envelope", "is_change")

@@ -18,6 +18,7 @@ RAW_ROWS = """request_id string, record_index int, sequence_number string, op st
 ALERTS = """request_id string, record_index int, sequence_number string, listing_id bigint, seller_id bigint,
     risk_score double, flags array<string>, status string, dt date, hour int"""
 
+_PRICED = {"listing_id": "bigint", "seller_id": "bigint", "category": "string", "location": "string", "price": "double"}
 _RAW_COLUMNS = (*RECORD_ID, "sequence_number", "op", "source_ts_ms", "before_json", "after_json", "dt", "hour")
 
 
@@ -68,11 +69,8 @@ def raw_rows(opened: DataFrame) -> DataFrame:
 
 def price_alerts(raw: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """`ALERTS` for created or updated listings priced far from their benchmark: the one check that needs no state."""
-    members = {"listing_id": js.integer, "seller_id": js.integer, "category": js.text, "location": js.text, "price": js.number}
-    image = js.parse_object(F.col("after_json"), ", ".join(f"{name} variant" for name in members))
-    listings = with_evaluated(raw.where("op IN ('c', 'u')"), image=image).withColumns(
-        {name: read(F.col(f"image.{name}")) for name, read in members.items()}
-    )
+    image = js.parse_object(F.col("after_json"), js.strict_members(_PRICED))
+    listings = with_evaluated(raw.where("op IN ('c', 'u')"), image=image).withColumns(js.strict_values("image", _PRICED))
     flagged = against_benchmark(listings, benchmarks).where("price_flag IS NOT NULL")
     return with_score(flagged.withColumn("flags", F.array("price_flag"))).select(
         *RECORD_ID, "sequence_number", "listing_id", "seller_id", "risk_score", "flags", "status", "dt", "hour"

@@ -42,12 +42,12 @@ def snapshot_rows(table: DataFrame, topic: str, exported_at: datetime) -> DataFr
 def apply_listing_changes(listings: DataFrame, lake: DataFrame) -> DataFrame:
     """`listings` after the lake's inserts, updates and deletes; each listing's last change decides."""
     values = [field for field in listings.schema if field.name != "listing_id"]
-    members = ", ".join(["listing_id variant", *(f"{field.name} string" for field in values)])
+    members = ", ".join(["listing_id bigint", *(f"{field.name} string" for field in values)])
     changes = with_evaluated(
         lake.where(f"topic = '{schemas.LISTINGS_TOPIC}' AND op IN ('c', 'r', 'u', 'd')"),
         image=js.parse_object(F.coalesce("after_json", "before_json"), members),
     )
-    converted = {"listing_id": js.integer(F.col("image.listing_id"))}
+    converted = {"listing_id": F.col("image.listing_id")}
     for field in values:
         text = F.col(f"image.{field.name}")
         is_time = field.dataType.typeName() == "timestamp_ntz"

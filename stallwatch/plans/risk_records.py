@@ -12,15 +12,15 @@ from stallwatch.functions.scoring import in_flag_order, risk_score, risk_status
 from stallwatch.operators.frames import last_per_key, with_evaluated
 
 _MEMBERS = {
-    "listing_id": js.integer,
-    "seller_id": js.integer,
-    "risk_score": js.number,
-    "flags": js.text_list,
-    "status": js.text,
-    "source_partition": lambda member: js.integer(member).try_cast("int"),
-    "source_offset": js.integer,
-    "event_ts_ms": js.integer,
-    "latency_ms": js.integer,
+    "listing_id": "bigint",
+    "seller_id": "bigint",
+    "risk_score": "double",
+    "flags": "array<string>",
+    "status": "string",
+    "source_partition": "int",
+    "source_offset": "bigint",
+    "event_ts_ms": "bigint",
+    "latency_ms": "bigint",
 }
 
 
@@ -63,9 +63,9 @@ def with_message(records: DataFrame) -> DataFrame:
 
 def from_lake(lake: DataFrame) -> DataFrame:
     """The lake's risk messages with their place in the log; missing and mistyped members are null."""
-    record = js.parse_object(F.col("after_json"), ", ".join(f"{name} variant" for name in _MEMBERS))
+    record = js.parse_object(F.col("after_json"), js.strict_members(_MEMBERS))
     messages = with_evaluated(lake.where(F.col("topic") == schemas.RISK_TOPIC), record=record)
-    typed = with_evaluated(messages, **{name: read(F.col(f"record.{name}")) for name, read in _MEMBERS.items()})
+    typed = with_evaluated(messages, **js.strict_values("record", _MEMBERS))
     event_ts = times.from_epoch_ms(F.col("event_ts_ms")).alias("event_ts")
     return typed.select(*schemas.LOG_ORDER, *_MEMBERS, event_ts).drop("event_ts_ms")
 

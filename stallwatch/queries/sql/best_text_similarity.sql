@@ -1,6 +1,6 @@
 -- Each new listing's highest exact similarity to an earlier one; null if there is none to compare with.
 WITH shingled AS (
-    SELECT *, regexp_extract_all(lower(title || ' ' || description), '[a-z0-9]+') AS words,
+    SELECT *, regexp_extract_all(lower(replace(title || ' ' || description, 'İ', 'i̇')), '[a-z0-9]+') AS words,
         list_distinct([coalesce(array_to_string(words[n:n + 2], ' '), '') FOR n IN range(1, greatest(len(words) - 1, 2))])
             AS shingles
     FROM new_listings

@@ -11,7 +11,7 @@ from stallwatch import schemas
 from stallwatch.operators.frames import local_rows
 from stallwatch.operators.joins import lookup, sized
 from stallwatch.session import setting, shuffle_partitions
-from stallwatch.sources import files
+from stallwatch import files
 
 LAKE_FOLDER = ("topic", "dt", "hour")
 

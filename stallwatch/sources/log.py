@@ -3,7 +3,6 @@
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.operators.frames import local_rows
 from stallwatch.session import setting
-from stallwatch.sources import files
+from stallwatch import files
 from stallwatch.workspace import materialize
 
 EXTENT = "topic string, kafka_partition int, low_offset bigint, high_offset bigint"
@@ -131,6 +130,7 @@ class Replay(FileSource):
         self.inbox = inbox.rstrip("/")
         self.slices = slices or math.ceil(files.size(spark, files.escape_glob(self.path)) / self.batch_bytes)
         self._in_place = self.slices <= 1 and not files.exists(spark, self.inbox)
+        self._extent = super().extent(None) if self._in_place else materialize(super().extent(None))
 
     def stream(self) -> DataFrame:
         if self._in_place:
@@ -151,11 +151,7 @@ class Replay(FileSource):
             files.mark(self.spark, folder, _CONSUMED)
 
     def extent(self, progress: dict | None) -> DataFrame:
-        return super().extent(progress) if self._in_place else self._fixed_extent
-
-    @cached_property
-    def _fixed_extent(self) -> DataFrame:
-        return materialize(super().extent(None))
+        return self._extent
 
     def _last_end(self, marker: str) -> int:
         names = files.marked_folders(self.spark, self.inbox, marker)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stallwatch.operators.frames import local_rows
 from stallwatch.operators.joins import lookup, sized
-from stallwatch.sources import files
+from stallwatch import files
 from stallwatch.workspace import materialize
 
 _COMPLETE = "_COMPLETE"

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable
 from stallwatch.tasks import Tasks
-from stallwatch.workspace import materialize
+from stallwatch.workspace import materialize, scratch_space
 
 
 class Batch:
@@ -77,5 +77,5 @@ class StreamJob:
         return self.source.extent(json.loads(progress.json) if progress else None)
 
     def _attempt(self, rows: DataFrame, batch_id: int) -> None:
-        with Tasks(self.spark) as tasks:
+        with scratch_space(self.spark), Tasks(self.spark) as tasks:
             self.process(materialize(rows) if self.source.remote else rows, Batch(batch_id, tasks))

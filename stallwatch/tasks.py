@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ class Tasks:
 
     def submit(self, function: Callable, *args) -> Future:
         """Start `function(*args)` in the caller's job group, so that cancelling the caller cancels it too."""
-        future = self._pool.submit(inheritable_thread_target(self._spark)(function), *args)
+        future = self._pool.submit(copy_context().run, inheritable_thread_target(self._spark)(function), *args)
         self._futures.append(future)
         return future
 

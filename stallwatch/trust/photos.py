@@ -117,13 +117,13 @@ class ListingPhotos:
     def lineage(self) -> DataFrame:
         """Each listing's parent, the last earlier listing with a matching photo, and the root of that chain."""
         timeline, rooms = self._rooms()
-        parents = materialize(
+        parents = (
             timeline.latest(rooms, last_shown=F.expr("if(shown = 1, struct(at, listing_id), NULL)"))
             .where("shown = 0 AND last_shown IS NOT NULL")
-            .groupBy(F.col("listing_id").alias("node"))
+            .groupBy("at", F.col("listing_id").alias("node"))
             .agg(F.expr("max(last_shown).listing_id AS parent"))
         )
-        traced = parents.join(graph.roots(parents), "node").withColumnRenamed("node", "listing_id")
+        traced = graph.roots(parents, ["at", "node"]).withColumnRenamed("node", "listing_id")
         return self._listings.join(traced, "listing_id", "left").selectExpr(
             "listing_id", "parent AS parent_id", "coalesce(root, listing_id) AS root_id", "zeroifnull(depth) AS depth"
         )
@@ -141,14 +141,14 @@ def reposts_after_delete(lake: DataFrame) -> DataFrame:
 
     Of several such deletes, the latest is reported.
     """
-    members = ("listing_id", "seller_id", "image_phash")
+    members = "listing_id bigint, seller_id bigint, image_phash bigint"
     changes = with_evaluated(
         lake.where(f"topic = '{schemas.LISTINGS_TOPIC}' AND op IN ('c', 'd')"),
-        image=js.parse_object(F.expr("if(op = 'c', after_json, before_json)"), ", ".join(f"{m} variant" for m in members)),
+        image=js.parse_object(F.expr("if(op = 'c', after_json, before_json)"), members),
     )
     sightings = materialize(
-        with_evaluated(changes, **{name: js.integer(F.col(f"image.{name}")) for name in members})
-        .selectExpr(*POSITION, "listing_id", "seller_id", "image_phash AS phash", "source_ts_ms AS at", "int(op = 'd') AS shown")
+        changes.selectExpr(*POSITION, "image.*", "source_ts_ms AS at", "int(op = 'd') AS shown")
+        .withColumnRenamed("image_phash", "phash")
         .dropna()
         .distinct()
     )

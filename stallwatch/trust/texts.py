@@ -106,11 +106,11 @@ class ListingTexts:
         """
         slices = F.ceil(F.col("copies") / setting(text_pairs.sparkSession, "bucketRows"))
         copied = self._distinct.where("copies > 1")
-        copies = self._copies.select("id", "listing", F.pmod(F.xxhash64("listing"), slices).alias("slice"))
+        copies = materialize(self._copies.select("id", "listing", F.pmod(F.xxhash64("listing"), slices).alias("slice")))
         pairs = text_pairs.selectExpr("a.id AS a", "b.id AS b", "similarity", "false AS same_text").unionByName(
             copied.selectExpr("id AS a", "id AS b", "1D AS similarity", "true AS same_text")
         )
-        each_slice = copied.select("id", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+        each_slice = copies.select("id", "slice").distinct()
         for side in "ab":
             sliced = lookup(pairs.withColumn("id", F.col(side)), each_slice, ["id"], "left")
             pairs = lookup(sliced, copies, ["id", "slice"], "left").withColumn(side, F.coalesce("listing", side))

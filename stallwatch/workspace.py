@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch import files
+
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -26,6 +33,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once and cut their lineage, by writing them to the shared folder as a table.
+
+    Unlike a checkpoint, a table can be read by column and tells the optimizer its real size. A checkpoint keeps
+    the estimate of the plan behind it, which in a loop of joins grows until planning itself stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    _scratch_folders.get([]).append(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block when it ends, so that a long-running job leaves no trail."""
+    folders: list[str] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            files.remove_own_folder(spark, folder)
