@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.operators import offsets
 from stallwatch.operators.frames import totals, union_all
-from stallwatch.plans.exports import snapshot_rows
-from stallwatch.plans.quality import Export
+from stallwatch.plans.exports import Export, snapshot_rows
 from stallwatch.sources.lake import LAKE_FOLDER, Lake
 from stallwatch.workspace import materialize
 

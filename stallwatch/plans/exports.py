@@ -1,6 +1,7 @@
 """Between a database export and the change log, in both directions."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ SNAPSHOT_ROW_ID = "if(kafka_partition = -2, kafka_offset, kafka_offset ^ shiftle
 _ROW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
+class Export(NamedTuple):
+    """The three tables of a database export."""
+
+    sellers: DataFrame
+    listings: DataFrame
+    listing_interactions: DataFrame
+
+
 def snapshot_rows(table: DataFrame, topic: str, exported_at: datetime) -> DataFrame:
     """An exported table, keyed by its first column, as lake rows with op r.
 

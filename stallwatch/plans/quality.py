@@ -1,7 +1,6 @@
 """Data tests on the warehouse, and the source database's constraints on an export."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from stallwatch import rules, schemas
 from stallwatch.operators.frames import local_rows, totals, union_all
 from stallwatch.operators.joins import lookup
 from stallwatch.plans import core, marts
+from stallwatch.plans.exports import Export
 
 # The column of each model that must be unique and never null.
 KEYS = {
@@ -66,15 +66,6 @@ def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([passing, *findings]).groupBy(*_TEST).agg(*totals("failures")).withColumn("status", status)
 
 
-@dataclass(frozen=True)
-class Export:
-    """The three tables of a database export."""
-
-    sellers: DataFrame
-    listings: DataFrame
-    listing_interactions: DataFrame
-
-
 # What each exported table's columns must satisfy; `has_parent` tells whether the referenced row exists.
 EXPORT_RULES = {
     "sellers": {"seller_type": f"seller_type IN {schemas.SELLER_TYPES}"},

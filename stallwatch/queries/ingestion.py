@@ -11,7 +11,7 @@ from stallwatch.operators.offsets import offset_words
 from stallwatch.plans import changes, cloud, exports, quality, reconciliation
 from stallwatch.queries import defaults
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
-from stallwatch.sources.dataset import read_table, stream_table
+from stallwatch.sources.dataset import read_export, read_table, stream_table
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming.archiver import Archiver
@@ -19,10 +19,6 @@ from stallwatch.streaming.intake import PoisonFilter
 from stallwatch.workspace import materialize, new_folder
 
 
-def _export(spark: SparkSession, data_dir: str) -> quality.Export:
-    return quality.Export(*(read_table(spark, data_dir, name) for name in ("sellers", "listings", "listing_interactions")))
-
-
 def _working_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A copy of the dataset's lake in topic, date and hour folders, for the jobs that change a lake."""
     lake = Lake(spark, new_folder(spark, "lake"))
@@ -68,13 +64,13 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_bootstrap(spark: SparkSession, data_dir: str, exported_at: datetime = defaults.EXPORTED_AT) -> DataFrame:
     """Start a lake from the database export and read its snapshot rows back."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    lake_upkeep.bootstrap(lake, _export(spark, data_dir), exported_at)
+    lake_upkeep.bootstrap(lake, read_export(spark, data_dir), exported_at)
     return lake.read().selectExpr("topic", f"{exports.SNAPSHOT_ROW_ID} AS row_id", "op", "source_ts_ms", "key_json", "after_json")
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported rows that break one of the source's rules, and count them per rule."""
-    export = _export(spark, data_dir)
+    export = read_export(spark, data_dir)
     violations = SnapshotTable(spark, new_folder(spark, "violations")).replace(quality.export_violations(export))
     return quality.violation_summary(export, violations)
 

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "bucketRows": 512,
     # A lake folder with more rows than this is written by several tasks.
     "fileRows": 500_000,
+    # The most rows in a file of intermediate results, so that one task's fan-out is read back by many.
+    "stepFileRows": 250_000,
     # Stored bytes per core that one micro-batch reads.
     "batchBytesPerCore": 128 << 20,
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import schemas
+from stallwatch.plans.exports import Export
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
 from stallwatch.workspace import new_folder
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def read_export(spark: SparkSession, folder: str) -> Export:
+    """The tables of the database export."""
+    return Export(*(read_table(spark, folder, name) for name in Export._fields))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> FileSource:
     """One of `schemas.TABLES` as a stream, in no particular order."""
     return FileSource(spark, table_path(folder, name), schemas.TABLES[name])

@@ -84,8 +84,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr(*columns)
 
 
-def send_to_kafka(servers: str, messages: DataFrame) -> None:
-    """Produce keyed messages to their topics, at least once."""
+def send_to_kafka(servers: str, batch_id: int, messages: DataFrame) -> None:
+    """Produce a batch of keyed messages to their topics; a repeated batch is sent again."""
     to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 

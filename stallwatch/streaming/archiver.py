@@ -1,6 +1,6 @@
 """The archiver: stores every log message in the lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,11 @@ from stallwatch.streaming.progress import Progress
 from stallwatch.workspace import materialize
 
 
+def archiver_progress(spark: SparkSession, root: str) -> Progress:
+    """The offsets and metrics of the archiver that keeps its state under `root`."""
+    return Progress(spark, root, "archiver", schemas.ARCHIVER_GROUP)
+
+
 class Archiver(StreamJob):
     """Appends messages to `lake` at least once, and keeps the tables `dead_letters` and `progress`.
 
@@ -28,7 +33,7 @@ class Archiver(StreamJob):
         super().__init__(source, root)
         self.lake = lake
         self.dead_letters = AppendTable(self.spark, f"{self.root}/dead_letters", DEAD_LETTERS)
-        self.progress = Progress(self.spark, self.root, "archiver", schemas.ARCHIVER_GROUP)
+        self.progress = archiver_progress(self.spark, self.root)
         self._cutoffs = None
         if offset_snapshots is not None:
             reading = materialize(latest_reading(offset_snapshots))

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import files
+from stallwatch.session import setting
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -41,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     _scratch_folders.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", setting(spark, "stepFileRows")).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
