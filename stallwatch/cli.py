@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,7 @@ def cycle(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the lake into few files without repeated messages."""
-    return lake_upkeep.compact(Lake(spark, options.lake))
+    return lake_upkeep.compact(Lake(spark, options.lake), options.since)
 
 
 def bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     cycling.add_argument("--schema", default=ANALYTICS_SCHEMA, help="catalog schema to publish to")
     for repeating in (*consumers, cycling):
         repeating.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this interval")
-    command(compact, "lake")
+    command(compact, "lake").add_argument("--since", type=date.fromisoformat, help="first day to rewrite")
     command(bootstrap, "export", "exported-at", "lake")
     command(backfill, "export", "benchmarks", "table")
     command(cloud, "deliveries", "benchmarks", "store")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.plans import cloud
 from stallwatch import files
-from stallwatch.sources.lake import append_by_hour, one_file_per_task, read_folders
+from stallwatch.plans import cloud
+from stallwatch.sources.lake import append_by_hour, arrange_for_files, read_folders
 from stallwatch.tasks import Tasks
 from stallwatch.workspace import materialize
 
@@ -28,7 +28,8 @@ class HourlyRecords:
             first_day, last_day = records.agg(F.min("dt"), F.max("dt")).first()
             stored = self.read().where(F.col("dt").between(first_day, last_day))
             records = materialize(records.join(stored, list(cloud.RECORD_ID), "anti"))
-        append_by_hour(one_file_per_task(records, _FOLDER, cloud.RECORD_ID), self.path, _FOLDER, cloud.RECORD_ID, self.kind)
+        arranged = arrange_for_files(records, _FOLDER, cloud.RECORD_ID)
+        append_by_hour(arranged, self.path, _FOLDER, cloud.RECORD_ID, self.kind)
 
 
 class CloudStore:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch import schemas
+from stallwatch import files, schemas
 from stallwatch.functions import times
 from stallwatch.jobs.cycle import BatchCycle
 from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
@@ -14,7 +14,6 @@ from stallwatch.operators.joins import lookup
 from stallwatch.operators.timeline import Timeline
 from stallwatch.plans.core import RISK_EVENT_ID
 from stallwatch.plans.staging import SOURCE_POSITION
-from stallwatch import files
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
 from stallwatch.sources.tables import KeyedTable
@@ -74,15 +73,17 @@ def work_off_backlog(
     spark = lake.spark
     stored_log = FileSource(spark, backlog)
     archived_ends = lake.read().withColumn("high_offset", F.col("kafka_offset") + 1)
-    ends = (rows.select(*schemas.LOG_PARTITION, "high_offset") for rows in (stored_log.extent(None), offset_snapshots, archived_ends))
-    risk_log = RiskLog(spark, f"{root}/risk_log", union_all(ends))
+    ends = union_all([stored_log.extent(None), offset_snapshots, archived_ends])
+    risk_log = RiskLog(spark, f"{root}/risk_log", ends)
 
     archiver = Archiver(stored_log, f"{root}/archiver", lake, offset_snapshots)
-    detector = Detector(Replay(spark, backlog, f"{root}/inbox", slices=slices), f"{root}/detector", benchmarks, risk_log.publish)
+    ordered_log = Replay(spark, backlog, f"{root}/inbox", slices=slices)
+    detector = Detector(ordered_log, f"{root}/detector", benchmarks, risk_log.publish)
     with Tasks(spark) as tasks:
         tasks.submit(archiver.drain)
         detector.drain()
-    risk_archiver = Archiver(FileSource(spark, risk_log.folder), f"{root}/risk_archiver", lake, archiver.progress.offsets.read())
+    committed = archiver.progress.offsets.read()
+    risk_archiver = Archiver(FileSource(spark, risk_log.folder), f"{root}/risk_archiver", lake, committed)
     risk_archiver.drain()
 
     cycle = BatchCycle(lake, Warehouse(spark, f"{root}/warehouse"), risk_archiver.progress.offsets.read)

@@ -1,9 +1,9 @@
 """Starting, inspecting and compacting the lake."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
@@ -30,57 +30,60 @@ def bootstrap(lake: Lake, export: Export, exported_at: datetime) -> None:
     lake.append(union_all(snapshot_rows(rows, topic, exported_at) for topic, rows in tables.items()), shuffle=False)
 
 
+def _folder_words(lake: DataFrame, *measures: Column) -> DataFrame:
+    """Each folder's offsets as words of `bits`, with `measures` of the rows behind each word."""
+    words = lake.groupBy(*LAKE_FOLDER, "kafka_partition", offsets.word_of("kafka_offset").alias("word"))
+    return words.agg(F.bit_or(offsets.bit_of("kafka_offset")).alias("bits"), *measures)
+
+
 def inventory(lake: DataFrame) -> DataFrame:
     """Per lake folder, its rows, its distinct messages and the broker times they span."""
-    words = lake.groupBy(*LAKE_FOLDER, "kafka_partition", offsets.word_of("kafka_offset")).agg(
-        F.count("*").alias("row_count"),
-        F.bit_count(F.bit_or(offsets.bit_of("kafka_offset"))).alias("message_count"),
-        F.min("kafka_ts_ms").alias("first_ms"),
-        F.max("kafka_ts_ms").alias("last_ms"),
-    )
-    return words.groupBy(*LAKE_FOLDER).agg(
-        *totals("row_count", "message_count"),
+    measures = ("count(*) AS row_count", "min(kafka_ts_ms) AS first_ms", "max(kafka_ts_ms) AS last_ms")
+    return _folder_words(lake, *map(F.expr, measures)).groupBy(*LAKE_FOLDER).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.bit_count("bits")).alias("message_count"),
         F.min("first_ms").alias("first_kafka_ts_ms"),
         F.max("last_ms").alias("last_kafka_ts_ms"),
     )
 
 
-def compact(lake: Lake) -> DataFrame:
-    """Replace the lake's files by few large ones that hold each message once; report the change per topic and day.
+def compact(lake: Lake, first_day: date | None = None) -> DataFrame:
+    """Rewrite the lake, or its days from `first_day` on, into few files that hold each message once.
 
     The new files form a generation of their own, which readers are switched to only after its offsets were
     found equal to the old ones. A stop at any point therefore leaves a complete lake. Pause the archiver
-    meanwhile; the old files are left for the store's retention rules.
+    meanwhile; the old files are left for the store's retention rules. Returns the change per topic and day.
     """
-    old_folder, old_size = lake.folder(), lake.size()
-    # Reading many small files is the costly part, so it happens once.
-    before = materialize(lake.read())
-    generation = lake.next_generation()
-    generation.append(materialize(before.repartition(*schemas.MESSAGE_ID).dropDuplicates(schemas.MESSAGE_ID)))
-
-    def words(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(*LAKE_FOLDER, "kafka_partition", offsets.word_of("kafka_offset").alias("word")).agg(
-            F.bit_or(offsets.bit_of("kafka_offset")).alias("bits"), F.count("*").alias(f"rows_{side}")
-        )
-
-    after = materialize(generation.read().select(*LAKE_FOLDER, *schemas.POSITION, F.input_file_name().alias("file")))
-    compared = (
-        union_all([words(before, "before"), words(after, "after")])
-        .groupBy(*LAKE_FOLDER, "kafka_partition", "word")
-        .agg(*totals("rows_before", "rows_after"), F.bit_count(F.bit_xor("bits")).alias("differing"))
-    )
-    new_files = after.select("topic", "dt", "file").distinct().withColumn("files_after", F.lit(1))
-    report = materialize(
-        union_all([compared, new_files])
-        .groupBy("topic", "dt")
-        .agg(*totals("rows_before", "rows_after", "files_after", "differing"))
-    )
+    old_folder, old_bytes = lake.folder(), lake.appended_bytes()
+    # Reading many small files is the costly part, so it happens once; the copies are counted as they are dropped.
+    old_rows = lake.read().where(F.col("dt") >= first_day) if first_day else lake.read()
+    values = (F.first(column).alias(column) for column in old_rows.columns if column not in schemas.MESSAGE_ID)
+    copies = old_rows.repartition(*schemas.MESSAGE_ID).groupBy(*schemas.MESSAGE_ID)
+    messages = materialize(copies.agg(*values, F.count("*").alias("count")))
+    generation = lake.next_generation(first_day or date.min)
+    generation.append(messages.drop("count"))
+
+    report = materialize(_compared(messages, generation.read()))
     if not report.where("differing > 0").isEmpty():
         raise LostMessages(f"{generation.root} differs from {old_folder}; the lake was left as it was")
-    if lake.size() != old_size:
+    if lake.appended_bytes() != old_bytes:
         raise LostMessages(f"{old_folder} was written to during compaction; the lake was left as it was")
     lake.switch_to(generation)
-    log.info("the topic folders in %s are no longer read", old_folder)
+    log.info("%s now replaces the older files from %s on", generation.root, first_day or "the first day")
     return report.selectExpr(
         "topic", "dt", "rows_before", "rows_after", "rows_before - rows_after AS copies_removed", "files_after"
     )
+
+
+def _compared(counted_messages: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """Per topic and day, the rows on both sides, the new files, and the offsets that only one side has."""
+    before = _folder_words(counted_messages, F.sum("count").alias("rows_before"))
+    positions = materialize(rewritten.select(*LAKE_FOLDER, *schemas.POSITION, F.input_file_name().alias("file")))
+    words = (
+        union_all([before, _folder_words(positions, F.count("*").alias("rows_after"))])
+        .groupBy(*LAKE_FOLDER, "kafka_partition", "word")
+        .agg(*totals("rows_before", "rows_after"), F.bit_count(F.bit_xor("bits")).alias("differing"))
+    )
+    new_files = positions.select("topic", "dt", "file").distinct().withColumn("files_after", F.lit(1))
+    days = union_all([words, new_files]).groupBy("topic", "dt")
+    return days.agg(*totals("rows_before", "rows_after", "files_after", "differing"))

@@ -12,8 +12,8 @@ from stallwatch.functions.scoring import price_flag
 from stallwatch.learning.features import term, term_encoder, tidy
 from stallwatch.workspace import materialize
 
-# Ridge penalty, as the number of imagined examples at the mean price.
-_PRIOR_EXAMPLES = 20
+# Ridge penalty, as the number of imagined examples per term in which that term has no effect.
+_PRIOR_EXAMPLES = 1
 # A price off by more than this factor counts less the further off it is.
 _ORDINARY_ERROR = math.log(1.25)
 
@@ -26,12 +26,17 @@ def _price_terms() -> Column:
         amount, unit = F.substring_index(measure, " ", 1).cast("double"), F.substring_index(measure, " ", -1)
         return term("measure", category, unit, F.round(1.5 * F.log2(amount + 1)))
 
-    title_words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\d]+"), 0)
+    attributes = F.array(
+        term("category", category),
+        term("kind", category, tidy("subcategory")),
+        term("area", category, tidy("location")),
+    )
+    title = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\d]+"), 0)
+    # Titles often repeat the attributes, which would only crowd other terms out of the vocabulary.
+    words = F.array_except(title, F.split(F.concat_ws(" ", tidy("subcategory"), tidy("location")), " "))
     measures = F.regexp_extract_all(F.lower("description"), F.lit(r"\b\d{1,9} \p{L}+"), 0)
     return F.concat(
-        F.array(term("category", category), term("kind", category, tidy("subcategory")), term("area", category, tidy("location"))),
-        F.transform(F.array_except(title_words, F.split(tidy("location"), " ")), lambda word: term("word", category, word)),
-        F.transform(measures, magnitude),
+        attributes, F.transform(words, lambda word: term("word", category, word)), F.transform(measures, magnitude)
     )
 
 
@@ -54,9 +59,9 @@ def expected_prices(listings: DataFrame, learn_before: datetime) -> DataFrame:
     if lowest == highest:
         predicted = described.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
-        encoder = term_encoder(examples, count)
+        encoder = term_encoder(examples)
         encoded = materialize(encoder.transform(examples).select("features", "label"))
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count)
+        ridge = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count, standardization=False)
         error = F.abs(F.col("label") - F.col("prediction"))
         weight = F.pow(_ORDINARY_ERROR / F.greatest(error, F.lit(_ORDINARY_ERROR)), 2)
         weighted = ridge.fit(encoded).transform(encoded).select("features", "label", weight.alias("weight"))

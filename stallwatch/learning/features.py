@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 # The normal equations hold a square matrix of this size in each task.
 MAX_TERMS = 512
-EXAMPLES_PER_TERM = 5
 
 
 def tidy(column: str) -> Column:
@@ -19,12 +18,11 @@ def term(kind: str, *parts: Column) -> Column:
     return F.concat_ws("|", F.lit(kind), *parts)
 
 
-def term_encoder(examples: DataFrame, example_count: int) -> CountVectorizerModel:
-    """Turns `terms` into `features`, keeping the commonest terms that so many examples can support.
+def term_encoder(examples: DataFrame) -> CountVectorizerModel:
+    """Turns `terms` into `features`, keeping the terms that are commonest among the examples.
 
     Ties are broken by name, so the same examples always give the same vocabulary. Other terms have no effect.
     """
-    size = min(MAX_TERMS, example_count // EXAMPLES_PER_TERM + 1)
     counts = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").limit(size).collect()]
+    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)

@@ -29,7 +29,8 @@ def fit_flag_weights(risk_events: DataFrame, verdicts: DataFrame) -> DataFrame:
     present = (patterns[:, None] * 2 + 1) >> np.arange(len(causes)) & 1
     weights = _likeliest_weights(present, seen, upheld)
     rows = zip(causes, (seen @ present).tolist(), (upheld @ present).tolist(), weights.tolist())
-    return local_rows(risk_events.sparkSession, list(rows), "flag string, examples bigint, upheld_examples bigint, weight double")
+    schema = "flag string, examples bigint, upheld_examples bigint, weight double"
+    return local_rows(risk_events.sparkSession, list(rows), schema)
 
 
 def _likeliest_weights(present: np.ndarray, seen: np.ndarray, upheld: np.ndarray) -> np.ndarray:

@@ -12,8 +12,8 @@ from stallwatch.learning.features import term, term_encoder, tidy
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
-# Ridge penalty, as the number of imagined examples with even odds.
-_PRIOR_EXAMPLES = 50
+# Ridge penalty, which holds back the terms that few examples have.
+_PENALTY = 10
 
 
 def _with_outcome(listings: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -27,16 +27,19 @@ def _with_outcome(listings: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def _with_terms(listings: DataFrame) -> DataFrame:
     """What the listing is, whether it has a photo and a real description, and how it is priced against its kind."""
-    kinds = listings.withColumns({"kind": term("kind", tidy("category"), tidy("subcategory")), "log_price": F.log("price")})
+    kind = term("kind", tidy("category"), tidy("subcategory"))
+    kinds = listings.withColumns({"kind": kind, "log_price": F.log("price")})
     # Summed as decimals, so that a price on the edge of a step falls the same way in every run.
     usual = kinds.where("split = 'train'").groupBy("kind").agg(F.expr("avg(CAST(log_price AS decimal(9,6))) AS usual"))
-    terms = F.array(
+    attributes = F.array(
         term("category", tidy("category")),
         F.col("kind"),
         term("photo", F.col("image_phash").isNotNull()),
         term("length", F.expr("floor(log(4, length(description) + 1))")),
-        term("price", F.expr("nvl2(log_price - usual, greatest(least(floor(4 * (log_price - usual)), 4), -4), NULL)")),
     )
+    # A term for every step that the price is above, so that neighbouring price levels learn from each other.
+    steps = F.expr("filter(sequence(-6, 6), step -> log_price - usual > step / 5)")
+    terms = F.concat(attributes, F.transform(steps, lambda step: term("above", step)))
     return lookup(kinds, usual, ["kind"], "left").select("listing_id", "created_at", "split", terms.alias("terms"))
 
 
@@ -46,14 +49,16 @@ def lead_probabilities(
     """Each listing's `split` by creation time, `got_lead` and `lead_probability`, learned from the train split."""
     created = F.col("created_at")
     split = F.when(created < times.literal(train_before), "train").when(created < times.literal(test_before), "test")
-    described = materialize(_with_outcome(_with_terms(listings.withColumn("split", split.otherwise("recent"))), interactions))
+    with_terms = _with_terms(listings.withColumn("split", split.otherwise("recent")))
+    described = materialize(_with_outcome(with_terms, interactions))
     examples = described.where("split = 'train'").withColumn("label", F.col("got_lead").cast("double"))
     count, converted = examples.agg(F.count("*"), F.count_if("got_lead")).first()
     if converted in (0, count):
         predicted = described.withColumn("lead_probability", F.lit((converted + 1) / (count + 2)))
     else:
-        encoder = term_encoder(examples, count)
-        model = LogisticRegression(regParam=_PRIOR_EXAMPLES / count, tol=1e-7).fit(encoder.transform(examples))
+        encoder = term_encoder(examples)
+        regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-7)
+        model = regression.fit(encoder.transform(examples))
         predicted = model.transform(encoder.transform(described))
         predicted = predicted.withColumn("lead_probability", vector_to_array("probability")[1])
     return predicted.select("listing_id", "split", "got_lead", "lead_probability")

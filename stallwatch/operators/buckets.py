@@ -90,13 +90,15 @@ def _split(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _refined(crowded: DataFrame, refine: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split crowded buckets for as long as that halves their comparisons; return (calm, still crowded)."""
-    comparisons = (F.count("*").cast("double") * F.count_if("probe")).alias("cost")
+    """Split crowded buckets for as long as that halves their cost; return (calm, still crowded)."""
+    # Shuffling an entry once more costs about as much as comparing it with half of a full ordinary bucket.
+    shuffle_cost = setting(crowded.sparkSession, "bucketRows") / 2
+    cost = (F.count("*") * (F.count_if("probe") + shuffle_cost)).alias("cost")
     calm, stuck = [], []
     while crowded is not None:
         children = materialize(refine(crowded)).withColumn("finer", F.explode("finer"))
-        after = children.groupBy("bucket", "finer").agg(comparisons).selectExpr("bucket", "-2 * cost AS cost")
-        gains = crowded.groupBy("bucket").agg(comparisons).unionByName(after).groupBy("bucket").sum("cost")
+        after = children.groupBy("bucket", "finer").agg(cost).selectExpr("bucket", "-2 * cost AS cost")
+        gains = crowded.groupBy("bucket").agg(cost).unionByName(after).groupBy("bucket").sum("cost")
         worthwhile = sized(gains.where(F.col("sum(cost)") >= 0).select("bucket"))
         if worthwhile is None:
             stuck.append(crowded)

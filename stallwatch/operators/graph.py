@@ -1,6 +1,7 @@
 """Graph algorithms that need a logarithmic number of passes, each of which ends in a written table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").where("a != b"))
     passes = []
     while not edges.isEmpty():
-        rank = f"xxhash64({len(passes)}, {{}})".format
+        rank = partial(F.xxhash64, F.lit(len(passes)))
         steps = (
             edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
             .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, {rank('neighbour')}) AS near"))
+            .agg(F.min_by("neighbour", rank("neighbour")).alias("near"))
         )
         two_steps = lookup(steps, steps.selectExpr("node AS near", "near AS far"), ["near"])
-        labels = materialize(two_steps.selectExpr("node", f"if({rank('near')} < {rank('far')}, near, far) AS component"))
+        lower = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+        labels = materialize(two_steps.select("node", lower.alias("component")))
         passes.append(labels)
         contracted = _relabelled(_relabelled(edges, "a", labels), "b", labels).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -53,13 +55,17 @@ def roots(parents: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     parents = materialize(parents).withColumn("forest", F.lit(0))
     blocks = Timeline(parents, ["forest"], order).with_blocks(parents)
-    shortened = materialize(scan_groups(blocks, [BLOCK], order, kernels.path_ends("node", "parent"), "root bigint, depth bigint"))
+    follow = kernels.path_ends("node", "parent")
+    shortened = materialize(scan_groups(blocks, [BLOCK], order, follow, "root bigint, depth bigint"))
 
     def jumped(paths: DataFrame, known: DataFrame) -> DataFrame:
         onward = known.selectExpr("node AS root", "root AS beyond", "depth AS further", "arrived AS arrives")
-        longer = {"root": "coalesce(beyond, root)", "depth": "depth + zeroifnull(further)", "arrived": "arrives IS NOT FALSE"}
-        joined = lookup(paths, onward, ["root"], "left")
-        return joined.withColumns({name: F.expr(value) for name, value in longer.items()}).select(*paths.columns)
+        longer = {
+            "root": F.expr("coalesce(beyond, root)"),
+            "depth": F.expr("depth + zeroifnull(further)"),
+            "arrived": F.expr("arrives IS NOT FALSE"),
+        }
+        return lookup(paths, onward, ["root"], "left").withColumns(longer).select(*paths.columns)
 
     entered = shortened.join(shortened.selectExpr("root AS node").distinct(), "node", "semi")
     entered = materialize(entered.selectExpr("node", "root", "depth", "false AS arrived"))

@@ -41,7 +41,8 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
         for side in "ab":
             whole = sets.selectExpr("key", f"scope AS {side}_scope", f"tokens AS {side}_tokens")
             pairs = lookup(pairs.withColumn("key", F.col(f"{side}.key")), whole, ["key"])
-        pairs = with_evaluated(pairs.where("a_scope = b_scope"), shared=F.size(F.array_intersect("a_tokens", "b_tokens")))
+        pairs = pairs.where("a_scope = b_scope")
+        pairs = with_evaluated(pairs, shared=F.size(F.array_intersect("a_tokens", "b_tokens")))
         shared, a_size, b_size = F.col("shared"), F.size("a_tokens"), F.size("b_tokens")
         similarity = shared / (a_size + b_size - shared)
         return pairs.where(enough(shared, a_size, b_size)).select("a", "b", similarity.alias("similarity"))

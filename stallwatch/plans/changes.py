@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.functions import json_values as js
-from stallwatch.functions import times
+from stallwatch.functions import json_values as js, times
 from stallwatch.operators.frames import with_evaluated
 
 _LISTING_TEXTS = ("category", "subcategory", "location", "title", "description")
@@ -47,9 +46,11 @@ IS_LISTING_DELETE = f"{_IS_VALID_LISTING} AND op = 'd'"
 IS_SELLER_PROFILE = f"topic = '{schemas.SELLERS_TOPIC}' AND error IS NULL AND has_after"
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message with a value once. The shuffle also spreads a busy log partition over the cluster."""
-    return messages.where("message_value IS NOT NULL").repartition(*schemas.MESSAGE_ID).dropDuplicates(schemas.MESSAGE_ID)
+def distinct_messages(messages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each message with a value once. The shuffle also spreads a busy log partition over all `tasks`."""
+    valued = messages.where("message_value IS NOT NULL")
+    spread = valued.repartition(tasks, *schemas.MESSAGE_ID) if tasks else valued.repartition(*schemas.MESSAGE_ID)
+    return spread.dropDuplicates(schemas.MESSAGE_ID)
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def open_deliveries(deliveries: DataFrame, token: str) -> DataFrame:
     any_unreadable = F.bool_or(~is_blank & F.col("envelope").isNull()).over(Window.partitionBy("request_id"))
     return (
         with_raw_members(with_evaluated(wrappers, value=unwrapped), "value")
-        .withColumns({"is_blank": is_blank, "failed": any_unreadable, "sequence_number": F.col("record.sequence_number")})
+        .withColumns({"is_blank": is_blank, "failed": any_unreadable})
+        .withColumn("sequence_number", F.col("record.sequence_number"))
         .withColumn("outcome", F.expr("CASE WHEN NOT allowed THEN 'forbidden' WHEN failed THEN 'failed' ELSE 'ok' END"))
         .selectExpr(*_RAW_COLUMNS, "outcome", "outcome = 'ok' AND NOT is_blank AS kept")
     )
@@ -70,7 +71,8 @@ def raw_rows(opened: DataFrame) -> DataFrame:
 def price_alerts(raw: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """`ALERTS` for created or updated listings priced far from their benchmark: the one check that needs no state."""
     image = js.parse_object(F.col("after_json"), js.strict_members(_PRICED))
-    listings = with_evaluated(raw.where("op IN ('c', 'u')"), image=image).withColumns(js.strict_values("image", _PRICED))
+    changes = with_evaluated(raw.where("op IN ('c', 'u')"), image=image)
+    listings = changes.withColumns(js.strict_values("image", _PRICED))
     flagged = against_benchmark(listings, benchmarks).where("price_flag IS NOT NULL")
     return with_score(flagged.withColumn("flags", F.array("price_flag"))).select(
         *RECORD_ID, "sequence_number", "listing_id", "seller_id", "risk_score", "flags", "status", "dt", "hour"
@@ -81,4 +83,6 @@ def receipts(opened: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per delivery, its outcome and how many of its changes were kept and flagged."""
     kept = opened.selectExpr("request_id", "outcome", "int(kept) AS record_count")
     counted = union_all([kept, alerts.selectExpr("request_id", "1 AS flagged_count")])
-    return counted.groupBy("request_id").agg(F.max("outcome").alias("outcome"), *totals("record_count", "flagged_count"))
+    return counted.groupBy("request_id").agg(
+        F.max("outcome").alias("outcome"), *totals("record_count", "flagged_count")
+    )

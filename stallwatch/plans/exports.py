@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.functions import json_values as js
-from stallwatch.functions import times
+from stallwatch.functions import json_values as js, times
 from stallwatch.operators.frames import last_per_key, with_evaluated
 from stallwatch.plans.staging import COMMIT_ORDER
 
@@ -64,4 +63,5 @@ def apply_listing_changes(listings: DataFrame, lake: DataFrame) -> DataFrame:
     rows = changes.withColumns(converted).where("listing_id IS NOT NULL").select(*listings.columns, "op", *COMMIT_ORDER)
     # Stored rows have no offset, so any change comes after them.
     versions = listings.unionByName(rows, allowMissingColumns=True)
-    return last_per_key(versions, ["listing_id"], COMMIT_ORDER).where("op IS DISTINCT FROM 'd'").select(*listings.columns)
+    latest = last_per_key(versions, ["listing_id"], COMMIT_ORDER)
+    return latest.where("op IS DISTINCT FROM 'd'").select(*listings.columns)

@@ -22,7 +22,8 @@ def _with_prior_change(stg_listings: DataFrame) -> tuple[Timeline, DataFrame]:
 def price_history(stg_listings: DataFrame) -> DataFrame:
     """Each listing's prices as numbered validity intervals; a new price or a delete closes an interval."""
     timeline, changes = _with_prior_change(stg_listings)
-    turns = changes.where("op = 'd' OR prior IS NULL OR prior.op = 'd' OR price_after IS DISTINCT FROM prior.price_after")
+    opens = "prior IS NULL OR prior.op = 'd' OR price_after IS DISTINCT FROM prior.price_after"
+    turns = changes.where(f"op = 'd' OR {opens}")
     numbered = timeline.running_sum(timeline.settled(turns.drop("prior")), version=F.expr("if(op = 'd', 0, 1)"))
     closed = timeline.following(timeline.settled(numbered), closing=F.struct("event_ts"))
     return closed.where("op != 'd'").selectExpr(

@@ -75,12 +75,13 @@ def mart_seller_health(
     events = F.expr("greatest(events, 1)")
     tenths_left = F.expr("10 - least(velocity_alerts, 3) - if(phone_shared_accounts > 1, 2, 0)")
     health = rounded_ratio(F.greatest(tenths_left * events - 10 * F.col("review_events"), F.lit(0)), 10 * events, 3)
-    band = F.expr("CASE WHEN health_score >= 0.8 THEN 'healthy' WHEN health_score >= 0.5 THEN 'watch' ELSE 'at_risk' END")
+    band = F.expr("if(health_score >= 0.8, 'healthy', if(health_score >= 0.5, 'watch', 'at_risk'))")
     return (
         dim_seller.join(inventory, "seller_id", "left")
         .join(risk, "seller_id", "left")
         .fillna(0, figures)
-        .select("seller_id", "seller_name", "seller_type", "phone_shared_accounts", *figures, health.alias("health_score"))
+        .select("seller_id", "seller_name", "seller_type", "phone_shared_accounts", *figures)
+        .withColumn("health_score", health)
         .withColumn("health_status", band)
     )
 
@@ -112,8 +113,11 @@ def mart_listing_quality(
     def days_since(column: str) -> str:
         return f"bigint(datediff(DATE '{as_of.date()}', date({column})))"
 
-    band = F.expr(
-        "CASE WHEN risk_status = 'REVIEW' THEN 'poor' WHEN is_stale THEN 'stale' ELSE if(leads_7d > 0, 'good', 'ok') END"
+    band = (
+        F.when(F.col("risk_status") == "REVIEW", "poor")
+        .when(F.col("is_stale"), "stale")
+        .when(F.col("leads_7d") > 0, "good")
+        .otherwise("ok")
     )
     return (
         dim_listing.where("NOT is_deleted")
@@ -149,7 +153,9 @@ def mart_marketplace_funnel(dim_listing: DataFrame, fact_listing_interactions: D
     """
     daily = fact_listing_interactions.groupBy("listing_id", F.col("interaction_date").alias("activity_date"))
     engaged = daily.agg(*funnel_counts()).join(dim_listing.select("listing_id", "category", "location"), "listing_id")
-    created = dim_listing.selectExpr("date(created_at) AS activity_date", "category", "location", "1 AS listings_created")
+    created = dim_listing.selectExpr(
+        "date(created_at) AS activity_date", "category", "location", "1 AS listings_created"
+    )
     apart = F.expr("if(activity_date IS NULL OR category IS NULL OR location IS NULL, listings_created, NULL) AS apart")
     funnel = union_all([created, engaged]).groupBy(*FUNNEL_KEY, apart).agg(*totals("listings_created", *FUNNEL_STEPS))
     return with_lead_rate(funnel.drop("apart"))

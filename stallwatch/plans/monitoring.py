@@ -85,6 +85,17 @@ def daily_latency(risk_events: DataFrame, accuracy: int = 2000) -> DataFrame:
     return daily.selectExpr("event_date", "scored", "max_ms", *estimates)
 
 
+def partition_latency(risk_events: DataFrame) -> DataFrame:
+    """The exact median and 95th-percentile latency of each log partition, which shows one that falls behind."""
+    latencies = risk_events.groupBy("source_partition", F.expr("bigint(latency_ms) AS value"))
+    ranked = quantiles.with_ranks(latencies.agg(F.count("*").alias("weight")), ["source_partition"])
+    return ranked.groupBy("source_partition").agg(
+        F.sum("weight").alias("scored"),
+        (quantiles.middle_sum() / 2).alias("p50_ms"),
+        quantiles.inclusive_percentile(95).alias("p95_ms"),
+    )
+
+
 def reading_sums(changes: DataFrame) -> DataFrame:
     """Decoded changes as `READING_SUMS`, by broker time. Snapshots carry old commit times and have no latency."""
     latencies = changes.selectExpr(
@@ -93,7 +104,9 @@ def reading_sums(changes: DataFrame) -> DataFrame:
         "error",
     )
     return latencies.groupBy("window_ms", F.expr("zeroifnull(latency) AS value")).agg(
-        F.expr("count(latency) AS weight"), F.expr("count_if(error IS NULL) AS events"), F.expr("count(error) AS errors")
+        F.expr("count(latency) AS weight"),
+        F.expr("count_if(error IS NULL) AS events"),
+        F.expr("count(error) AS errors"),
     )
 
 

@@ -40,7 +40,9 @@ def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per data test, with its `failures` and a `status` of pass, warn or fail."""
 
     def values(model: str, column: str) -> DataFrame:
-        return models[model].selectExpr(f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS value")
+        return models[model].selectExpr(
+            f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS value"
+        )
 
     def orphans(model: str, column: str, parent: str) -> DataFrame:
         used = models[model].groupBy(F.col(column).alias(KEYS[parent])).count().dropna()
@@ -61,7 +63,8 @@ def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
     tests = [(*key, test, 0) for key in KEYS.items() for test in ("unique", "not_null")]
     tests += [(*column, "accepted_values", 0) for column in ACCEPTED_VALUES]
     tests += [(*column, "relationships", 0) for column in RELATIONSHIPS]
-    passing = local_rows(findings[0].sparkSession, tests, "model string, column_name string, test string, failures bigint")
+    schema = "model string, column_name string, test string, failures bigint"
+    passing = local_rows(findings[0].sparkSession, tests, schema)
     status = F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN test = 'relationships' THEN 'warn' ELSE 'fail' END")
     return union_all([passing, *findings]).groupBy(*_TEST).agg(*totals("failures")).withColumn("status", status)
 

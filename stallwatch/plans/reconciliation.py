@@ -102,7 +102,8 @@ def missing_ranges(cutoffs: DataFrame, lake: DataFrame) -> DataFrame:
     doesn't cancel are the offsets at which a gap starts or stops, so only those need sorting.
     """
     stored = offsets.offset_words(_below_cutoff(lake, cutoffs)).selectExpr(
-        *LOG_PARTITION, "stack(2, word, bits ^ shiftleft(bits, 1), word + 1, shiftrightunsigned(bits, 63)) AS (word, bits)"
+        *LOG_PARTITION,
+        "stack(2, word, bits ^ shiftleft(bits, 1), word + 1, shiftrightunsigned(bits, 63)) AS (word, bits)",
     )
     ends = cutoffs.selectExpr(*LOG_PARTITION, "explode(array(low_offset, cutoff)) AS edge").select(
         *LOG_PARTITION, offsets.word_of("edge").alias("word"), offsets.bit_of("edge").alias("bits")
@@ -157,6 +158,8 @@ def consumer_lag(offset_snapshots: DataFrame) -> DataFrame:
 
 def unscored_changes(stg_listings: DataFrame, stg_risk_events: DataFrame) -> DataFrame:
     """The listing changes that should have been scored but have no risk record."""
-    due = stg_listings.where("listing_id IS NOT NULL AND (op IN ('c', 'r') OR (op = 'u' AND price_before != price_after))")
+    due = stg_listings.where("listing_id IS NOT NULL").where(
+        "op IN ('c', 'r') OR (op = 'u' AND price_before != price_after)"
+    )
     scored = stg_risk_events.selectExpr("source_partition AS kafka_partition", "source_offset AS kafka_offset")
     return due.join(scored, list(POSITION), "anti").select(*POSITION, "listing_id", "seller_id", "op", "event_ts")

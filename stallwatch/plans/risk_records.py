@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.functions import json_values as js
-from stallwatch.functions import times
+from stallwatch.functions import json_values as js, times
+from stallwatch.functions.rounding import rounded_ratio
 from stallwatch.functions.scoring import in_flag_order, risk_score, risk_status
 from stallwatch.operators.frames import last_per_key, with_evaluated
 
@@ -44,6 +44,19 @@ def rescore(risk_events: DataFrame) -> DataFrame:
     )
 
 
+def status_precision(risk_events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per stored and rescored status, the events and the share of their decided verdicts that were upheld.
+
+    Where the two statuses differ, that share tells whether today's weights moved the right events.
+    """
+    judged = rescore(risk_events).join(verdicts, "risk_event_id", "left")
+    return judged.groupBy("old_status", "status").agg(
+        F.count("*").alias("events"),
+        F.count("upheld").alias("decided"),
+        rounded_ratio(F.count_if("upheld"), F.count("upheld"), 4).alias("upheld_rate"),
+    )
+
+
 def with_message(records: DataFrame) -> DataFrame:
     """Add each risk record as a JSON message for the risk topic, keyed by its listing."""
     plain = [name for name in (*_MEMBERS, "op") if name in records.columns]

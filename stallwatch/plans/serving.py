@@ -19,7 +19,8 @@ ANY_STATUS = "ALL"
 
 
 def _served(risk_events: DataFrame) -> DataFrame:
-    return risk_events.withColumns({"risk_score": F.expr("double(risk_score)"), "latency_ms": F.expr("bigint(latency_ms)")})
+    widened = {"risk_score": F.expr("double(risk_score)"), "latency_ms": F.expr("bigint(latency_ms)")}
+    return risk_events.withColumns(widened)
 
 
 def listing_risk(cached: DataFrame, risk_events: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def risk_totals(risk_events: DataFrame) -> DataFrame:
     )
 
 
-def newest_events(risk_events: DataFrame, status: str = ANY_STATUS, count: int = 50, rank: str = "feed_rank") -> DataFrame:
+def newest_events(
+    risk_events: DataFrame, status: str = ANY_STATUS, count: int = 50, rank: str = "feed_rank"
+) -> DataFrame:
     """The `count` most recently processed risk events with a status, numbered from the newest."""
     matching = risk_events if status == ANY_STATUS else risk_events.where(F.col("status") == status)
     newest = ranked_top(matching, [F.desc("processed_at"), F.desc("risk_event_id")], count, rank)
@@ -68,7 +71,8 @@ def event_feeds(
 ) -> DataFrame:
     """`newest_events` under each of the feed's status filters."""
     return union_all(
-        newest_events(risk_events, status, count).select(F.lit(status).alias("status_filter"), "*") for status in filters
+        newest_events(risk_events, status, count).select(F.lit(status).alias("status_filter"), "*")
+        for status in filters
     )
 
 
@@ -105,5 +109,6 @@ def location_lead_ranking(funnel: DataFrame, today: date, days: int = 7) -> Data
     rates = with_lead_rate(recent.groupBy("location").agg(*totals("views", "leads")).where("views > 0"))
     # Only the distinct four-place rates are ranked in one task, not the locations.
     lower = F.sum("count").over(Window.orderBy("view_to_lead_rate")) - F.col("count")
-    ranks = rates.groupBy("view_to_lead_rate").count().select("view_to_lead_rate", (lower + 1).cast("int").alias("rate_rank"))
+    ties = rates.groupBy("view_to_lead_rate").count()
+    ranks = ties.select("view_to_lead_rate", (lower + 1).cast("int").alias("rate_rank"))
     return lookup(rates, ranks, ["view_to_lead_rate"])

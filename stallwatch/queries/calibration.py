@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch.learning.expected_price import expected_prices
 from stallwatch.learning.flag_weights import fit_flag_weights
 from stallwatch.learning.lead_propensity import lead_probabilities
+from stallwatch.plans import risk_records
 from stallwatch.queries import defaults
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
 from stallwatch.sources.dataset import read_table
@@ -16,7 +17,8 @@ from stallwatch.workspace import materialize, new_folder
 
 def benchmark_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export fresh median prices as a benchmark file, and show what it holds next to the old benchmarks."""
-    fresh, path = materialize(prices.area_medians(read_table(spark, data_dir, "listings"))), new_folder(spark, "benchmarks")
+    fresh = materialize(prices.area_medians(read_table(spark, data_dir, "listings")))
+    path = new_folder(spark, "benchmarks")
     write_benchmarks(fresh, path)
     old = read_table(spark, data_dir, "benchmark_prices").withColumnRenamed("median_price", "old_median_price")
     area = list(prices.AREA)
@@ -28,6 +30,12 @@ def flag_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_flag_weights(read_table(spark, data_dir, "risk_events"), read_table(spark, data_dir, "review_verdicts"))
 
 
+def status_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often moderators upheld the events of each status, as stored and under today's weights."""
+    verdicts = read_table(spark, data_dir, "review_verdicts")
+    return risk_records.status_precision(read_table(spark, data_dir, "risk_events"), verdicts)
+
+
 def expected_price_model(
     spark: SparkSession, data_dir: str, learn_before: datetime = defaults.PRICES_LEARNED_BEFORE
 ) -> DataFrame:

@@ -16,19 +16,22 @@ from stallwatch.workspace import new_folder
 
 def _findings(spark: SparkSession, data_dir: str, signal: type[signals.Signal]) -> DataFrame:
     root = new_folder(spark, "signal")
-    monitor = signals.SignalMonitor(replay_table(spark, data_dir, "topic_messages"), root, signal(spark, f"{root}/state"))
+    backlog = replay_table(spark, data_dir, "topic_messages")
+    monitor = signals.SignalMonitor(backlog, root, signal(spark, f"{root}/state"))
     return monitor.drain().findings.read()
 
 
 def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the backlog and return its risk table."""
-    backlog, benchmarks = replay_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "benchmark_prices")
-    return Detector(backlog, new_folder(spark, "detector"), benchmarks).drain().risk.read().drop("kafka_ts_ms", "processed_at")
+    backlog = replay_table(spark, data_dir, "topic_messages")
+    detector = Detector(backlog, new_folder(spark, "detector"), read_table(spark, data_dir, "benchmark_prices"))
+    return detector.drain().risk.read().drop("kafka_ts_ms", "processed_at")
 
 
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog's listing changes that get a score: creates, snapshots and price edits."""
-    return changes.scored_events(changes.decode(changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))))
+    messages = changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))
+    return changes.scored_events(changes.decode(messages))
 
 
 def near_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,8 @@ def price_benchmark_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of listing deletions per seller, after the whole backlog."""
-    return SellerDeletes(stream_table(spark, data_dir, "topic_messages"), new_folder(spark, "seller-deletes")).drain().read()
+    backlog = stream_table(spark, data_dir, "topic_messages")
+    return SellerDeletes(backlog, new_folder(spark, "seller-deletes")).drain().read()
 
 
 def seller_velocity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

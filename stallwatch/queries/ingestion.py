@@ -28,7 +28,8 @@ def _working_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid change messages of all three source tables, each once and in one shape."""
-    return changes.uniform_changes(changes.decode(changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))))
+    messages = changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))
+    return changes.uniform_changes(changes.decode(messages))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def snapshot_bootstrap(spark: SparkSession, data_dir: str, exported_at: datetime
     """Start a lake from the database export and read its snapshot rows back."""
     lake = Lake(spark, new_folder(spark, "lake"))
     lake_upkeep.bootstrap(lake, read_export(spark, data_dir), exported_at)
-    return lake.read().selectExpr("topic", f"{exports.SNAPSHOT_ROW_ID} AS row_id", "op", "source_ts_ms", "key_json", "after_json")
+    row_id = f"{exports.SNAPSHOT_ROW_ID} AS row_id"
+    return lake.read().selectExpr("topic", row_id, "op", "source_ts_ms", "key_json", "after_json")
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def cloud_ingest(spark: SparkSession, data_dir: str, token: str = defaults.DEMO_
 def cloud_raw_rows(spark: SparkSession, data_dir: str, token: str = defaults.DEMO_TOKEN) -> DataFrame:
     """Store the changes of the accepted cloud deliveries by hour of receipt and read them back."""
     store = CloudStore(spark, new_folder(spark, "cloud"))
-    store.raw.add(materialize(cloud.raw_rows(cloud.open_deliveries(read_table(spark, data_dir, "cloud_deliveries"), token))))
+    raw = cloud.raw_rows(cloud.open_deliveries(read_table(spark, data_dir, "cloud_deliveries"), token))
+    store.raw.add(materialize(raw))
     return store.raw.read()
 
 

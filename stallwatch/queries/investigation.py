@@ -15,7 +15,8 @@ def listing_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listing's similarity signature and band keys as an index table."""
-    return SnapshotTable(spark, new_folder(spark, "text-index")).replace(texts.text_index(read_table(spark, data_dir, "listings")))
+    index = texts.text_index(read_table(spark, data_dir, "listings"))
+    return SnapshotTable(spark, new_folder(spark, "text-index")).replace(index)
 
 
 def text_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

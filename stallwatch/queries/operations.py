@@ -46,7 +46,8 @@ def latest_recon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ops_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest detector latency, the total errors and the open mismatches."""
-    return monitoring.headline(read_table(spark, data_dir, "service_metrics"), read_table(spark, data_dir, "recon_results"))
+    service_metrics = read_table(spark, data_dir, "service_metrics")
+    return monitoring.headline(service_metrics, read_table(spark, data_dir, "recon_results"))
 
 
 def latest_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,10 @@ def latest_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_series(
-    spark: SparkSession, data_dir: str, start: datetime = defaults.DASHBOARD_START, end: datetime = defaults.DASHBOARD_END
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = defaults.DASHBOARD_START,
+    end: datetime = defaults.DASHBOARD_END,
 ) -> DataFrame:
     """The throughput, lag and latency series of a time range."""
     return monitoring.metric_series(read_table(spark, data_dir, "service_metrics"), start, end)
@@ -71,9 +75,15 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_latency(read_table(spark, data_dir, "risk_events"))
 
 
+def commit_to_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median and 95th percentile of the time from commit to score, per log partition."""
+    return monitoring.partition_latency(read_table(spark, data_dir, "risk_events"))
+
+
 def alerts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute alert counts, after streaming all stored risk events."""
-    return dashboards.AlertsPerMinute(stream_table(spark, data_dir, "risk_events"), new_folder(spark, "alerts")).drain().read()
+    risk_events = stream_table(spark, data_dir, "risk_events")
+    return dashboards.AlertsPerMinute(risk_events, new_folder(spark, "alerts")).drain().read()
 
 
 def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +94,5 @@ def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trust_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trust figures, after streaming the lake's risk records."""
-    return dashboards.TrustMetrics(stream_table(spark, data_dir, "raw_lake"), new_folder(spark, "trust-metrics")).drain().read()
+    records = stream_table(spark, data_dir, "raw_lake")
+    return dashboards.TrustMetrics(records, new_folder(spark, "trust-metrics")).drain().read()

@@ -55,7 +55,8 @@ def location_lead_ranking(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def stream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel per category and location, after streaming all exported interactions."""
-    interactions, listings = stream_table(spark, data_dir, "listing_interactions"), read_table(spark, data_dir, "listings")
+    interactions = stream_table(spark, data_dir, "listing_interactions")
+    listings = read_table(spark, data_dir, "listings")
     return Funnel(interactions, new_folder(spark, "funnel"), listings).drain().read()
 
 
@@ -67,7 +68,8 @@ def leads_by_risk_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's way from its first view to its first lead."""
-    return engagement.conversion(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "listing_interactions"))
+    interactions = read_table(spark, data_dir, "listing_interactions")
+    return engagement.conversion(read_table(spark, data_dir, "listings"), interactions)
 
 
 def active_listings_approx(spark: SparkSession, data_dir: str) -> DataFrame:

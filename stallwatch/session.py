@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.stallwatch."
 
+_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # None of these changes a result; they only decide how work is divided.
 DEFAULT_SETTINGS = {
     # Mean size of the pieces into which a hot key's ordered rows are cut.
@@ -29,7 +31,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.streaming.stateStore.providerClass": _DISK_BACKED_STATE,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(conf or {}),

@@ -26,7 +26,8 @@ def publish_table(spark: SparkSession, name: str, location: str, description: st
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create a catalog schema unless it exists."""
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": schema, "location": location})
+    arguments = {"name": schema, "location": location}
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", arguments)
 
 
 def describe_tables(spark: SparkSession, schema: str, names: Iterable[str]) -> DataFrame:

@@ -2,23 +2,24 @@
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwatch import schemas
-from stallwatch.operators.frames import local_rows
+from stallwatch import files, schemas
+from stallwatch.operators.frames import local_rows, union_all
 from stallwatch.operators.joins import lookup, sized
 from stallwatch.session import setting, shuffle_partitions
-from stallwatch import files
 
 LAKE_FOLDER = ("topic", "dt", "hour")
 
+_GENERATIONS = "_generations"
 _ACTIVE = "_ACTIVE"
 
 
-def one_file_per_task(rows: DataFrame, folder: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def arrange_for_files(rows: DataFrame, folder: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small folder gets one file, while a large one is shared between many tasks."""
     spark = rows.sparkSession
     file_counts = rows.groupBy(*folder).agg(F.ceil(F.count("*") / setting(spark, "fileRows")).alias("_files"))
@@ -26,12 +27,13 @@ def one_file_per_task(rows: DataFrame, folder: Sequence[str], spread_by: Sequenc
     if large is None:
         return rows.repartition(shuffle_partitions(spark), *folder)
     file_number = F.pmod(F.xxhash64(*spread_by), F.col("_files"))
-    return lookup(rows, large, folder, "left").repartition(shuffle_partitions(spark), *folder, file_number).drop("_files")
+    numbered = lookup(rows, large, folder, "left")
+    return numbered.repartition(shuffle_partitions(spark), *folder, file_number).drop("_files")
 
 
 def append_by_hour(rows: DataFrame, path: str, folder: Sequence[str], order: Sequence[str], kind: str) -> None:
     """Add rows to the `folder` columns' folders under `path`, with two-digit hours and sorted files."""
-    padded = rows.withColumn("hour", F.format_string("%02d", "hour"))
+    padded = rows.withColumn("hour", F.expr("if(hour BETWEEN 0 AND 9, '0', '') || hour"))
     padded.sortWithinPartitions(*folder, *order).write.mode("append").partitionBy(*folder).format(kind).save(path)
 
 
@@ -43,37 +45,52 @@ def read_folders(spark: SparkSession, path: str, schema: str, kind: str) -> Data
 
 
 class Lake:
-    """The lake at `root`. Compaction writes a new generation of it under `root/_generations`."""
+    """The lake at `root`.
+
+    Compaction adds a generation under `root/_generations` that replaces all older files from some day on. New
+    rows always go to the newest generation, so nothing ever hides them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._generations = f"{self.root}/_generations"
+
+    def _generations(self) -> list[tuple[str, date]]:
+        """Each generation's folder and the first day that it replaces, newest first."""
+        parent = f"{self.root}/{_GENERATIONS}"
+        names = sorted(files.marked_folders(self.spark, parent, _ACTIVE), reverse=True)
+        compacted = [(f"{parent}/{name}", date.fromisoformat(name.split("_")[1])) for name in names]
+        return [*compacted, (self.root, date.min)]
 
     def folder(self) -> str:
-        """The folder that currently holds the `topic=` folders."""
-        active = files.marked_folders(self.spark, self._generations, _ACTIVE)
-        return f"{self._generations}/{max(active)}" if active else self.root
+        """The folder whose `topic=` folders take new rows."""
+        return self._generations()[0][0]
 
     def read(self) -> DataFrame:
         """All rows, copies included, from the files that exist now. Filters on topic, dt and hour skip folders."""
-        return read_folders(self.spark, self.folder(), schemas.LAKE, "parquet")
-
-    def size(self) -> int:
-        """The bytes in the current topic folders; the lake only grows, so any append changes this."""
+        layers, replaced_from = [], date.max
+        for folder, first_day in self._generations():
+            if replaced_from > date.min:
+                rows = read_folders(self.spark, folder, schemas.LAKE, "parquet")
+                layers.append(rows.where(F.col("dt") < replaced_from) if layers else rows)
+                replaced_from = min(replaced_from, first_day)
+        return union_all(layers)
+
+    def appended_bytes(self) -> int:
+        """The size of the folders that take new rows; any append changes it."""
         return files.size(self.spark, f"{files.escape_glob(self.folder())}/topic=*")
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add lake rows. Pass `shuffle=False` if they belong in a few folders and are spread over tasks already."""
         if shuffle:
-            rows = one_file_per_task(rows, LAKE_FOLDER, schemas.POSITION)
+            rows = arrange_for_files(rows, LAKE_FOLDER, schemas.POSITION)
         append_by_hour(rows, self.folder(), LAKE_FOLDER, schemas.POSITION if shuffle else (), "parquet")
 
-    def next_generation(self) -> "Lake":
-        """An empty lake that stays invisible to this lake's readers until it is passed to `switch_to`."""
-        active = files.marked_folders(self.spark, self._generations, _ACTIVE)
-        number = max((int(name.split("-")[0]) for name in active), default=0) + 1
-        return Lake(self.spark, f"{self._generations}/{number:08d}-{uuid.uuid4().hex[:8]}")
+    def next_generation(self, first_day: date) -> "Lake":
+        """An empty lake for the days from `first_day` on, invisible here until it is passed to `switch_to`."""
+        parent = f"{self.root}/{_GENERATIONS}"
+        numbers = [int(name.split("_")[0]) for name in files.marked_folders(self.spark, parent, _ACTIVE)]
+        return Lake(self.spark, f"{parent}/{max(numbers, default=0) + 1:08d}_{first_day}_{uuid.uuid4().hex[:8]}")
 
     def switch_to(self, generation: "Lake") -> None:
-        """Replace all of the lake's files by those of `generation`, in one step."""
+        """Replace the files of a generation's days by its own, in one step."""
         files.mark(self.spark, generation.root, _ACTIVE)

@@ -8,11 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch import schemas
+from stallwatch import files, schemas
 from stallwatch.operators.frames import local_rows
 from stallwatch.session import setting
-from stallwatch import files
-from stallwatch.workspace import materialize
 
 EXTENT = "topic string, kafka_partition int, low_offset bigint, high_offset bigint"
 
@@ -95,14 +93,22 @@ class FileSource(Source):
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.MESSAGES):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.batch_bytes = setting(spark, "batchBytesPerCore") * spark.sparkContext.defaultParallelism
+        self._extent, self._measured_bytes = [], 0
 
     def stream(self) -> DataFrame:
         return self._stream_of(self.path, maxBytesPerTrigger=self.batch_bytes)
 
     def extent(self, progress: dict | None) -> DataFrame:
-        return self._rows().groupBy(*schemas.LOG_PARTITION).agg(
-            F.min("kafka_offset").alias("low_offset"), (F.max("kafka_offset") + 1).alias("high_offset")
-        )
+        stored_bytes = self._stored_bytes()
+        if stored_bytes != self._measured_bytes:
+            partitions = self._rows().groupBy(*schemas.LOG_PARTITION)
+            # One row per log partition, measured again only when files have landed.
+            self._extent = partitions.agg(F.min("kafka_offset"), F.max("kafka_offset") + 1).collect()
+            self._measured_bytes = stored_bytes
+        return local_rows(self.spark, self._extent, EXTENT)
+
+    def _stored_bytes(self) -> int:
+        return files.size(self.spark, files.escape_glob(self.path))
 
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -128,9 +134,8 @@ class Replay(FileSource):
     ):
         super().__init__(spark, path, schema)
         self.inbox = inbox.rstrip("/")
-        self.slices = slices or math.ceil(files.size(spark, files.escape_glob(self.path)) / self.batch_bytes)
+        self.slices = slices or math.ceil(self._stored_bytes() / self.batch_bytes)
         self._in_place = self.slices <= 1 and not files.exists(spark, self.inbox)
-        self._extent = super().extent(None) if self._in_place else materialize(super().extent(None))
 
     def stream(self) -> DataFrame:
         if self._in_place:
@@ -150,9 +155,6 @@ class Replay(FileSource):
             yield
             files.mark(self.spark, folder, _CONSUMED)
 
-    def extent(self, progress: dict | None) -> DataFrame:
-        return self._extent
-
     def _last_end(self, marker: str) -> int:
         names = files.marked_folders(self.spark, self.inbox, marker)
         return max((int(name.split("_")[1]) for name in names), default=-_LAST_MS)

@@ -41,11 +41,14 @@ class Archiver(StreamJob):
             self._cutoffs = sized(all_cutoffs(reading).select(*schemas.LOG_PARTITION, "cutoff"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        extent = batch.tasks.submit(self.log_extent)
         if self._cutoffs is not None:
-            rows = lookup(rows, self._cutoffs, schemas.LOG_PARTITION, "left").where("cutoff IS NULL OR kafka_offset >= cutoff")
+            rows = lookup(rows, self._cutoffs, schemas.LOG_PARTITION, "left")
+            rows = rows.where("cutoff IS NULL OR kafka_offset >= cutoff")
         lake_columns = StructType.fromDDL(schemas.LAKE).names
+        messages = distinct_messages(rows, self.spark.sparkContext.defaultParallelism)
         archived = materialize(
-            with_archive_form(distinct_messages(rows)).selectExpr(
+            with_archive_form(messages).selectExpr(
                 *lake_columns, "error", "nvl2(error, message_value, NULL) AS message_value"
             )
         )
@@ -53,6 +56,6 @@ class Archiver(StreamJob):
         self.lake.append(archived.select(*lake_columns))
 
         # Reconciliation trusts these offsets, so they are recorded only now that the files exist.
-        offsets = self.progress.commit(rows, self.log_extent(), batch)
+        offsets = self.progress.commit(rows, extent.result(), batch)
         outcomes = archived.select(F.expr("1 AS events"), F.expr("int(error IS NOT NULL) AS errors"))
         self.progress.report(outcomes.withColumn("latency_ms", F.expr("bigint(NULL)")), offsets, batch)

@@ -106,7 +106,8 @@ class DetectorReadings(Dashboard):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         changes = self._intake.take(rows, batch, ["error", "op", "price", "price_before", "source_ts_ms"])
-        batch.write(self.table, monitoring.detector_readings(_accumulate(self._sums, monitoring.reading_sums(changes), batch)))
+        sums = _accumulate(self._sums, monitoring.reading_sums(changes), batch)
+        batch.write(self.table, monitoring.detector_readings(sums))
 
 
 class TrustMetrics(Dashboard):
@@ -137,7 +138,8 @@ class TrustMetrics(Dashboard):
         after = first_per_key(records.unionByName(before), staging.SOURCE_POSITION, staging.COMMIT_ORDER)
         after = self._counted.write(batch.id, after)
         difference = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        batch.write(self.table, marts.trust_figures(_accumulate(self._sums, marts.trust_sums(difference, F.col("sign")), batch)))
+        sums = _accumulate(self._sums, marts.trust_sums(difference, F.col("sign")), batch)
+        batch.write(self.table, marts.trust_figures(sums))
 
     def read(self) -> DataFrame:
         """The current figures; an hour whose only records were displaced has none."""

@@ -66,14 +66,17 @@ class Detector(StreamJob):
         return stream.where(F.col("topic").isin(*schemas.CHANGE_TOPICS))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        columns = [*signals.COMMON_COLUMNS, "source_ts_ms", "event_ts", "nvl2(error, message_value, NULL) AS message_value"]
-        columns += [column for signal in self._signals for column in signal.columns]
-        changes = self._intake.take(rows, batch, columns)
+        extent = batch.tasks.submit(self.log_extent)
+        columns = [column for signal in self._signals for column in signal.columns]
+        columns += ["source_ts_ms", "event_ts", "nvl2(error, message_value, NULL) AS message_value"]
+        changes = self._intake.take(rows, batch, [*signals.COMMON_COLUMNS, *columns])
 
         poison = changes.where("error IS NOT NULL")
         batch.write(self.dead_letters, poison)
         if self._publish_poison:
-            letters = poison.selectExpr(f"'{schemas.DEAD_LETTER_TOPIC}' AS topic", "string(NULL) AS message_key", "message_value", "error")
+            letters = poison.selectExpr(
+                f"'{schemas.DEAD_LETTER_TOPIC}' AS topic", "string(NULL) AS message_key", "message_value", "error"
+            )
             batch.tasks.submit(self._publish_poison, batch.id, letters)
 
         # A repeated batch goes on with the records stored first, so that all outputs agree with the risk table.
@@ -84,7 +87,7 @@ class Detector(StreamJob):
         counts = changes.selectExpr("int(error IS NULL) AS events", "int(error IS NOT NULL) AS errors")
         # Snapshots carry old commit times, which say nothing about the detector's speed.
         latencies = records.where("op != 'r'").select("latency_ms")
-        offsets = self.progress.commit(rows, self.prepare(self.log_extent()), batch)
+        offsets = self.progress.commit(rows, self.prepare(extent.result()), batch)
         self.progress.report(union_all([counts, latencies]), offsets, batch)
 
     def _score(self, changes: DataFrame, batch: Batch) -> DataFrame:
@@ -93,8 +96,11 @@ class Detector(StreamJob):
             return materialize(findings.selectExpr(*POSITION, f"{signal.flag} AS flag").where("flag IS NOT NULL"))
 
         pending = [batch.tasks.submit(raised_by, signal) for signal in self._signals]
-        scored = with_flags_and_score(changes.where(IS_SCORED), union_all(flags.result() for flags in pending), POSITION)
+        raised = union_all(flags.result() for flags in pending)
         now = times.utc_now()
-        return scored.withColumnsRenamed(dict(zip(POSITION, SOURCE_POSITION))).withColumns(
-            {"processed_at": times.literal(now), "latency_ms": F.try_subtract(F.lit(times.to_epoch_ms(now)), "source_ts_ms")}
+        return (
+            with_flags_and_score(changes.where(IS_SCORED), raised, POSITION)
+            .withColumnsRenamed(dict(zip(POSITION, SOURCE_POSITION)))
+            .withColumn("processed_at", times.literal(now))
+            .withColumn("latency_ms", F.try_subtract(F.lit(times.to_epoch_ms(now)), "source_ts_ms"))
         )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.operators import offsets
-from stallwatch.operators.joins import sized
 from stallwatch.plans.changes import decode, distinct_messages
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable
@@ -21,23 +20,17 @@ class Intake:
     """Decodes a batch's change messages and drops those seen before, which it remembers as one bit each."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.seen = AppendTable(spark, f"{root}/seen_offsets", offsets.WORDS)
+        self.seen = AppendTable(spark, f"{root}/seen_offsets", offsets.WORDS, offsets.WORD_KEY)
 
     def take(self, messages: DataFrame, batch: Batch, columns: Sequence[str], condition: str = "true") -> DataFrame:
         """The new decoded changes that meet `condition`: their topic, `ARRIVAL_ORDER` and `columns`, computed once."""
-        changes = decode(distinct_messages(messages)).where(condition).withColumn("batch", F.lit(batch.id).cast("bigint"))
+        # Decoding is the costly step, and a micro-batch is sized to the cluster, so every core gets one share.
+        distinct = distinct_messages(messages, messages.sparkSession.sparkContext.defaultParallelism)
+        changes = decode(distinct).where(condition).withColumn("batch", F.lit(batch.id).cast("bigint"))
         changes = materialize(changes.selectExpr(*dict.fromkeys(("topic", *schemas.ARRIVAL_ORDER, *columns))))
-        known = self._seen_since_first(changes, batch) if self.seen.has_batches(before=batch.id) else None
-        batch.write(self.seen, offsets.offset_words(changes))
-        return changes if known is None else offsets.without_offsets(changes, known)
-
-    def _seen_since_first(self, changes: DataFrame, batch: Batch) -> DataFrame | None:
-        """The remembered words from each log partition's first one in this batch on: few, unless it is a replay."""
-        floors = changes.groupBy(*schemas.LOG_PARTITION).agg(F.min(offsets.word_of("kafka_offset")).alias("floor"))
-        floors = sized(floors)
-        if floors is None:
-            return None
-        return sized(self.seen.read(before=batch.id).join(floors, list(schemas.LOG_PARTITION)).where("word >= floor"))
+        words = offsets.offset_words(changes)
+        batch.write(self.seen, words)
+        return offsets.without_offsets(changes, self.seen.read(batch.id, keys_of=words))
 
 
 class PoisonFilter(StreamJob):

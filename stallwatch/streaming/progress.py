@@ -23,7 +23,9 @@ class Progress:
 
     def commit(self, messages: DataFrame, extent: DataFrame, batch: Batch) -> DataFrame:
         """Record that a batch's `messages` are done, in a log that has the given `extent`; return the offsets."""
-        done = messages.selectExpr(*schemas.LOG_PARTITION, "kafka_offset AS low_offset", "kafka_offset + 1 AS committed_offset")
+        done = messages.selectExpr(
+            *schemas.LOG_PARTITION, "kafka_offset AS low_offset", "kafka_offset + 1 AS committed_offset"
+        )
         reading = (
             union_all([self.offsets.read(before=batch.id), done, extent])
             .groupBy(*schemas.LOG_PARTITION)
@@ -44,5 +46,9 @@ class Progress:
             F.percentile_approx("latency_ms", 0.5).alias("latency_p50_ms"),
             F.percentile_approx("latency_ms", 0.95).alias("latency_p95_ms"),
         )
-        context = {"ts": times.literal(times.utc_now()), "service": F.lit(self.service)}
-        self.metrics.write(batch.id, reading.withColumns({**context, "events_per_sec": F.col("events") / batch.seconds()}))
+        context = {
+            "ts": times.literal(times.utc_now()),
+            "service": F.lit(self.service),
+            "events_per_sec": F.col("events") / batch.seconds(),
+        }
+        self.metrics.write(batch.id, reading.withColumns(context))

@@ -29,7 +29,8 @@ class RiskLoader(StreamJob):
     def __init__(self, source: Source, root: str, risk_events: DataFrame):
         super().__init__(source, root)
         self.table = AppendTable(self.spark, f"{self.root}/risk", STORED_RISK, SOURCE_POSITION)
-        self.table.start_with(first_per_key(risk_events, SOURCE_POSITION, ["risk_event_id"]).withColumn("is_new", F.lit(False)))
+        stored = first_per_key(risk_events, SOURCE_POSITION, ["risk_event_id"])
+        self.table.start_with(stored.withColumn("is_new", F.lit(False)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return risk_records.from_lake(stream).dropna()

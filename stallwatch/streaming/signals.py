@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwatch import rules
 from stallwatch.functions import times
-from stallwatch.operators.frames import first_per_key, last_per_key, union_all
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.frames import first_per_key, last_per_key, totals, union_all
 from stallwatch.plans.changes import IS_NEW_LISTING, IS_PRICE_EDIT, IS_SCORED, IS_SELLER_PROFILE
 from stallwatch.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION
 from stallwatch.sources.log import Source
@@ -93,10 +92,12 @@ class SellerVelocity(Signal):
     flag = "if(is_velocity, 'seller_velocity', NULL)"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = KeyedTable(spark, path, f"{ARRIVAL}, seller_id bigint, listing_id bigint, created bigint", ["seller_id"])
+        posting = f"{ARRIVAL}, seller_id bigint, listing_id bigint, created bigint"
+        self.postings = KeyedTable(spark, path, posting, ["seller_id"])
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        new = changes.select(*ARRIVAL_ORDER, "seller_id", "listing_id", times.epoch_us(F.col("created_at")).alias("created"))
+        created = times.epoch_us(F.col("created_at")).alias("created")
+        new = changes.select(*ARRIVAL_ORDER, "seller_id", "listing_id", created)
         counted = materialize(velocity.on_arrival(new.unionByName(self.postings.read(batch.id, keys_of=new))))
         batch.write(self.postings, counted.where("remembered"))
         return counted.where(F.col("batch") == batch.id)
@@ -145,7 +146,8 @@ class RollingPrice(Signal):
     flag = "price_flag"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.recent = KeyedTable(spark, path, f"{ARRIVAL}, category string, subcategory string, price double", prices.PEER_GROUP)
+        price = f"{ARRIVAL}, category string, subcategory string, price double"
+        self.recent = KeyedTable(spark, path, price, prices.PEER_GROUP)
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         new = changes.select(*ARRIVAL_ORDER, *prices.PEER_GROUP, "price", "listing_id")
@@ -163,9 +165,10 @@ class SharedPhone(Signal):
     flag = "if(is_shared_phone, 'shared_phone', NULL)"
 
     def __init__(self, spark: SparkSession, path: str):
-        sighting = f"{ARRIVAL}, seller_id bigint, phone string"
-        self.current_phones = KeyedTable(spark, f"{path}/current_phones", sighting, ["seller_id"])
-        self.accounts = AppendTable(spark, f"{path}/accounts", sighting, ["phone"])
+        account = "seller_id bigint, phone string"
+        self.current_phones = KeyedTable(spark, f"{path}/current_phones", f"{ARRIVAL}, {account}", ["seller_id"])
+        self.accounts = AppendTable(spark, f"{path}/accounts", account, ["seller_id", "phone"])
+        self.account_counts = KeyedTable(spark, f"{path}/counts", f"{ARRIVAL}, phone string, added bigint", ["phone"])
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         events = changes.where(IS_SCORED).select(*ARRIVAL_ORDER, "listing_id", "seller_id")
@@ -173,11 +176,14 @@ class SharedPhone(Signal):
         batch.write(self.current_phones, last_per_key(profiles, ["seller_id"], ARRIVAL_ORDER))
         known_profiles = profiles.unionByName(self.current_phones.read(batch.id, keys_of=events))
 
-        account = ["phone", "seller_id"]
-        old_accounts = self.accounts.read(batch.id, keys_of=known_profiles)
-        new_accounts = lookup(first_per_key(profiles, account, ARRIVAL_ORDER), old_accounts.select(*account), account, "anti")
-        accounts = old_accounts.unionByName(self.accounts.write(batch.id, new_accounts))
-        return phones.with_phone_accounts(events, known_profiles, accounts)
+        first_uses = first_per_key(profiles, self.accounts.keys, ARRIVAL_ORDER)
+        new_accounts = first_uses.join(self.accounts.read(batch.id, keys_of=profiles), self.accounts.keys, "anti")
+        new_accounts = materialize(new_accounts.withColumn("added", F.lit(1)))
+        additions = union_all([new_accounts, self.account_counts.read(batch.id, keys_of=known_profiles)])
+        counts = additions.groupBy("phone").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), *totals("added"))
+        batch.write(self.accounts, new_accounts)
+        batch.write(self.account_counts, counts.select("last.*", "phone", "added").where(F.col("batch") == batch.id))
+        return phones.with_phone_accounts(events, known_profiles, additions)
 
 
 class SignalMonitor(StreamJob):

@@ -28,11 +28,16 @@ def score_listings(listings: DataFrame, sellers: DataFrame, benchmarks: DataFram
         return ListingPhotos(listings).links().selectExpr("later.listing_id", "'duplicate_image' AS flag")
 
     def bursts() -> DataFrame:
-        return velocity.by_creation_time(listings).where("is_velocity").selectExpr("listing_id", "'seller_velocity' AS flag")
+        in_burst = velocity.by_creation_time(listings).where("is_velocity")
+        return in_burst.selectExpr("listing_id", "'seller_velocity' AS flag")
 
     def odd_prices() -> DataFrame:
-        timed = listings.select("listing_id", *prices.PEER_GROUP, "price", times.epoch_us(F.col("created_at")).alias("at"))
-        checks = [prices.against_benchmark(listings, benchmarks), prices.against_recent_prices(timed, ["at", "listing_id"])]
+        created = times.epoch_us(F.col("created_at")).alias("created")
+        timed = listings.select("listing_id", *prices.PEER_GROUP, "price", created)
+        checks = [
+            prices.against_benchmark(listings, benchmarks),
+            prices.against_recent_prices(timed, ["created", "listing_id"]),
+        ]
         return union_all(check.selectExpr("listing_id", "price_flag AS flag") for check in checks).dropna()
 
     def shared_phones() -> DataFrame:

@@ -31,7 +31,8 @@ def edit_windows(edits: DataFrame) -> DataFrame:
     ).withColumn("edit_number", F.sum("weight").over(in_window))
     if timeline.block_count:
         hot = materialize(_with_window_start(materialize(edits.where(timeline.is_hot())), timeline))
-        numbered = numbered.unionByName(Timeline(hot, _WINDOW, ARRIVAL_ORDER).running_sum(hot, edit_number=F.col("weight")))
+        windows = Timeline(hot, _WINDOW, ARRIVAL_ORDER)
+        numbered = numbered.unionByName(windows.running_sum(hot, edit_number=F.col("weight")))
     return numbered.withColumn("is_churn", F.col("edit_number") >= rules.CHURN_EDITS)
 
 

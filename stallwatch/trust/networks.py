@@ -18,9 +18,8 @@ def duplicate_clusters(listings: DataFrame) -> DataFrame:
         by_photo = tasks.submit(lambda: materialize(ListingPhotos(listings).links()))
         links = ListingTexts(listings).links().unionByName(by_photo.result())
     components = connected_components(links.selectExpr("earlier.listing_id AS a", "later.listing_id AS b"))
-    linked = materialize(
-        listings.select("listing_id", "seller_id").join(components.withColumnRenamed("node", "listing_id"), "listing_id")
-    )
+    components = components.withColumnRenamed("node", "listing_id")
+    linked = materialize(listings.select("listing_id", "seller_id").join(components, "listing_id"))
     clusters = linked.groupBy("component").agg(
         F.min("listing_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

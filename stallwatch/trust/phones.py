@@ -17,18 +17,18 @@ def _interleaved(facts: DataFrame, events: DataFrame) -> DataFrame:
     return union_all([events.withColumn("asks", F.lit(1)), facts.withColumn("asks", F.lit(0))])
 
 
-def with_phone_accounts(events: DataFrame, profiles: DataFrame, accounts: DataFrame) -> DataFrame:
+def with_phone_accounts(events: DataFrame, profiles: DataFrame, additions: DataFrame) -> DataFrame:
     """Add the seller's `phone`, its `accounts` and `is_shared_phone`, as known when each event arrived.
 
-    `profiles` tells when a seller was seen with a phone, and `accounts` when that happened for the first
-    time; all three have `seller_id` and `ARRIVAL_ORDER`. These are two as-of joins: by seller, then by phone.
+    `profiles` tells when a `seller_id` was seen with a `phone`, and `additions` when how many accounts were
+    `added` to a `phone`; all three have `ARRIVAL_ORDER`. These are two as-of joins: by seller, then by phone.
     """
     by_seller = _interleaved(profiles.withColumnRenamed("phone", "new_phone"), events)
     with_phone = Timeline(by_seller, ["seller_id"], _KNOWLEDGE_ORDER).latest(by_seller, phone=F.col("new_phone"))
-    by_phone = _interleaved(accounts, materialize(with_phone.where("asks = 1").select(*events.columns, "phone")))
+    by_phone = _interleaved(additions, materialize(with_phone.where("asks = 1").select(*events.columns, "phone")))
     return (
         Timeline(by_phone, ["phone"], _KNOWLEDGE_ORDER)
-        .running_sum(by_phone, accounts=1 - F.col("asks"))
+        .running_sum(by_phone, accounts=F.expr("zeroifnull(added)"))
         .where("asks = 1")
         .selectExpr(*events.columns, "phone", "accounts", "accounts > 1 AND phone != '' AS is_shared_phone")
     )

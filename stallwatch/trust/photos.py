@@ -8,12 +8,11 @@ from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import rules, schemas
-from stallwatch.functions import json_values as js
-from stallwatch.functions import photos, times
+from stallwatch.functions import json_values as js, photos, times
 from stallwatch.operators import graph, hamming
 from stallwatch.operators.buckets import ItemTest, is_earlier
 from stallwatch.operators.frames import totals, union_all, with_evaluated
@@ -23,35 +22,39 @@ from stallwatch.schemas import POSITION
 from stallwatch.trust.texts import LISTING_PLACE
 from stallwatch.workspace import materialize
 
+_ROOM = ("host", "host_shows")
+
 
 def matching_photos(hashes: DataFrame, stands_in: ItemTest | None = None) -> DataFrame:
     """The pairs of distinct hashes that the detector takes for one photo: close, and equal in a quarter."""
 
-    def share_quarter(a, b):
+    def share_quarter(a: Column, b: Column) -> Column:
         return photos.share_quarter(a["phash"], b["phash"])
 
     return hamming.close_pairs(hashes, photos.QUARTER_MASKS, rules.MAX_PHOTO_DISTANCE, (), share_quarter, stands_in)
 
 
 def _rooms(sightings: DataFrame, hashes: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring sightings together in rooms, so that one that asks meets each match that is `shown` exactly once.
+    """Send sightings to rooms, so that one that asks (`shown` 0) meets each shown match in exactly one room.
 
     `hashes` (those that may match themselves) and the items of `pairs` have the `keys` and the number of their
-    `askers` and `showers`. Of two matching hashes, the one with more rows hosts a room and the other's rows
-    visit it, carrying the `distance`. A stock photo's rows thus go to two rooms, however many hashes lie near it.
+    `asking_rows` and `shown_rows`. Of two matching hashes, the one with more rows hosts a room and the other's
+    rows visit it, carrying the `distance`. So a stock photo's rows go to two rooms, however many hashes lie near it.
     """
-    item = f"struct({', '.join(keys)}, askers, showers)"
-    a, b = (f"struct({', '.join(f'{side}.{name}' for name in (*keys, 'askers', 'showers'))})" for side in "ab")
-    links = pairs.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (asker, shower)", "distance").unionByName(
-        hashes.selectExpr(f"{item} AS asker", f"{item} AS shower", "0 AS distance")
+    own, a, b = (
+        f"struct({', '.join(prefix + name for name in (*keys, 'asking_rows', 'shown_rows'))})"
+        for prefix in ("", "a.", "b.")
+    )
+    links = pairs.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (asking, showing)", "distance").unionByName(
+        hashes.selectExpr(f"{own} AS asking", f"{own} AS showing", "0 AS distance")
     )
     routes = (
-        links.where("asker.askers > 0 AND shower.showers > 0")
-        .selectExpr("*", "int(shower.showers >= asker.askers) AS host_shows")
-        .selectExpr("*", "if(host_shows = 1, shower, asker).phash AS host", "stack(2, asker, 0, shower, 1) AS (own, shown)")
-        .selectExpr(
-            *(f"own.{key}" for key in keys), "shown", "host", "host_shows", "if(shown = host_shows, 0, distance) AS distance"
-        )
+        links.where("asking.asking_rows > 0 AND showing.shown_rows > 0")
+        .withColumn("host_shows", F.expr("int(showing.shown_rows >= asking.asking_rows)"))
+        .withColumn("host", F.expr("if(host_shows = 1, showing.phash, asking.phash)"))
+        .selectExpr("*", "stack(2, asking, 0, showing, 1) AS (side, shown)")
+        .withColumn("distance", F.expr("if(shown = host_shows, 0, distance)"))
+        .select(*(f"side.{key}" for key in keys), "shown", *_ROOM, "distance")
         .distinct()
     )
     return materialize(lookup(sightings, routes, [*keys, "shown"]))
@@ -77,9 +80,9 @@ class ListingPhotos:
 
         Every listing whose photo matches an earlier one is `later` in some pair.
         """
-        similar = matching_photos(self._hashes.drop("copies"), is_earlier).selectExpr("a.id AS earlier", "b.id AS later")
+        similar = matching_photos(self._hashes.drop("copies"), is_earlier)
         copies = lookup(self._photos, self._hashes.where("copies > 1"), ["phash"]).where("listing != id")
-        return similar.unionByName(copies.selectExpr("id AS earlier", "listing AS later"))
+        return similar.selectExpr("a.id AS earlier", "b.id AS later").union(copies.select("id", "listing"))
 
     def close_hashes(self) -> DataFrame:
         """Every pair of nearly equal hashes, and whether the detector's quarter lookup can find it."""
@@ -111,8 +114,8 @@ class ListingPhotos:
         ranked = Timeline(masked, ["bits", "mask"], ["at", "listing_id"]).running_sum(masked, rank=F.lit(1))
         timeline, rooms = self._rooms()
         met = timeline.running_sum(rooms, matches=F.col("shown")).where("shown = 0")
-        counts = [ranked.selectExpr("listing_id", "sign * (rank - 1) AS candidates"), met.select("listing_id", "matches")]
-        return union_all(counts).groupBy("listing_id").agg(*totals("candidates", "matches"))
+        candidates = ranked.selectExpr("listing_id", "sign * (rank - 1) AS candidates")
+        return union_all([candidates, met]).groupBy("listing_id").agg(*totals("candidates", "matches"))
 
     def lineage(self) -> DataFrame:
         """Each listing's parent, the last earlier listing with a matching photo, and the root of that chain."""
@@ -130,10 +133,12 @@ class ListingPhotos:
 
     def _rooms(self) -> tuple[Timeline, DataFrame]:
         """Rooms in which every listing asks just before it shows its own photo."""
-        hashes = self._hashes.selectExpr("phash AS id", "phash", "copies AS askers", "copies AS showers", "probe")
+        hashes = self._hashes.selectExpr(
+            "phash AS id", "phash", "copies AS asking_rows", "copies AS shown_rows", "probe"
+        )
         sightings = self._photos.selectExpr("listing_id", "at", "phash", "explode(array(0, 1)) AS shown")
-        rooms = _rooms(sightings, hashes.where("askers > 1"), matching_photos(hashes), ["phash"])
-        return Timeline(rooms, ["host", "host_shows"], ["at", "listing_id", "shown"]), rooms
+        rooms = _rooms(sightings, hashes.where("asking_rows > 1"), matching_photos(hashes), ["phash"])
+        return Timeline(rooms, _ROOM, ["at", "listing_id", "shown"]), rooms
 
 
 def reposts_after_delete(lake: DataFrame) -> DataFrame:
@@ -154,13 +159,14 @@ def reposts_after_delete(lake: DataFrame) -> DataFrame:
     )
     keys = ["seller_id", "phash"]
     hashes = materialize(
-        sightings.groupBy(*keys).agg(F.expr("sum(1 - shown) AS askers"), F.expr("sum(shown) AS showers"))
-    ).selectExpr("*", "phash AS id", "showers > 0 AS probe")
+        sightings.groupBy(*keys).agg(F.expr("sum(1 - shown) AS asking_rows"), F.expr("sum(shown) AS shown_rows"))
+    ).selectExpr("*", "phash AS id", "shown_rows > 0 AS probe")
     pairs = hamming.close_pairs(hashes, hamming.WHOLE_SCOPE, rules.MAX_PHOTO_DISTANCE, ["seller_id"])
     rooms = _rooms(sightings, hashes, pairs, keys).withColumn("closeness", -F.col("distance"))
 
     # A listing doesn't repost itself, so each row also learns the last delete before the last listing's deletes.
-    timeline = Timeline(rooms, ["seller_id", "host", "host_shows"], ["at", "shown", "listing_id", "closeness", *POSITION])
+    order = ["at", "shown", "listing_id", "closeness", *POSITION]
+    timeline = Timeline(rooms, ["seller_id", *_ROOM], order)
     with_last = timeline.previous(rooms, last=F.expr("if(shown = 1, struct(at, listing_id, closeness), NULL)"))
     with_both = timeline.latest(
         timeline.settled(with_last), other=F.expr("if(shown = 1 AND last.listing_id != listing_id, last, NULL)")

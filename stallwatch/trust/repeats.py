@@ -56,15 +56,26 @@ def _text_pairs(texts: DataFrame) -> DataFrame:
 
     def confirm(candidates: DataFrame) -> DataFrame:
         similar = candidates.where(alike(F.col("a"), F.col("b")))
-        return similar.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b", "1 AS distance").distinct()
+        pairs = similar.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b")
+        return pairs.distinct().withColumn("distance", F.lit(1))
 
     def is_witness(leader: Column, member: Column) -> Column:
         return is_earlier(leader, member) & (leader["id"]["listing_id"] != member["id"]["listing_id"])
 
-    entries = texts.selectExpr(f"explode({TEXT.buckets}) AS bucket", "struct(id, second, fingerprint.bits) AS item", "probe")
+    entries = texts.selectExpr(
+        f"explode({TEXT.buckets}) AS bucket", "struct(id, second, fingerprint.bits) AS item", "probe"
+    )
     return similar_pairs(entries, Matcher(alike, confirm), is_witness)
 
 
+def _photo_sightings(listings: DataFrame) -> DataFrame:
+    return listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS fingerprint", _SEEN)
+
+
+def _photo_pairs(hashes: DataFrame) -> DataFrame:
+    return matching_photos(hashes.withColumnRenamed("fingerprint", "phash"))
+
+
 TEXT = Likeness(
     fingerprint_type="struct<category string, bands array<bigint>, bits array<bigint>>",
     sightings=_text_sightings,
@@ -75,9 +86,9 @@ TEXT = Likeness(
 
 PHOTO = Likeness(
     fingerprint_type="bigint",
-    sightings=lambda listings: listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS fingerprint", _SEEN),
+    sightings=_photo_sightings,
     buckets=f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in photos.QUARTER_MASKS)})",
-    pairs=lambda hashes: matching_photos(hashes.withColumnRenamed("fingerprint", "phash")),
+    pairs=_photo_pairs,
     max_distance=rules.MAX_PHOTO_DISTANCE,
 )
 
@@ -126,8 +137,8 @@ def nearest_earlier(sightings: DataFrame, firsts: DataFrame, likeness: Likeness)
     witnesses = (
         likeness.pairs(firsts)
         .selectExpr("distance", "stack(2, a, b, b, a) AS (own, other)")
-        .selectExpr("own.id", "distance", "if(other.id.listing_id = own.id.listing_id, other.second, other.id) AS witness")
-        .groupBy("id")
+        .withColumn("witness", F.expr("if(other.id.listing_id = own.id.listing_id, other.second, other.id)"))
+        .groupBy("own.id")
         .agg(*(F.expr(f"min(if(distance = {d}, witness, NULL)) AS witness_{d}") for d in distances))
     )
     known = lookup(firsts, witnesses, ["id"], "left")

@@ -83,19 +83,21 @@ class ListingTexts:
 
     def candidates(self) -> DataFrame:
         """Every pair of listings whose signatures share a band, with the similarity that the signatures suggest."""
-        signed = materialize(self._distinct.select("id", "key", "scope", text.signature(F.col("tokens")).alias("signature")))
+        signed = materialize(self._distinct.withColumn("signature", text.signature(F.col("tokens"))).drop("tokens"))
 
         def estimate(candidates: DataFrame) -> DataFrame:
             pairs = candidates.selectExpr("a.id AS a_key", "b.id AS b_key").distinct()
             for side in "ab":
-                whole = signed.selectExpr(f"key AS {side}_key", f"struct(id) AS {side}", f"signature AS {side}_signature")
+                whole = signed.selectExpr(f"key AS {side}_key", f"struct(id, signature) AS {side}")
                 pairs = lookup(pairs, whole, [f"{side}_key"])
-            return pairs.select("a", "b", text.agreement(F.col("a_signature"), F.col("b_signature")).alias("similarity"))
+            return pairs.withColumn("similarity", text.agreement(F.col("a.signature"), F.col("b.signature")))
 
-        entries = signed.select("*", F.posexplode(text.band_keys(F.col("signature"))).alias("band", "band_key")).selectExpr(
+        bands = signed.select("*", F.posexplode(text.band_keys(F.col("signature"))).alias("band", "band_key"))
+        entries = bands.selectExpr(
             "xxhash64(scope, band, band_key) AS bucket", "struct(key AS id) AS item", "true AS probe"
         )
-        return self._listing_pairs(similar_pairs(entries, Matcher(lambda a, b: F.lit(True), estimate))).selectExpr(
+        text_pairs = similar_pairs(entries, Matcher(lambda a, b: F.lit(True), estimate))
+        return self._listing_pairs(text_pairs).selectExpr(
             "earlier.listing_id AS earlier_id", "later.listing_id AS later_id", "similarity AS estimated_similarity"
         )
 

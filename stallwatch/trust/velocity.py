@@ -28,8 +28,9 @@ def by_creation_time(listings: DataFrame) -> DataFrame:
         "seller_id",
         f"stack(3, created, 0, 1, created, 1, 0, created + {_WINDOW + 1}, 0, -1) AS (at, reads, change)",
     )
-    counted = Timeline(steps, ["seller_id"], ["at", "reads", "listing_id"]).running_sum(steps, recent_listings=F.col("change"))
-    return counted.where("reads = 1").selectExpr("listing_id", "seller_id", "recent_listings", f"{_IS_VELOCITY} AS is_velocity")
+    timeline = Timeline(steps, ["seller_id"], ["at", "reads", "listing_id"])
+    counted = timeline.running_sum(steps, recent_listings=F.col("change")).where("reads = 1")
+    return counted.selectExpr("listing_id", "seller_id", "recent_listings", f"{_IS_VELOCITY} AS is_velocity")
 
 
 def on_arrival(postings: DataFrame) -> DataFrame:
@@ -41,7 +42,10 @@ def on_arrival(postings: DataFrame) -> DataFrame:
     """
     timeline = Timeline(postings, ["seller_id"], ARRIVAL_ORDER)
     blocks = timeline.with_blocks(postings)
-    counted = _across_blocks(materialize(blocks), timeline.block_count) if timeline.block_count else _within_blocks(blocks)
+    if timeline.block_count:
+        counted = _across_blocks(materialize(blocks), timeline.block_count)
+    else:
+        counted = _within_blocks(blocks)
     return counted.selectExpr(*postings.columns, "recent_listings", f"{_IS_VELOCITY} AS is_velocity", "remembered")
 
 
@@ -66,8 +70,8 @@ def _across_blocks(blocks: DataFrame, block_count: int) -> DataFrame:
         )
     )
     survivors = materialize(_survivors(hot, block_count))
-    handed_on = survivors.where("replaced_in <= coalesce(forgotten_in, replaced_in)").withColumn(BLOCK, F.col("replaced_in"))
-    guests = handed_on.select(*blocks.columns, F.lit(True).alias("is_guest"))
+    handed_on = survivors.where("replaced_in <= coalesce(forgotten_in, replaced_in)")
+    guests = handed_on.withColumn(BLOCK, F.col("replaced_in")).selectExpr(*blocks.columns, "true AS is_guest")
     own = _within_blocks(union_all([blocks, guests])).where("is_guest IS NULL")
     lasting = survivors.where("replaced_in IS NULL AND forgotten_in IS NULL").selectExpr(*POSITION, "true AS lasts")
     return (

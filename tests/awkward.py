@@ -21,6 +21,7 @@ LOCATIONS = ["Old Town", "old town", " Quay ", "Léssin", 'The "Docks", East', "
 KINDS = [("property", "flat"), ("car", "van"), ("car", "van"), ("car", "VAN"), ("classified", "tools"), ("boat", "")]
 ODD_TEXTS = ["", "!!!", "明亮 рядом", "one", "two words", "İstanbul Kelvin straße\tx\ny", "word " * 1100]
 PRICES = [399.99, 400, 400.01, 1000, 1000, 1000, 1100.5, 950, 3000, 3000.01, 20]
+CLOCK_JUMPS = [-600, -600.000001, -3000, -3600, -9000, 3000, 3600]
 STOCK_PHOTO = -(2**63) + 0x1234_5678_9ABC
 MISTYPED = [None, "12", 1.5, True, [1], {"a": 1}, "", 2**70]
 UNCONVERTIBLE = [None, "twelve", [1], {"a": 1}, ""]
@@ -46,7 +47,8 @@ class Marketplace:
             "sellers": [tuple(self._seller(number, START).values())[:4] + (START,) for number in range(1, 28)],
             "listings": self._listings(),
             "listing_interactions": [
-                (number, self._hot(1, 330), self._interaction_type(), self._in_february(24 * 28)) for number in range(1500)
+                (number, self._hot(1, 330), self._interaction_type(), self._in_february(24 * 28))
+                for number in range(1500)
             ],
             "benchmark_prices": [("property", place, Decimal(1000 * (place != "Léssin"))) for place in LOCATIONS[2:]]
             + [("property", "Old Town", Decimal(1000)), ("car", "old town", Decimal(5))],
@@ -67,7 +69,8 @@ class Marketplace:
         return hot if self._chance(1 / 3) else self.random.randint(1, count)
 
     def _in_february(self, hours: int) -> datetime:
-        return datetime(2025, 2, 1) + timedelta(hours=self.random.randrange(0, hours, 6), microseconds=self._pick(0, 0, 1))
+        elapsed = timedelta(hours=self.random.randrange(0, hours, 6), microseconds=self._pick(0, 0, 1))
+        return datetime(2025, 2, 1) + elapsed
 
     def _interaction_type(self) -> str:
         return self._pick("view", "view", "view", "favorite", "lead", "share", "VIEW")
@@ -91,7 +94,9 @@ class Marketplace:
         if self._chance(0.4):
             return self.random.getrandbits(64) - 2**63
         # Photos that share a quarter and little else, next to near copies of a few of them.
-        phash = STOCK_PHOTO if self._chance(0.4) else STOCK_PHOTO ^ random.Random(self.random.randrange(40)).getrandbits(47) << 16
+        phash = STOCK_PHOTO
+        if not self._chance(0.4):
+            phash ^= random.Random(self.random.randrange(40)).getrandbits(47) << 16
         for bit in self.random.sample(range(63), self._pick(0, 0, 0, 1, 2, 3, 4, 6, 7)):
             phash ^= 1 << bit
         return phash
@@ -113,9 +118,14 @@ class Marketplace:
         }
 
     def _seller(self, seller_id: int, created: datetime) -> dict:
-        phone = self._pick("+999 0", "+9990", "+9990", "", f"+999{seller_id}", f"+999{seller_id}", f"+999{seller_id // 2}")
-        kind = self._pick(*schemas.SELLER_TYPES, "Agency")
-        return {"seller_id": seller_id, "name": ' Zoë "Z" ', "phone": phone, "seller_type": kind, "created_at": iso(created)}
+        own, paired = f"+999{seller_id}", f"+999{seller_id // 2}"
+        return {
+            "seller_id": seller_id,
+            "name": ' Zoë "Z" ',
+            "phone": self._pick("+999 0", "+9990", "+9990", "", own, own, paired),
+            "seller_type": self._pick(*schemas.SELLER_TYPES, "Agency"),
+            "created_at": iso(created),
+        }
 
     def _interaction(self, created: datetime) -> dict:
         ids = {"interaction_id": self.random.randrange(400), "listing_id": self._hot(1, 150)}
@@ -137,6 +147,13 @@ class Marketplace:
             "latency_ms": self._pick(0, -5, self.random.randrange(500), self.random.randrange(500)),
         }
 
+    def _image(self, topic: str, key: int, created: datetime) -> dict:
+        if topic == schemas.LISTINGS_TOPIC:
+            return self._listing(key, created)
+        if topic == schemas.SELLERS_TOPIC:
+            return self._seller(self._hot(1, 25), created)
+        return self._interaction(created) if topic == schemas.INTERACTIONS_TOPIC else self._risk_record(created)
+
     def _damaged(self, image: dict | None, values: list) -> dict | None:
         """Now and then, the image with one member missing or replaced."""
         if image is None or not self._chance(0.12):
@@ -150,22 +167,11 @@ class Marketplace:
         moment, written = start, Counter()
         for _ in range(count):
             moment += timedelta(seconds=self._pick(0, 0, 0, 0, 5, 5, 20, 60, 60, 300))
-            created = moment + timedelta(seconds=self._pick(*[0] * 20, -600, -600.000001, -3000, -3600, -9000, 3000, 3600))
-            topic = self._pick(schemas.LISTINGS_TOPIC, schemas.LISTINGS_TOPIC, schemas.LISTINGS_TOPIC, *schemas.ALL_TOPICS)
+            created = moment + timedelta(seconds=self._pick(*[0] * 20, *CLOCK_JUMPS))
+            topic = self._pick(*[schemas.LISTINGS_TOPIC] * 3, *schemas.ALL_TOPICS)
             op = self._pick(*"ccccccruuuuudd", "t", None)
             key = self._hot(1, 120) if op == "u" else self.random.randint(1, 120)
-            before, after = (
-                self._damaged(
-                    {
-                        schemas.LISTINGS_TOPIC: lambda: self._listing(key, created),
-                        schemas.SELLERS_TOPIC: lambda: self._seller(self._hot(1, 25), created),
-                        schemas.INTERACTIONS_TOPIC: lambda: self._interaction(created),
-                        schemas.RISK_TOPIC: lambda: self._risk_record(moment),
-                    }[topic](),
-                    damage,
-                )
-                for _ in range(2)
-            )
+            before, after = (self._damaged(self._image(topic, key, created), damage) for _ in range(2))
             if topic == schemas.RISK_TOPIC:
                 op, before = None, None
             else:
@@ -182,7 +188,8 @@ class Marketplace:
             committed = self._pick(*MISTYPED) if self._chance(0.03) else arrival - self.random.randrange(300)
             value = json.dumps(after) if place[0] == schemas.RISK_TOPIC else change(op, after, before, committed)
             if self._chance(0.06):
-                value = self._pick(None, "{}", '{"source": null}', value[: self.random.randrange(len(value))], self._pick(*NOT_OBJECTS))
+                cut_off = value[: self.random.randrange(len(value))]
+                value = self._pick(None, "{}", '{"source": null}', cut_off, self._pick(*NOT_OBJECTS))
             rows += [(*place, arrival, self._pick(None, "", "7"), value)] * self._pick(*[1] * 9, 2)
         return rows
 
@@ -200,8 +207,11 @@ class Marketplace:
         return rows
 
     def _snapshots(self) -> list[tuple]:
+        def committed(low: int) -> int:
+            return self._pick(-1001, low, low + 64, *range(low + 90, low + 300, 30))
+
         return [
-            (START + timedelta(hours=hour), group, topic, partition, low, self._pick(-1001, low, low + 64, *range(low + 90, low + 300, 30)), low + 250)
+            (START + timedelta(hours=hour), group, topic, partition, low, committed(low), low + 250)
             for hour in range(5)
             for group in (schemas.ARCHIVER_GROUP, schemas.DETECTOR_GROUP)[hour == 4 :]
             for topic in schemas.ALL_TOPICS
@@ -212,19 +222,24 @@ class Marketplace:
 
     def _delivery(self, number: int) -> tuple:
         def value() -> str:
-            text = change(self._pick(*"ccud"), self._damaged(self._listing(number, START) | {"category": "property"}, MISTYPED))
+            image = self._listing(number, START) | {"category": "property"}
+            text = change(self._pick(*"ccud"), self._damaged(image, MISTYPED))
             text = self._pick(*[text] * 12, "null", " { } ", '{"a": 1}', '{"payload": 1}', self._pick("7", '"x"', "[]"))
             text = self._pick(text, text, text, f'{{"schema": null, "payload": {text}}}')
             return text[:-1] if self._chance(0.04) else text
 
         def encoded() -> str | None:
-            return self._pick(None, "", "%%%", "/w==") if self._chance(0.04) else base64.b64encode(value().encode()).decode()
+            if self._chance(0.04):
+                return self._pick(None, "", "%%%", "/w==")
+            return base64.b64encode(value().encode()).decode()
 
         received = START + timedelta(minutes=13 * number)
         if number % 2:
-            records = [{"sequence_number": self._pick("1", "2", None), "data": encoded()} for _ in range(self.random.randrange(5))]
+            numbers = self.random.choices(["1", "2", None], k=self.random.randrange(5))
+            records = [{"sequence_number": sequence_number, "data": encoded()} for sequence_number in numbers]
             return str(number), received, records, None, None, None
-        body, is_base64 = self._pick((value(), None), (value(), False), (encoded(), True), self._pick((None, True), ("", True), (" ", None)))
+        blank = self._pick((None, True), ("", True), (" ", None))
+        body, is_base64 = self._pick((value(), None), (value(), False), (encoded(), True), blank)
         return str(number), received, None, body, is_base64, self._pick(*["demo-token"] * 6, "DEMO-TOKEN", None)
 
     def _listings(self) -> list[tuple]:
@@ -243,11 +258,12 @@ class Marketplace:
             record, moment = self._risk_record(START), self._in_february(24 * 20)
             ids, score = (record["listing_id"], record["seller_id"]), Decimal(str(record["risk_score"]))
             source = (record["source_partition"], 2**32 + 30 + number // 2)
-            rows.append((number, *ids, score, record["flags"], record["status"], *source, moment, moment, record["latency_ms"]))
+            verdict = (score, record["flags"], record["status"])
+            rows.append((number, *ids, *verdict, *source, moment, moment, record["latency_ms"]))
         return rows
 
     def _reading(self) -> tuple:
-        moment = self._pick(datetime(2025, 1, 31), datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 3, 1, 0, 0, 1))
+        moment = datetime(2025, self._pick(2, 3), 1) + timedelta(microseconds=self._pick(-1, 0, 1))
         measures = (self._pick(0.1, 2.5), self._pick(None, 3), self._pick(None, 9.1), self._pick(None, 20.2, 30.3))
         return moment, self._pick("detector", "archiver"), 5, *measures, self.random.randrange(3)
 

@@ -55,14 +55,15 @@ def test_a_mistyped_member_is_null_and_spares_the_others(evaluate, kind, accepte
 def test_times_are_utc_whatever_the_session_zone(evaluate, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_there = datetime(2025, 3, 9, 2, 30)
-    spellings = ["T02:30:00.000000Z", "T02:30:00", " 02:30", "T02:30Z", "T06:30:00+04:00", "T06:30+0400", "T01:30:00-01"]
+    spellings = ["T02:30:00.000Z", "T02:30:00", " 02:30", "T02:30Z", "T06:30:00+04:00", "T06:30+0400", "T01:30:00-01"]
     texts = [f"2025-03-09{rest}" for rest in [*spellings, "", "T25:00:00Z", "T02:30:00 Mars"]] + ["yesterday", "2025"]
     assert evaluate(times.from_iso_date_time(F.col("t")), "t string", texts) == [skipped_there] * 7 + [None] * 5
 
     millis = [times.to_epoch_ms(skipped_there) + 1, -1, 2**62]
     moment = times.from_epoch_ms(F.col("ms"))
     assert evaluate(times.epoch_us(moment), "ms bigint", millis) == [millis[0] * 1000, -1000, None]
-    assert evaluate(times.minute_start(moment), "ms bigint", millis[:2]) == [skipped_there, datetime(1969, 12, 31, 23, 59)]
+    minutes = evaluate(times.minute_start(moment), "ms bigint", millis)
+    assert minutes == [skipped_there, datetime(1969, 12, 31, 23, 59), None]
 
 
 def test_ratios_round_half_up_from_their_exact_value(evaluate):
@@ -74,7 +75,8 @@ def test_ratios_round_half_up_from_their_exact_value(evaluate):
 def test_scores_combine_flags_and_never_fall_with_one_more(evaluate):
     sets = [list(flags) for size in range(8) for flags in combinations(rules.FLAGS, size)]
     score = scoring.risk_score(F.col("flags"))
-    results = dict(zip(map(frozenset, sets), evaluate(F.struct(score, scoring.risk_status(score)), "flags array<string>", sets)))
+    verdicts = evaluate(F.struct(score, scoring.risk_status(score)), "flags array<string>", sets)
+    results = dict(zip(map(frozenset, sets), verdicts))
     assert results[frozenset()] == (0, "OK")
     assert results[frozenset(["seller_velocity"])] == (0.35, "WATCH")
     assert results[frozenset(["near_duplicate"])] == (0.6, "REVIEW")

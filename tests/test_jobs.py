@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,13 +91,15 @@ def test_a_model_reads_only_its_topic_and_columns(lake):
     assert plan.toString().count("from_json") == 1
 
 
-def test_compaction_removes_copies_once_and_the_lake_stays_appendable(spark, lake):
+def test_compaction_removes_copies_once_from_the_days_it_is_given(spark, lake):
     messages_before = lake.read().distinct().collect()
     run("compact", lake=lake.root)
     assert_rows(lake.read(), messages_before)
     lake.append(lake.read().where("topic = 'risk.events'"))
-    removed = {row.topic for row in lake_upkeep.compact(lake).collect() if row.copies_removed}
-    assert removed == {"risk.events"}
+    for first_day in (date(2025, 3, 25), date(2025, 3, 24)):
+        report = lake_upkeep.compact(lake, first_day).collect()
+        assert [(row.topic, row.dt) for row in report if row.copies_removed] == [("risk.events", first_day)]
+        assert_rows(lake.read().distinct(), messages_before)
     assert_rows(lake.read(), messages_before)
 
 
@@ -122,7 +124,8 @@ def test_logged_changes_win_over_a_bootstrapped_export(spark, awkward_dir, lake)
     logged = listing_dimension()
     run("bootstrap", export=awkward_dir, exported_at="2025-03-01", lake=lake.root)
     merged = listing_dimension()
-    assert merged.keys() == logged.keys() | {row.listing_id for row in read_table(spark, awkward_dir, "listings").collect()}
+    exported = {row.listing_id for row in read_table(spark, awkward_dir, "listings").collect()}
+    assert merged.keys() == logged.keys() | exported
     assert all(merged[listing_id] == row for listing_id, row in logged.items())
 
 

@@ -55,7 +55,8 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
 
 
 def test_benchmarks_survive_the_round_trip_through_csv(spark, tmp_path):
-    rows = [("car", place, Decimal("12.50")) for place in [*LOCATIONS, "a\r\nb", "c\rd", "\t", "null", "#1", '"', "end\\"]]
+    places = [*LOCATIONS, "a\r\nb", "c\rd", "\t", "null", "#1", '"', "end\\"]
+    rows = [("car", place, Decimal("12.50")) for place in places]
     write_benchmarks(local_rows(spark, rows, schemas.BENCHMARK_PRICES), str(tmp_path / "out"))
     assert_rows(read_benchmarks(spark, str(tmp_path / "out")), rows)
 

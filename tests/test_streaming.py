@@ -58,7 +58,8 @@ def test_detector_gives_the_same_records_after_stops_in_the_middle_of_a_batch(sp
     assert_same(resumed.dead_letters.read().drop("error"), stated("poison_messages", awkward_dir))
 
     members = ("source_partition", "source_offset", "op", "flags", "risk_score", "latency_ms")
-    sent = [(row.message_key, *map(json.loads(row.message_value).get, members)) for row in resumed.outbox.read().collect()]
+    outbox = resumed.outbox.read().collect()
+    sent = [(row.message_key, *map(json.loads(row.message_value).get, members)) for row in outbox]
     assert_rows(sent, [(str(row.listing_id), *(row[name] for name in members)) for row in rows])
 
     readings = resumed.progress.metrics.read().orderBy("ts").collect()
@@ -141,7 +142,8 @@ def test_a_running_signal_ignores_redeliveries_and_scores_late_messages(spark, t
         [change("c", repost), change("c", original), change("d", None, original), change("r", original)]
     )
     landing = FileSource(spark, write_rows(tmp_path / "landing", [first, deleted, snapshot], schemas.MESSAGES))
-    monitor = signals.SignalMonitor(landing, str(tmp_path / "state"), signals.RepeatedText(spark, str(tmp_path / "index")))
+    signal = signals.RepeatedText(spark, str(tmp_path / "index"))
+    monitor = signals.SignalMonitor(landing, str(tmp_path / "state"), signal)
     query = monitor.start("0 seconds")
     try:
         query.processAllAvailable()
