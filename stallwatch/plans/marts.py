@@ -80,8 +80,8 @@ def mart_seller_health(
         dim_seller.join(inventory, "seller_id", "left")
         .join(risk, "seller_id", "left")
         .fillna(0, figures)
-        .select("seller_id", "seller_name", "seller_type", "phone_shared_accounts", *figures)
         .withColumn("health_score", health)
+        .select("seller_id", "seller_name", "seller_type", "phone_shared_accounts", *figures, "health_score")
         .withColumn("health_status", band)
     )
 
