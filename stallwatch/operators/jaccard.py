@@ -53,16 +53,18 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
 def _entries(sets: DataFrame, limit: Fraction) -> DataFrame:
     """One entry per set and rare token. Tokens private to one set come first in its order and need no entry."""
     postings = sets.select("key", "scope", F.explode("tokens").alias("token"))
-    postings = postings.select("key", F.xxhash64("scope", "token").alias("bucket"))
-    frequencies = postings.groupBy("bucket").count().where("count > 1")
+    postings = postings.select("key", F.xxhash64("scope", "token").alias("token"))
+    # A token's frequency, on a log scale, goes into the high bits of its bucket, so plain numbers sort rarest first.
+    by_rarity = "shiftleft(bigint(32 * log2(count)), 52) | shiftrightunsigned(token, 12) AS bucket"
+    buckets = postings.groupBy("token").count().where("count > 1").selectExpr("token", by_rarity)
     shared = (
-        lookup(postings, frequencies, ["bucket"])
+        lookup(postings, buckets, ["token"])
         .repartition("key")
         .groupBy("key")
         .agg(
-            F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS rarest_first"),
-            F.expr("bit_xor(if(bucket < 0, shiftleft(1L, int(bucket & 63)), 0)) AS sketch_low"),
-            F.expr("bit_xor(if(bucket < 0, 0, shiftleft(1L, int(bucket & 63)))) AS sketch_high"),
+            F.expr("sort_array(collect_list(bucket)) AS rarest_first"),
+            F.expr("bit_xor(shiftleft(1L - bit_get(bucket, 6), int(bucket & 63))) AS sketch_low"),
+            F.expr("bit_xor(shiftleft(0L + bit_get(bucket, 6), int(bucket & 63))) AS sketch_high"),
         )
     )
     # Any partner shares `limit` of a set's tokens, so the first shared one has at least that many from it on.

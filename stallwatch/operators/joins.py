@@ -24,6 +24,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(*theirs)
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a large stored `table` whose keys occur in `rows`, which are read twice.
+
+    Files outside the range of the keys are skipped, and if the rows are few enough to broadcast their keys, the
+    rest of the table is filtered as it is scanned.
+    """
+    ranges = (F.expr(f"array(string(min({key})), string(max({key})))") for key in keys)
+    count, *ranges = rows.agg(F.count("*"), *ranges).first()
+    for key, ends in zip(keys, ranges):
+        lowest, highest = (F.lit(end).cast(rows.schema[key].dataType) for end in ends)
+        table = table.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
+    wanted = rows.select(*keys)
+    return lookup(table, F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted.distinct(), keys, "semi")
+
+
 def sized(table: DataFrame) -> DataFrame | None:
     """Compute a narrow table and count it: None if it is empty, marked for broadcast only if it is small."""
     table = materialize(table)

@@ -32,6 +32,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.streaming.stateStore.providerClass": _DISK_BACKED_STATE,
+            # A micro-batch runs several hundred generated classes; the default cache would compile them anew each time.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(conf or {}),

@@ -18,6 +18,9 @@ LAKE_FOLDER = ("topic", "dt", "hour")
 _GENERATIONS = "_generations"
 _ACTIVE = "_ACTIVE"
 
+# On a mounted file system Hadoop would double the lake's many files with hidden ones. Other stores ignore this.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def arrange_for_files(rows: DataFrame, folder: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small folder gets one file, while a large one is shared between many tasks."""
@@ -34,7 +37,8 @@ def arrange_for_files(rows: DataFrame, folder: Sequence[str], spread_by: Sequenc
 def append_by_hour(rows: DataFrame, path: str, folder: Sequence[str], order: Sequence[str], kind: str) -> None:
     """Add rows to the `folder` columns' folders under `path`, with two-digit hours and sorted files."""
     padded = rows.withColumn("hour", F.expr("if(hour BETWEEN 0 AND 9, '0', '') || hour"))
-    padded.sortWithinPartitions(*folder, *order).write.mode("append").partitionBy(*folder).format(kind).save(path)
+    writer = padded.sortWithinPartitions(*folder, *order).write.options(**_NO_CHECKSUM_FILES)
+    writer.mode("append").partitionBy(*folder).format(kind).save(path)
 
 
 def read_folders(spark: SparkSession, path: str, schema: str, kind: str) -> DataFrame:

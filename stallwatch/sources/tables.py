@@ -6,17 +6,15 @@ complete. Nothing is changed in place, so readers see a write whole or not at al
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch import files
 from stallwatch.operators.frames import local_rows
-from stallwatch.operators.joins import lookup, sized
+from stallwatch.operators.joins import lookup, with_keys_of
 from stallwatch.workspace import materialize
 
 _COMPLETE = "_COMPLETE"
@@ -29,16 +27,6 @@ class _Part(NamedTuple):
     path: str
 
 
-def _within_range_of(keys: DataFrame) -> Column:
-    """A filter that all of `keys` pass and that Parquet can check against its statistics."""
-    ranges = keys.agg(*(F.expr(f"array(string(min({key})), string(max({key})))") for key in keys.columns)).first()
-    tests = (
-        F.col(key.name).isNull() | F.col(key.name).between(*(F.lit(end).cast(key.dataType) for end in ends))
-        for key, ends in zip(keys.schema, ranges)
-    )
-    return reduce(and_, tests)
-
-
 class _Parts:
     """A table's complete folders. A folder supersedes those whose batches it covers."""
 
@@ -127,17 +115,12 @@ class AppendTable(_Parts):
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The rows, or those `before` a batch, which are the same in every attempt at that batch.
 
-        With `keys_of`, only the rows whose keys occur there, computed once. Files outside the keys' range are
-        skipped, and while there are few enough keys to broadcast, the rest is filtered without a shuffle.
+        With `keys_of`, only the rows whose keys occur there, computed once.
         """
         parts = [part for part in self._live() if before is None or part.last < before]
         if not parts or keys_of is None:
             return self._current(self._read(parts), len(parts))
-        wanted = sized(keys_of.select(*self.keys).distinct())
-        if wanted is None:
-            return self._read([])
-        found = lookup(self._read(parts).where(_within_range_of(wanted)), wanted, self.keys, "semi")
-        return self._current(materialize(found), len(parts))
+        return self._current(materialize(with_keys_of(self._read(parts), keys_of, self.keys)), len(parts))
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         if not parts:
