@@ -88,11 +88,9 @@ def work_off_backlog(
 
     cycle = BatchCycle(lake, Warehouse(spark, f"{root}/warehouse"), risk_archiver.progress.offsets.read)
     reconciliation = cycle.run(as_of).drop("run_at")
-    fresh = detector.risk.read().selectExpr(RISK_EVENT_ID, f"'{schemas.RISK_TOPIC}' AS topic")
-    published = fresh.limit(0) if reconciliation.isEmpty() else spark.table(f"{ANALYTICS_SCHEMA}.fact_risk_events")
-    arrivals = (
-        fresh.join(published.selectExpr("risk_event_id", "true AS is_published"), "risk_event_id", "left")
-        .groupBy("topic")
-        .agg(F.count("*").alias("fresh_records"), F.count("is_published").alias("fresh_records_published"))
-    )
-    return reconciliation.join(arrivals, "topic", "left").fillna(0, ["fresh_records", "fresh_records_published"])
+    fresh = detector.risk.read().selectExpr(RISK_EVENT_ID)
+    facts = fresh.limit(0) if reconciliation.isEmpty() else spark.table(f"{ANALYTICS_SCHEMA}.fact_risk_events")
+    published = fresh.join(facts, "risk_event_id", "semi")
+    counts = {"fresh_records": fresh.count(), "fresh_records_published": published.count()}
+    on_risk_topic = F.col("topic") == schemas.RISK_TOPIC
+    return reconciliation.withColumns({name: on_risk_topic.cast("bigint") * count for name, count in counts.items()})

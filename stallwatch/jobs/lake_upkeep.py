@@ -27,7 +27,8 @@ def bootstrap(lake: Lake, export: Export, exported_at: datetime) -> None:
         schemas.LISTINGS_TOPIC: export.listings,
         schemas.INTERACTIONS_TOPIC: export.listing_interactions,
     }
-    lake.append(union_all(snapshot_rows(rows, topic, exported_at) for topic, rows in tables.items()), shuffle=False)
+    snapshots = union_all(snapshot_rows(rows, topic, exported_at) for topic, rows in tables.items())
+    lake.append_arranged(snapshots, order=())
 
 
 def _folder_words(lake: DataFrame, *measures: Column) -> DataFrame:

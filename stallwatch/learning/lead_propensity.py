@@ -57,8 +57,10 @@ def lead_probabilities(
         predicted = described.withColumn("lead_probability", F.lit((converted + 1) / (count + 2)))
     else:
         encoder = term_encoder(examples)
-        regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-7)
-        model = regression.fit(encoder.transform(examples))
+        # Few combinations of terms exist, so the optimizer's many passes run over their counts, not the listings.
+        combinations = materialize(examples.groupBy("terms", "label").count())
+        regression = LogisticRegression(weightCol="count", regParam=_PENALTY / count, standardization=False)
+        model = regression.fit(encoder.transform(combinations))
         predicted = model.transform(encoder.transform(described))
         predicted = predicted.withColumn("lead_probability", vector_to_array("probability")[1])
     return predicted.select("listing_id", "split", "got_lead", "lead_probability")

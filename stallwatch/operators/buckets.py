@@ -144,7 +144,7 @@ def _around_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -
     def checked_against(choices: DataFrame) -> DataFrame:
         """The entries with their bucket's `chosen` item, and whether they are `similar` to it."""
         in_order = chosen["id"] < item["id"]
-        paired = lookup(crowded, choices, ["bucket"]).withColumns(
+        paired = lookup(crowded, choices, ["bucket"], "left").withColumns(
             {"a": F.when(in_order, chosen).otherwise(item), "b": F.when(in_order, item).otherwise(chosen)}
         )
         ids = {"a_id": F.col("a.id"), "b_id": F.col("b.id")}

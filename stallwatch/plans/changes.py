@@ -128,22 +128,30 @@ def with_raw_members(rows: DataFrame, value: str) -> DataFrame:
     )
 
 
+def with_arrival_hour(messages: DataFrame) -> DataFrame:
+    """Add `dt` and `hour`: when each message reached the broker, which decides its folder in the lake."""
+    arrival = times.from_epoch_ms(F.col("kafka_ts_ms"))
+    return messages.withColumns({"dt": arrival.cast("date"), "hour": F.hour(arrival)})
+
+
+def malformed(messages: DataFrame) -> DataFrame:
+    """Each message of any topic whose value isn't a JSON object, once, with an `error`."""
+    is_object = js.parse_object(F.col("message_value"), "op string").isNotNull()
+    return distinct_messages(messages.where(~is_object)).withColumn("error", F.lit(_NOT_AN_OBJECT))
+
+
 def with_archive_form(messages: DataFrame) -> DataFrame:
-    """Add the lake's columns to messages, and `error` for a value that isn't a JSON object.
+    """Add the columns in which the lake stores a message's key and value.
 
     A change is split into its members; any other object, such as a risk record, goes whole into `after_json`.
     """
     is_change = js.has_member(F.col("message_value"), F.col("envelope"), "source")
-    arrival = times.from_epoch_ms(F.col("kafka_ts_ms"))
     columns = {
         "op": F.expr("if(is_change, op, NULL)"),
         "key_json": F.expr("nullif(message_key, '')"),
         "source_ts_ms": F.expr("if(is_change, source_ts_ms, envelope.event_ts_ms)"),
         "before_json": F.expr("if(is_change, before_json, NULL)"),
         "after_json": F.expr("if(is_change, after_json, nvl2(envelope, message_value, NULL))"),
-        "dt": arrival.cast("date"),
-        "hour": F.hour(arrival),
-        "error": F.expr(f"nvl2(envelope, NULL, '{_NOT_AN_OBJECT}')"),
     }
     members = with_raw_members(messages, "message_value").withColumn("is_change", is_change)
     return members.withColumns(columns).drop("envelope", "is_change")

@@ -10,6 +10,7 @@ from stallwatch import schemas
 from stallwatch.functions import json_values as js, times
 from stallwatch.operators.frames import last_per_key, with_evaluated
 from stallwatch.plans.staging import COMMIT_ORDER
+from stallwatch.workspace import materialize
 
 # The key of an exported row, recovered from the position that `snapshot_rows` gives it.
 SNAPSHOT_ROW_ID = "if(kafka_partition = -2, kafka_offset, kafka_offset ^ shiftleft(1L, 63))"
@@ -61,7 +62,5 @@ def apply_listing_changes(listings: DataFrame, lake: DataFrame) -> DataFrame:
         is_time = field.dataType.typeName() == "timestamp_ntz"
         converted[field.name] = times.from_utc_text(text) if is_time else text.try_cast(field.dataType)
     rows = changes.withColumns(converted).where("listing_id IS NOT NULL").select(*listings.columns, "op", *COMMIT_ORDER)
-    # Stored rows have no offset, so any change comes after them.
-    versions = listings.unionByName(rows, allowMissingColumns=True)
-    latest = last_per_key(versions, ["listing_id"], COMMIT_ORDER)
-    return latest.where("op IS DISTINCT FROM 'd'").select(*listings.columns)
+    latest = materialize(last_per_key(rows, ["listing_id"], COMMIT_ORDER))
+    return listings.join(latest, "listing_id", "anti").unionByName(latest.where("op != 'd'").select(*listings.columns))

@@ -69,7 +69,7 @@ def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([passing, *findings]).groupBy(*_TEST).agg(*totals("failures")).withColumn("status", status)
 
 
-# What each exported table's columns must satisfy; `has_parent` tells whether the referenced row exists.
+# What each exported table's columns must satisfy; `has_parent` tells whether the row it points to exists.
 EXPORT_RULES = {
     "sellers": {"seller_type": f"seller_type IN {schemas.SELLER_TYPES}"},
     "listings": {

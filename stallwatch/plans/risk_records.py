@@ -49,8 +49,8 @@ def status_precision(risk_events: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Where the two statuses differ, that share tells whether today's weights moved the right events.
     """
-    judged = rescore(risk_events).join(verdicts, "risk_event_id", "left")
-    return judged.groupBy("old_status", "status").agg(
+    reviewed = rescore(risk_events).join(verdicts, "risk_event_id", "left")
+    return reviewed.groupBy("old_status", "status").agg(
         F.count("*").alias("events"),
         F.count("upheld").alias("decided"),
         rounded_ratio(F.count_if("upheld"), F.count("upheld"), 4).alias("upheld_rate"),

@@ -1,7 +1,8 @@
 -- Each new listing's highest exact similarity to an earlier one; null if there is none to compare with.
 WITH shingled AS (
     SELECT *, regexp_extract_all(lower(replace(title || ' ' || description, 'İ', 'i̇')), '[a-z0-9]+') AS words,
-        list_distinct([coalesce(array_to_string(words[n:n + 2], ' '), '') FOR n IN range(1, greatest(len(words) - 1, 2))])
+        list_distinct([coalesce(array_to_string(words[n:n + 2], ' '), '')
+            FOR n IN range(1, greatest(len(words) - 1, 2))])
             AS shingles
     FROM new_listings
 ), postings AS (
@@ -15,6 +16,7 @@ WITH shingled AS (
 SELECT kafka_partition, kafka_offset, listing_id,
     coalesce(
         (SELECT max(similarity) FROM overlapping o WHERE o.place = a.place),
-        (SELECT max(0) FROM new_listings b WHERE b.category = a.category AND b.place < a.place AND b.listing_id != a.listing_id)
+        (SELECT max(0) FROM new_listings b
+            WHERE b.category = a.category AND b.place < a.place AND b.listing_id != a.listing_id)
     ) AS best
 FROM new_listings a

@@ -11,16 +11,21 @@ WITH parsed AS (
 ), typed AS (
     SELECT *,
         CASE WHEN json_type(v, '$.op') = 'VARCHAR' THEN v ->> '$.op' END AS op,
-        CASE WHEN json_type(v, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT') THEN try_cast(v ->> '$.source.ts_ms' AS BIGINT) END
+        CASE WHEN json_type(v, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(v ->> '$.source.ts_ms' AS BIGINT) END
             AS source_ts_ms,
-        CASE WHEN json_type(r, '$.listing_id') IN ('BIGINT', 'UBIGINT') THEN try_cast(r ->> '$.listing_id' AS BIGINT) END
+        CASE WHEN json_type(r, '$.listing_id') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(r ->> '$.listing_id' AS BIGINT) END
             AS listing_id,
         CASE WHEN json_type(r, '$.seller_id') IN ('BIGINT', 'UBIGINT') THEN try_cast(r ->> '$.seller_id' AS BIGINT) END
             AS seller_id,
-        CASE WHEN json_type(r, '$.image_phash') IN ('BIGINT', 'UBIGINT') THEN try_cast(r ->> '$.image_phash' AS BIGINT) END
+        CASE WHEN json_type(r, '$.image_phash') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(r ->> '$.image_phash' AS BIGINT) END
             AS image_phash,
-        CASE WHEN json_type(r, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (r ->> '$.price')::DOUBLE END AS price,
-        CASE WHEN json_type(v, '$.before.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (v ->> '$.before.price')::DOUBLE END
+        CASE WHEN json_type(r, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (r ->> '$.price')::DOUBLE END AS price,
+        CASE WHEN json_type(v, '$.before.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (v ->> '$.before.price')::DOUBLE END
             AS price_before,
         CASE WHEN json_type(r, '$.category') = 'VARCHAR' THEN r ->> '$.category' END AS category,
         CASE WHEN json_type(r, '$.subcategory') = 'VARCHAR' THEN r ->> '$.subcategory' END AS subcategory,

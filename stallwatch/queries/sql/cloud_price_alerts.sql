@@ -1,6 +1,7 @@
 WITH priced AS (
     SELECT c.*, after_json::JSON AS r, median_price::DOUBLE AS usual,
-        CASE WHEN json_type(r, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (r ->> '$.price')::DOUBLE END AS price,
+        CASE WHEN json_type(r, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (r ->> '$.price')::DOUBLE END AS price,
         CASE WHEN price / nullif(usual, 0) < 0.4 THEN 'price_anomaly_low'
             WHEN price / nullif(usual, 0) > 3.0 THEN 'price_anomaly_high' END AS flag
     FROM cloud_changes c

@@ -9,7 +9,8 @@ WITH sent AS (
     WHERE records IS NULL AND token = 'demo-token'
 ), unwrapped AS (
     SELECT *, try_cast(if(is_base64, try(decode(from_base64(content))), content) AS JSON) AS whole,
-        if(json_exists(whole, '$.schema') AND json_exists(whole, '$.payload'), json_extract(whole, '$.payload'), whole) AS v
+        if(json_exists(whole, '$.schema') AND json_exists(whole, '$.payload'), json_extract(whole, '$.payload'), whole)
+            AS v
     FROM sent
 )
 SELECT *, bool_or(coalesce(json_type(v), '') NOT IN ('OBJECT', 'NULL')) OVER (PARTITION BY request_id) AS failed

@@ -13,7 +13,8 @@ WITH priced AS (
         if(listing_id IN (SELECT listing_id FROM seller_velocity_backfill WHERE is_velocity), 'seller_velocity', NULL),
         CASE WHEN price / nullif(usual, 0) < 0.4 THEN 'price_anomaly_low'
             WHEN price / nullif(usual, 0) > 3.0 THEN 'price_anomaly_high' END,
-        if(seller_id IN (SELECT seller_id FROM sellers WHERE phone != '' QUALIFY count(*) OVER (PARTITION BY phone) > 1),
+        if(seller_id IN (SELECT seller_id FROM sellers WHERE phone != ''
+            QUALIFY count(*) OVER (PARTITION BY phone) > 1),
             'shared_phone', NULL)
     ] AS findings
     FROM priced

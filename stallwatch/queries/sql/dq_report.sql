@@ -1,6 +1,7 @@
 WITH keys(model, column_name, found) AS (
     SELECT 'fact_listing_events', 'listing_event_id', ARRAY(SELECT listing_event_id::VARCHAR FROM fact_listing_events)
-    UNION ALL SELECT 'fact_listing_interactions', 'interaction_id', ARRAY(SELECT interaction_id::VARCHAR FROM fact_listing_interactions)
+    UNION ALL SELECT 'fact_listing_interactions', 'interaction_id',
+        ARRAY(SELECT interaction_id::VARCHAR FROM fact_listing_interactions)
     UNION ALL SELECT 'fact_risk_events', 'risk_event_id', ARRAY(SELECT risk_event_id::VARCHAR FROM fact_risk_events)
     UNION ALL SELECT 'dim_listing', 'listing_id', ARRAY(SELECT listing_id::VARCHAR FROM dim_listing)
     UNION ALL SELECT 'dim_seller', 'seller_id', ARRAY(SELECT seller_id::VARCHAR FROM dim_seller)
@@ -11,11 +12,13 @@ WITH keys(model, column_name, found) AS (
     UNION ALL SELECT 'mart_trust_metrics', 'metric_hour', ARRAY(SELECT metric_hour::VARCHAR FROM mart_trust_metrics)
 ), tests(model, column_name, test, failures) AS (
     SELECT model, column_name, 'not_null', len(found) - list_count(found) FROM keys
-    UNION ALL SELECT model, column_name, 'unique', coalesce(len([n FOR n IN map_values(list_histogram(found)) IF n > 1]), 0)
+    UNION ALL SELECT model, column_name, 'unique',
+        coalesce(len([n FOR n IN map_values(list_histogram(found)) IF n > 1]), 0)
         FROM keys
     UNION ALL SELECT 'fact_listing_events', 'event_type', 'accepted_values', count(DISTINCT event_type)
         FROM fact_listing_events WHERE event_type NOT IN ('created', 'snapshot', 'updated', 'price_changed', 'deleted')
-    UNION ALL SELECT 'fact_listing_interactions', 'interaction_type', 'accepted_values', count(DISTINCT interaction_type)
+    UNION ALL SELECT 'fact_listing_interactions', 'interaction_type', 'accepted_values',
+        count(DISTINCT interaction_type)
         FROM fact_listing_interactions WHERE interaction_type NOT IN ('view', 'favorite', 'lead')
     UNION ALL SELECT 'fact_risk_events', 'status', 'accepted_values', count(DISTINCT status)
         FROM fact_risk_events WHERE status NOT IN ('OK', 'WATCH', 'REVIEW')

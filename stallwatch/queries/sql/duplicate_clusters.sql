@@ -13,6 +13,7 @@ WITH RECURSIVE links(a, b) AS (
     FROM listings LEFT JOIN reached ON node = listing_id
     GROUP BY listing_id, seller_id
 )
-SELECT listing_id, cluster_id, count(*) OVER cluster AS cluster_size, count(DISTINCT seller_id) OVER cluster AS cluster_sellers
+SELECT listing_id, cluster_id, count(*) OVER cluster AS cluster_size,
+    count(DISTINCT seller_id) OVER cluster AS cluster_sellers
 FROM members
 WINDOW cluster AS (PARTITION BY cluster_id)

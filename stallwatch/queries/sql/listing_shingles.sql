@@ -1,6 +1,7 @@
 WITH shingled AS (
     SELECT listing_id, regexp_extract_all(lower(replace(title || ' ' || description, 'İ', 'i̇')), '[a-z0-9]+') AS words,
-        list_distinct([coalesce(array_to_string(words[n:n + 2], ' '), '') FOR n IN range(1, greatest(len(words) - 1, 2))])
+        list_distinct([coalesce(array_to_string(words[n:n + 2], ' '), '')
+            FOR n IN range(1, greatest(len(words) - 1, 2))])
             AS found
     FROM listings
 )

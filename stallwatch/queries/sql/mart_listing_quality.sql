@@ -4,7 +4,8 @@ WITH gathered AS (
             SELECT interaction_type FROM fact_listing_interactions i
             WHERE i.listing_id = l.listing_id AND i.created_at >= TIMESTAMP '2025-03-25'
         ) AS last_week,
-        (SELECT max(i.created_at) FROM fact_listing_interactions i WHERE i.listing_id = l.listing_id) AS last_interaction_at,
+        (SELECT max(i.created_at) FROM fact_listing_interactions i
+            WHERE i.listing_id = l.listing_id) AS last_interaction_at,
         EXISTS (SELECT * FROM fact_listing_interactions i WHERE i.listing_id = l.listing_id) AS ever_seen,
         (
             SELECT r FROM fact_risk_events r WHERE r.listing_id = l.listing_id AND r.event_ts IS NOT NULL

@@ -14,7 +14,8 @@ WITH gathered AS (
         list_sum([round(e.risk_score * 1e9)::BIGINT FOR e IN events]) AS billionths,
         list_count([e.risk_score FOR e IN events]) * 1000000000 AS whole,
         greatest(len(events), 1) * 10 AS best,
-        best - 10 * review_events - best // 10 * (least(velocity_alerts, 3) + if(phone_shared_accounts > 1, 2, 0)) AS points
+        best - 10 * review_events - best // 10 * (least(velocity_alerts, 3) + if(phone_shared_accounts > 1, 2, 0))
+            AS points
     FROM gathered
 )
 SELECT seller_id, seller_name, seller_type, phone_shared_accounts,
@@ -26,5 +27,6 @@ SELECT seller_id, seller_name, seller_type, phone_shared_accounts,
     coalesce((2 * 1000 * billionths + whole) // (2 * nullif(whole, 0)) / 1000, 0) AS avg_risk_score,
     leads,
     (2 * 1000 * greatest(points, 0) + best) // (2 * nullif(best, 0)) / 1000 AS health_score,
-    ['at_risk', 'watch', 'healthy'][1 + (health_score >= 0.5)::INTEGER + (health_score >= 0.8)::INTEGER] AS health_status
+    ['at_risk', 'watch', 'healthy'][1 + (health_score >= 0.5)::INTEGER + (health_score >= 0.8)::INTEGER]
+        AS health_status
 FROM counted

@@ -1,2 +1,3 @@
-SELECT DISTINCT * EXCLUDE (dt, hour), coalesce(after_json, before_json) AS row_json
-FROM (SELECT * RENAME (kafka_ts_ms AS kafka_ts) FROM (SELECT * REPLACE (epoch_ms(kafka_ts_ms) AS kafka_ts_ms) FROM raw_lake))
+SELECT DISTINCT topic, kafka_partition, kafka_offset, make_timestamp_ms(kafka_ts_ms) AS kafka_ts,
+    op, key_json, source_ts_ms, before_json, after_json, ifnull(after_json, before_json) AS row_json
+FROM raw_lake

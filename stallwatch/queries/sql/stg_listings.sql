@@ -1,7 +1,8 @@
 SELECT kafka_partition, kafka_offset, op,
     try_cast(image ->> 'listing_id' AS BIGINT) AS listing_id,
     try_cast(image ->> 'seller_id' AS BIGINT) AS seller_id,
-    unnest(from_json(image, '{"category": "VARCHAR", "subcategory": "VARCHAR", "location": "VARCHAR", "title": "VARCHAR"}')),
+    unnest(from_json(image,
+        '{"category": "VARCHAR", "subcategory": "VARCHAR", "location": "VARCHAR", "title": "VARCHAR"}')),
     try_cast(try_cast(before_json AS JSON) ->> 'price' AS DOUBLE) AS price_before,
     try_cast(try_cast(after_json AS JSON) ->> 'price' AS DOUBLE) AS price_after,
     try_cast(image ->> 'created_at' AS TIMESTAMP) AS created_at,

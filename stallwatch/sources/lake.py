@@ -83,11 +83,13 @@ class Lake:
         """The size of the folders that take new rows; any append changes it."""
         return files.size(self.spark, f"{files.escape_glob(self.folder())}/topic=*")
 
-    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Add lake rows. Pass `shuffle=False` if they belong in a few folders and are spread over tasks already."""
-        if shuffle:
-            rows = arrange_for_files(rows, LAKE_FOLDER, schemas.POSITION)
-        append_by_hour(rows, self.folder(), LAKE_FOLDER, schemas.POSITION if shuffle else (), "parquet")
+    def append(self, rows: DataFrame) -> None:
+        """Add lake rows, which are read twice, in few files per folder."""
+        self.append_arranged(arrange_for_files(rows, LAKE_FOLDER, schemas.POSITION))
+
+    def append_arranged(self, rows: DataFrame, order: Sequence[str] = schemas.POSITION) -> None:
+        """Add lake rows without a shuffle: each task writes a file, in `order`, to each folder it has rows for."""
+        append_by_hour(rows, self.folder(), LAKE_FOLDER, order, "parquet")
 
     def next_generation(self, first_day: date) -> "Lake":
         """An empty lake for the days from `first_day` on, invisible here until it is passed to `switch_to`."""

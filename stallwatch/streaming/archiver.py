@@ -1,14 +1,14 @@
 """The archiver: stores every log message in the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch import schemas
+from stallwatch.operators.frames import union_all
 from stallwatch.operators.joins import lookup, sized
-from stallwatch.plans.changes import distinct_messages, with_archive_form
+from stallwatch.plans.changes import malformed, with_archive_form, with_arrival_hour
 from stallwatch.plans.reconciliation import all_cutoffs, latest_reading
-from stallwatch.sources.lake import Lake
+from stallwatch.sources.lake import LAKE_FOLDER, Lake, arrange_for_files
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable
 from stallwatch.streaming.intake import DEAD_LETTERS
@@ -45,17 +45,13 @@ class Archiver(StreamJob):
         if self._cutoffs is not None:
             rows = lookup(rows, self._cutoffs, schemas.LOG_PARTITION, "left")
             rows = rows.where("cutoff IS NULL OR kafka_offset >= cutoff")
-        lake_columns = StructType.fromDDL(schemas.LAKE).names
-        messages = distinct_messages(rows, self.spark.sparkContext.defaultParallelism)
-        archived = materialize(
-            with_archive_form(messages).selectExpr(
-                *lake_columns, "error", "nvl2(error, message_value, NULL) AS message_value"
-            )
-        )
-        batch.write(self.dead_letters, archived.where("error IS NOT NULL"))
-        self.lake.append(archived.select(*lake_columns))
+        # The one shuffle comes before the parsing, and copies stay: the lake's readers drop them anyway.
+        messages = rows.where("message_value IS NOT NULL")
+        dead_letters = batch.write(self.dead_letters, malformed(messages))
+        arranged = arrange_for_files(with_arrival_hour(messages), LAKE_FOLDER, schemas.POSITION)
+        self.lake.append_arranged(with_archive_form(arranged).select(*StructType.fromDDL(schemas.LAKE).names))
 
         # Reconciliation trusts these offsets, so they are recorded only now that the files exist.
         offsets = self.progress.commit(rows, extent.result(), batch)
-        outcomes = archived.select(F.expr("1 AS events"), F.expr("int(error IS NOT NULL) AS errors"))
-        self.progress.report(outcomes.withColumn("latency_ms", F.expr("bigint(NULL)")), offsets, batch)
+        events = messages.selectExpr("1 AS events", "bigint(NULL) AS latency_ms")
+        self.progress.report(union_all([events, dead_letters.result().selectExpr("1 AS errors")]), offsets, batch)

@@ -16,7 +16,7 @@ from stallwatch.workspace import materialize
 
 
 def score_listings(listings: DataFrame, sellers: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Each listing's flags, score and status, judged against the listings created before it.
+    """Each listing's flags, score and status, measured against the listings created before it.
 
     Text similarity is exact here. An export has no edits, so there is no price churn.
     """

@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
+            # Tests run many short plans, for which the JVM's optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

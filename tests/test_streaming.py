@@ -76,7 +76,7 @@ def test_archiver_loses_nothing_and_commits_only_what_is_stored(spark, awkward_d
         return Archiver(backlog, str(tmp_path / "state"), lake)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patched.setattr(lake, "append", lambda rows: 1 / 0)
+        patched.setattr(lake, "append_arranged", lambda rows: 1 / 0)
         archiver().drain()
     assert archiver().progress.offsets.read().isEmpty()
     stop_before_commit(archiver(), 0)
