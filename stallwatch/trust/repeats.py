@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from stallwatch import rules, schemas
 from stallwatch.functions import photos, text
 from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
-from stallwatch.operators.frames import first_per_key, with_evaluated
+from stallwatch.operators.frames import first_per_key
 from stallwatch.operators.joins import lookup, sized
 from stallwatch.trust.photos import matching_photos
+from stallwatch.trust.texts import with_signature
 from stallwatch.workspace import materialize
 
 _SEEN = f"struct({', '.join(schemas.ARRIVAL_ORDER)}, listing_id) AS seen"
@@ -43,11 +44,8 @@ class Likeness:
 
 
 def _text_sightings(listings: DataFrame) -> DataFrame:
-    worded = with_evaluated(listings, words=text.listing_words())
-    signed = worded.withColumn("signature", text.signature(text.shingle_hashes(F.col("words"))))
-    signature = F.col("signature")
-    fingerprint = F.struct("category", text.band_keys(signature).alias("bands"), text.compact(signature).alias("bits"))
-    return signed.select(fingerprint.alias("fingerprint"), F.expr(_SEEN))
+    bands, bits = F.col("band_keys").alias("bands"), text.compact(F.col("signature")).alias("bits")
+    return with_signature(listings).select(F.struct("category", bands, bits).alias("fingerprint"), F.expr(_SEEN))
 
 
 def _text_pairs(texts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Repeated text across a whole table of listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import rules
@@ -26,10 +26,19 @@ def listing_shingles(listings: DataFrame) -> DataFrame:
     return shingled.selectExpr("listing_id", "size(words) AS word_count", "size(shingles) AS shingle_count", "shingles")
 
 
+def _signed(rows: DataFrame, hashes: Column) -> DataFrame:
+    signed = rows.withColumn("signature", text.signature(hashes))
+    return signed.withColumn("band_keys", text.band_keys(F.col("signature")))
+
+
+def with_signature(listings: DataFrame) -> DataFrame:
+    """Add the MinHash `signature` of each listing's text, and its `band_keys`."""
+    return _signed(_with_words(listings), text.shingle_hashes(F.col("words")))
+
+
 def text_index(listings: DataFrame) -> DataFrame:
-    """Each listing's MinHash `signature` and its `band_keys`."""
-    signed = _with_words(listings).withColumn("signature", text.signature(text.shingle_hashes(F.col("words"))))
-    return signed.select("listing_id", "category", "signature", text.band_keys(F.col("signature")).alias("band_keys"))
+    """What it takes to find a listing's likely repeats without reading its text again."""
+    return with_signature(listings).select("listing_id", "category", "signature", "band_keys")
 
 
 class ListingTexts:
@@ -83,7 +92,7 @@ class ListingTexts:
 
     def candidates(self) -> DataFrame:
         """Every pair of listings whose signatures share a band, with the similarity that the signatures suggest."""
-        signed = materialize(self._distinct.withColumn("signature", text.signature(F.col("tokens"))).drop("tokens"))
+        signed = materialize(_signed(self._distinct, F.col("tokens")).drop("tokens"))
 
         def estimate(candidates: DataFrame) -> DataFrame:
             pairs = candidates.selectExpr("a.id AS a_key", "b.id AS b_key").distinct()
@@ -92,7 +101,7 @@ class ListingTexts:
                 pairs = lookup(pairs, whole, [f"{side}_key"])
             return pairs.withColumn("similarity", text.agreement(F.col("a.signature"), F.col("b.signature")))
 
-        bands = signed.select("*", F.posexplode(text.band_keys(F.col("signature"))).alias("band", "band_key"))
+        bands = signed.select("*", F.posexplode("band_keys").alias("band", "band_key"))
         entries = bands.selectExpr(
             "xxhash64(scope, band, band_key) AS bucket", "struct(key AS id) AS item", "true AS probe"
         )

@@ -9,6 +9,9 @@ from stallwatch.session import SETTING_PREFIX, build_session
 from tests.awkward import Marketplace
 from tests.rows import write_dataset
 
+# So low that a few dozen rows take the paths meant for hot keys and crowded buckets.
+LOW_LIMITS = {SETTING_PREFIX + "blockRows": 7, SETTING_PREFIX + "bucketRows": 4, SETTING_PREFIX + "fileRows": 30}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,8 +23,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
-            # Tests run many short plans, for which the JVM's optimizing compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -61,12 +62,14 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def everything_hot(configure) -> None:
-    """Limits so low that a few dozen rows take the paths meant for hot keys and crowded buckets."""
-    limits = {"blockRows": 7, "bucketRows": 4, "fileRows": 30}
-    configure({SETTING_PREFIX + name: value for name, value in limits.items()})
+    configure(LOW_LIMITS)
 
 
-@pytest.fixture
-def small_batches(spark, configure) -> None:
-    """Micro-batches of 70 kB, so that the awkward log takes several."""
-    configure({SETTING_PREFIX + "batchBytesPerCore": 70_000 // spark.sparkContext.defaultParallelism})
+@pytest.fixture(scope="session")
+def strained_spark(spark) -> SparkSession:
+    """A session with `LOW_LIMITS` and micro-batches of 70 kB, so that the awkward log takes several."""
+    session = spark.newSession()
+    batch_bytes = {SETTING_PREFIX + "batchBytesPerCore": 70_000 // spark.sparkContext.defaultParallelism}
+    for name, value in (LOW_LIMITS | batch_bytes).items():
+        session.conf.set(name, value)
+    return session

@@ -1,15 +1,20 @@
 """Every query against the SQL that states its result: on sample data, and on awkward data with hot keys."""
 
 import json
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
+from functools import cache
 
 import pytest
+from pyspark.sql import DataFrame
 
 from stallwatch import rules
 from stallwatch.cli import QUERIES
 from stallwatch.functions.times import to_epoch_ms
 from stallwatch.queries import sql
+from stallwatch.workspace import materialize
 from tests.compare import assert_rows, assert_same, connect, stated
 
 # Queries of which SQL states only a part: the statement, the columns it lacks, and those that hold JSON.
@@ -22,18 +27,32 @@ PARTLY_STATED = {
 }
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request) -> str:
-    if request.param == "awkward":
-        request.getfixturevalue("everything_hot")
-        request.getfixturevalue("small_batches")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def run(request, spark, strained_spark, awkward_dir, data_dir) -> Iterator[Callable[[str], DataFrame]]:
+    """Runs a query by name. Small queries leave most cores idle, so those of the selected tests run ahead."""
+    session = strained_spark if data_dir == awkward_dir else spark
+    cases = [test.callspec.params for test in request.session.items if "run" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def started(name: str) -> Future:
+            return pool.submit(lambda: materialize(QUERIES[name](session, data_dir)))
+
+        for name in (case["name"] for case in cases if "name" in case):
+            started(name)
+        yield lambda name: started(name).result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names() or name in PARTLY_STATED])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
+def test_query_returns_what_its_sql_states(run, data_dir, name):
     statement, unstated, json_columns = PARTLY_STATED.get(name, (name, [], []))
-    assert_same(QUERIES[name](spark, data_dir).drop(*unstated), stated(statement, data_dir), json_columns)
+    assert_same(run(name).drop(*unstated), stated(statement, data_dir), json_columns)
 
 
 def assert_close_to_exact_similarity(is_flagged: dict, data_dir: str) -> None:
@@ -45,8 +64,8 @@ def assert_close_to_exact_similarity(is_flagged: dict, data_dir: str) -> None:
     assert any(flagged for _, flagged in verdicts)
 
 
-def test_detector_raises_the_flags_of_its_signals_and_scores_them(spark, data_dir):
-    records = QUERIES["detect_stream"](spark, data_dir)
+def test_detector_raises_the_flags_of_its_signals_and_scores_them(run, data_dir):
+    records = run("detect_stream")
     exact = records.selectExpr(*records.columns[:6], "array_remove(flags, 'near_duplicate') AS flags")
     assert_same(exact, stated("exact_stream_flags", data_dir))
 
@@ -65,7 +84,7 @@ def test_estimated_text_repeats_follow_the_exact_similarity(spark, larger_sample
     assert_close_to_exact_similarity({row[:2]: row.is_near_duplicate for row in rows}, larger_sample_dir)
 
 
-def test_incremental_dimension_equals_a_rebuild_from_lake_and_backlog(spark, data_dir):
+def test_incremental_dimension_equals_a_rebuild_from_lake_and_backlog(run, data_dir):
     database = connect(data_dir)
     database.execute(f"CREATE TABLE poison AS {sql.statement('poison_messages')}")
     database.execute(f"CREATE TABLE archived AS {sql.statement('archived_messages')}")
@@ -74,18 +93,18 @@ def test_incremental_dimension_equals_a_rebuild_from_lake_and_backlog(spark, dat
     database.execute(f"CREATE TABLE caught_up AS FROM raw_lake UNION ALL BY NAME {unseen}")
     database.execute("CREATE OR REPLACE VIEW raw_lake AS FROM caught_up")
     expected = database.sql(sql.statement("dim_listing")).to_arrow_table()
-    assert_same(QUERIES["dim_listing_incremental"](spark, data_dir), expected)
+    assert_same(run("dim_listing_incremental"), expected)
 
 
-def test_batch_cycle_reconciles_at_the_latest_cutoffs(spark, data_dir):
+def test_batch_cycle_reconciles_at_the_latest_cutoffs(run, data_dir):
     expected = connect(data_dir).sql(
         f"""SELECT topic, kafka_events, s3_events, s3_duplicates, s3_events, pending_events, missing_events, status
         FROM ({sql.statement("recon_history")}) QUALIFY taken_at = max(taken_at) OVER ()"""
     )
-    assert_rows(QUERIES["batch_cycle"](spark, data_dir).drop("run_at"), expected.fetchall())
+    assert_rows(run("batch_cycle").drop("run_at"), expected.fetchall())
 
 
-def test_snapshot_rows_parse_back_into_the_export(spark, data_dir):
+def test_snapshot_rows_parse_back_into_the_export(run, data_dir):
     def parsed(text: str) -> dict:
         image = json.loads(text, parse_float=Decimal)
         moments = {name: value for name, value in image.items() if name.endswith("_at")}
@@ -97,15 +116,15 @@ def test_snapshot_rows_parse_back_into_the_export(spark, data_dir):
         for row in connect(data_dir).table(name).to_arrow_table().to_pylist()
         for key in [next(iter(row))]
     ]
-    rows = QUERIES["snapshot_bootstrap"](spark, data_dir).collect()
+    rows = run("snapshot_bootstrap").collect()
     assert_rows([(*row[:-1], parsed(row.after_json)) for row in rows], expected)
 
 
-def test_risk_messages_parse_back_into_the_stored_events(spark, data_dir):
+def test_risk_messages_parse_back_into_the_stored_events(run, data_dir):
     expected = []
     for event in connect(data_dir).table("risk_events").to_arrow_table().to_pylist():
         event["event_ts_ms"] = to_epoch_ms(event.pop("event_ts"))
         event["processed_ts_ms"] = to_epoch_ms(event.pop("processed_at"))
         expected.append((event.pop("risk_event_id"), "risk.events", str(event["listing_id"]), event))
-    rows = QUERIES["risk_messages_out"](spark, data_dir).collect()
+    rows = run("risk_messages_out").collect()
     assert_rows([(*row[:-1], json.loads(row.message_value, parse_float=Decimal)) for row in rows], expected)
