@@ -17,6 +17,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     relies on the join's partitioning, which rules out joins next to an aggregation on the same key. Joining on
     the keys' hash gives the join shuffles of its own, so that it can always be split, and one number to sort by.
     """
+    for key in keys:
+        own_type, their_type = (side.schema[key].dataType.simpleString() for side in (rows, table))
+        if own_type != their_type:
+            raise TypeError(f"{key} is {own_type} on one side and {their_type} on the other, which hash differently")
     theirs = [f"_their_{key}" for key in keys]
     # Written with AND, these would become join keys too.
     equal = ", ".join(f"{key} <=> {their}" for key, their in zip(keys, theirs))

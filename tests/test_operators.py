@@ -63,6 +63,11 @@ def test_lookup_is_split_for_skew_between_aggregations_on_its_key(spark, configu
     assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookup_refuses_keys_that_could_never_match(spark):
+    with pytest.raises(TypeError, match="hash differently"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_trailing_median_crosses_chunks_and_arrow_batches(spark, everything_hot, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     draw = random.Random(1)
