@@ -48,8 +48,10 @@ def member_json(document: Column, parsed: Column, name: str) -> Column:
     That reading is already JSON unless the member is itself a string, which loses its quotes. Only
     documents where this may have happened are parsed a second time.
     """
-    exact = F.to_json(parse_object(document, f"{name} variant")[name])
-    return F.when(parsed[name].isNotNull() & document.rlike(rf'"{name}"\s*:\s*"'), exact).otherwise(parsed[name])
+    text, exact = parsed[name], F.to_json(parse_object(document, f"{name} variant")[name])
+    # A string can't hold a quote without an escape, which spares most documents even the search.
+    may_be_string = text.isNotNull() & (~text.startswith('{"') | document.contains("\\"))
+    return F.when(may_be_string & document.rlike(rf'"{name}"\s*:\s*"'), exact).otherwise(text)
 
 
 def has_member(document: Column, parsed: Column, name: str) -> Column:

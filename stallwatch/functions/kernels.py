@@ -5,7 +5,7 @@ The module is sent along with the tasks, so executors don't need the library ins
 
 import sys
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GroupScan = Callable[[pa.Table, list[int]], list[pa.Array]]
 
 _SIGNATURE_SEED = 20250101
+_ROWS_IN_CACHE = 32
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
@@ -148,6 +149,39 @@ def remembered_counts(item: str, clock: str, window: int, memory: int) -> GroupS
     return scan
 
 
+def tile_matches(masks: Sequence[int], max_distance: int) -> GroupScan:
+    """Per asking row of a tile (see `operators.crowds`), its matches' weight, least distance and last member.
+
+    Two hashes that are equal under several masks match only in the tile of the first.
+    """
+    masks, far = np.array(masks, np.int64).view(np.uint64), 65
+
+    def scan(table: pa.Table, bounds: list[int]) -> list[pa.Array]:
+        names = ("phash", "shown", "turn", "at", "owner", "weight", "mask_number")
+        hashes, shown, turns, times, owners, weights, mask_numbers = (table[name].to_numpy() for name in names)
+        hashes = hashes.view(np.uint64)
+        recency = np.cumsum(np.r_[True, (times[1:] != times[:-1]) | (owners[1:] != owners[:-1])]) * far
+        counts, nearest, last = np.zeros_like(weights), np.full(len(table), far, np.int32), np.arange(len(table))
+        for start, end in pairwise(bounds):
+            middle = start + np.searchsorted(shown[start:end], 1)
+            for first in range(start, middle if middle < end else start, _ROWS_IN_CACHE):
+                rows, others = slice(first, min(first + _ROWS_IN_CACHE, middle)), slice(middle, end)
+                differing = hashes[rows, None] ^ hashes[others]
+                distances = np.bitwise_count(differing)
+                match = (distances <= max_distance) & (turns[others] <= turns[rows, None])
+                match &= owners[others] != owners[rows, None]
+                for mask in masks[: mask_numbers[start]]:
+                    match &= differing & mask != 0
+                counts[rows] = match @ weights[others]
+                nearest[rows] = np.where(match, distances, far).min(axis=1)
+                last[rows] = middle + ((recency[others] - distances) * match).argmax(axis=1)
+        last_distances = np.bitwise_count(hashes ^ hashes[last]).astype(np.int32)
+        last_match = map(pa.array, (times[last], owners[last], last_distances))
+        return [pa.array(counts), pa.array(nearest, mask=nearest == far), *last_match]
+
+    return scan
+
+
 def first_block_reaching(peaks: np.ndarray, owners: np.ndarray) -> Callable[[pa.Array, pa.Array], pa.Array]:
     """Per (block, level), the first later block of the same owner whose peak reaches the level, or null."""
 

@@ -1,5 +1,6 @@
 """Comparing 64-bit perceptual hashes of photos."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bit_mask(bits) -> int:
+def bit_mask(bits: Iterable[int]) -> int:
     """The signed 64-bit integer that has exactly `bits` set."""
     mask = sum(1 << bit for bit in bits)
     return mask - (1 << 64) if mask >> 63 else mask
@@ -21,7 +22,12 @@ def distance(left: Column, right: Column) -> Column:
     return F.bit_count(left.bitwiseXOR(right))
 
 
+def equal_under_any(left: Column, right: Column, masks: Iterable[int]) -> Column:
+    """Whether two hashes are equal in all the bits of at least one of `masks`."""
+    differing = left.bitwiseXOR(right)
+    return reduce(or_, (differing.bitwiseAND(mask) == 0 for mask in masks))
+
+
 def share_quarter(left: Column, right: Column) -> Column:
     """Whether two hashes are equal in at least one of their four aligned 16-bit quarters."""
-    differing = left.bitwiseXOR(right)
-    return reduce(or_, (differing.bitwiseAND(mask) == 0 for mask in QUARTER_MASKS))
+    return equal_under_any(left, right, QUARTER_MASKS)

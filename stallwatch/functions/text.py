@@ -14,7 +14,7 @@ COMPACT_BITS = 8
 
 def listing_words() -> Column:
     """The runs of a-z and 0-9 in the lower-cased `title` and `description`."""
-    return F.expr("regexp_extract_all(lower(concat(title, ' ', description)), '[a-z0-9]+', 0)")
+    return F.expr("array_remove(split(lower(concat(title, ' ', description)), '[^a-z0-9]+'), '')")
 
 
 def _each_shingle(words: Column, combine: Callable[..., Column]) -> Column:

@@ -34,6 +34,11 @@ def from_epoch_ms(millis: Column) -> Column:
     return F.when(in_calendar, F.timestamp_add("MILLISECOND", millis, literal(_EPOCH)))
 
 
+def from_epoch_us(micros: Column) -> Column:
+    """The time of epoch microseconds."""
+    return F.timestamp_add("MICROSECOND", micros, literal(_EPOCH))
+
+
 def epoch_us(moment: Column) -> Column:
     """Epoch microseconds of a time."""
     return F.call_function("div", moment - literal(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
@@ -66,5 +71,5 @@ def from_iso_date_time(text: Column) -> Column:
     micros = F.unix_micros(with_zone.try_cast("timestamp"))
     return F.when(text.rlike(rf"^{_DATE}{_CLOCK}:\d\d(\.\d+)?Z\z"), text.try_cast("timestamp_ntz")).when(
         text.rlike(rf"^{_DATE}{_CLOCK}(:\d\d(\.\d+)?)?{_ZONE}?\z"),
-        F.timestamp_add("MICROSECOND", micros, literal(_EPOCH)),
+        from_epoch_us(micros),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.operators.frames import union_all
-from stallwatch.operators.joins import lookup, sized
+from stallwatch.operators.joins import broadcast_if_small, lookup, sized
 from stallwatch.session import setting
 from stallwatch.workspace import materialize
 
@@ -31,15 +31,20 @@ _ENTRY = ("bucket", "item", "probe")
 class Matcher:
     """What makes two items similar.
 
-    `screen` is a cheap test inside the join; similar items pass it in at least one shared bucket.
-    `confirm` turns candidates, items `a` and `b` with repeats, into one row per similar pair with structs
-    `a` and `b` that hold at least `id`. `refine` adds `finer`, an array of smaller buckets of which
-    similar items still share one, to the entries it is given.
+    `plausible` is a cheap test that all similar items pass. `confirm` turns the candidates that pass it, items `a`
+    and `b` with repeats, into one row per similar pair with structs `a` and `b` that hold at least `id`. `refine`
+    turns entries into those of smaller buckets, of which similar items still share one, with the old bucket as
+    `parent`. `meet_here` is a further cheap test that similar items pass in at least one shared bucket.
     """
 
-    screen: ItemTest
+    plausible: ItemTest
     confirm: Callable[[DataFrame], DataFrame]
     refine: Callable[[DataFrame], DataFrame] | None = None
+    meet_here: ItemTest | None = None
+
+    def screen(self, a: Column, b: Column) -> Column:
+        """Whether two items of one bucket are a candidate."""
+        return self.meet_here(a, b) & self.plausible(a, b) if self.meet_here else self.plausible(a, b)
 
 
 def is_earlier(leader: Column, member: Column) -> Column:
@@ -54,10 +59,7 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     `stands_in(leader, item)` holds. The pairs returned still connect the same items, and still show which
     items have an earlier partner, but a crowd of n near copies costs n pairs instead of n².
     """
-    calm, crowded = _split(entries)
-    if crowded is not None and matcher.refine:
-        calmed, crowded = _refined(crowded, matcher.refine)
-        calm = calm.unionByName(calmed)
+    calm, crowded = _thinned_out(entries, matcher)
     candidates = [_compared(calm.where("probe"), calm, ["bucket"], matcher.screen)]
     if crowded is not None and stands_in:
         candidates += _around_leaders(crowded, matcher, stands_in)
@@ -66,6 +68,12 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     return matcher.confirm(union_all(candidates))
 
 
+def uncrowded_pairs(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame | None]:
+    """The confirmed pairs of the ordinary buckets, and the entries of those that stay crowded or None."""
+    calm, crowded = _thinned_out(entries, matcher)
+    return matcher.confirm(_compared(calm.where("probe"), calm, ["bucket"], matcher.screen)), crowded
+
+
 def _compared(probes: DataFrame, others: DataFrame, keys: list[str], screen: ItemTest) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     left = probes.select(*keys, F.col("item").alias("x"))
@@ -79,35 +87,30 @@ def _compared(probes: DataFrame, others: DataFrame, keys: list[str], screen: Ite
     )
 
 
-def _split(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The entries of ordinary buckets, and those of crowded ones or None."""
+def _thinned_out(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of ordinary buckets, and those of crowded ones or None, after splitting those worth splitting."""
     limit = setting(entries.sparkSession, "bucketRows")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("probe").alias("probed"))
-    crowded = sized(sizes.where(f"probed AND size > {limit}").select("bucket"))
-    if crowded is None:
-        return entries, None
-    return lookup(entries, crowded, ["bucket"], "anti"), materialize(lookup(entries, crowded, ["bucket"], "semi"))
-
-
-def _refined(crowded: DataFrame, refine: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split crowded buckets for as long as that halves their cost; return (calm, still crowded)."""
     # Shuffling an entry once more costs about as much as comparing it with half of a full ordinary bucket.
-    shuffle_cost = setting(crowded.sparkSession, "bucketRows") / 2
-    cost = (F.count("*") * (F.count_if("probe") + shuffle_cost)).alias("cost")
-    calm, stuck = [], []
-    while crowded is not None:
-        children = materialize(refine(crowded)).withColumn("finer", F.explode("finer"))
-        after = children.groupBy("bucket", "finer").agg(cost).selectExpr("bucket", "-2 * cost AS cost")
-        gains = crowded.groupBy("bucket").agg(cost).unionByName(after).groupBy("bucket").sum("cost")
-        worthwhile = sized(gains.where(F.col("sum(cost)") >= 0).select("bucket"))
-        if worthwhile is None:
-            stuck.append(crowded)
-            break
-        stuck.append(lookup(crowded, worthwhile, ["bucket"], "anti"))
-        finer = lookup(children, worthwhile, ["bucket"], "semi").withColumn("bucket", F.col("finer"))
-        calmed, crowded = _split(finer.select(*_ENTRY))
-        calm.append(calmed)
-    return union_all(calm or [stuck[0].limit(0)]), materialize(union_all(stuck))
+    measures = ("count(*) AS size", "count_if(probe) AS probes", f"count(*) * (count_if(probe) + {limit} / 2) AS cost")
+    measures = [F.expr(measure) for measure in measures]
+    sizes, calm, stuck = entries.groupBy("bucket").agg(*measures), [], []
+    while (large := sized(sizes.where(f"probes > 0 AND size > {limit}"))) is not None:
+        calm.append(lookup(entries, large, ["bucket"], "anti"))
+        crowded = materialize(lookup(entries, large, ["bucket"], "semi"))
+        # With few probes, a bucket costs less than the shuffle that would split it.
+        costly = large.where(f"probes > {2 * limit}").selectExpr("bucket AS parent", "cost AS parent_cost")
+        if matcher.refine is None or costly.isEmpty():
+            return union_all(calm), union_all([*stuck, crowded])
+
+        crowded = crowded.withColumn("parent", F.col("bucket"))
+        children = matcher.refine(lookup(crowded, costly, ["parent"], "semi").select(*_ENTRY))
+        child_sizes = materialize(children.groupBy("parent", "bucket").agg(*measures))
+        costs = child_sizes.groupBy("parent").agg(F.sum("cost").alias("cost")).join(costly, "parent")
+        halved = broadcast_if_small(costs.where("2 * cost <= parent_cost").select("parent"))
+        stuck.append(lookup(crowded, halved, ["parent"], "anti").select(*_ENTRY))
+        entries = lookup(children, halved, ["parent"], "semi").select(*_ENTRY)
+        sizes = lookup(child_sizes, halved, ["parent"], "semi").drop("parent")
+    return union_all([*calm, entries]), union_all(stuck) if stuck and not union_all(stuck).isEmpty() else None
 
 
 def _in_tiles(probes: DataFrame, others: DataFrame, screen: ItemTest) -> DataFrame:
@@ -149,7 +152,8 @@ def _around_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -
         )
         ids = {"a_id": F.col("a.id"), "b_id": F.col("b.id")}
         paired = materialize(paired.withColumns(ids))
-        confirmed = matcher.confirm(paired.select("a", "b")).withColumns(ids).select(*ids, F.lit(True).alias("similar"))
+        candidates = paired.select("a", "b").where(matcher.plausible(F.col("a"), F.col("b")))
+        confirmed = matcher.confirm(candidates).withColumns(ids).select(*ids, F.lit(True).alias("similar"))
         return lookup(paired, confirmed, list(ids), "left").select(*_ENTRY, "chosen", "similar")
 
     pivots = crowded.groupBy("bucket").agg(F.min_by(item, F.xxhash64("item.id")).alias("chosen"))

@@ -51,6 +51,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cou
     return first_per_key(rows, keys, [F.desc(column) for column in order], count)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """One of each set of rows with equal `keys`, the last of which varies most. For rows with few copies.
+
+    `dropDuplicates` would sort and aggregate every column on both sides of the shuffle, to save next to nothing.
+    """
+    spread = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return first_per_key(spread, keys[::-1], keys[-1:])
+
+
 def ranked_top(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first `count` rows overall, numbered from 1 in `rank`; each task forwards only its own best."""
     return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

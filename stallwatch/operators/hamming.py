@@ -4,20 +4,46 @@ Hashes within d bits of each other are equal on at least k of any d + k disjoint
 each choice of k sets gives a bucket, and only hashes in a common bucket are compared.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import photos
-from stallwatch.operators.buckets import ItemTest, Matcher, similar_pairs
+from stallwatch.operators.buckets import ItemTest, Matcher, similar_pairs, uncrowded_pairs
 from stallwatch.operators.joins import lookup
+from stallwatch.workspace import materialize
 
 # One bucket per scope: right where most scopes are small, since the large ones are refined anyway.
 WHOLE_SCOPE = (0,)
 
 
+@dataclass(frozen=True)
+class Closeness:
+    """Two hashes are close if they are in one `scope`, within `max_distance` and equal under one of `masks`."""
+
+    masks: tuple[int, ...]
+    max_distance: int
+    scope: tuple[str, ...] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that tell one hash from another."""
+        return [*self.scope, "phash"]
+
+    def mask_array(self) -> Column:
+        """The masks as a constant column."""
+        return F.expr(f"array({', '.join(f'{mask}L' for mask in self.masks)})")
+
+    def holds(self, a: Column, b: Column) -> Column:
+        """Whether two structs with the `keys` are close."""
+        test = photos.distance(a["phash"], b["phash"]) <= self.max_distance
+        for column in self.scope:
+            test &= a[column] == b[column]
+        return test & photos.equal_under_any(a["phash"], b["phash"], self.masks)
+
+
 def complete_masks(max_distance: int) -> tuple[int, ...]:
     """Masks such that any two hashes within `max_distance` are equal under at least one."""
     parts = max_distance + 2
@@ -26,35 +52,33 @@ def complete_masks(max_distance: int) -> tuple[int, ...]:
     )
 
 
-def close_pairs(
-    items: DataFrame,
-    masks: Sequence[int],
-    max_distance: int,
-    scope: Sequence[str] = (),
-    also: ItemTest | None = None,
-    stands_in: ItemTest | None = None,
-) -> DataFrame:
-    """Pairs `a`, `b` of `items` in one `scope` within `max_distance` that pass `also`, with their `distance`.
+def close_pairs(items: DataFrame, closeness: Closeness, stands_in: ItemTest | None = None) -> DataFrame:
+    """The pairs `a`, `b` of close `items`, with their `distance`.
 
-    `items` has the columns `id`, `phash` and `probe` (see `operators.buckets`) and any others, which `a` and
-    `b` keep. Every wanted pair must be equal under one of `masks`.
+    `items` has the columns `id` and `probe` (see `operators.buckets`), the closeness's keys and any others,
+    which `a` and `b` keep.
     """
+    return similar_pairs(_entries(items, closeness), _matcher(closeness), stands_in)
 
-    def close(a: Column, b: Column) -> Column:
-        test = photos.distance(a["phash"], b["phash"]) <= max_distance
-        for column in scope:
-            test &= a[column] == b[column]
-        return test & also(a, b) if also else test
 
-    def confirm(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.where(close(F.col("a"), F.col("b"))).distinct()
-        return pairs.withColumn("distance", photos.distance(F.col("a.phash"), F.col("b.phash")))
+def pairs_and_crowd(items: DataFrame, closeness: Closeness) -> tuple[DataFrame, DataFrame | None]:
+    """The `close_pairs` that are cheap to list, and the keys of the items among which all others lie, or None."""
+    pairs, crowded = uncrowded_pairs(_entries(items, closeness), _matcher(closeness))
+    return pairs, None if crowded is None else crowded.select("item.*").select(*closeness.keys).distinct()
 
+
+def _entries(items: DataFrame, closeness: Closeness) -> DataFrame:
     item = F.struct("id", *(column for column in items.columns if column not in ("id", "probe")))
-    each_mask = F.explode(F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})"))
-    bucket = F.xxhash64(*scope, "mask", F.col("phash").bitwiseAND(F.col("mask")))
-    entries = items.withColumn("mask", each_mask).select(bucket.alias("bucket"), item.alias("item"), "probe")
-    return similar_pairs(entries, Matcher(close, confirm, lambda crowded: _finer(crowded, max_distance)), stands_in)
+    bucket = F.xxhash64(*closeness.scope, "mask", F.expr("phash & mask"))
+    masked = items.withColumn("mask", F.explode(closeness.mask_array()))
+    return masked.select(bucket.alias("bucket"), item.alias("item"), "probe")
+
+
+def _matcher(closeness: Closeness) -> Matcher:
+    def confirm(candidates: DataFrame) -> DataFrame:
+        return candidates.distinct().withColumn("distance", photos.distance(F.col("a.phash"), F.col("b.phash")))
+
+    return Matcher(closeness.holds, confirm, lambda crowded: _finer(crowded, closeness.max_distance))
 
 
 def _finer(entries: DataFrame, max_distance: int) -> DataFrame:
@@ -68,5 +92,5 @@ def _finer(entries: DataFrame, max_distance: int) -> DataFrame:
         .selectExpr("bucket", f"{varying} AS bits")
         .selectExpr("bucket", f"{parts} AS masks")
     )
-    finer = F.expr("transform(masks, mask -> xxhash64(bucket, mask, item.phash & mask))")
-    return lookup(entries, masks, ["bucket"]).withColumn("finer", finer).drop("masks")
+    masked = materialize(lookup(entries, masks, ["bucket"])).withColumn("mask", F.explode("masks"))
+    return masked.selectExpr("bucket AS parent", "xxhash64(bucket, mask, item.phash & mask) AS bucket", "item", "probe")

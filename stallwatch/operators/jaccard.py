@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of sets, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
 
 With each set's tokens ordered rarest first, two similar sets share a token among the first few of both.
-Those tokens are the buckets, so boilerplate that many sets have in common is never joined on. Tokens'
+Those tokens are the buckets, so boilerplate that many sets have in common is never joined on. Where even the
+rare tokens are common, a crowded bucket is split by the next shared token (Wang, Li and Feng, 2012). Tokens'
 positions and a 128-bit sketch reject most candidates inside the join; the rest are checked on the whole sets.
 """
 
@@ -15,6 +16,9 @@ from stallwatch.operators.frames import with_evaluated
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
+# `reach` is the most tokens that a set can share with one whose first shared tokens are those of the bucket.
+_ITEM = ("id", "key", "size", "private", "sketch_low", "sketch_high", "place", "reach")
+
 
 def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | None = None) -> DataFrame:
     """Pairs `a`, `b` of sets in one scope whose `similarity` is at least `min_similarity`.
@@ -29,12 +33,14 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
     def enough(shared: Column, a_size: Column, b_size: Column) -> Column:
         return shared * overlap.denominator >= (a_size + b_size) * overlap.numerator
 
-    def screen(a: Column, b: Column) -> Column:
+    def within_reach(a: Column, b: Column) -> Column:
+        return enough(F.least(a["reach"], b["reach"]), a["size"], b["size"])
+
+    def sketches_agree(a: Column, b: Column) -> Column:
         unshared = a["private"] + b["private"]
         for half in ("sketch_low", "sketch_high"):
             unshared += F.bit_count(a[half].bitwiseXOR(b[half]))
-        most_shared = F.least(a["remaining"], b["remaining"], F.shiftright(a["size"] + b["size"] - unshared, 1))
-        return enough(most_shared, a["size"], b["size"])
+        return enough(F.shiftright(a["size"] + b["size"] - unshared, 1), a["size"], b["size"])
 
     def confirm(candidates: DataFrame) -> DataFrame:
         pairs = candidates.selectExpr("struct(a.id, a.key) AS a", "struct(b.id, b.key) AS b").distinct()
@@ -47,49 +53,54 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
         similarity = shared / (a_size + b_size - shared)
         return pairs.where(enough(shared, a_size, b_size)).select("a", "b", similarity.alias("similarity"))
 
-    return similar_pairs(_entries(sets, limit), Matcher(screen, confirm), stands_in)
+    ordered = materialize(_rarest_first(sets).where(F.size("rarest_first") >= _fewest_shared(limit)))
+
+    def refine(crowded: DataFrame) -> DataFrame:
+        items = crowded.selectExpr("bucket AS parent", "item.*")
+        return _entries(materialize(lookup(items, ordered.select("key", "rarest_first"), ["key"])), limit)
+
+    unplaced = ordered.selectExpr("*", "0L AS parent", "-1 AS place", "size(rarest_first) AS reach")
+    entries = _entries(unplaced, limit).drop("parent")
+    return similar_pairs(entries, Matcher(sketches_agree, confirm, refine, within_reach), stands_in)
 
 
-def _entries(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """One entry per set and rare token. Tokens private to one set come first in its order and need no entry."""
+def _fewest_shared(share: Fraction) -> Column:
+    return F.expr(f"int((size * {share.numerator} + {share.denominator - 1}) div {share.denominator})")
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Per set, the tokens that it shares with any other in order and as a sketch, and how many are `private`."""
     postings = sets.select("key", "scope", F.explode("tokens").alias("token"))
     postings = postings.select("key", F.xxhash64("scope", "token").alias("token"))
-    # A token's frequency, on a log scale, goes into the high bits of its bucket, so plain numbers sort rarest first.
-    by_rarity = "shiftleft(bigint(32 * log2(count)), 52) | shiftrightunsigned(token, 12) AS bucket"
-    buckets = postings.groupBy("token").count().where("count > 1").selectExpr("token", by_rarity)
+    # A token's frequency, on a log scale, goes into its high bits, so that plain numbers sort rarest first.
+    by_rarity = "shiftleft(bigint(32 * log2(count)), 52) | shiftrightunsigned(token, 12) AS rank"
+    ranks = postings.groupBy("token").count().where("count > 1").selectExpr("token", by_rarity)
     shared = (
-        lookup(postings, buckets, ["token"])
+        lookup(postings, ranks, ["token"])
         .repartition("key")
         .groupBy("key")
         .agg(
-            F.expr("sort_array(collect_list(bucket)) AS rarest_first"),
-            F.expr("bit_xor(shiftleft(1L - bit_get(bucket, 6), int(bucket & 63))) AS sketch_low"),
-            F.expr("bit_xor(shiftleft(0L + bit_get(bucket, 6), int(bucket & 63))) AS sketch_high"),
+            F.expr("sort_array(collect_list(rank)) AS rarest_first"),
+            F.expr("bit_xor(shiftleft(1L - bit_get(rank, 6), int(rank & 63))) AS sketch_low"),
+            F.expr("bit_xor(shiftleft(0L + bit_get(rank, 6), int(rank & 63))) AS sketch_high"),
         )
     )
-    # Any partner shares `limit` of a set's tokens, so the first shared one has at least that many from it on.
-    fewest_shared = f"(size * {limit.numerator} + {limit.denominator - 1}) div {limit.denominator}"
-    heads = materialize(
-        shared.join(sets.select("key", "id", F.size("tokens").alias("size")), "key")
-        .selectExpr(
-            "id",
-            "key",
-            "size",
-            "sketch_low",
-            "sketch_high",
-            "size - size(rarest_first) AS private",
-            f"slice(rarest_first, 1, int(greatest(size(rarest_first) - {fewest_shared} + 1, 0))) AS rarest",
-        )
-        .where("size(rarest) > 0")
+    sizes = sets.select("key", "id", F.size("tokens").alias("size"))
+    return shared.join(sizes, "key").withColumn("private", F.expr("size - size(rarest_first)"))
+
+
+def _entries(placed: DataFrame, limit: Fraction) -> DataFrame:
+    """One entry for each token after a set's `place` that could be the next it shares with a similar set.
+
+    Every token passed over costs one of its `reach`. Passing over all of them, as only a tiny set can afford,
+    leads to the bucket of the pairs that share no further token.
+    """
+    tokens_left = F.expr("greatest(size(rarest_first) - place - 1, 0)")
+    passed_over = F.sequence(F.lit(0), F.least(F.col("reach") - _fewest_shared(limit), tokens_left))
+    stepped = placed.withColumn("passed_over", F.explode(passed_over)).withColumns(
+        {"place": F.expr("place + passed_over + 1"), "reach": F.expr("reach - passed_over")}
     )
     # A partner that isn't smaller shares even more, so the smaller set of a pair probes with fewer tokens.
-    own_share = 2 * limit / (1 + limit)
-    return (
-        heads.select("*", F.posexplode("rarest").alias("place", "bucket"))
-        .withColumn("remaining", F.expr("size - private - place"))
-        .select(
-            "bucket",
-            F.struct("id", "key", "size", "private", "remaining", "sketch_low", "sketch_high").alias("item"),
-            F.expr(f"remaining * {own_share.denominator} >= size * {own_share.numerator}").alias("probe"),
-        )
-    )
+    probe = F.col("reach") >= _fewest_shared(2 * limit / (1 + limit))
+    bucket = F.xxhash64("parent", F.get("rarest_first", "place"))
+    return stepped.select("parent", bucket.alias("bucket"), F.struct(*_ITEM).alias("item"), probe.alias("probe"))

@@ -12,14 +12,20 @@ from stallwatch.session import setting
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: kernels.GroupScan, added: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scan: kernels.GroupScan,
+    added: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the columns `added` (DDL) that `scan` computes from each group's rows in `order`.
 
     The caller bounds the groups, by a block or chunk among `keys`. Unlike `applyInPandas`, one Python call
-    handles thousands of small groups.
+    handles thousands of small groups. Give a number of `tasks` if the scan costs far more than its bytes suggest.
     """
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order).withColumn("_group", F.xxhash64(*keys))
+    spread = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    grouped = spread.sortWithinPartitions(*keys, *order).withColumn("_group", F.xxhash64(*keys))
     new_columns = StructType.fromDDL(added)
     schema = StructType(grouped.schema.fields + new_columns.fields)
     return grouped.mapInArrow(kernels.over_whole_groups(scan, "_group", new_columns.names), schema).drop("_group")

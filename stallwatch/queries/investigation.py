@@ -31,17 +31,17 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per photo, the earlier ones that the detector would look at and those it would call duplicates."""
-    return photos.ListingPhotos(read_table(spark, data_dir, "listings")).candidate_counts()
+    return photos.candidate_counts(read_table(spark, data_dir, "listings"))
 
 
 def image_hash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of nearly equal photo hashes."""
-    return photos.ListingPhotos(read_table(spark, data_dir, "listings")).close_hashes()
+    return photos.close_hashes(read_table(spark, data_dir, "listings"))
 
 
 def repost_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's photo traced back, repost by repost, to the listing that first showed it."""
-    return photos.ListingPhotos(read_table(spark, data_dir, "listings")).lineage()
+    return photos.lineage(read_table(spark, data_dir, "listings"))
 
 
 def delete_and_repost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "blockRows": 20_000,
     # A similarity bucket with more members than this is refined or tiled.
     "bucketRows": 512,
+    # A photo hash with more close ones than this is part of a crowd, whose pairs are never listed.
+    "crowdPartners": 128,
+    # The rows on each side of a tile in which a crowd's hashes are compared.
+    "tileRows": 2048,
     # A lake folder with more rows than this is written by several tasks.
     "fileRows": 500_000,
     # The most rows in a file of intermediate results, so that one task's fan-out is read back by many.

@@ -54,7 +54,7 @@ class _Repeats(Signal):
             indexed = repeats.related(indexed, sightings, self.likeness)
         firsts = repeats.first_sightings(sightings, indexed)
         batch.write(self.index, repeats.index_additions(firsts, batch.id))
-        return repeats.nearest_earlier(sightings, firsts, self.likeness)
+        return self.likeness.nearest(sightings, firsts)
 
 
 class RepeatedText(_Repeats):

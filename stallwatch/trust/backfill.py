@@ -10,7 +10,7 @@ from stallwatch.plans.risk_records import with_flags_and_score
 from stallwatch.tasks import Tasks
 from stallwatch.trust import prices, velocity
 from stallwatch.trust.phones import sharing_sellers
-from stallwatch.trust.photos import ListingPhotos
+from stallwatch.trust.photos import photo_links
 from stallwatch.trust.texts import ListingTexts
 from stallwatch.workspace import materialize
 
@@ -25,7 +25,7 @@ def score_listings(listings: DataFrame, sellers: DataFrame, benchmarks: DataFram
         return ListingTexts(listings).links().selectExpr("later.listing_id", "'near_duplicate' AS flag")
 
     def repeated_photo() -> DataFrame:
-        return ListingPhotos(listings).links().selectExpr("later.listing_id", "'duplicate_image' AS flag")
+        return photo_links(listings).selectExpr("later.listing_id", "'duplicate_image' AS flag")
 
     def bursts() -> DataFrame:
         in_burst = velocity.by_creation_time(listings).where("is_velocity")

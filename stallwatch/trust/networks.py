@@ -7,7 +7,7 @@ from stallwatch.operators.graph import connected_components
 from stallwatch.operators.joins import lookup
 from stallwatch.tasks import Tasks
 from stallwatch.trust.phones import sharing_sellers
-from stallwatch.trust.photos import ListingPhotos
+from stallwatch.trust.photos import photo_links
 from stallwatch.trust.texts import ListingTexts
 from stallwatch.workspace import materialize
 
@@ -15,7 +15,7 @@ from stallwatch.workspace import materialize
 def duplicate_clusters(listings: DataFrame) -> DataFrame:
     """Each listing's cluster of listings that repeat each other's text or photo, named by its smallest id."""
     with Tasks(listings.sparkSession) as tasks:
-        by_photo = tasks.submit(lambda: materialize(ListingPhotos(listings).links()))
+        by_photo = tasks.submit(lambda: materialize(photo_links(listings)))
         links = ListingTexts(listings).links().unionByName(by_photo.result())
     components = connected_components(links.selectExpr("earlier.listing_id AS a", "later.listing_id AS b"))
     components = components.withColumnRenamed("node", "listing_id")

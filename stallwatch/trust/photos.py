@@ -1,144 +1,82 @@
-"""Repeated photos across a whole table of listings or changes.
+"""Repeated photos across a whole table of listings or changes. Earlier means by creation time, then by id."""
 
-Hashes are compared once each, however many listings carry them.
-"""
-
-from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import rules, schemas
 from stallwatch.functions import json_values as js, photos, times
 from stallwatch.operators import graph, hamming
-from stallwatch.operators.buckets import ItemTest, is_earlier
+from stallwatch.operators.buckets import is_earlier
 from stallwatch.operators.frames import totals, union_all, with_evaluated
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.sightings import Sightings
 from stallwatch.operators.timeline import Timeline
 from stallwatch.schemas import POSITION
 from stallwatch.trust.texts import LISTING_PLACE
 from stallwatch.workspace import materialize
 
-_ROOM = ("host", "host_shows")
+# What the detector takes for one photo: hashes that are close, and equal in a quarter.
+SAME_PHOTO = hamming.Closeness(photos.QUARTER_MASKS, rules.MAX_PHOTO_DISTANCE)
 
+_ANY_CLOSE = hamming.Closeness(hamming.complete_masks(rules.MAX_PHOTO_DISTANCE), rules.MAX_PHOTO_DISTANCE)
+_SELLERS_OWN = hamming.Closeness(hamming.WHOLE_SCOPE, rules.MAX_PHOTO_DISTANCE, ("seller_id",))
 
-def matching_photos(hashes: DataFrame, stands_in: ItemTest | None = None) -> DataFrame:
-    """The pairs of distinct hashes that the detector takes for one photo: close, and equal in a quarter."""
 
-    def share_quarter(a: Column, b: Column) -> Column:
-        return photos.share_quarter(a["phash"], b["phash"])
+def photo_links(listings: DataFrame) -> DataFrame:
+    """Enough pairs (`earlier`, `later`) of listings with matching photos to connect all of them.
 
-    return hamming.close_pairs(hashes, photos.QUARTER_MASKS, rules.MAX_PHOTO_DISTANCE, (), share_quarter, stands_in)
+    Every listing whose photo matches an earlier one is `later` in some pair.
+    """
+    placed = listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS phash", f"{LISTING_PLACE} AS listing")
+    hashes = materialize(placed.groupBy("phash").agg(F.min("listing").alias("id"), F.count("*").alias("copies")))
+    similar = hamming.close_pairs(hashes.selectExpr("id", "phash", "true AS probe"), SAME_PHOTO, is_earlier)
+    copies = lookup(placed, hashes.where("copies > 1"), ["phash"]).where("listing != id")
+    return similar.selectExpr("a.id AS earlier", "b.id AS later").union(copies.select("id", "listing"))
+
+
+def close_hashes(listings: DataFrame) -> DataFrame:
+    """Every pair of nearly equal hashes, and whether the detector's quarter lookup can find it."""
+    hashes = materialize(_photos(listings).groupBy("phash").count())
+    return hamming.close_pairs(hashes.selectExpr("*", "phash AS id", "true AS probe"), _ANY_CLOSE).select(
+        F.col("a.phash").alias("hash_a"),
+        F.col("b.phash").alias("hash_b"),
+        "distance",
+        photos.share_quarter(F.col("a.phash"), F.col("b.phash")).alias("shares_quarter"),
+        F.col("a.count").alias("listings_a"),
+        F.col("b.count").alias("listings_b"),
+    )
 
 
-def _rooms(sightings: DataFrame, hashes: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Send sightings to rooms, so that one that asks (`shown` 0) meets each shown match in exactly one room.
+def candidate_counts(listings: DataFrame) -> DataFrame:
+    """Per photo, the earlier listings that share a quarter with it (`candidates`) and those that match it.
 
-    `hashes` (those that may match themselves) and the items of `pairs` have the `keys` and the number of their
-    `asking_rows` and `shown_rows`. Of two matching hashes, the one with more rows hosts a room and the other's
-    rows visit it, carrying the `distance`. So a stock photo's rows go to two rooms, however many hashes lie near it.
+    Candidates are counted without being listed: by inclusion and exclusion over the 15 non-empty sets of
+    quarters, each of which needs only a running count.
     """
-    own, a, b = (
-        f"struct({', '.join(prefix + name for name in (*keys, 'asking_rows', 'shown_rows'))})"
-        for prefix in ("", "a.", "b.")
-    )
-    links = pairs.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (asking, showing)", "distance").unionByName(
-        hashes.selectExpr(f"{own} AS asking", f"{own} AS showing", "0 AS distance")
-    )
-    routes = (
-        links.where("asking.asking_rows > 0 AND showing.shown_rows > 0")
-        .withColumn("host_shows", F.expr("int(showing.shown_rows >= asking.asking_rows)"))
-        .withColumn("host", F.expr("if(host_shows = 1, showing.phash, asking.phash)"))
-        .selectExpr("*", "stack(2, asking, 0, showing, 1) AS (side, shown)")
-        .withColumn("distance", F.expr("if(shown = host_shows, 0, distance)"))
-        .select(*(f"side.{key}" for key in keys), "shown", *_ROOM, "distance")
-        .distinct()
+    terms = [
+        f"{reduce(or_, quarters)}L, {(-1) ** (size + 1)}"
+        for size in range(1, len(photos.QUARTER_MASKS) + 1)
+        for quarters in combinations(photos.QUARTER_MASKS, size)
+    ]
+    masked = _photos(listings).selectExpr("*", f"stack({len(terms)}, {', '.join(terms)}) AS (mask, sign)")
+    masked = masked.selectExpr("owner", "at", "sign", "mask", "phash & mask AS bits")
+    ranked = Timeline(masked, ["bits", "mask"], ["at", "owner"]).running_sum(masked, rank=F.lit(1))
+    candidates = ranked.selectExpr("owner", "sign * (rank - 1) AS candidates")
+    counts = union_all([candidates, _sightings(listings).match_counts()])
+    return counts.groupBy(F.col("owner").alias("listing_id")).agg(*totals("candidates", "matches"))
+
+
+def lineage(listings: DataFrame) -> DataFrame:
+    """Each listing's parent, the last earlier listing with a matching photo, and the root of that chain."""
+    parents = _sightings(listings).last_matches().selectExpr("at", "owner AS node", "last.owner AS parent")
+    traced = graph.roots(parents, ["at", "node"]).withColumnRenamed("node", "listing_id")
+    return listings.join(traced, "listing_id", "left").selectExpr(
+        "listing_id", "parent AS parent_id", "coalesce(root, listing_id) AS root_id", "zeroifnull(depth) AS depth"
     )
-    return materialize(lookup(sightings, routes, [*keys, "shown"]))
-
-
-class ListingPhotos:
-    """The photo hashes of a table of listings. Earlier means by creation time, then by id."""
-
-    def __init__(self, listings: DataFrame):
-        self._listings = listings
-        self._photos = listings.where("image_phash IS NOT NULL").select(
-            "listing_id",
-            times.epoch_us(F.col("created_at")).alias("at"),
-            F.col("image_phash").alias("phash"),
-            F.expr(f"{LISTING_PLACE} AS listing"),
-        )
-        self._hashes = materialize(
-            self._photos.groupBy("phash").agg(F.min("listing").alias("id"), F.count("*").alias("copies"))
-        ).withColumn("probe", F.lit(True))
-
-    def links(self) -> DataFrame:
-        """Enough pairs (`earlier`, `later`) of listings with matching photos to connect all of them.
-
-        Every listing whose photo matches an earlier one is `later` in some pair.
-        """
-        similar = matching_photos(self._hashes.drop("copies"), is_earlier)
-        copies = lookup(self._photos, self._hashes.where("copies > 1"), ["phash"]).where("listing != id")
-        return similar.selectExpr("a.id AS earlier", "b.id AS later").union(copies.select("id", "listing"))
-
-    def close_hashes(self) -> DataFrame:
-        """Every pair of nearly equal hashes, and whether the detector's quarter lookup can find it."""
-        limit = rules.MAX_PHOTO_DISTANCE
-        pairs = hamming.close_pairs(self._hashes.withColumn("id", F.col("phash")), hamming.complete_masks(limit), limit)
-        return pairs.select(
-            F.col("a.phash").alias("hash_a"),
-            F.col("b.phash").alias("hash_b"),
-            "distance",
-            photos.share_quarter(F.col("a.phash"), F.col("b.phash")).alias("shares_quarter"),
-            F.col("a.copies").alias("listings_a"),
-            F.col("b.copies").alias("listings_b"),
-        )
-
-    def candidate_counts(self) -> DataFrame:
-        """Per photo, the earlier listings that share a quarter with it (`candidates`) and those that match it.
-
-        Candidates are counted without being listed: by inclusion and exclusion over the 15 non-empty sets of
-        quarters, each of which needs only a running count.
-        """
-        terms = [
-            f"{reduce(or_, quarters)}L, {(-1) ** (size + 1)}"
-            for size in range(1, len(photos.QUARTER_MASKS) + 1)
-            for quarters in combinations(photos.QUARTER_MASKS, size)
-        ]
-        masked = self._photos.selectExpr("*", f"stack({len(terms)}, {', '.join(terms)}) AS (mask, sign)").selectExpr(
-            "listing_id", "at", "sign", "mask", "phash & mask AS bits"
-        )
-        ranked = Timeline(masked, ["bits", "mask"], ["at", "listing_id"]).running_sum(masked, rank=F.lit(1))
-        timeline, rooms = self._rooms()
-        met = timeline.running_sum(rooms, matches=F.col("shown")).where("shown = 0")
-        candidates = ranked.selectExpr("listing_id", "sign * (rank - 1) AS candidates")
-        return union_all([candidates, met]).groupBy("listing_id").agg(*totals("candidates", "matches"))
-
-    def lineage(self) -> DataFrame:
-        """Each listing's parent, the last earlier listing with a matching photo, and the root of that chain."""
-        timeline, rooms = self._rooms()
-        parents = (
-            timeline.latest(rooms, last_shown=F.expr("if(shown = 1, struct(at, listing_id), NULL)"))
-            .where("shown = 0 AND last_shown IS NOT NULL")
-            .groupBy("at", F.col("listing_id").alias("node"))
-            .agg(F.expr("max(last_shown).listing_id AS parent"))
-        )
-        traced = graph.roots(parents, ["at", "node"]).withColumnRenamed("node", "listing_id")
-        return self._listings.join(traced, "listing_id", "left").selectExpr(
-            "listing_id", "parent AS parent_id", "coalesce(root, listing_id) AS root_id", "zeroifnull(depth) AS depth"
-        )
-
-    def _rooms(self) -> tuple[Timeline, DataFrame]:
-        """Rooms in which every listing asks just before it shows its own photo."""
-        hashes = self._hashes.selectExpr(
-            "phash AS id", "phash", "copies AS asking_rows", "copies AS shown_rows", "probe"
-        )
-        sightings = self._photos.selectExpr("listing_id", "at", "phash", "explode(array(0, 1)) AS shown")
-        rooms = _rooms(sightings, hashes.where("asking_rows > 1"), matching_photos(hashes), ["phash"])
-        return Timeline(rooms, _ROOM, ["at", "listing_id", "shown"]), rooms
 
 
 def reposts_after_delete(lake: DataFrame) -> DataFrame:
@@ -151,37 +89,31 @@ def reposts_after_delete(lake: DataFrame) -> DataFrame:
         lake.where(f"topic = '{schemas.LISTINGS_TOPIC}' AND op IN ('c', 'd')"),
         image=js.parse_object(F.expr("if(op = 'c', after_json, before_json)"), members),
     )
-    sightings = materialize(
+    rows = materialize(
         changes.selectExpr(*POSITION, "image.*", "source_ts_ms AS at", "int(op = 'd') AS shown")
-        .withColumnRenamed("image_phash", "phash")
+        .withColumnsRenamed({"image_phash": "phash", "listing_id": "owner"})
         .dropna()
         .distinct()
     )
-    keys = ["seller_id", "phash"]
-    hashes = materialize(
-        sightings.groupBy(*keys).agg(F.expr("sum(1 - shown) AS asking_rows"), F.expr("sum(shown) AS shown_rows"))
-    ).selectExpr("*", "phash AS id", "shown_rows > 0 AS probe")
-    pairs = hamming.close_pairs(hashes, hamming.WHOLE_SCOPE, rules.MAX_PHOTO_DISTANCE, ["seller_id"])
-    rooms = _rooms(sightings, hashes, pairs, keys).withColumn("closeness", -F.col("distance"))
-
-    # A listing doesn't repost itself, so each row also learns the last delete before the last listing's deletes.
-    order = ["at", "shown", "listing_id", "closeness", *POSITION]
-    timeline = Timeline(rooms, ["seller_id", *_ROOM], order)
-    with_last = timeline.previous(rooms, last=F.expr("if(shown = 1, struct(at, listing_id, closeness), NULL)"))
-    with_both = timeline.latest(
-        timeline.settled(with_last), other=F.expr("if(shown = 1 AND last.listing_id != listing_id, last, NULL)")
+    reposts = Sightings(rows, _SELLERS_OWN, ["at", "shown", "owner"], POSITION).last_matches()
+    return reposts.selectExpr(
+        *POSITION,
+        "owner AS listing_id",
+        "seller_id",
+        "last.owner AS deleted_listing_id",
+        "-last.nearness AS distance",
+        "at - last.at AS gap_ms",
     )
-    return (
-        with_both.withColumn("gone", F.expr("if(last.listing_id = listing_id, other, last)"))
-        .where("shown = 0 AND gone IS NOT NULL")
-        .groupBy(*POSITION, "listing_id", "seller_id", "at")
-        .agg(F.expr("max(struct(gone.at, gone.listing_id, gone.closeness + closeness AS closeness)) AS gone"))
-        .selectExpr(
-            *POSITION,
-            "listing_id",
-            "seller_id",
-            "gone.listing_id AS deleted_listing_id",
-            "-gone.closeness AS distance",
-            "at - gone.at AS gap_ms",
-        )
+
+
+def _photos(listings: DataFrame) -> DataFrame:
+    created = times.epoch_us(F.col("created_at"))
+    return listings.where("image_phash IS NOT NULL").select(
+        F.col("listing_id").alias("owner"), created.alias("at"), F.col("image_phash").alias("phash")
     )
+
+
+def _sightings(listings: DataFrame) -> Sightings:
+    """Every listing asks just before it shows its own photo."""
+    rows = _photos(listings).withColumn("shown", F.explode(F.lit([0, 1])))
+    return Sightings(rows, SAME_PHOTO, ["at", "owner", "shown"])

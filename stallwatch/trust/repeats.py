@@ -13,29 +13,31 @@ from pyspark.sql import functions as F
 
 from stallwatch import rules, schemas
 from stallwatch.functions import photos, text
+from stallwatch.operators import crowds, hamming
 from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
-from stallwatch.operators.frames import first_per_key
+from stallwatch.operators.frames import first_per_key, union_all
 from stallwatch.operators.joins import lookup, sized
-from stallwatch.trust.photos import matching_photos
+from stallwatch.trust.photos import SAME_PHOTO
 from stallwatch.trust.texts import with_signature
 from stallwatch.workspace import materialize
 
 _SEEN = f"struct({', '.join(schemas.ARRIVAL_ORDER)}, listing_id) AS seen"
+_IS_EXACT_REPEAT = "second <= seen"
 
 
 @dataclass(frozen=True)
 class Likeness:
     """A way of telling that two listings show the same thing.
 
-    `sightings` reads listing changes. Similar fingerprints share one of their `buckets`, and `pairs` finds
-    those among distinct fingerprints, with a `distance` of 1 to `max_distance`.
+    `sightings` reads listing changes, and similar fingerprints share one of their `buckets`. Given sightings and
+    the `first_sightings`, `nearest` finds each one's position, listing and `min_distance` to an earlier match of
+    another listing, if any.
     """
 
     fingerprint_type: str
     sightings: Callable[[DataFrame], DataFrame]
     buckets: str
-    pairs: Callable[[DataFrame], DataFrame]
-    max_distance: int
+    nearest: Callable[[DataFrame, DataFrame], DataFrame]
 
     @property
     def index_schema(self) -> str:
@@ -48,46 +50,55 @@ def _text_sightings(listings: DataFrame) -> DataFrame:
     return with_signature(listings).select(F.struct("category", bands, bits).alias("fingerprint"), F.expr(_SEEN))
 
 
-def _text_pairs(texts: DataFrame) -> DataFrame:
+def _nearest_text(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
     def alike(a: Column, b: Column) -> Column:
         return text.compact_agreement(a["bits"], b["bits"]) >= rules.MIN_TEXT_SIMILARITY
 
     def confirm(candidates: DataFrame) -> DataFrame:
-        similar = candidates.where(alike(F.col("a"), F.col("b")))
-        pairs = similar.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b")
+        pairs = candidates.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b")
         return pairs.distinct().withColumn("distance", F.lit(1))
 
     def is_witness(leader: Column, member: Column) -> Column:
         return is_earlier(leader, member) & (leader["id"]["listing_id"] != member["id"]["listing_id"])
 
-    entries = texts.selectExpr(
+    entries = firsts.selectExpr(
         f"explode({TEXT.buckets}) AS bucket", "struct(id, second, fingerprint.bits) AS item", "probe"
     )
-    return similar_pairs(entries, Matcher(alike, confirm), is_witness)
+    return _nearest_among(similar_pairs(entries, Matcher(alike, confirm), is_witness), 1, sightings, firsts)
 
 
 def _photo_sightings(listings: DataFrame) -> DataFrame:
     return listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS fingerprint", _SEEN)
 
 
-def _photo_pairs(hashes: DataFrame) -> DataFrame:
-    return matching_photos(hashes.withColumnRenamed("fingerprint", "phash"))
+def _nearest_photo(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
+    pairs, crowd = hamming.pairs_and_crowd(firsts.withColumnRenamed("fingerprint", "phash"), SAME_PHOTO)
+    nearest = _nearest_among(pairs, SAME_PHOTO.max_distance, sightings, firsts)
+    if crowd is None:
+        return nearest
+    members = materialize(lookup(firsts, crowd.toDF("fingerprint"), ["fingerprint"], "semi"))
+    asking = lookup(sightings, members, ["fingerprint"]).where(f"({_IS_EXACT_REPEAT}) IS NOT TRUE")
+    shown = members.withColumn("seen", F.explode(F.array_compact(F.array("id", "second"))))
+    rows = union_all([asking.withColumn("shown", F.lit(0)), shown.withColumn("shown", F.lit(1))]).selectExpr(
+        "seen.*", "fingerprint AS phash", "seen.listing_id AS owner", "seen.kafka_ts_ms AS at", "shown"
+    )
+    in_crowd = crowds.earlier_matches(rows, [*schemas.ARRIVAL_ORDER, "shown"], SAME_PHOTO)
+    found = union_all([nearest, in_crowd]).groupBy(*schemas.POSITION, "listing_id")
+    return found.agg(F.min("min_distance").alias("min_distance"))
 
 
 TEXT = Likeness(
     fingerprint_type="struct<category string, bands array<bigint>, bits array<bigint>>",
     sightings=_text_sightings,
     buckets="transform(fingerprint.bands, (key, band) -> xxhash64(fingerprint.category, band, key))",
-    pairs=_text_pairs,
-    max_distance=1,
+    nearest=_nearest_text,
 )
 
 PHOTO = Likeness(
     fingerprint_type="bigint",
     sightings=_photo_sightings,
     buckets=f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in photos.QUARTER_MASKS)})",
-    pairs=_photo_pairs,
-    max_distance=rules.MAX_PHOTO_DISTANCE,
+    nearest=_nearest_photo,
 )
 
 
@@ -129,12 +140,11 @@ def index_additions(firsts: DataFrame, batch_id: int) -> DataFrame:
     return firsts.selectExpr("fingerprint", "explode(array(id, second)) AS seen").where(F.col("seen.batch") == batch_id)
 
 
-def nearest_earlier(sightings: DataFrame, firsts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each sighting's position, listing and `min_distance` to an earlier match of another listing, if any."""
-    distances = range(1, likeness.max_distance + 1)
+def _nearest_among(pairs: DataFrame, max_distance: int, sightings: DataFrame, firsts: DataFrame) -> DataFrame:
+    """`Likeness.nearest`, going by equal fingerprints and by `pairs` of them at a `distance` from 1 on."""
+    distances = range(1, max_distance + 1)
     witnesses = (
-        likeness.pairs(firsts)
-        .selectExpr("distance", "stack(2, a, b, b, a) AS (own, other)")
+        pairs.selectExpr("distance", "stack(2, a, b, b, a) AS (own, other)")
         .withColumn("witness", F.expr("if(other.id.listing_id = own.id.listing_id, other.second, other.id)"))
         .groupBy("own.id")
         .agg(*(F.expr(f"min(if(distance = {d}, witness, NULL)) AS witness_{d}") for d in distances))
@@ -143,5 +153,5 @@ def nearest_earlier(sightings: DataFrame, firsts: DataFrame, likeness: Likeness)
     nearest = " ".join(f"WHEN witness_{d} < seen THEN {d}" for d in distances)
     return lookup(sightings, known, ["fingerprint"]).selectExpr(
         *(f"seen.{column}" for column in (*schemas.POSITION, "listing_id")),
-        f"CASE WHEN second <= seen THEN 0 {nearest} END AS min_distance",
+        f"CASE WHEN {_IS_EXACT_REPEAT} THEN 0 {nearest} END AS min_distance",
     )

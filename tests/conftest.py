@@ -10,7 +10,10 @@ from tests.awkward import Marketplace
 from tests.rows import write_dataset
 
 # So low that a few dozen rows take the paths meant for hot keys and crowded buckets.
-LOW_LIMITS = {SETTING_PREFIX + "blockRows": 7, SETTING_PREFIX + "bucketRows": 4, SETTING_PREFIX + "fileRows": 30}
+LOW_LIMITS = {
+    SETTING_PREFIX + name: value
+    for name, value in {"blockRows": 7, "bucketRows": 4, "crowdPartners": 2, "tileRows": 5, "fileRows": 30}.items()
+}
 
 
 @pytest.fixture(scope="session")

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stallwatch.operators import graph, hamming
+from stallwatch.functions.photos import QUARTER_MASKS
+from stallwatch.operators import crowds, graph, hamming, jaccard
 from stallwatch.operators.buckets import is_earlier
 from stallwatch.operators.frames import local_rows
 from stallwatch.operators.jaccard import similar_sets
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.scans import trailing_median
+from stallwatch.operators.sightings import Sightings
 from stallwatch.operators.timeline import BLOCK, COLD, Timeline
 from stallwatch.schemas import ARRIVAL
 from stallwatch.trust import churn, velocity
@@ -89,7 +91,51 @@ def test_close_pairs_misses_none_in_crowded_buckets(spark, configure, masks):
     hashes = sorted({draw.choice([centres[0], *draw.sample(centres, 3)]) ^ flip for flip in flips})
     items = local_rows(spark, [(h, h, True) for h in hashes], "id bigint, phash bigint, probe boolean")
     expected = [(a, b, (a ^ b).bit_count()) for a, b in combinations(hashes, 2) if (a ^ b).bit_count() <= 6]
-    assert_rows(hamming.close_pairs(items, masks, 6).select("a.id", "b.id", "distance"), expected)
+    assert_rows(hamming.close_pairs(items, hamming.Closeness(masks, 6)).select("a.id", "b.id", "distance"), expected)
+
+
+SIGHTING = "at bigint, shown int, owner bigint, id bigint, phash bigint"
+
+
+def crowded_hash(draw: random.Random) -> int:
+    """A hash near one of a few centres, most often the first, and now and then that centre itself."""
+    centre = draw.choice([-(2**62), -(2**62), draw.randrange(1, 30) * 0x0123456789ABCDEF % 2**63])
+    return centre ^ sum(1 << bit for bit in draw.sample(range(0, 63, 4), draw.randrange(6)))
+
+
+def distance_if_close(a: int, b: int, masks: tuple[int, ...]) -> int | None:
+    distance = ((a ^ b) % 2**64).bit_count()
+    return distance if distance <= 6 and any((a ^ b) & mask == 0 for mask in masks) else None
+
+
+@pytest.mark.parametrize("masks", [hamming.WHOLE_SCOPE, QUARTER_MASKS], ids=["any", "quarters"])
+def test_last_and_nearest_match_of_another_owner_in_a_crowd(spark, everything_hot, masks):
+    draw = random.Random(7)
+    rows = [(draw.randrange(90), draw.randrange(2), draw.randrange(3), id, crowded_hash(draw)) for id in range(500)]
+    last, nearest = [], []
+    for at, _, owner, id, phash in (row for row in rows if not row[1]):
+        earlier = [row for row in rows if row[1] and row[0] < at and row[2] != owner]
+        measured = [(row[0], row[2], distance_if_close(phash, row[4], masks)) for row in earlier]
+        if matches := [(then, other, -distance) for then, other, distance in measured if distance is not None]:
+            last.append((id, max(matches)))
+            nearest.append((id, -max(nearness for *_, nearness in matches)))
+    table, closeness, order = local_rows(spark, rows, SIGHTING), hamming.Closeness(masks, 6), ["at", "shown", "owner"]
+    assert_rows(Sightings(table, closeness, order, ["id"]).last_matches().select("id", "last"), last)
+    assert_rows(crowds.earlier_matches(table, [*order, "id"], closeness).groupBy("id").min("min_distance"), nearest)
+
+
+def test_matches_are_counted_once_across_rooms_tiles_and_quarters(spark, configure):
+    configure({"spark.stallwatch.bucketRows": 60, "spark.stallwatch.crowdPartners": 9, "spark.stallwatch.tileRows": 40})
+    draw = random.Random(8)
+    hashes = [crowded_hash(draw) for _ in range(700)]
+    counts = [
+        (id, sum(distance_if_close(phash, earlier, QUARTER_MASKS) is not None for earlier in hashes[:id]))
+        for id, phash in enumerate(hashes)
+    ]
+    rows = [(id // 3, shown, id, id, phash) for id, phash in enumerate(hashes) for shown in (0, 1)]
+    closeness = hamming.Closeness(QUARTER_MASKS, 6)
+    sightings = Sightings(local_rows(spark, rows, SIGHTING), closeness, ["at", "owner", "shown"])
+    assert_rows(sightings.match_counts().select("id", "matches"), [row for row in counts if row[1]])
 
 
 def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark, configure):
@@ -114,6 +160,18 @@ def test_similar_sets_keeps_pairs_right_on_the_limit(spark):
     assert_rows(similar_sets(sets, 0.6).select("a.id", "b.id", "similarity"), expected)
 
 
+def test_sets_without_rare_tokens_are_split_by_their_next_shared_tokens(spark, configure, monkeypatch):
+    configure({"spark.stallwatch.bucketRows": 2})
+    draw, splits, entries = random.Random(9), [], jaccard._entries
+    monkeypatch.setattr(jaccard, "_entries", lambda *arguments: splits.append(1) or entries(*arguments))
+    tokens = list({frozenset(draw.sample(range(30), draw.randint(1, 5))) for _ in range(1500)}) + [{0}, {0}, {1, 2}] * 2
+    rows = [(key, key, "", list(values)) for key, values in enumerate(tokens)]
+    sets = local_rows(spark, rows, "id bigint, key bigint, scope string, tokens array<bigint>")
+    expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(tokens), 2) if len(a & b) / len(a | b) >= 0.6]
+    assert_rows(similar_sets(sets, 0.6).select("a.id", "b.id"), expected)
+    assert len(splits) > 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(500)] + [(1500, n) for n in range(1000, 2000)] + [(-1, -2), (-2, -1), (-9, -9)]
     components = graph.connected_components(local_rows(spark, edges, "a bigint, b bigint"))
