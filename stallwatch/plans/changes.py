@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.functions import json_values as js, times
-from stallwatch.operators.frames import with_evaluated
+from stallwatch.operators.frames import with_evaluated, without_copies
 
 _LISTING_TEXTS = ("category", "subcategory", "location", "title", "description")
 _ROW_MEMBERS = {
@@ -48,9 +48,7 @@ IS_SELLER_PROFILE = f"topic = '{schemas.SELLERS_TOPIC}' AND error IS NULL AND ha
 
 def distinct_messages(messages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each message with a value once. The shuffle also spreads a busy log partition over all `tasks`."""
-    valued = messages.where("message_value IS NOT NULL")
-    spread = valued.repartition(tasks, *schemas.MESSAGE_ID) if tasks else valued.repartition(*schemas.MESSAGE_ID)
-    return spread.dropDuplicates(schemas.MESSAGE_ID)
+    return without_copies(messages.where("message_value IS NOT NULL"), schemas.MESSAGE_ID, tasks)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -134,10 +132,18 @@ def with_arrival_hour(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"dt": arrival.cast("date"), "hour": F.hour(arrival)})
 
 
-def malformed(messages: DataFrame) -> DataFrame:
-    """Each message of any topic whose value isn't a JSON object, once, with an `error`."""
-    is_object = js.parse_object(F.col("message_value"), "op string").isNotNull()
-    return distinct_messages(messages.where(~is_object)).withColumn("error", F.lit(_NOT_AN_OBJECT))
+def tally(messages: DataFrame) -> DataFrame:
+    """Messages of any topic reduced, in one pass, to the `events` with a value and the offsets they lie between.
+
+    There is a row per log partition, and one with `message_value` and `error` for each that isn't a JSON object.
+    """
+    value = F.col("message_value")
+    is_malformed = value.isNotNull() & js.parse_object(value, "op string").isNull()
+    malformed = F.when(is_malformed, F.struct("kafka_offset", value)).alias("malformed")
+    tallies = messages.groupBy(*schemas.LOG_PARTITION, malformed).agg(
+        F.array(F.min("kafka_offset"), F.max("kafka_offset")).alias("offset_range"), F.count(value).alias("events")
+    )
+    return tallies.selectExpr("*", "malformed.*", f"nvl2(malformed, '{_NOT_AN_OBJECT}', NULL) AS error")
 
 
 def with_archive_form(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.functions import times
 from stallwatch.functions.json_values import parse_object
-from stallwatch.operators.frames import first_per_key, with_evaluated
+from stallwatch.operators.frames import first_per_key, with_evaluated, without_copies
 from stallwatch.schemas import POSITION
 
 SOURCE_POSITION = ("source_partition", "source_offset")
@@ -36,7 +36,7 @@ def _time(name: str) -> Column:
 
 def stg_cdc_events(lake: DataFrame) -> DataFrame:
     """One row per log message of any topic, with the image it is about in `row_json`."""
-    return lake.repartition(*schemas.MESSAGE_ID).dropDuplicates(schemas.MESSAGE_ID).select(
+    return without_copies(lake, schemas.MESSAGE_ID).select(
         *schemas.MESSAGE_ID,
         times.from_epoch_ms(F.col("kafka_ts_ms")).alias("kafka_ts"),
         "op",
@@ -67,7 +67,7 @@ def stg_listings(lake: DataFrame) -> DataFrame:
         _time("updated_at"),
         times.from_epoch_ms(F.col("source_ts_ms")).alias("event_ts"),
     )
-    return changes.dropDuplicates(POSITION)
+    return without_copies(changes, POSITION)
 
 
 def stg_sellers(lake: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def stg_sellers(lake: DataFrame) -> DataFrame:
         "image.seller_type",
         _time("created_at"),
     )
-    return changes.dropDuplicates(POSITION)
+    return without_copies(changes, POSITION)
 
 
 def stg_interactions(lake: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch import schemas
 from stallwatch.jobs import lake_upkeep
 from stallwatch.jobs.cloud import CloudStore
+from stallwatch.operators.frames import without_copies
 from stallwatch.operators.offsets import offset_words
 from stallwatch.plans import changes, cloud, exports, quality, reconciliation
 from stallwatch.queries import defaults
@@ -42,7 +43,7 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the backlog into an empty lake and read each message back once."""
     lake = Lake(spark, new_folder(spark, "lake"))
     Archiver(stream_table(spark, data_dir, "topic_messages"), new_folder(spark, "archiver"), lake).drain()
-    return lake.read().dropDuplicates(schemas.MESSAGE_ID)
+    return without_copies(lake.read(), schemas.MESSAGE_ID)
 
 
 def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

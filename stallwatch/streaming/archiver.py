@@ -1,12 +1,12 @@
 """The archiver: stores every log message in the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch import schemas
-from stallwatch.operators.frames import union_all
 from stallwatch.operators.joins import lookup, sized
-from stallwatch.plans.changes import malformed, with_archive_form, with_arrival_hour
+from stallwatch.plans.changes import tally, with_archive_form, with_arrival_hour
 from stallwatch.plans.reconciliation import all_cutoffs, latest_reading
 from stallwatch.sources.lake import LAKE_FOLDER, Lake, arrange_for_files
 from stallwatch.sources.log import Source
@@ -45,13 +45,16 @@ class Archiver(StreamJob):
         if self._cutoffs is not None:
             rows = lookup(rows, self._cutoffs, schemas.LOG_PARTITION, "left")
             rows = rows.where("cutoff IS NULL OR kafka_offset >= cutoff")
+        counting = batch.tasks.submit(materialize, tally(rows))
         # The one shuffle comes before the parsing, and copies stay: the lake's readers drop them anyway.
-        messages = rows.where("message_value IS NOT NULL")
-        dead_letters = batch.write(self.dead_letters, malformed(messages))
-        arranged = arrange_for_files(with_arrival_hour(messages), LAKE_FOLDER, schemas.POSITION)
-        self.lake.append_arranged(with_archive_form(arranged).select(*StructType.fromDDL(schemas.LAKE).names))
+        arranged = arrange_for_files(with_arrival_hour(rows), LAKE_FOLDER, schemas.POSITION)
+        archived = with_archive_form(arranged.where("message_value IS NOT NULL"))
+        self.lake.append_arranged(archived.select(*StructType.fromDDL(schemas.LAKE).names))
+        tallies = counting.result()
+        batch.write(self.dead_letters, tallies.where("error IS NOT NULL"))
 
         # Reconciliation trusts these offsets, so they are recorded only now that the files exist.
-        offsets = self.progress.commit(rows, extent.result(), batch)
-        events = messages.selectExpr("1 AS events", "bigint(NULL) AS latency_ms")
-        self.progress.report(union_all([events, dead_letters.result().selectExpr("1 AS errors")]), offsets, batch)
+        done = tallies.withColumn("kafka_offset", F.explode("offset_range"))
+        offsets = self.progress.commit(done, extent.result(), batch)
+        outcomes = tallies.selectExpr("events", "int(error IS NOT NULL) AS errors", "bigint(NULL) AS latency_ms")
+        self.progress.report(outcomes, offsets, batch)
