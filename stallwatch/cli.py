@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import schemas
 from stallwatch.jobs import lake_upkeep
-from stallwatch.jobs.cloud import CloudStore
+from stallwatch.jobs.cloud import CloudConsumer, CloudStore
 from stallwatch.jobs.cycle import BatchCycle
+from stallwatch.jobs.live_reports import LiveReports
 from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
 from stallwatch.queries import calibration, detection, ingestion, investigation, operations, reports, warehouse
 from stallwatch.session import build_session
 from stallwatch.sources.benchmarks import read_benchmarks
 from stallwatch.sources.dataset import read_export
-from stallwatch.sources.lake import Lake
+from stallwatch.sources.lake import Lake, read_folders
 from stallwatch.sources.log import FileSource, KafkaSource, Replay, Source, send_to_kafka
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming.archiver import Archiver, archiver_progress
 from stallwatch.streaming.detector import Detector
 from stallwatch.streaming.job import StreamJob
+from stallwatch.streaming.risk_log import RiskLog
 from stallwatch.trust.backfill import score_listings
 from stallwatch.workspace import scratch_space
 
@@ -47,7 +49,7 @@ def _log_source(spark: SparkSession, options: argparse.Namespace, topics: Sequen
 
 
 def _consume(job: StreamJob, options: argparse.Namespace) -> None:
-    if options.every and not options.replay:
+    if options.every and not isinstance(job.source, Replay):
         job.start(f"{options.every} seconds").awaitTermination()
     else:
         job.drain()
@@ -55,9 +57,13 @@ def _consume(job: StreamJob, options: argparse.Namespace) -> None:
 
 def detect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the listing changes on the log."""
-    send = partial(send_to_kafka, options.kafka) if options.kafka else None
+    publish = send = partial(send_to_kafka, options.kafka) if options.kafka else None
+    if options.risk_log:
+        logged = read_folders(spark, options.risk_log, schemas.MESSAGES, "parquet")
+        ends = logged.selectExpr(*schemas.LOG_PARTITION, "kafka_offset + 1 AS high_offset")
+        publish = RiskLog(spark, options.risk_log, f"{options.state}/risk_log_ends", ends).publish
     source, benchmarks = _log_source(spark, options, schemas.CHANGE_TOPICS), read_benchmarks(spark, options.benchmarks)
-    _consume(Detector(source, options.state, benchmarks, publish=send, publish_poison=send), options)
+    _consume(Detector(source, options.state, benchmarks, publish, publish_poison=send), options)
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,11 +96,21 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     SnapshotTable(spark, options.table).replace(score_listings(export.listings, export.sellers, benchmarks))
 
 
-def cloud(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def cloud(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Store cloud deliveries and their price alerts. The HTTP token is read from STALLWATCH_TOKEN."""
+    benchmarks, token = read_benchmarks(spark, options.benchmarks), os.environ[TOKEN_VARIABLE]
+    if options.every:
+        landing = FileSource(spark, options.deliveries, schemas.CLOUD_DELIVERIES)
+        return _consume(CloudConsumer(landing, options.store, benchmarks, token), options)
     deliveries = spark.read.schema(schemas.CLOUD_DELIVERIES).parquet(options.deliveries)
-    benchmarks = read_benchmarks(spark, options.benchmarks)
-    return CloudStore(spark, options.store).ingest(deliveries, benchmarks, os.environ[TOKEN_VARIABLE])
+    return CloudStore(spark, options.store).ingest(deliveries, benchmarks, token)
+
+
+def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a lookup or a dashboard panel from the tables of the running jobs."""
+    reports = LiveReports(spark, options.detector_state, options.archiver_state, options.warehouse, options.as_of)
+    answer = getattr(reports, options.name)
+    return answer(**{name: getattr(options, name) for name in inspect.signature(answer).parameters})
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,6 +120,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 _HELP = {
     "state": "folder for the job's checkpoint and tables",
+    "detector-state": "the detector's state folder",
     "archiver-state": "the archiver's state folder",
     "benchmarks": "CSV of category, location and median_price",
     "lake": "root folder of the lake",
@@ -117,6 +134,18 @@ _HELP = {
 }
 
 
+def _add_reports(parser: argparse.ArgumentParser) -> None:
+    """One subcommand per live report, with the report's parameters as its options."""
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time that counts as now")
+    reports = parser.add_subparsers(dest="name", required=True)
+    for name, method in vars(LiveReports).items():
+        if not name.startswith("_"):
+            subparser = reports.add_parser(name, help=method.__doc__, description=method.__doc__)
+            for parameter in list(inspect.signature(method).parameters.values())[1:]:
+                flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+                subparser.add_argument(flag, type=parameter.annotation, default=parameter.default, required=required)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stallwatch", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -130,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{name}", required=True, help=_HELP[name])
         return subparser
 
-    consumers = [command(detect, "state", "benchmarks"), command(archive, "state", "lake")]
+    detecting = command(detect, "state", "benchmarks")
+    detecting.add_argument("--risk-log", metavar="FOLDER", help="publish risk records as message files in this folder")
+    consumers = [detecting, command(archive, "state", "lake")]
     for consumer in consumers:
         log = consumer.add_mutually_exclusive_group(required=True)
         log.add_argument("--kafka", metavar="SERVERS", help="read the log from these brokers")
@@ -138,12 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         log.add_argument("--replay", metavar="PATH", help="replay stored messages in their original order, once")
     cycling = command(cycle, "lake", "archiver-state", "warehouse")
     cycling.add_argument("--schema", default=ANALYTICS_SCHEMA, help="catalog schema to publish to")
-    for repeating in (*consumers, cycling):
+    for repeating in (*consumers, cycling, command(cloud, "deliveries", "benchmarks", "store")):
         repeating.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this interval")
     command(compact, "lake").add_argument("--since", type=date.fromisoformat, help="first day to rewrite")
     command(bootstrap, "export", "exported-at", "lake")
     command(backfill, "export", "benchmarks", "table")
-    command(cloud, "deliveries", "benchmarks", "store")
+    _add_reports(command(report, "detector-state", "archiver-state", "warehouse"))
     command(query, "data").add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

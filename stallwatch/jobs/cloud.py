@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from stallwatch import files
 from stallwatch.plans import cloud
 from stallwatch.sources.lake import append_by_hour, arrange_for_files, read_folders
+from stallwatch.sources.log import Source
+from stallwatch.sources.tables import AppendTable
+from stallwatch.streaming.job import Batch, StreamJob
 from stallwatch.tasks import Tasks
 from stallwatch.workspace import materialize
 
@@ -48,3 +51,16 @@ class CloudStore:
             alerts = materialize(cloud.price_alerts(cloud.raw_rows(opened), benchmarks))
             self.alerts.add(alerts)
         return cloud.receipts(opened, alerts)
+
+
+class CloudConsumer(StreamJob):
+    """Ingests a stream of deliveries into the `store` under `root`, and keeps their `receipts`."""
+
+    def __init__(self, source: Source, root: str, benchmarks: DataFrame, token: str):
+        super().__init__(source, root)
+        self.store = CloudStore(self.spark, self.root)
+        self.receipts = AppendTable(self.spark, f"{self.root}/receipts", cloud.RECEIPTS)
+        self._benchmarks, self._token = benchmarks, token
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        batch.write(self.receipts, self.store.ingest(rows, self._benchmarks, self._token))

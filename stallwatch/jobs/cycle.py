@@ -23,6 +23,11 @@ RESULTS = """topic string, kafka_events bigint, s3_events bigint, s3_duplicates
 log = logging.getLogger(__name__)
 
 
+def reconciliation_history(warehouse: Warehouse) -> AppendTable:
+    """The results of all cycles over a warehouse."""
+    return AppendTable(warehouse.spark, f"{warehouse.root}/recon_results", RESULTS)
+
+
 class BatchCycle:
     """Cycles over one lake and warehouse; `read_offsets` returns the archiver's offset snapshots as they are now."""
 
@@ -30,7 +35,7 @@ class BatchCycle:
         self, lake: Lake, warehouse: Warehouse, read_offsets: Callable[[], DataFrame], schema: str = ANALYTICS_SCHEMA
     ):
         self.lake, self.warehouse, self.read_offsets, self.schema = lake, warehouse, read_offsets, schema
-        self.history = AppendTable(warehouse.spark, f"{warehouse.root}/recon_results", RESULTS)
+        self.history = reconciliation_history(warehouse)
         self._published = False
 
     def run(self, as_of: datetime | None = None) -> DataFrame:

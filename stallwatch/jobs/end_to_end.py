@@ -2,58 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch import files, schemas
-from stallwatch.functions import times
+from stallwatch import schemas
 from stallwatch.jobs.cycle import BatchCycle
 from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
 from stallwatch.operators.frames import union_all
-from stallwatch.operators.joins import lookup
-from stallwatch.operators.timeline import Timeline
 from stallwatch.plans.core import RISK_EVENT_ID
-from stallwatch.plans.staging import SOURCE_POSITION
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
-from stallwatch.sources.tables import KeyedTable
 from stallwatch.streaming.archiver import Archiver
 from stallwatch.streaming.detector import Detector
+from stallwatch.streaming.risk_log import RiskLog
 from stallwatch.tasks import Tasks
-from stallwatch.workspace import materialize
-
-
-class RiskLog:
-    """The risk topic continued in a folder: published records get the offsets that follow the `ends` of the log."""
-
-    def __init__(self, spark: SparkSession, root: str, ends: DataFrame):
-        self.folder = f"{root}/messages"
-        files.make_folder(spark, self.folder)
-        self._ends = KeyedTable(spark, f"{root}/ends", "kafka_partition int, high_offset bigint", ["kafka_partition"])
-        self._ends.start_with(self._highest(ends.where(F.col("topic") == schemas.RISK_TOPIC)))
-
-    @staticmethod
-    def _highest(ends: DataFrame) -> DataFrame:
-        return ends.groupBy("kafka_partition").agg(F.max("high_offset").alias("high_offset"))
-
-    def publish(self, batch_id: int, records: DataFrame) -> None:
-        """Append a detector batch. Publishing it again gives the same offsets, so it adds only copies."""
-        ends = self._ends.read(before=batch_id)
-        partitions = ends.agg(F.expr("coalesce(max(kafka_partition), 0) + 1")).first()[0]
-        keyed = records.withColumn("kafka_partition", F.pmod(F.hash("message_key"), F.lit(partitions)))
-        timeline = Timeline(keyed, ["kafka_partition"], ["kafka_ts_ms", *SOURCE_POSITION])
-        messages = materialize(
-            lookup(timeline.running_sum(keyed, number=F.lit(1)), ends, ["kafka_partition"], "left").select(
-                "topic",
-                "kafka_partition",
-                F.expr("zeroifnull(high_offset) + number - 1 AS kafka_offset"),
-                times.epoch_ms(F.col("processed_at")).alias("kafka_ts_ms"),
-                "message_key",
-                "message_value",
-            )
-        )
-        messages.write.mode("append").parquet(self.folder)
-        self._ends.write(batch_id, self._highest(messages.withColumn("high_offset", F.col("kafka_offset") + 1)))
 
 
 def work_off_backlog(
@@ -74,7 +36,7 @@ def work_off_backlog(
     stored_log = FileSource(spark, backlog)
     archived_ends = lake.read().withColumn("high_offset", F.col("kafka_offset") + 1)
     ends = union_all([stored_log.extent(None), offset_snapshots, archived_ends])
-    risk_log = RiskLog(spark, f"{root}/risk_log", ends)
+    risk_log = RiskLog(spark, f"{root}/risk_log/messages", f"{root}/risk_log/ends", ends)
 
     archiver = Archiver(stored_log, f"{root}/archiver", lake, offset_snapshots)
     ordered_log = Replay(spark, backlog, f"{root}/inbox", slices=slices)
@@ -88,7 +50,7 @@ def work_off_backlog(
 
     cycle = BatchCycle(lake, Warehouse(spark, f"{root}/warehouse"), risk_archiver.progress.offsets.read)
     reconciliation = cycle.run(as_of).drop("run_at")
-    fresh = detector.risk.read().selectExpr(RISK_EVENT_ID)
+    fresh = detector.tables.risk.read().selectExpr(RISK_EVENT_ID)
     facts = fresh.limit(0) if reconciliation.isEmpty() else spark.table(f"{ANALYTICS_SCHEMA}.fact_risk_events")
     published = fresh.join(facts, "risk_event_id", "semi")
     counts = {"fresh_records": fresh.count(), "fresh_records_published": published.count()}

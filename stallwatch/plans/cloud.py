@@ -17,6 +17,7 @@ RAW_ROWS = """request_id string, record_index int, sequence_number string, op st
     before_json string, after_json string, dt date, hour int"""
 ALERTS = """request_id string, record_index int, sequence_number string, listing_id bigint, seller_id bigint,
     risk_score double, flags array<string>, status string, dt date, hour int"""
+RECEIPTS = "request_id string, outcome string, record_count bigint, flagged_count bigint"
 
 _PRICED = {"listing_id": "bigint", "seller_id": "bigint", "category": "string", "location": "string", "price": "double"}
 _RAW_COLUMNS = (*RECORD_ID, "sequence_number", "op", "source_ts_ms", "before_json", "after_json", "dt", "hour")

@@ -12,7 +12,6 @@ from stallwatch.functions.rounding import rounded_ratio
 from stallwatch.functions.scoring import has_any
 from stallwatch.operators.frames import last_per_key, ranked_top, totals, union_all
 from stallwatch.operators.joins import lookup
-from stallwatch.plans.changes import IS_NEW_LISTING
 from stallwatch.plans.marts import FUNNEL_STEPS, with_lead_rate
 
 ANY_STATUS = "ALL"
@@ -32,12 +31,11 @@ def listing_risk(cached: DataFrame, risk_events: DataFrame) -> DataFrame:
     return chosen.select(*columns, "from_cache")
 
 
-def seller_health_live(mart_seller_health: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:
-    """Sellers' warehouse health, with the listings that the decoded `changes` show for their last ten minutes."""
+def seller_health_live(mart_seller_health: DataFrame, new_listings: DataFrame, as_of: datetime) -> DataFrame:
+    """Sellers' warehouse health, with how many of the log's `new_listings` they created in the last ten minutes."""
     since = times.literal(as_of - timedelta(seconds=rules.VELOCITY_WINDOW_SECONDS))
     posted = (
-        changes.where(IS_NEW_LISTING)
-        .where((F.col("kafka_ts_ms") <= times.to_epoch_ms(as_of)) & (F.col("created_at") > since))
+        new_listings.where((F.col("kafka_ts_ms") <= times.to_epoch_ms(as_of)) & (F.col("created_at") > since))
         .groupBy("seller_id")
         .agg(F.count_distinct("listing_id").alias("live_listings_last_10m"))
     )

@@ -25,7 +25,7 @@ def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the backlog and return its risk table."""
     backlog = replay_table(spark, data_dir, "topic_messages")
     detector = Detector(backlog, new_folder(spark, "detector"), read_table(spark, data_dir, "benchmark_prices"))
-    return detector.drain().risk.read().drop("kafka_ts_ms", "processed_at")
+    return detector.drain().tables.risk.read().drop("kafka_ts_ms", "processed_at")
 
 
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:

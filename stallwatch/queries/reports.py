@@ -19,8 +19,8 @@ def listing_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_health_live(spark: SparkSession, data_dir: str, as_of: datetime = defaults.LIVE_AS_OF) -> DataFrame:
     """Every seller's warehouse health, with the listings posted in the last ten minutes."""
-    backlog = changes.decode(read_table(spark, data_dir, "topic_messages"))
-    return serving.seller_health_live(warehouse.mart_seller_health(spark, data_dir), backlog, as_of)
+    new_listings = changes.decode(read_table(spark, data_dir, "topic_messages")).where(changes.IS_NEW_LISTING)
+    return serving.seller_health_live(warehouse.mart_seller_health(spark, data_dir), new_listings, as_of)
 
 
 def risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,14 +133,20 @@ class AppendTable(_Parts):
 
     def _merge_small_parts(self, live: list[_Part], batch_id: int) -> None:
         """Merge every 16 batches, every 16 of those merges and so on, so a row is rewritten only a few times."""
-        span = 1
-        while batch_id > 0 and batch_id % (span * _PARTS_PER_MERGE) == 0:
+        previous, span = max((part.last for part in live), default=-1), 1
+        while previous >= 0 and previous // (span * _PARTS_PER_MERGE) != batch_id // (span * _PARTS_PER_MERGE):
             span *= _PARTS_PER_MERGE
-        recent = [part for part in live if part.first >= batch_id - span]
+        recent = [part for part in live if part.first >= previous - previous % span]
         if len(recent) > 1:
             self.discard_superseded()
             merged = self._current(self._read(recent), len(recent))
-            self._add(recent[0].first, recent[-1].last, merged.hint("rebalance"))
+            self._add(recent[0].first, recent[-1].last, self._clustered(merged))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows in the order of their keys, so that a lookup can skip most files; a hot key spans several."""
+        if not self.keys:
+            return rows.hint("rebalance")
+        return rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*self.keys)
 
 
 class KeyedTable(AppendTable):

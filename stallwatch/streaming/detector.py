@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
@@ -28,8 +28,24 @@ RISK_RECORDS = """source_partition int, source_offset bigint, listing_id bigint,
 Publisher = Callable[[int, DataFrame], object]
 
 
+class DetectorTables:
+    """What a detector keeps under `root` for others to read.
+
+    `risk` has one record per scored message and `latest_risk` one per listing; `velocity` knows each seller's
+    recent listings.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.risk = AppendTable(spark, f"{root}/risk", RISK_RECORDS)
+        self.latest_risk = KeyedTable(spark, f"{root}/latest_risk", RISK_RECORDS, ["listing_id"])
+        self.dead_letters = AppendTable(spark, f"{root}/dead_letters", DEAD_LETTERS)
+        self.outbox = AppendTable(spark, f"{root}/outbox", "topic string, message_key string, message_value string")
+        self.progress = Progress(spark, root, "detector", schemas.DETECTOR_GROUP)
+        self.velocity = signals.SellerVelocity(spark, f"{root}/state/postings")
+
+
 class Detector(StreamJob):
-    """Keeps the tables `risk` (one record per scored message), `latest_risk`, `dead_letters` and `progress`.
+    """Keeps its `tables` current from the change topics.
 
     Risk records also go to `publish` as keyed JSON, by default into the table `outbox`; poison messages also
     go to `publish_poison`, if given.
@@ -45,17 +61,13 @@ class Detector(StreamJob):
     ):
         super().__init__(source, root)
         spark, root = self.spark, self.root
-        self.risk = AppendTable(spark, f"{root}/risk", RISK_RECORDS)
-        self.latest_risk = KeyedTable(spark, f"{root}/latest_risk", RISK_RECORDS, ["listing_id"])
-        self.dead_letters = AppendTable(spark, f"{root}/dead_letters", DEAD_LETTERS)
-        self.outbox = AppendTable(spark, f"{root}/outbox", "topic string, message_key string, message_value string")
-        self.progress = Progress(spark, root, "detector", schemas.DETECTOR_GROUP)
-        self._publish, self._publish_poison = publish or self.outbox.write, publish_poison
+        self.tables = DetectorTables(spark, root)
+        self._publish, self._publish_poison = publish or self.tables.outbox.write, publish_poison
         self._intake = Intake(spark, root)
         self._signals = [
             signals.RepeatedText(spark, f"{root}/state/texts"),
             signals.RepeatedPhoto(spark, f"{root}/state/photos"),
-            signals.SellerVelocity(spark, f"{root}/state/postings"),
+            self.tables.velocity,
             signals.PriceChurn(spark, f"{root}/state/edit_windows"),
             signals.BenchmarkPrice(benchmarks),
             signals.RollingPrice(spark, f"{root}/state/prices"),
@@ -66,13 +78,15 @@ class Detector(StreamJob):
         return stream.where(F.col("topic").isin(*schemas.CHANGE_TOPICS))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        if rows.isEmpty():
+            return
         extent = batch.tasks.submit(self.log_extent)
         columns = [column for signal in self._signals for column in signal.columns]
         columns += ["source_ts_ms", "event_ts", "nvl2(error, message_value, NULL) AS message_value"]
         changes = self._intake.take(rows, batch, [*signals.COMMON_COLUMNS, *columns])
 
         poison = changes.where("error IS NOT NULL")
-        batch.write(self.dead_letters, poison)
+        batch.write(self.tables.dead_letters, poison)
         if self._publish_poison:
             letters = poison.selectExpr(
                 f"'{schemas.DEAD_LETTER_TOPIC}' AS topic", "string(NULL) AS message_key", "message_value", "error"
@@ -80,15 +94,15 @@ class Detector(StreamJob):
             batch.tasks.submit(self._publish_poison, batch.id, letters)
 
         # A repeated batch goes on with the records stored first, so that all outputs agree with the risk table.
-        records = self.risk.write(batch.id, self._score(changes, batch))
-        batch.write(self.latest_risk, last_per_key(records, ["listing_id"], ["kafka_ts_ms", *SOURCE_POSITION]))
+        records = self.tables.risk.write(batch.id, self._score(changes, batch))
+        batch.write(self.tables.latest_risk, last_per_key(records, ["listing_id"], ["kafka_ts_ms", *SOURCE_POSITION]))
         batch.tasks.submit(self._publish, batch.id, with_message(records))
 
         counts = changes.selectExpr("int(error IS NULL) AS events", "int(error IS NOT NULL) AS errors")
         # Snapshots carry old commit times, which say nothing about the detector's speed.
         latencies = records.where("op != 'r'").select("latency_ms")
-        offsets = self.progress.commit(rows, self.prepare(extent.result()), batch)
-        self.progress.report(union_all([counts, latencies]), offsets, batch)
+        offsets = self.tables.progress.commit(rows, self.prepare(extent.result()), batch)
+        self.tables.progress.report(union_all([counts, latencies]), offsets, batch)
 
     def _score(self, changes: DataFrame, batch: Batch) -> DataFrame:
         def raised_by(signal: signals.Signal) -> DataFrame:

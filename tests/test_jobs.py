@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from stallwatch import schemas
 from stallwatch.cli import TOKEN_VARIABLE, main
 from stallwatch.jobs import end_to_end, lake_upkeep
 from stallwatch.jobs.cycle import BatchCycle
+from stallwatch.jobs.live_reports import LiveReports
 from stallwatch.jobs.warehouse import PUBLISHED, Warehouse
 from stallwatch.plans import models, reconciliation, staging
 from stallwatch.queries import warehouse as warehouse_queries
@@ -19,8 +20,9 @@ from stallwatch.sources.dataset import read_table, table_path
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming.archiver import archiver_progress
+from stallwatch.streaming.risk_log import RiskLog
 from tests.compare import assert_rows, assert_same, stated
-from tests.rows import change, listing, messages, write_rows
+from tests.rows import START, change, listing, messages, write_rows
 
 
 @pytest.fixture
@@ -61,6 +63,40 @@ def test_reconciliation_tells_a_lost_file_from_a_copied_one(spark, tmp_path):
     assert_rows(reconciled(), [(6, 3, 3, 6, 0, 6, "MISMATCH")])
 
 
+def test_live_reports_answer_from_the_tables_of_the_running_jobs(spark, benchmark_file, tmp_path):
+    burst = [listing(number, seller_id=7, second=number) for number in range(1, 12)]
+    repost = listing(12, seller_id=8, title=burst[0]["title"], description=burst[0]["description"])
+    log = messages([*(change("c", image) for image in (*burst, repost)), "not JSON"])
+    log += messages([change("c", {"seller_id": 7, "name": "Agency", "phone": "1"})], schemas.SELLERS_TOPIC)
+    landing, lake = write_rows(tmp_path / "landing", log, schemas.MESSAGES), tmp_path / "lake"
+    folders = {name: str(tmp_path / name) for name in ("detector_state", "archiver_state", "warehouse")}
+    run("detect", landing=landing, risk_log=landing, benchmarks=benchmark_file, state=folders["detector_state"])
+    run("archive", landing=landing, lake=lake, state=folders["archiver_state"])
+    run("cycle", lake=lake, archiver_state=folders["archiver_state"], warehouse=folders["warehouse"])
+
+    flags = " ".join(f"--{name.replace('_', '-')}={folder}" for name, folder in folders.items())
+    run(f"--output={tmp_path}/answer report {flags} listing_risk", listing_id=12)
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer").drop("latency_ms"), [(12, 0.6, ["near_duplicate"], "REVIEW")])
+
+    now = LiveReports(spark, *folders.values())
+    assert_rows(now.listing_risk(99), [])
+    assert_rows(now.risk_totals(), [(12, 1, 2, 0.0833)])
+    assert_rows(now.risk_events("WATCH", count=1).select("feed_rank", "listing_id"), [(1, 11)])
+    assert_rows(now.review_queue().select("listing_id", "flags"), [(12, "near_duplicate")])
+    assert_rows(now.velocity_sellers().drop("last_alert"), [(7, 1, 2)])
+    assert_rows(now.alerts().drop("minute_start"), [(1, 0, 2, 0)])
+    assert_rows(now.statuses().drop("minute_start"), [("OK", 9), ("WATCH", 2), ("REVIEW", 1)])
+    assert_rows(now.services().select("service", "lag", "errors"), [("detector", 0, 1), ("archiver", 0, 1)])
+    assert_rows(now.series().where("metric = 'lag'").select("service"), [("detector",), ("archiver",)])
+    assert_rows(now.reconciliation().select("warehouse_events", "status"), [(13, "OK"), (1, "OK"), (12, "OK")])
+    assert_rows(now.headline().drop("latest_p95_ms"), [(2, 0)])
+
+    then = LiveReports(spark, *folders.values(), as_of=START + timedelta(seconds=604))
+    assert_rows(then.seller_health(7).select("health_score", "live_listings_last_10m"), [(0.8, 7)])
+    assert_rows(then.funnel(days=1).select("category", "listings_created"), [("car", 12)])
+    assert_rows(then.alerts(), [])
+
+
 def test_a_failed_cycle_is_made_up_for_and_an_empty_lake_is_skipped(spark, awkward_dir, lake, tmp_path):
     snapshots = read_table(spark, awkward_dir, "offset_snapshots")
     readings = iter([lambda: snapshots.where("committed_offset < 0"), lambda: 1 / 0, lambda: snapshots])
@@ -155,9 +191,9 @@ def test_fresh_risk_records_reach_the_marts_despite_a_stop(spark, sample_dir, tm
     lake.append(read_table(spark, sample_dir, "raw_lake"))
     tables = [read_table(spark, sample_dir, name) for name in ("offset_snapshots", "benchmark_prices")]
     arguments = (table_path(sample_dir, "topic_messages"), lake, *tables, str(tmp_path / "state"))
-    publish = end_to_end.RiskLog.publish
+    publish = RiskLog.publish
     with monkeypatch.context() as patched, pytest.raises(Exception, match="ZeroDivisionError"):
-        patched.setattr(end_to_end.RiskLog, "publish", lambda *batch: (publish(*batch), 1 / 0))
+        patched.setattr(RiskLog, "publish", lambda *batch: (publish(*batch), 1 / 0))
         end_to_end.work_off_backlog(*arguments)
     topics = {row.topic: row for row in end_to_end.work_off_backlog(*arguments).collect()}
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallwatch import schemas
+from stallwatch.jobs.cloud import CloudConsumer
 from stallwatch.queries import detection
 from stallwatch.sources.dataset import read_table, table_path
 from stallwatch.sources.lake import Lake
@@ -42,13 +43,13 @@ def test_detector_gives_the_same_records_after_stops_in_the_middle_of_a_batch(sp
     def broker_down_at_second_batch(batch_id, records) -> None:
         if batch_id == 1:
             raise ConnectionError("stopped by the test")
-        interrupted.outbox.write(batch_id, records)
+        interrupted.tables.outbox.write(batch_id, records)
 
     interrupted = detector(publish=broker_down_at_second_batch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         interrupted.drain()
-    stored_first = interrupted.risk.read().collect()
-    resumed = detector().drain()
+    stored_first = interrupted.tables.risk.read().collect()
+    resumed = detector().drain().tables
 
     records, in_one_batch = resumed.risk.read(), detection.detect_stream(spark, awkward_dir).drop("latency_ms")
     rows = sorted(records.collect(), key=lambda row: (row.kafka_ts_ms, *row[:2]))
@@ -126,6 +127,21 @@ def test_risk_loader_resumes_without_doubled_or_lost_rows(spark, awkward_dir, tm
     assert_same(loader().drain().table.read(), stated("risk_insert_if_absent", awkward_dir))
 
 
+def test_cloud_deliveries_are_stored_once_across_a_stop(spark, awkward_dir, tmp_path):
+    rows, schema = connect(awkward_dir).table("cloud_deliveries").fetchall(), schemas.CLOUD_DELIVERIES
+
+    def consumer(landed: list) -> CloudConsumer:
+        landing = FileSource(spark, write_rows(tmp_path / "landing", landed, schema), schema)
+        benchmarks = read_table(spark, awkward_dir, "benchmark_prices")
+        # The token is made up for the tests.
+        return CloudConsumer(landing, str(tmp_path / "store"), benchmarks, "demo-token")
+
+    stop_before_commit(consumer(rows[0::2]), 0)
+    finished = consumer(rows[1::2]).drain()
+    assert_same(finished.receipts.read(), stated("cloud_ingest", awkward_dir))
+    assert_same(finished.store.raw.read(), stated("cloud_changes", awkward_dir), ["before_json", "after_json"])
+
+
 def test_a_record_with_a_lower_offset_moves_its_event_to_another_hour(spark, tmp_path):
     for partition, offset, hour in [(0, 9, 1), (1, 2, 5)]:
         record = json.dumps({"source_partition": 0, "source_offset": 1, "event_ts_ms": hour * 3_600_000})
