@@ -109,21 +109,20 @@ def scored_events(changes: DataFrame) -> DataFrame:
     return changes.where(IS_SCORED).select(*schemas.POSITION, "kafka_ts_ms", "op", *row, "event_ts")
 
 
-def with_raw_members(rows: DataFrame, value: str) -> DataFrame:
-    """Split the change in column `value` into `op`, `source_ts_ms`, `before_json` and `after_json`, unchecked.
-
-    Also adds the parsed `envelope`, which is null unless the value is a JSON object.
-    """
+def raw_envelope(document: Column) -> Column:
+    """A change parsed for `raw_members`; null unless it is a JSON object."""
     members = "op string, source struct<ts_ms bigint>, before string, after string, event_ts_ms bigint"
-    document, envelope = F.col(value), F.col("envelope")
-    return with_evaluated(rows, envelope=js.parse_object(document, members)).withColumns(
-        {
-            "op": envelope["op"],
-            "source_ts_ms": envelope["source"]["ts_ms"],
-            "before_json": js.member_json(document, envelope, "before"),
-            "after_json": js.member_json(document, envelope, "after"),
-        }
-    )
+    return js.parse_object(document, members)
+
+
+def raw_members(document: Column, envelope: Column) -> dict[str, Column]:
+    """A change's `op`, `source_ts_ms`, `before_json` and `after_json`, unchecked, from its `raw_envelope`."""
+    return {
+        "op": envelope["op"],
+        "source_ts_ms": envelope["source"]["ts_ms"],
+        "before_json": js.member_json(document, envelope, "before"),
+        "after_json": js.member_json(document, envelope, "after"),
+    }
 
 
 def with_arrival_hour(messages: DataFrame) -> DataFrame:
@@ -151,7 +150,8 @@ def with_archive_form(messages: DataFrame) -> DataFrame:
 
     A change is split into its members; any other object, such as a risk record, goes whole into `after_json`.
     """
-    is_change = js.has_member(F.col("message_value"), F.col("envelope"), "source")
+    value, envelope = F.col("message_value"), F.col("envelope")
+    members = raw_members(value, envelope) | {"is_change": js.has_member(value, envelope, "source")}
     columns = {
         "op": F.expr("if(is_change, op, NULL)"),
         "key_json": F.expr("nullif(message_key, '')"),
@@ -159,5 +159,5 @@ def with_archive_form(messages: DataFrame) -> DataFrame:
         "before_json": F.expr("if(is_change, before_json, NULL)"),
         "after_json": F.expr("if(is_change, after_json, nvl2(envelope, message_value, NULL))"),
     }
-    members = with_raw_members(messages, "message_value").withColumn("is_change", is_change)
-    return members.withColumns(columns).drop("envelope", "is_change")
+    parsed = with_evaluated(messages, envelope=raw_envelope(value))
+    return parsed.withColumns(members).withColumns(columns).drop("envelope", "is_change")

@@ -2,12 +2,12 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import json_values as js
 from stallwatch.operators.frames import totals, union_all, with_evaluated
-from stallwatch.plans.changes import with_raw_members
+from stallwatch.plans.changes import raw_envelope, raw_members
 from stallwatch.plans.risk_records import with_score
 from stallwatch.trust.prices import against_benchmark
 
@@ -27,6 +27,25 @@ def _from_base64(text: str) -> str:
     return f"try_validate_utf8(string(try_to_binary({text}, 'base64')))"
 
 
+def _wrapper(value: Column) -> Column:
+    return js.parse_object(value, "schema variant, payload variant")
+
+
+def _unwrapped(record: Column) -> Column:
+    """A record's value, or its payload if it has both a schema and a payload."""
+    value, wrapper = record["value"], record["wrapper"]
+    payload = F.to_json(wrapper["payload"])
+    return (
+        F.when(wrapper["schema"].isNull() | wrapper["payload"].isNull(), value)
+        .when(payload.startswith("{"), F.get_json_object(value, "$.payload"))
+        .otherwise(payload)
+    )
+
+
+def _is_blank(value: Column) -> Column:
+    return value.rlike(r"^\s*(null|\{\s*\})\s*\z").eqNullSafe(True)
+
+
 def open_deliveries(deliveries: DataFrame, token: str) -> DataFrame:
     """At least one row per delivery: its values as raw changes, whether each is `kept`, and its `outcome`.
 
@@ -36,31 +55,28 @@ def open_deliveries(deliveries: DataFrame, token: str) -> DataFrame:
     # Comparing digests keeps the token itself out of query plans and event logs.
     digest = hashlib.sha256(token.encode()).hexdigest()
     body = f"CASE WHEN coalesce(body, '') = '' THEN 'null' WHEN is_base64 THEN {_from_base64('body')} ELSE body END"
-    values = deliveries.selectExpr(
+    received = deliveries.selectExpr(
         "request_id",
         "date(received_at) AS dt",
         "hour(received_at) AS hour",
         f"records IS NOT NULL OR sha2(token, 256) <=> '{digest}' AS allowed",
-        f"""posexplode_outer(coalesce(
-            transform(records, record -> struct(record.sequence_number, {_from_base64("record.data")} AS sent)),
-            array(struct(request_id AS sequence_number, {body} AS sent))
-        )) AS (record_index, record)""",
-    )
-    sent, payload = F.col("record.sent"), F.to_json(F.col("wrapper.payload"))
-    unwrapped = (
-        F.when(F.expr("wrapper.schema IS NULL OR wrapper.payload IS NULL"), sent)
-        .when(payload.startswith("{"), F.get_json_object(sent, "$.payload"))
-        .otherwise(payload)
+        f"""coalesce(
+            transform(records, record -> struct(record.sequence_number, {_from_base64("record.data")} AS value)),
+            array(struct(request_id AS sequence_number, {body} AS value))
+        ) AS records""",
     )
-    wrappers = with_evaluated(values, wrapper=js.parse_object(sent, "schema variant, payload variant"))
-    is_blank = F.col("record_index").isNull() | F.col("value").rlike(r"^\s*(null|\{\s*\})\s*\z").eqNullSafe(True)
-    any_unreadable = F.bool_or(~is_blank & F.col("envelope").isNull()).over(Window.partitionBy("request_id"))
+    # A delivery is judged while it is still one row, so its values need no shuffle to meet again.
+    records = F.transform("records", lambda record: record.withField("wrapper", _wrapper(record["value"])))
+    records = F.transform(records, lambda record: record.withField("value", _unwrapped(record)).dropFields("wrapper"))
+    records = F.transform(records, lambda record: record.withField("envelope", raw_envelope(record["value"])))
+    failed = F.exists("opened", lambda record: record["envelope"].isNull() & ~_is_blank(record["value"]))
+    outcome = F.when(~F.col("allowed"), "forbidden").when(failed, "failed").otherwise("ok")
+    value, envelope = F.col("record.value"), F.col("record.envelope")
     return (
-        with_raw_members(with_evaluated(wrappers, value=unwrapped), "value")
-        .withColumns({"is_blank": is_blank, "failed": any_unreadable})
-        .withColumn("sequence_number", F.col("record.sequence_number"))
-        .withColumn("outcome", F.expr("CASE WHEN NOT allowed THEN 'forbidden' WHEN failed THEN 'failed' ELSE 'ok' END"))
-        .selectExpr(*_RAW_COLUMNS, "outcome", "outcome = 'ok' AND NOT is_blank AS kept")
+        with_evaluated(with_evaluated(received, opened=records), outcome=outcome)
+        .selectExpr("*", "posexplode_outer(if(outcome = 'ok', opened, NULL)) AS (record_index, record)")
+        .withColumns(raw_members(value, envelope) | {"sequence_number": F.col("record.sequence_number")})
+        .select(*_RAW_COLUMNS, "outcome", (envelope.isNotNull() & ~_is_blank(value)).alias("kept"))
     )
 
 

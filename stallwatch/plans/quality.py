@@ -1,13 +1,13 @@
 """Data tests on the warehouse, and the source database's constraints on an export."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import rules, schemas
 from stallwatch.operators.frames import local_rows, totals, union_all
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import broadcast_if_small, lookup
 from stallwatch.plans import core, marts
 from stallwatch.plans.exports import Export
 
@@ -38,35 +38,40 @@ _TEST = ["model", "column_name", "test"]
 
 def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per data test, with its `failures` and a `status` of pass, warn or fail."""
+    tests = [(*key, test) for key in KEYS.items() for test in ("unique", "not_null")]
+    tests += [(*column, "accepted_values") for column in ACCEPTED_VALUES]
+    tests += [(*column, "relationships") for column in RELATIONSHIPS]
 
-    def values(model: str, column: str) -> DataFrame:
-        return models[model].selectExpr(
-            f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS value"
-        )
+    def number(*test: str) -> Column:
+        return F.lit(tests.index(test))
 
-    def orphans(model: str, column: str, parent: str) -> DataFrame:
-        used = models[model].groupBy(F.col(column).alias(KEYS[parent])).count().dropna()
-        return used.join(models[parent], KEYS[parent], "anti").selectExpr(
-            f"'{model}' AS model", f"'{column}' AS column_name", "'relationships' AS test", "count AS failures"
-        )
+    def key_values(model: str, column: str) -> DataFrame:
+        key, kind = F.col(column), models[model].schema[column].dataType.typeName()
+        test = F.nvl2(key, number(model, column, "unique"), number(model, column, "not_null"))
+        return models[model].select(test.alias("number"), key.alias(kind), key.isNull().alias("is_null"))
 
-    # All key and value tests share one shuffle.
-    keys = [values(*key).withColumn("test", F.expr("nvl2(value, 'unique', 'not_null')")) for key in KEYS.items()]
-    strays = [
-        values(*column).where(~F.col("value").isin(*accepted)).withColumn("test", F.lit("accepted_values"))
-        for column, accepted in ACCEPTED_VALUES.items()
-    ]
-    per_value = F.expr("CASE test WHEN 'not_null' THEN count WHEN 'unique' THEN if(count > 1, 1, 0) ELSE 1 END")
-    findings = [union_all(keys + strays).groupBy(*_TEST, "value").count().select(*_TEST, per_value.alias("failures"))]
+    def strays(model: str, column: str, accepted: Sequence[str]) -> DataFrame:
+        found = models[model].where(~F.col(column).isin(*accepted)).select(column).distinct()
+        return found.select(number(model, column, "accepted_values").alias("number"), F.lit(1).alias("failures"))
+
+    def orphans(model: str, column: str, parent: str) -> DataFrame:
+        used = models[model].groupBy(F.col(column).alias(KEYS[parent])).agg(F.count("*").alias("failures")).dropna()
+        found = used.join(models[parent], KEYS[parent], "anti")
+        return found.select(number(model, column, "relationships").alias("number"), "failures")
+
+    # All key tests share one shuffle, in which a key keeps its own type and its test is just a number.
+    keys = union_all(key_values(*key) for key in KEYS.items())
+    repeated = keys.groupBy(*keys.columns).count().where("is_null OR count > 1")
+    findings = [repeated.selectExpr("number", "if(is_null, count, 1) AS failures")]
+    findings += [strays(*column, accepted) for column, accepted in ACCEPTED_VALUES.items()]
     findings += [orphans(*column, parent) for column, parent in RELATIONSHIPS.items()]
 
-    tests = [(*key, test, 0) for key in KEYS.items() for test in ("unique", "not_null")]
-    tests += [(*column, "accepted_values", 0) for column in ACCEPTED_VALUES]
-    tests += [(*column, "relationships", 0) for column in RELATIONSHIPS]
-    schema = "model string, column_name string, test string, failures bigint"
-    passing = local_rows(findings[0].sparkSession, tests, schema)
+    numbered = [(place, *test) for place, test in enumerate(tests)]
+    names = local_rows(keys.sparkSession, numbered, "number int, model string, column_name string, test string")
+    report = union_all([names, *findings]).groupBy("number")
+    report = report.agg(*(F.max(column).alias(column) for column in _TEST), *totals("failures")).drop("number")
     status = F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN test = 'relationships' THEN 'warn' ELSE 'fail' END")
-    return union_all([passing, *findings]).groupBy(*_TEST).agg(*totals("failures")).withColumn("status", status)
+    return report.withColumn("status", status)
 
 
 # What each exported table's columns must satisfy; `has_parent` tells whether the row it points to exists.
@@ -91,7 +96,10 @@ def export_violations(export: Export) -> DataFrame:
     """One row per exported row and rule that it breaks."""
 
     def with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, parents.selectExpr(key, "true AS has_parent"), [key], "left")
+        # Dangling keys are usually few, and then the rows themselves aren't shuffled.
+        dangling = broadcast_if_small(rows.select(key).distinct().join(parents, key, "anti"))
+        marked = lookup(rows, dangling.withColumn("has_parent", F.lit(False)), [key], "left")
+        return marked.fillna(True, ["has_parent"])
 
     def violations(name: str, rows: DataFrame) -> DataFrame:
         checks = [

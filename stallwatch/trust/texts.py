@@ -8,7 +8,7 @@ from stallwatch.functions import text
 from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
 from stallwatch.operators.frames import with_evaluated
 from stallwatch.operators.jaccard import similar_sets
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import broadcast_if_small, lookup
 from stallwatch.session import setting
 from stallwatch.workspace import materialize
 
@@ -57,20 +57,13 @@ class ListingTexts:
             )
         )
         digest = ["digest_low", "digest_high"]
-        # One row per distinct text, whose `id` is its earliest listing.
-        self._distinct = materialize(
-            texts.groupBy(*digest)
-            .agg(
-                F.min("listing").alias("id"),
-                F.count("*").alias("copies"),
-                F.first("scope").alias("scope"),
-                F.first("tokens").alias("tokens"),
-            )
-            .withColumn("key", F.col("id.listing_id"))
-        )
-        copied = self._distinct.where("copies > 1").select(*digest, "id", "copies")
-        # The listings whose text occurs more than once, with that text's `id`.
-        self._copies = lookup(texts.select(*digest, "listing"), copied, digest).drop(*digest)
+        # Each text that occurs more than once, with its earliest listing as `id`. Only digests are shuffled for this.
+        counted = texts.groupBy(*digest).agg(F.min("listing").alias("id"), F.count("*").alias("copies"))
+        self._copied = broadcast_if_small(counted.where("copies > 1"))
+        self._copies = lookup(texts.select(*digest, "listing"), self._copied, digest).drop(*digest)
+        earliest = lookup(texts, self._copied, digest, "left").where("id IS NULL OR id = listing")
+        distinct = earliest.selectExpr("listing AS id", "listing.listing_id AS key", "scope", "tokens")
+        self._distinct = materialize(distinct)
 
     def links(self) -> DataFrame:
         """Enough pairs (`earlier`, `later`) of repeating listings to connect all that repeat each other.
@@ -116,10 +109,9 @@ class ListingTexts:
         Copies are joined a slice at a time, so that the pairs of a large group are written by many tasks.
         """
         slices = F.ceil(F.col("copies") / setting(text_pairs.sparkSession, "bucketRows"))
-        copied = self._distinct.where("copies > 1")
         copies = materialize(self._copies.select("id", "listing", F.pmod(F.xxhash64("listing"), slices).alias("slice")))
         pairs = text_pairs.selectExpr("a.id AS a", "b.id AS b", "similarity", "false AS same_text").unionByName(
-            copied.selectExpr("id AS a", "id AS b", "1D AS similarity", "true AS same_text")
+            self._copied.selectExpr("id AS a", "id AS b", "1D AS similarity", "true AS same_text")
         )
         each_slice = copies.select("id", "slice").distinct()
         for side in "ab":
