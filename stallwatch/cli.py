@@ -44,7 +44,7 @@ def _log_source(spark: SparkSession, options: argparse.Namespace, topics: Sequen
     if options.kafka:
         return KafkaSource(spark, options.kafka, topics)
     if options.replay:
-        return Replay(spark, options.replay, f"{options.state}/inbox")
+        return Replay(spark, options.replay, f"{options.state}/inbox", topics=topics)
     return FileSource(spark, options.landing)
 
 

@@ -39,7 +39,7 @@ def work_off_backlog(
     risk_log = RiskLog(spark, f"{root}/risk_log/messages", f"{root}/risk_log/ends", ends)
 
     archiver = Archiver(stored_log, f"{root}/archiver", lake, offset_snapshots)
-    ordered_log = Replay(spark, backlog, f"{root}/inbox", slices=slices)
+    ordered_log = Replay(spark, backlog, f"{root}/inbox", slices=slices, topics=schemas.CHANGE_TOPICS)
     detector = Detector(ordered_log, f"{root}/detector", benchmarks, risk_log.publish)
     with Tasks(spark) as tasks:
         tasks.submit(archiver.drain)

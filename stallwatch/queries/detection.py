@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.plans import changes, risk_records
-from stallwatch.schemas import POSITION
+from stallwatch.schemas import CHANGE_TOPICS, LISTINGS_TOPIC, POSITION, RISK_TOPIC, SELLERS_TOPIC
 from stallwatch.sources.dataset import read_table, replay_table, stream_table
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming import signals
@@ -16,14 +16,14 @@ from stallwatch.workspace import new_folder
 
 def _findings(spark: SparkSession, data_dir: str, signal: type[signals.Signal]) -> DataFrame:
     root = new_folder(spark, "signal")
-    backlog = replay_table(spark, data_dir, "topic_messages")
+    backlog = replay_table(spark, data_dir, "topic_messages", (LISTINGS_TOPIC, SELLERS_TOPIC))
     monitor = signals.SignalMonitor(backlog, root, signal(spark, f"{root}/state"))
     return monitor.drain().findings.read()
 
 
 def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the backlog and return its risk table."""
-    backlog = replay_table(spark, data_dir, "topic_messages")
+    backlog = replay_table(spark, data_dir, "topic_messages", CHANGE_TOPICS)
     detector = Detector(backlog, new_folder(spark, "detector"), read_table(spark, data_dir, "benchmark_prices"))
     return detector.drain().tables.risk.read().drop("kafka_ts_ms", "processed_at")
 
@@ -101,7 +101,8 @@ def risk_messages_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored risk table after the lake's risk records were replayed into it; first writers win."""
-    records, stored = replay_table(spark, data_dir, "raw_lake"), read_table(spark, data_dir, "risk_events")
+    records = replay_table(spark, data_dir, "raw_lake", [RISK_TOPIC])
+    stored = read_table(spark, data_dir, "risk_events")
     return RiskLoader(records, new_folder(spark, "risk-loader"), stored).drain().table.read()
 
 

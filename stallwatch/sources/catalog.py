@@ -13,8 +13,10 @@ def publish_table(spark: SparkSession, name: str, location: str, description: st
 
     While its columns stay the same the table is switched in place, so readers never find it missing.
     """
-    columns = spark.read.parquet(location).schema
-    if spark.catalog.tableExists(name) and spark.table(name).schema == columns:
+    columns, exists = spark.read.parquet(location).schema, spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, whose files would be deleted if it were replaced")
+    if exists and spark.table(name).schema == columns:
         arguments = {"name": name, "location": location, "description": description}
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
         spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :description", arguments)

@@ -1,5 +1,7 @@
 """A folder that holds the marketplace's tables as `<name>.parquet` files or folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import schemas
@@ -29,9 +31,9 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> FileSource:
     return FileSource(spark, table_path(folder, name), schemas.TABLES[name])
 
 
-def replay_table(spark: SparkSession, folder: str, name: str) -> Replay:
-    """A table of log messages as a stream, in the order in which they reached the broker."""
-    return Replay(spark, table_path(folder, name), new_folder(spark, "inbox"), schemas.TABLES[name])
+def replay_table(spark: SparkSession, folder: str, name: str, topics: Sequence[str]) -> Replay:
+    """Some topics of a table of log messages as a stream, in the order in which they reached the broker."""
+    return Replay(spark, table_path(folder, name), new_folder(spark, "inbox"), schemas.TABLES[name], topics=topics)
 
 
 def stored_lake(spark: SparkSession, folder: str) -> Lake:

@@ -37,7 +37,9 @@ def arrange_for_files(rows: DataFrame, folder: Sequence[str], spread_by: Sequenc
 def append_by_hour(rows: DataFrame, path: str, folder: Sequence[str], order: Sequence[str], kind: str) -> None:
     """Add rows to the `folder` columns' folders under `path`, with two-digit hours and sorted files."""
     padded = rows.withColumn("hour", F.expr("if(hour BETWEEN 0 AND 9, '0', '') || hour"))
-    writer = padded.sortWithinPartitions(*folder, *order).write.options(**_NO_CHECKSUM_FILES)
+    # Under the usual attempt number, the commit would also adopt whatever files a killed writer left staged.
+    own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+    writer = padded.sortWithinPartitions(*folder, *order).write.options(**_NO_CHECKSUM_FILES, **own_attempt)
     writer.mode("append").partitionBy(*folder).format(kind).save(path)
 
 

@@ -122,7 +122,7 @@ class FileSource(Source):
 
 
 class Replay(FileSource):
-    """A stored log, delivered in the order of `kafka_ts_ms` however its files are laid out.
+    """A stored log, or some `topics` of it, delivered in the order of `kafka_ts_ms` however its files are laid out.
 
     A log that fits into one micro-batch is streamed in place. A larger one is cut into time slices, which are
     copied to `inbox` one by one as the job asks for more. Messages with equal times stay together. Started
@@ -130,16 +130,23 @@ class Replay(FileSource):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, inbox: str, schema: str = schemas.MESSAGES, slices: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        inbox: str,
+        schema: str = schemas.MESSAGES,
+        slices: int | None = None,
+        topics: Sequence[str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.inbox = inbox.rstrip("/")
+        self._subscribed = F.col("topic").isin(*topics) if topics else F.lit(True)
         self.slices = slices or math.ceil(self._stored_bytes() / self.batch_bytes)
         self._in_place = self.slices <= 1 and not files.exists(spark, self.inbox)
 
     def stream(self) -> DataFrame:
         if self._in_place:
-            return self._stream_of(self.path)
+            return self._stream_of(self.path).where(self._subscribed)
         files.make_folder(self.spark, self.inbox)
         return self._stream_of(self.inbox, recursiveFileLookup=True)
 
@@ -155,6 +162,9 @@ class Replay(FileSource):
             yield
             files.mark(self.spark, folder, _CONSUMED)
 
+    def _rows(self) -> DataFrame:
+        return super()._rows().where(self._subscribed)
+
     def _last_end(self, marker: str) -> int:
         names = files.marked_folders(self.spark, self.inbox, marker)
         return max((int(name.split("_")[1]) for name in names), default=-_LAST_MS)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas, workspace
 from stallwatch.operators.frames import local_rows
-from stallwatch.sources import log
+from stallwatch.sources import catalog, log
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
+from stallwatch.sources.lake import append_by_hour
 from stallwatch.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from stallwatch.tasks import Tasks
 from tests.awkward import LOCATIONS
@@ -44,6 +45,32 @@ def test_upserts_survive_merges_and_only_own_folders_are_removed(spark, tmp_path
     assert all(folder.exists() for folder in earlier_run)
 
 
+def test_parts_are_merged_even_if_batches_are_skipped(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", ["id"])
+    for batch in (3, 9, 15, 17):
+        table.write(batch, spark.range(batch, batch + 1))
+    assert_rows(table.read(), [(3,), (9,), (15,), (17,)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_files_that_a_killed_writer_left_behind_never_join_a_later_append(spark, tmp_path):
+    def append(number: int, folder: Path) -> None:
+        append_by_hour(local_rows(spark, [(number, 5)], "id int, hour int"), str(folder), ["hour"], [], "parquet")
+
+    append(1, tmp_path / "_temporary/0/task_202501010000_0000_m_000000")
+    append(2, tmp_path)
+    assert_rows(spark.read.parquet(str(tmp_path / "hour=05")), [(2,)])
+
+
+def test_publishing_never_drops_a_table_that_owns_its_files(spark, tmp_path):
+    catalog.create_schema(spark, "other_team", str(tmp_path / "schema"))
+    spark.range(2).write.saveAsTable("other_team.figures")
+    spark.range(1).toDF("renamed").write.parquet(str(tmp_path / "new"))
+    with pytest.raises(ValueError, match="managed"):
+        catalog.publish_table(spark, "other_team.figures", str(tmp_path / "new"), "Figures.")
+    assert_rows(spark.table("other_team.figures"), [(0,), (1,)])
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     old = table.replace(spark.range(0, 4, 1, 4))
