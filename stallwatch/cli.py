@@ -14,6 +14,7 @@ from stallwatch import schemas
 from stallwatch.jobs import lake_upkeep
 from stallwatch.jobs.cloud import CloudConsumer, CloudStore
 from stallwatch.jobs.cycle import BatchCycle
+from stallwatch.jobs.growing_warehouse import GrowingWarehouse
 from stallwatch.jobs.live_reports import LiveReports
 from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
 from stallwatch.queries import calibration, detection, ingestion, investigation, operations, reports, warehouse
@@ -75,7 +76,8 @@ def archive(spark: SparkSession, options: argparse.Namespace) -> None:
 def cycle(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Build, test and publish the warehouse, and reconcile it with the lake and the log."""
     offsets = archiver_progress(spark, options.archiver_state).offsets
-    job = BatchCycle(Lake(spark, options.lake), Warehouse(spark, options.warehouse), offsets.read, options.schema)
+    target = (GrowingWarehouse if options.incremental else Warehouse)(spark, options.warehouse)
+    job = BatchCycle(Lake(spark, options.lake), target, offsets.read, options.schema)
     return job.repeat(options.every) if options.every else job.run()
 
 
@@ -169,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         log.add_argument("--replay", metavar="PATH", help="replay stored messages in their original order, once")
     cycling = command(cycle, "lake", "archiver-state", "warehouse")
     cycling.add_argument("--schema", default=ANALYTICS_SCHEMA, help="catalog schema to publish to")
+    cycling.add_argument("--incremental", action="store_true", help="parse only messages that no earlier cycle saw")
     for repeating in (*consumers, cycling, command(cloud, "deliveries", "benchmarks", "store")):
         repeating.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this interval")
     command(compact, "lake").add_argument("--since", type=date.fromisoformat, help="first day to rewrite")

@@ -19,15 +19,31 @@ def bit_of(offset: str) -> Column:
     return F.expr(f"shiftleft(1L, int({offset} & 63))")
 
 
-def offset_words(messages: DataFrame) -> DataFrame:
+def offset_words(messages: DataFrame, *apart_by: str) -> DataFrame:
     """The offsets of `messages` as `WORDS`, with the number of `rows` behind each word, copies included."""
-    return messages.groupBy(*LOG_PARTITION, word_of("kafka_offset").alias("word")).agg(
+    return messages.groupBy(*LOG_PARTITION, word_of("kafka_offset").alias("word"), *apart_by).agg(
         F.bit_or(bit_of("kafka_offset")).alias("bits"), F.count("*").alias("rows")
     )
 
 
+def difference(words: DataFrame, others: DataFrame) -> DataFrame:
+    """What is left of `words` without the offsets in `others`."""
+    taken = others.groupBy(*WORD_KEY).agg(F.bit_or("bits").alias("_taken"))
+    left = words.join(taken, list(WORD_KEY), "left").withColumn("bits", F.expr("bits & ~zeroifnull(_taken)"))
+    return left.where("bits != 0").drop("_taken")
+
+
+def with_offsets(messages: DataFrame, words: DataFrame) -> DataFrame:
+    """The messages whose offset is in `words`, which may hold several rows per word."""
+    return _by_offset(messages, words, "semi")
+
+
 def without_offsets(messages: DataFrame, words: DataFrame) -> DataFrame:
     """The messages whose offset isn't in `words`, which may hold several rows per word."""
+    return _by_offset(messages, words, "anti")
+
+
+def _by_offset(messages: DataFrame, words: DataFrame, how: str) -> DataFrame:
     known = words.selectExpr("topic AS _topic", "kafka_partition AS _partition", "word AS _word", "bits AS _bits")
     same_word = F.expr("topic = _topic AND kafka_partition = _partition") & (word_of("kafka_offset") == F.col("_word"))
-    return messages.join(known, same_word & (F.col("_bits").bitwiseAND(bit_of("kafka_offset")) != 0), "anti")
+    return messages.join(known, same_word & (F.col("_bits").bitwiseAND(bit_of("kafka_offset")) != 0), how)

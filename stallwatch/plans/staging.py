@@ -112,6 +112,11 @@ def first_risk_records(lake: DataFrame) -> DataFrame:
         times.from_epoch_ms(F.col("image.event_ts_ms").try_cast("bigint")).alias("event_ts"),
         _member("latency_ms", "bigint"),
     )
+    return first_of_each_message(records)
+
+
+def first_of_each_message(records: DataFrame) -> DataFrame:
+    """Of the typed risk records that score one message, the one with the lowest offset."""
     return first_per_key(records, SOURCE_POSITION, COMMIT_ORDER)
 
 

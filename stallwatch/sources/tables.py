@@ -43,6 +43,10 @@ class _Parts:
                 live.append(part)
         return live
 
+    def next_batch(self) -> int:
+        """The number that follows the last batch or version written."""
+        return max((part.last + 1 for part in self._live()), default=0)
+
     def _add(self, first: int, last: int, rows: DataFrame) -> str:
         path = f"{self.path}/batches_{first}_{last}_{uuid.uuid4().hex[:8]}"
         rows.write.parquet(path)
@@ -62,8 +66,7 @@ class SnapshotTable(_Parts):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents and return them as stored. They may be derived from the old ones."""
-        version = max((part.last + 1 for part in self._live()), default=0)
-        return self.spark.read.schema(rows.schema).parquet(self._add(0, version, rows))
+        return self.spark.read.schema(rows.schema).parquet(self._add(0, self.next_batch(), rows))
 
     def location(self) -> str | None:
         """The folder of the current version, or None before the first."""
@@ -97,7 +100,7 @@ class AppendTable(_Parts):
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows as the next batch, for writers that aren't streams."""
-        return self.write(max((part.last + 1 for part in self._live()), default=0), rows)
+        return self.write(self.next_batch(), rows)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give a new table its contents before a stream's first batch; a table in use stays as it is."""

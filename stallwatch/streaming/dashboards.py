@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.operators.frames import first_per_key, totals
+from stallwatch.operators.frames import totals
 from stallwatch.plans import engagement, marts, monitoring, staging
 from stallwatch.plans.changes import IS_LISTING_DELETE, decode
 from stallwatch.sources.log import Source
@@ -135,8 +135,7 @@ class TrustMetrics(Dashboard):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         records = materialize(staging.first_risk_records(rows).drop("listing_id", "seller_id"))
         before = self._counted.read(batch.id, keys_of=records)
-        after = first_per_key(records.unionByName(before), staging.SOURCE_POSITION, staging.COMMIT_ORDER)
-        after = self._counted.write(batch.id, after)
+        after = self._counted.write(batch.id, staging.first_of_each_message(records.unionByName(before)))
         difference = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         sums = _accumulate(self._sums, marts.trust_sums(difference, F.col("sign")), batch)
         batch.write(self.table, marts.trust_figures(sums))

@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.cli import TOKEN_VARIABLE, main
 from stallwatch.jobs import end_to_end, lake_upkeep
 from stallwatch.jobs.cycle import BatchCycle
+from stallwatch.jobs.growing_warehouse import GrowingWarehouse
 from stallwatch.jobs.live_reports import LiveReports
 from stallwatch.jobs.warehouse import PUBLISHED, Warehouse
 from stallwatch.plans import models, reconciliation, staging
@@ -72,7 +74,7 @@ def test_live_reports_answer_from_the_tables_of_the_running_jobs(spark, benchmar
     folders = {name: str(tmp_path / name) for name in ("detector_state", "archiver_state", "warehouse")}
     run("detect", landing=landing, risk_log=landing, benchmarks=benchmark_file, state=folders["detector_state"])
     run("archive", landing=landing, lake=lake, state=folders["archiver_state"])
-    run("cycle", lake=lake, archiver_state=folders["archiver_state"], warehouse=folders["warehouse"])
+    run("cycle --incremental", lake=lake, archiver_state=folders["archiver_state"], warehouse=folders["warehouse"])
 
     flags = " ".join(f"--{name.replace('_', '-')}={folder}" for name, folder in folders.items())
     run(f"--output={tmp_path}/answer report {flags} listing_risk", listing_id=12)
@@ -107,6 +109,22 @@ def test_a_failed_cycle_is_made_up_for_and_an_empty_lake_is_skipped(spark, awkwa
     assert_same(cycle.warehouse.test_results.read(), stated("dq_report", awkward_dir))
 
 
+def test_a_growing_warehouse_equals_a_rebuild_despite_late_rows_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    def build(rows):
+        return GrowingWarehouse(spark, str(tmp_path)).build(rows, datetime(2025, 4, 1))
+
+    lake = read_table(spark, awkward_dir, "raw_lake")
+    build(lake.where("kafka_offset % 3 = 2"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(staging, "first_risk_records", lambda rows: 1 / 0)
+        build(lake.where("kafka_offset % 3 > 0"))
+    # The images of messages that were staged already are blanked, so reading them again would show.
+    built = build(lake.withColumn("after_json", F.expr("if(kafka_offset % 3 = 0, after_json, NULL)")))
+    assert built.keys() == models.MODELS.keys()
+    for name, table in built.items():
+        assert_same(table, stated(name, awkward_dir))
+
+
 def test_publishing_again_leaves_only_the_new_version(spark, awkward_dir, sample_dir):
     warehouse_queries.warehouse_publish(spark, awkward_dir).collect()
     described = warehouse_queries.warehouse_publish(spark, sample_dir).collect()
