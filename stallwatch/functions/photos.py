@@ -1,8 +1,6 @@
 """Comparing 64-bit perceptual hashes of photos."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ def distance(left: Column, right: Column) -> Column:
 def equal_under_any(left: Column, right: Column, masks: Iterable[int]) -> Column:
     """Whether two hashes are equal in all the bits of at least one of `masks`."""
     differing = left.bitwiseXOR(right)
-    return reduce(or_, (differing.bitwiseAND(mask) == 0 for mask in masks))
+    return F.lit(0).isin(*(differing.bitwiseAND(mask) for mask in masks))
 
 
 def share_quarter(left: Column, right: Column) -> Column:

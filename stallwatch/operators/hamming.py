@@ -18,6 +18,9 @@ from stallwatch.workspace import materialize
 # One bucket per scope: right where most scopes are small, since the large ones are refined anyway.
 WHOLE_SCOPE = (0,)
 
+# About how many pairs of hashes can be compared in the time it takes to shuffle and sort one.
+_COMPARISONS_PER_SHUFFLE = 50
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -44,12 +47,20 @@ class Closeness:
         return test & photos.equal_under_any(a["phash"], b["phash"], self.masks)
 
 
-def complete_masks(max_distance: int) -> tuple[int, ...]:
+def complete_masks(max_distance: int, sets_kept: int = 2) -> tuple[int, ...]:
     """Masks such that any two hashes within `max_distance` are equal under at least one."""
-    parts = max_distance + 2
-    return tuple(
-        photos.bit_mask(bit for bit in range(64) if bit % parts in kept) for kept in combinations(range(parts), 2)
-    )
+    parts = max_distance + sets_kept
+    choices = combinations(range(parts), sets_kept)
+    return tuple(photos.bit_mask(bit for bit in range(64) if bit % parts in kept) for kept in choices)
+
+
+def cheapest_masks(max_distance: int, hash_count: int) -> tuple[int, ...]:
+    """The `complete_masks` for so many hashes: wider masks leave fewer in a bucket, but it takes more of them."""
+
+    def cost(masks: tuple[int, ...]) -> float:
+        return sum(_COMPARISONS_PER_SHUFFLE + hash_count / 2 ** (mask % 2**64).bit_count() for mask in masks)
+
+    return min((complete_masks(max_distance, sets_kept) for sets_kept in range(1, 5)), key=cost)
 
 
 def close_pairs(items: DataFrame, closeness: Closeness, stands_in: ItemTest | None = None) -> DataFrame:

@@ -108,7 +108,9 @@ class FileSource(Source):
         return local_rows(self.spark, self._extent, EXTENT)
 
     def _stored_bytes(self) -> int:
-        return files.size(self.spark, files.escape_glob(self.path))
+        # Hidden entries are a writer's work in progress, and may vanish while they are being measured.
+        visible = "" if files.is_file(self.spark, self.path) else "/[^_.]*"
+        return files.size(self.spark, files.escape_glob(self.path) + visible)
 
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)

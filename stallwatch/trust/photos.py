@@ -22,7 +22,6 @@ from stallwatch.workspace import materialize
 # What the detector takes for one photo: hashes that are close, and equal in a quarter.
 SAME_PHOTO = hamming.Closeness(photos.QUARTER_MASKS, rules.MAX_PHOTO_DISTANCE)
 
-_ANY_CLOSE = hamming.Closeness(hamming.complete_masks(rules.MAX_PHOTO_DISTANCE), rules.MAX_PHOTO_DISTANCE)
 _SELLERS_OWN = hamming.Closeness(hamming.WHOLE_SCOPE, rules.MAX_PHOTO_DISTANCE, ("seller_id",))
 
 
@@ -41,7 +40,9 @@ def photo_links(listings: DataFrame) -> DataFrame:
 def close_hashes(listings: DataFrame) -> DataFrame:
     """Every pair of nearly equal hashes, and whether the detector's quarter lookup can find it."""
     hashes = materialize(_photos(listings).groupBy("phash").count())
-    return hamming.close_pairs(hashes.selectExpr("*", "phash AS id", "true AS probe"), _ANY_CLOSE).select(
+    limit = rules.MAX_PHOTO_DISTANCE
+    any_close = hamming.Closeness(hamming.cheapest_masks(limit, hashes.count()), limit)
+    return hamming.close_pairs(hashes.selectExpr("*", "phash AS id", "true AS probe"), any_close).select(
         F.col("a.phash").alias("hash_a"),
         F.col("b.phash").alias("hash_b"),
         "distance",

@@ -94,6 +94,14 @@ def test_close_pairs_misses_none_in_crowded_buckets(spark, configure, masks):
     assert_rows(hamming.close_pairs(items, hamming.Closeness(masks, 6)).select("a.id", "b.id", "distance"), expected)
 
 
+def test_masks_widen_with_the_number_of_hashes_and_always_leave_one_untouched():
+    draw = random.Random(10)
+    flips = [sum(1 << bit for bit in draw.sample(range(64), 6)) for _ in range(2000)]
+    chosen = [hamming.cheapest_masks(6, count) for count in (10**3, 10**6, 10**8, 10**10)]
+    assert list(map(len, chosen)) == [7, 28, 84, 210]
+    assert all(any(flip & mask == 0 for mask in masks) for masks in chosen for flip in flips)
+
+
 SIGHTING = "at bigint, shown int, owner bigint, id bigint, phash bigint"
 
 
