@@ -60,18 +60,18 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     items have an earlier partner, but a crowd of n near copies costs n pairs instead of n².
     """
     calm, crowded = _thinned_out(entries, matcher)
-    candidates = [_compared(calm.where("probe"), calm, ["bucket"], matcher.screen)]
     if crowded is not None and stands_in:
-        candidates += _around_leaders(crowded, matcher, stands_in)
-    elif crowded is not None:
-        candidates.append(_in_tiles(crowded.where("probe"), crowded, matcher.screen))
+        candidates = _around_leaders(calm, _with_leaders(crowded, matcher, stands_in), matcher.screen)
+    else:
+        candidates = [_in_buckets(calm, matcher.screen)]
+        candidates += [] if crowded is None else [_in_tiles(crowded.where("probe"), crowded, matcher.screen)]
     return matcher.confirm(union_all(candidates))
 
 
 def uncrowded_pairs(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame | None]:
     """The confirmed pairs of the ordinary buckets, and the entries of those that stay crowded or None."""
     calm, crowded = _thinned_out(entries, matcher)
-    return matcher.confirm(_compared(calm.where("probe"), calm, ["bucket"], matcher.screen)), crowded
+    return matcher.confirm(_in_buckets(calm, matcher.screen)), crowded
 
 
 def _compared(probes: DataFrame, others: DataFrame, keys: list[str], screen: ItemTest) -> DataFrame:
@@ -113,6 +113,10 @@ def _thinned_out(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataF
     return union_all([*calm, entries]), union_all(stuck) if stuck and not union_all(stuck).isEmpty() else None
 
 
+def _in_buckets(calm: DataFrame, screen: ItemTest) -> DataFrame:
+    return _compared(calm.where("probe"), calm, ["bucket"], screen)
+
+
 def _in_tiles(probes: DataFrame, others: DataFrame, screen: ItemTest) -> DataFrame:
     """Cut both sides of each bucket into slices and compare every two slices under a join key of their own."""
     limit = setting(probes.sparkSession, "bucketRows")
@@ -136,8 +140,8 @@ def _in_tiles(probes: DataFrame, others: DataFrame, screen: ItemTest) -> DataFra
     return _compared(placed(probes, "rows", "columns"), placed(others, "columns", "rows"), tile, screen)
 
 
-def _around_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -> list[DataFrame]:
-    """Candidates of crowded buckets, without the pairs of two followers of a bucket's leader.
+def _with_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -> DataFrame:
+    """Add each crowded bucket's leader as `chosen`, and whether an entry `follows` it.
 
     A pseudo-random member most likely belongs to the bucket's largest crowd; the earliest item similar
     to it leads.
@@ -161,10 +165,19 @@ def _around_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -
         F.coalesce(F.min(F.when(F.col("similar"), item)), F.min(chosen)).alias("chosen")
     )
     follows = (F.col("similar") & stands_in(chosen, item)).eqNullSafe(True)
-    entries = materialize(checked_against(leaders).withColumn("follows", follows))
-    followers, rest = entries.where("follows"), entries.where("NOT follows")
+    return materialize(checked_against(leaders).withColumn("follows", follows))
+
+
+def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest) -> list[DataFrame]:
+    """Each follower with its leader, and the other candidates without the pairs of two of a leader's followers."""
+    followers, rest = crowded.where("follows"), crowded.where("NOT follows")
+    leaders = followers.groupBy("item.id").agg(F.min(F.xxhash64("chosen.id")).alias("leader"))
+    led = lookup(calm.withColumn("id", F.col("item.id")), broadcast_if_small(leaders), ["id"], "left")
+    led = led.withColumn("item", F.col("item").withField("leader", F.col("leader")))
+    unlinked = _in_buckets(led, lambda a, b: ~(a["leader"] == b["leader"]).eqNullSafe(True) & screen(a, b))
     return [
-        followers.select(chosen.alias("a"), item.alias("b")),
-        _in_tiles(rest.where("probe"), entries, matcher.screen),
-        _in_tiles(followers.where("probe"), rest, matcher.screen),
+        unlinked.withColumns({side: F.col(side).dropFields("leader") for side in "ab"}),
+        followers.selectExpr("chosen AS a", "item AS b"),
+        _in_tiles(rest.where("probe"), crowded, screen),
+        _in_tiles(followers.where("probe"), rest, screen),
     ]

@@ -17,7 +17,8 @@ from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
 # `reach` is the most tokens that a set can share with one whose first shared tokens are those of the bucket.
-_ITEM = ("id", "key", "size", "private", "sketch_low", "sketch_high", "place", "reach")
+# Two sets that `skipped` the same token on the way to a bucket have met in another one.
+_ITEM = ("id", "key", "size", "private", "sketch_low", "sketch_high", "place", "reach", "skipped")
 
 
 def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | None = None) -> DataFrame:
@@ -33,8 +34,9 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
     def enough(shared: Column, a_size: Column, b_size: Column) -> Column:
         return shared * overlap.denominator >= (a_size + b_size) * overlap.numerator
 
-    def within_reach(a: Column, b: Column) -> Column:
-        return enough(F.least(a["reach"], b["reach"]), a["size"], b["size"])
+    def meet_first_here(a: Column, b: Column) -> Column:
+        have_met = (a["skipped"] == b["skipped"]).eqNullSafe(True)
+        return enough(F.least(a["reach"], b["reach"]), a["size"], b["size"]) & ~have_met
 
     def sketches_agree(a: Column, b: Column) -> Column:
         unshared = a["private"] + b["private"]
@@ -59,9 +61,9 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
         items = crowded.selectExpr("bucket AS parent", "item.*")
         return _entries(materialize(lookup(items, ordered.select("key", "rarest_first"), ["key"])), limit)
 
-    unplaced = ordered.selectExpr("*", "0L AS parent", "-1 AS place", "size(rarest_first) AS reach")
+    unplaced = ordered.selectExpr("*", "0L AS parent", "-1 AS place", "size(rarest_first) AS reach", "NULL AS skipped")
     entries = _entries(unplaced, limit).drop("parent")
-    return similar_pairs(entries, Matcher(sketches_agree, confirm, refine, within_reach), stands_in)
+    return similar_pairs(entries, Matcher(sketches_agree, confirm, refine, meet_first_here), stands_in)
 
 
 def _fewest_shared(share: Fraction) -> Column:
@@ -97,8 +99,9 @@ def _entries(placed: DataFrame, limit: Fraction) -> DataFrame:
     """
     tokens_left = F.expr("greatest(size(rarest_first) - place - 1, 0)")
     passed_over = F.sequence(F.lit(0), F.least(F.col("reach") - _fewest_shared(limit), tokens_left))
+    skipped = F.expr("if(passed_over > 0, get(rarest_first, place + passed_over), skipped)")
     stepped = placed.withColumn("passed_over", F.explode(passed_over)).withColumns(
-        {"place": F.expr("place + passed_over + 1"), "reach": F.expr("reach - passed_over")}
+        {"place": F.expr("place + passed_over + 1"), "reach": F.expr("reach - passed_over"), "skipped": skipped}
     )
     # A partner that isn't smaller shares even more, so the smaller set of a pair probes with fewer tokens.
     probe = F.col("reach") >= _fewest_shared(2 * limit / (1 + limit))

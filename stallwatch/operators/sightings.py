@@ -71,11 +71,17 @@ class Sightings:
 
 
 def _set_crowd_apart(pairs: DataFrame, crowd: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Add the hashes with many partners to the crowd, and leave out the pairs that lie within it."""
-    pairs = materialize(pairs)
-    partners = pairs.selectExpr("inline(array(a, b))").groupBy(*keys).count()
-    sociable = partners.where(F.col("count") > setting(pairs.sparkSession, "crowdPartners")).select(*keys)
-    crowd = sized(sociable if crowd is None else sociable.union(crowd).distinct())
+    """Add to the crowd the hashes whose rows would visit too many rooms, and leave out the pairs within it."""
+    pairs, fan_out = materialize(pairs), setting(pairs.sparkSession, "roomFanOut")
+    visitors = "least(a.asking_rows + a.shown_rows, b.asking_rows + b.shown_rows) AS visitors"
+    costly = (
+        pairs.selectExpr(visitors, "inline(array(a, b))")
+        .groupBy(*keys)
+        .agg(F.expr("sum(visitors) / (count(*) + max(asking_rows + shown_rows)) AS fan_out"))
+        .where(F.col("fan_out") > fan_out)
+        .select(*keys)
+    )
+    crowd = sized(costly if crowd is None else costly.union(crowd).distinct())
     if crowd is None:
         return pairs, None
     for side in "ab":

@@ -12,8 +12,8 @@ DEFAULT_SETTINGS = {
     "blockRows": 20_000,
     # A similarity bucket with more members than this is refined or tiled.
     "bucketRows": 512,
-    # A photo hash with more close ones than this is part of a crowd, whose pairs are never listed.
-    "crowdPartners": 128,
+    # A photo hash is part of a crowd if meeting its close ones pair by pair would multiply its work by more than this.
+    "roomFanOut": 8,
     # The rows on each side of a tile in which a crowd's hashes are compared.
     "tileRows": 2048,
     # A lake folder with more rows than this is written by several tasks.

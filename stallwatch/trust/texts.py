@@ -94,11 +94,18 @@ class ListingTexts:
                 pairs = lookup(pairs, whole, [f"{side}_key"])
             return pairs.withColumn("similarity", text.agreement(F.col("a.signature"), F.col("b.signature")))
 
-        bands = signed.select("*", F.posexplode("band_keys").alias("band", "band_key"))
-        entries = bands.selectExpr(
-            "xxhash64(scope, band, band_key) AS bucket", "struct(key AS id) AS item", "true AS probe"
+        def meet_first_here(a: Column, b: Column) -> Column:
+            """Near copies share most bands; they are paired only where they don't share the few before."""
+            return ~F.greatest(*(a[name] == b[name] for name in before)).eqNullSafe(True)
+
+        before = {f"before_{step}": F.get("band_keys", F.col("band") - step) for step in (1, 2)}
+        bands = signed.select("*", F.posexplode("band_keys").alias("band", "band_key")).withColumns(before)
+        entries = bands.select(
+            F.xxhash64("scope", "band", "band_key").alias("bucket"),
+            F.struct(F.col("key").alias("id"), *before).alias("item"),
+            F.lit(True).alias("probe"),
         )
-        text_pairs = similar_pairs(entries, Matcher(lambda a, b: F.lit(True), estimate))
+        text_pairs = similar_pairs(entries, Matcher(lambda a, b: F.lit(True), estimate, meet_here=meet_first_here))
         return self._listing_pairs(text_pairs).selectExpr(
             "earlier.listing_id AS earlier_id", "later.listing_id AS later_id", "similarity AS estimated_similarity"
         )

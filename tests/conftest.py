@@ -12,7 +12,7 @@ from tests.rows import write_dataset
 # So low that a few dozen rows take the paths meant for hot keys and crowded buckets.
 LOW_LIMITS = {
     SETTING_PREFIX + name: value
-    for name, value in {"blockRows": 7, "bucketRows": 4, "crowdPartners": 2, "tileRows": 5, "fileRows": 30}.items()
+    for name, value in {"blockRows": 7, "bucketRows": 4, "roomFanOut": 1, "tileRows": 5, "fileRows": 30}.items()
 }
 
 

@@ -133,7 +133,7 @@ def test_last_and_nearest_match_of_another_owner_in_a_crowd(spark, everything_ho
 
 
 def test_matches_are_counted_once_across_rooms_tiles_and_quarters(spark, configure):
-    configure({"spark.stallwatch.bucketRows": 60, "spark.stallwatch.crowdPartners": 9, "spark.stallwatch.tileRows": 40})
+    configure({"spark.stallwatch.bucketRows": 60, "spark.stallwatch.roomFanOut": 1, "spark.stallwatch.tileRows": 40})
     draw = random.Random(8)
     hashes = [crowded_hash(draw) for _ in range(700)]
     counts = [
