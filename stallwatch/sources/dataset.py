@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch import schemas
+from stallwatch import files, schemas
 from stallwatch.plans.exports import Export
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
@@ -38,4 +38,7 @@ def replay_table(spark: SparkSession, folder: str, name: str, topics: Sequence[s
 
 def stored_lake(spark: SparkSession, folder: str) -> Lake:
     """The dataset's `raw_lake`, for reading, whether it is laid out in topic folders or as plain files."""
-    return Lake(spark, table_path(folder, "raw_lake"))
+    path = table_path(folder, "raw_lake")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no lake at {path}")
+    return Lake(spark, path)

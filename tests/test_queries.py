@@ -16,6 +16,7 @@ from stallwatch.functions.times import to_epoch_ms
 from stallwatch.queries import sql
 from stallwatch.workspace import materialize
 from tests.compare import assert_rows, assert_same, connect, stated
+from tests.rows import write_dataset
 
 # Queries of which SQL states only a part: the statement, the columns it lacks, and those that hold JSON.
 PARTLY_STATED = {
@@ -55,6 +56,16 @@ def test_query_returns_what_its_sql_states(run, data_dir, name):
     assert_same(run(name).drop(*unstated), stated(statement, data_dir), json_columns)
 
 
+@pytest.mark.parametrize("job", ["detect_stream", "archive_stream", "batch_cycle", "cloud_ingest", "detect_backfill"])
+def test_a_job_on_empty_tables_returns_nothing(spark, tmp_path, job):
+    assert_rows(QUERIES[job](spark, write_dataset(tmp_path, {})), [])
+
+
+def test_a_missing_lake_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        QUERIES["mart_seller_health"](spark, str(tmp_path))
+
+
 def assert_close_to_exact_similarity(is_flagged: dict, data_dir: str) -> None:
     rows = stated("best_text_similarity", data_dir).to_pylist()
     verdicts = [(row["best"], is_flagged.pop((row["kafka_partition"], row["kafka_offset"]))) for row in rows]
