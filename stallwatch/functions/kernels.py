@@ -160,7 +160,7 @@ def tile_matches(masks: Sequence[int], max_distance: int) -> GroupScan:
         names = ("phash", "shown", "turn", "at", "owner", "weight", "mask_number")
         hashes, shown, turns, times, owners, weights, mask_numbers = (table[name].to_numpy() for name in names)
         hashes = hashes.view(np.uint64)
-        recency = np.cumsum(np.r_[True, (times[1:] != times[:-1]) | (owners[1:] != owners[:-1])]) * far
+        recency = np.cumsum(np.r_[True, (times[1:] != times[:-1]) | (owners[1:] != owners[:-1])], dtype=np.int32) * far
         counts, nearest, last = np.zeros_like(weights), np.full(len(table), far, np.int32), np.arange(len(table))
         for start, end in pairwise(bounds):
             middle = start + np.searchsorted(shown[start:end], 1)
@@ -173,7 +173,7 @@ def tile_matches(masks: Sequence[int], max_distance: int) -> GroupScan:
                 for mask in masks[: mask_numbers[start]]:
                     match &= differing & mask != 0
                 counts[rows] = match @ weights[others]
-                nearest[rows] = np.where(match, distances, far).min(axis=1)
+                nearest[rows] = far - ((far - distances) * match).max(axis=1)
                 last[rows] = middle + ((recency[others] - distances) * match).argmax(axis=1)
         last_distances = np.bitwise_count(hashes ^ hashes[last]).astype(np.int32)
         last_match = map(pa.array, (times[last], owners[last], last_distances))

@@ -60,11 +60,12 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     items have an earlier partner, but a crowd of n near copies costs n pairs instead of n².
     """
     calm, crowded = _thinned_out(entries, matcher)
-    if crowded is not None and stands_in:
+    if crowded is None:
+        candidates = [_in_buckets(calm, matcher.screen)]
+    elif stands_in:
         candidates = _around_leaders(calm, _with_leaders(crowded, matcher, stands_in), matcher.screen)
     else:
-        candidates = [_in_buckets(calm, matcher.screen)]
-        candidates += [] if crowded is None else [_in_tiles(crowded.where("probe"), crowded, matcher.screen)]
+        candidates = [_in_buckets(calm, matcher.screen), _in_tiles(crowded.where("probe"), crowded, matcher.screen)]
     return matcher.confirm(union_all(candidates))
 
 
@@ -90,27 +91,37 @@ def _compared(probes: DataFrame, others: DataFrame, keys: list[str], screen: Ite
 def _thinned_out(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame | None]:
     """The entries of ordinary buckets, and those of crowded ones or None, after splitting those worth splitting."""
     limit = setting(entries.sparkSession, "bucketRows")
-    # Shuffling an entry once more costs about as much as comparing it with half of a full ordinary bucket.
-    measures = ("count(*) AS size", "count_if(probe) AS probes", f"count(*) * (count_if(probe) + {limit} / 2) AS cost")
-    measures = [F.expr(measure) for measure in measures]
-    sizes, calm, stuck = entries.groupBy("bucket").agg(*measures), [], []
+    sizes, calm, stuck = _sizes(entries, "bucket"), [], []
     while (large := sized(sizes.where(f"probes > 0 AND size > {limit}"))) is not None:
         calm.append(lookup(entries, large, ["bucket"], "anti"))
         crowded = materialize(lookup(entries, large, ["bucket"], "semi"))
         # With few probes, a bucket costs less than the shuffle that would split it.
-        costly = large.where(f"probes > {2 * limit}").selectExpr("bucket AS parent", "cost AS parent_cost")
+        costly = large.where(f"probes > {2 * limit}")
         if matcher.refine is None or costly.isEmpty():
             return union_all(calm), union_all([*stuck, crowded])
 
-        crowded = crowded.withColumn("parent", F.col("bucket"))
-        children = matcher.refine(lookup(crowded, costly, ["parent"], "semi").select(*_ENTRY))
-        child_sizes = materialize(children.groupBy("parent", "bucket").agg(*measures))
-        costs = child_sizes.groupBy("parent").agg(F.sum("cost").alias("cost")).join(costly, "parent")
-        halved = broadcast_if_small(costs.where("2 * cost <= parent_cost").select("parent"))
-        stuck.append(lookup(crowded, halved, ["parent"], "anti").select(*_ENTRY))
-        entries = lookup(children, halved, ["parent"], "semi").select(*_ENTRY)
-        sizes = lookup(child_sizes, halved, ["parent"], "semi").drop("parent")
-    return union_all([*calm, entries]), union_all(stuck) if stuck and not union_all(stuck).isEmpty() else None
+        children = matcher.refine(lookup(crowded, costly, ["bucket"], "semi"))
+        child_sizes = materialize(_sizes(children, "parent", "bucket"))
+        halved = _halved(costly, child_sizes)
+        stuck.append(lookup(crowded, halved.toDF("bucket"), ["bucket"], "anti"))
+        entries, sizes = (lookup(rows, halved, ["parent"], "semi").drop("parent") for rows in (children, child_sizes))
+    any_stuck = bool(stuck) and not union_all(stuck).isEmpty()
+    return union_all([*calm, entries]), union_all(stuck) if any_stuck else None
+
+
+def _sizes(entries: DataFrame, *keys: str) -> DataFrame:
+    """Each bucket's `size`, its `probes`, and its `cost` in comparisons."""
+    # Shuffling an entry once more costs about as much as comparing it with half of a full ordinary bucket.
+    shuffle_cost = setting(entries.sparkSession, "bucketRows") / 2
+    sizes = entries.groupBy(*keys).agg(F.count("*").alias("size"), F.count_if("probe").alias("probes"))
+    return sizes.withColumn("cost", F.col("size") * (F.col("probes") + shuffle_cost))
+
+
+def _halved(sizes: DataFrame, child_sizes: DataFrame) -> DataFrame:
+    """Each `parent` bucket whose children together cost at most half as much."""
+    split = child_sizes.groupBy(F.col("parent").alias("bucket")).agg(F.sum("cost").alias("split_cost"))
+    halved = split.join(sizes, "bucket").where("2 * split_cost <= cost")
+    return broadcast_if_small(halved.selectExpr("bucket AS parent"))
 
 
 def _in_buckets(calm: DataFrame, screen: ItemTest) -> DataFrame:
