@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +57,10 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         _scratch_folders.reset(token)
         for folder in folders:
             files.remove_own_folder(spark, folder)
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the steps that it took to get there."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(materialize, compute())
