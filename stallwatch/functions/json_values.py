@@ -20,10 +20,17 @@ def parse_object(document: Column, members: str) -> Column:
     """A struct of `members` (DDL), or null unless `document` is exactly one well-formed JSON object.
 
     On its own, `from_json` returns the readable start of a cut-off document and ignores whatever follows a
-    complete one. Parsing the document as the first of two array elements rejects both.
+    complete one. So the document is parsed as the first of two array elements. The second holds its hash, which no
+    document can supply in its place.
     """
-    pair = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), f"array<struct<{members}>>", _STANDARD_JSON)
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    seal = F.xxhash64(document)
+    sealed = F.concat(F.lit("["), document, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(sealed, f"array<struct<{members}, _seal bigint>>", _STANDARD_JSON)
+
+    def unsealed(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal), parsed[0].dropFields("_seal"))
+
+    return F.transform(F.array(pair), unsealed)[0]
 
 
 def strict_members(types: Mapping[str, str]) -> str:

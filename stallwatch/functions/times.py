@@ -10,6 +10,7 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = datetime(1970, 1, 1)
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d"
+_BASIC_FORMAT = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -66,10 +67,13 @@ def from_utc_text(text: Column) -> Column:
 
 def from_iso_date_time(text: Column) -> Column:
     """The UTC time of an ISO-8601 date and time, taken as UTC unless it names an offset; else null."""
-    with_seconds = F.regexp_replace(text, rf"({_CLOCK})(?!:)", "$1:00")
+    extended = F.replace(text, F.lit(","), F.lit("."))
+    extended = F.regexp_replace(extended, rf"{_BASIC_FORMAT}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    extended = F.regexp_replace(extended, _BASIC_FORMAT, "$1-$2-$3T$4:$5")
+    with_seconds = F.regexp_replace(extended, rf"({_CLOCK})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"(:\d\d:\d\d(\.\d+)?)$", "$1Z")
     micros = F.unix_micros(with_zone.try_cast("timestamp"))
     return F.when(text.rlike(rf"^{_DATE}{_CLOCK}:\d\d(\.\d+)?Z\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_DATE}{_CLOCK}(:\d\d(\.\d+)?)?{_ZONE}?\z"),
+        extended.rlike(rf"^{_DATE}{_CLOCK}(:\d\d(\.\d+)?)?{_ZONE}?\z"),
         from_epoch_us(micros),
     )

@@ -28,7 +28,8 @@ def evaluate(spark):
 def test_only_a_whole_json_object_is_parsed(evaluate):
     # A made-up message, cut off after every character in turn.
     whole = change("u", listing(1, title='a "b" ]}', tags=["x", {"y": []}]), listing(1))
-    documents = [whole[:end] for end in range(len(whole))] + NOT_OBJECTS + [whole + "]", whole + "}", f" {whole}\n"]
+    documents = [whole[:end] for end in range(len(whole))] + NOT_OBJECTS
+    documents += [whole + rest for rest in ("]", "}", ",{}] junk", ',{"_seal":0}]')] + [f" {whole}\n"]
     parsed = js.parse_object(F.col("text"), "op string, after struct<price double, tags array<variant>>")
     assert evaluate(parsed.isNotNull(), "text string", documents) == [False] * (len(documents) - 1) + [True]
 
@@ -66,6 +67,13 @@ def test_times_are_utc_whatever_the_session_zone(evaluate, configure):
     assert minutes == [skipped_there, datetime(1969, 12, 31, 23, 59), None]
 
 
+def test_iso_times_may_be_compact_or_have_a_decimal_comma(evaluate):
+    texts = ["20250401T120000Z", "20250401T1600+0400", "2025-04-01T12:00:00,5Z", "20250401T120000,5", "20250401T12000Z"]
+    noon = datetime(2025, 4, 1, 12)
+    expected = [noon, noon, *[noon.replace(microsecond=500_000)] * 2, None]
+    assert evaluate(times.from_iso_date_time(F.col("t")), "t string", texts) == expected
+
+
 def test_ratios_round_half_up_from_their_exact_value(evaluate):
     ratio = rounded_ratio(F.col("n"), F.col("d"), 3)
     inputs = [(1, 2000), (1001, 2000), (-1, 2000), (2, 3), (5, 0)]
