@@ -3,19 +3,27 @@
 import math
 from datetime import datetime
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import times
 from stallwatch.functions.scoring import price_flag
-from stallwatch.learning.features import term, term_encoder, tidy
+from stallwatch.learning.features import term, tidy
+from stallwatch.operators.frames import with_evaluated
+from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
 # Ridge penalty, as the number of imagined examples per term in which that term has no effect.
 _PRIOR_EXAMPLES = 1
 # A price off by more than this factor counts less the further off it is.
 _ORDINARY_ERROR = math.log(1.25)
+# Common terms overlap, so this many are solved together, in a square matrix per task. The rest are solved after them.
+_JOINT_TERMS = 512
+# The terms that come first in every listing: its category, subcategory and location.
+_ATTRIBUTES = 3
+_CORRECTED = "prediction + zeroifnull(effect)"
 
 
 def _price_terms() -> Column:
@@ -32,7 +40,7 @@ def _price_terms() -> Column:
         term("area", category, tidy("location")),
     )
     title = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\d]+"), 0)
-    # Titles often repeat the attributes, which would only crowd other terms out of the vocabulary.
+    # Titles often repeat the attributes, which would only split their effects.
     words = F.array_except(title, F.split(F.concat_ws(" ", tidy("subcategory"), tidy("location")), " "))
     measures = F.regexp_extract_all(F.lower("description"), F.lit(r"\b\d{1,9} \p{L}+"), 0)
     return F.concat(
@@ -40,32 +48,63 @@ def _price_terms() -> Column:
     )
 
 
+def _joint_encoder(rows: DataFrame) -> CountVectorizerModel:
+    counts = rows.where("weight > 0").select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    commonest = [row.term for row in counts.orderBy(F.desc("count"), "term").take(_JOINT_TERMS)]
+    return CountVectorizerModel.from_vocabulary(commonest, inputCol="terms", outputCol="features", binary=True)
+
+
+def _effects(rows: DataFrame, share: Column) -> DataFrame:
+    """Per `term`, the shrunken mean of its `share` of what the predictions leave unexplained."""
+    effect = F.sum(F.expr("weight * (label - prediction)") * share) / (F.sum("weight") + _PRIOR_EXAMPLES)
+    return rows.where("weight > 0").groupBy("term").agg(effect.alias("effect"))
+
+
+def _fitted(rows: DataFrame, ridge: LinearRegression) -> DataFrame:
+    """Add a `prediction` from the common terms, and then from each subcategory and location, however rare."""
+    fitted = ridge.fit(rows.where("weight > 0")).transform(rows)
+    for attribute in range(1, _ATTRIBUTES):
+        keyed = fitted.withColumn("term", F.col("terms")[attribute])
+        corrected = lookup(keyed, _effects(keyed, F.lit(1)), ["term"], "left")
+        fitted = materialize(corrected.withColumn("prediction", F.expr(_CORRECTED)).drop("term", "effect"))
+    return fitted
+
+
+def _with_rare_words(fitted: DataFrame, common: list[str]) -> DataFrame:
+    """Correct the `prediction` by all other terms; those of one example share what is left of its price equally."""
+    rare = F.filter(F.slice("terms", _ATTRIBUTES + 1, F.size("terms")), lambda word: ~word.isin(common))
+    uses = materialize(
+        with_evaluated(fitted, rare=F.array_distinct(rare)).selectExpr(
+            "listing_id", "label", "prediction", "weight", "1 / size(rare) AS share", "explode(rare) AS term"
+        )
+    )
+    effects = lookup(uses.select("listing_id", "term"), _effects(uses, F.col("share")), ["term"])
+    totals = effects.groupBy("listing_id").agg(F.sum("effect").alias("effect"))
+    return fitted.join(totals, "listing_id", "left").withColumn("prediction", F.expr(_CORRECTED))
+
+
 def expected_prices(listings: DataFrame, learn_before: datetime) -> DataFrame:
     """Each listing's `expected_price` and `price_flag`, learned from the listings created before a time.
 
-    A ridge regression on the log price, fitted twice: the second fit discounts the prices that the first
-    found implausible, since bait prices are among the examples. Each fit is one pass over the data.
+    An additive model of the log price in which every term has an effect. It is fitted twice: the second fit
+    discounts the prices that the first found implausible, since bait prices are among the examples.
     """
-    described = materialize(
-        listings.select(
-            "listing_id",
-            (F.col("created_at") >= times.literal(learn_before)).alias("is_holdout"),
-            "price",
-            _price_terms().alias("terms"),
-        )
-    )
-    examples = described.where("NOT is_holdout AND price > 0").withColumn("label", F.log("price"))
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    is_holdout = F.col("created_at") >= times.literal(learn_before)
+    label = F.when(~is_holdout & (F.col("price") > 0), F.log("price"))
+    is_example = label.isNotNull().cast("int")
+    columns = {"is_holdout": is_holdout, "terms": _price_terms(), "label": label, "weight": is_example}
+    described = materialize(listings.withColumns(columns).select("listing_id", "price", *columns))
+    count, lowest, highest = described.agg(F.count("label"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         predicted = described.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
-        encoder = term_encoder(examples)
-        encoded = materialize(encoder.transform(examples).select("features", "label"))
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count, standardization=False)
+        encoder, penalty = _joint_encoder(described), _PRIOR_EXAMPLES / count
+        ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight")
         error = F.abs(F.col("label") - F.col("prediction"))
-        weight = F.pow(_ORDINARY_ERROR / F.greatest(error, F.lit(_ORDINARY_ERROR)), 2)
-        weighted = ridge.fit(encoded).transform(encoded).select("features", "label", weight.alias("weight"))
-        predicted = ridge.setWeightCol("weight").fit(weighted).transform(encoder.transform(described))
+        weight = F.col("weight") * F.pow(_ORDINARY_ERROR / F.greatest(error, F.lit(_ORDINARY_ERROR)), 2)
+        first = _with_rare_words(_fitted(encoder.transform(described), ridge), encoder.vocabulary)
+        weighted = materialize(first.withColumn("weight", weight).drop("prediction", "effect"))
+        predicted = _with_rare_words(_fitted(weighted, ridge), encoder.vocabulary)
     expected = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return predicted.select("listing_id", "is_holdout", "price", expected.alias("expected_price")).withColumn(
         "price_flag", price_flag(F.col("price"), F.col("expected_price"))

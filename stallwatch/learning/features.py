@@ -1,12 +1,8 @@
-"""Listings as sparse vectors of named terms, for linear models."""
+"""Listings as lists of named terms, for linear models."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The normal equations hold a square matrix of this size in each task.
-MAX_TERMS = 512
-
 
 def tidy(column: str) -> Column:
     """An attribute without the case and padding that sellers vary."""
@@ -16,13 +12,3 @@ def tidy(column: str) -> Column:
 def term(kind: str, *parts: Column) -> Column:
     """The name of one feature."""
     return F.concat_ws("|", F.lit(kind), *parts)
-
-
-def term_encoder(examples: DataFrame) -> CountVectorizerModel:
-    """Turns `terms` into `features`, keeping the terms that are commonest among the examples.
-
-    Ties are broken by name, so the same examples always give the same vocabulary. Other terms have no effect.
-    """
-    counts = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)

@@ -3,17 +3,19 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import times
-from stallwatch.learning.features import term, term_encoder, tidy
+from stallwatch.learning.features import term, tidy
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
 # Ridge penalty, which holds back the terms that few examples have.
 _PENALTY = 10
+_TERM_BUCKETS = 1 << 16
 
 
 def _with_outcome(listings: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def lead_probabilities(
     if converted in (0, count):
         predicted = described.withColumn("lead_probability", F.lit((converted + 1) / (count + 2)))
     else:
-        encoder = term_encoder(examples)
+        encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS, binary=True)
         # Few combinations of terms exist, so the optimizer's many passes run over their counts, not the listings.
         combinations = materialize(examples.groupBy("terms", "label").count())
         regression = LogisticRegression(weightCol="count", regParam=_PENALTY / count, standardization=False)

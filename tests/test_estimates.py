@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 from statistics import mean, median
 
@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from stallwatch import rules
+from stallwatch.learning.expected_price import expected_prices
+from stallwatch.plans import engagement, monitoring
 from stallwatch.queries import calibration, investigation, operations, reports
 from tests.compare import assert_rows, connect, stated
 from tests.rows import write_dataset
@@ -53,6 +55,35 @@ def test_hot_listings_miss_no_large_share_and_admit_no_small_one(spark, data_dir
         assert counts[day, listing] >= 0.001 * total >= abs(estimate - counts[day, listing])
 
 
+def test_sketches_keep_their_bounds_far_above_their_capacity(spark):
+    # Listings 0 to 9 draw 0.25% each, 10 to 19 draw 0.075%, and each other row has a listing of its own.
+    listing = "CASE WHEN id % 4000 < 100 THEN id % 10 WHEN id % 4000 < 130 THEN 10 + id % 10 ELSE id END AS listing_id"
+    day = "TIMESTAMP_NTZ '2025-02-01 12:00:00'"
+    rows = spark.range(0, 400_000, 1, 8).selectExpr(
+        listing, f"{day} AS created_at", f"{day} AS event_ts", "int(id * 7919 % 400000) AS latency_ms"
+    )
+    assert monitoring.daily_latency(rows).first()[3:] == pytest.approx((200_000, 380_000, 396_000), abs=2000)
+    estimate, exact = engagement.active_listings(rows).first().active_listings, 387_020
+    assert estimate != exact and estimate == pytest.approx(exact, rel=0.05)
+    hot = dict(engagement.hot_listings(rows).select("listing_id", "estimated_interactions").collect())
+    assert hot == pytest.approx(dict.fromkeys(range(10), 1000), abs=400)
+
+
+@pytest.mark.parametrize("telling", ["location", "title"])
+def test_thousands_of_rare_terms_each_get_their_price(spark, telling):
+    listings = spark.range(60_000).selectExpr(
+        "id AS listing_id",
+        *(f"'same' AS {name}" for name in {"category", "subcategory", "location", "title", "description"} - {telling}),
+        f"'term' || id % 3000 AS {telling}",
+        "CAST(exp(5 + id % 3000 * 7 % 300 / 50) AS decimal(12,2)) AS price",
+        "make_timestamp_ntz(2025, if(id < 48000, 1, 3), 1, 0, 0, 0) AS created_at",
+    )
+    held_out = expected_prices(listings, datetime(2025, 2, 15)).where("is_holdout")
+    error, flagged = held_out.selectExpr("avg(abs(ln(price / expected_price)))", "count(price_flag)").first()
+    assert error < 0.3
+    assert flagged < 12
+
+
 def test_candidates_are_the_pairs_that_share_a_band_and_estimate_their_similarity(spark, data_dir, everything_hot):
     index = {row.listing_id: row for row in investigation.text_signatures(spark, data_dir).collect()}
     assert {(len(row.signature), len(row.band_keys)) for row in index.values()} == {(64, 16)}
