@@ -8,6 +8,7 @@ from stallwatch.operators.frames import totals, union_all
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.timeline import Timeline
 from stallwatch.plans.marts import FUNNEL_KEY, FUNNEL_STEPS, funnel_counts
+from stallwatch.workspace import materialize
 
 _ACTIVITY_DATE = "date(created_at) AS activity_date"
 
@@ -62,7 +63,7 @@ def conversion(listings: DataFrame, interactions: DataFrame) -> DataFrame:
     leads = since_listed("lead", listed).groupBy("listing_id").agg(
         F.expr("count(*) AS leads"), F.expr("min(created_at) AS first_lead_at")
     )
-    with_leads = listed.join(leads, "listing_id", "left")
+    with_leads = materialize(listed.join(leads, "listing_id", "left"))
     views = since_listed("view", with_leads).groupBy("listing_id").agg(
         F.expr("count(*) AS views"),
         F.expr("min(created_at) AS first_view_at"),

@@ -13,6 +13,7 @@ from stallwatch.functions.scoring import has_any
 from stallwatch.operators.frames import last_per_key, ranked_top, totals, union_all
 from stallwatch.operators.joins import lookup
 from stallwatch.plans.marts import FUNNEL_STEPS, with_lead_rate
+from stallwatch.workspace import materialize
 
 ANY_STATUS = "ALL"
 
@@ -104,7 +105,7 @@ def funnel_summary(funnel: DataFrame, today: date, days: int = 7) -> DataFrame:
 def location_lead_ranking(funnel: DataFrame, today: date, days: int = 7) -> DataFrame:
     """Locations ranked by their view-to-lead rate over the last `days`, lowest first; ties share a rank."""
     recent = _last_days(funnel, today, days).where("location IS NOT NULL")
-    rates = with_lead_rate(recent.groupBy("location").agg(*totals("views", "leads")).where("views > 0"))
+    rates = materialize(with_lead_rate(recent.groupBy("location").agg(*totals("views", "leads")).where("views > 0")))
     # Only the distinct four-place rates are ranked in one task, not the locations.
     lower = F.sum("count").over(Window.orderBy("view_to_lead_rate")) - F.col("count")
     ties = rates.groupBy("view_to_lead_rate").count()
