@@ -20,6 +20,7 @@ GroupScan = Callable[[pa.Table, list[int]], list[pa.Array]]
 
 _SIGNATURE_SEED = 20250101
 _ROWS_IN_CACHE = 32
+_NODES_IN_MEMORY = 500_000
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
@@ -193,3 +194,35 @@ def first_block_reaching(peaks: np.ndarray, owners: np.ndarray) -> Callable[[pa.
         return pa.array(found, mask=(found == len(peaks)) | (owners.take(found, mode="clip") != owners[blocks]))
 
     return search
+
+
+def spanning_links(earlier: str, later: str) -> Callable:
+    """Of a task's links, each node's first to an earlier one and those that join two components: two per node at most.
+
+    Forgetting the components keeps the memory bounded, and only lets some more links pass.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above, witnessed = {}, set()
+
+        def root(node: int) -> int:
+            while (parent := above.get(node, node)) != node:
+                above[node] = node = above.get(parent, parent)
+            return node
+
+        for batch in batches:
+            if len(above) > _NODES_IN_MEMORY:
+                above.clear()
+                witnessed.clear()
+            ends = np.stack([batch[earlier].to_numpy(), batch[later].to_numpy()])
+            nodes, (firsts, seconds) = np.unique(ends, return_inverse=True)
+            roots = np.fromiter(map(root, nodes.tolist()), np.int64)
+            unwitnessed = np.fromiter((node not in witnessed for node in nodes.tolist()), bool)
+            kept = (roots[firsts] != roots[seconds]) | unwitnessed[seconds]
+            for row, (first, second) in zip(np.flatnonzero(kept), ends.T[kept].tolist()):
+                kept[row] = second not in witnessed or root(first) != root(second)
+                witnessed.add(second)
+                above[root(second)] = root(first)
+            yield batch.filter(kept)
+
+    return thin

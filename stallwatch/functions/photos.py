@@ -15,6 +15,16 @@ def bit_mask(bits: Iterable[int]) -> int:
 QUARTER_MASKS = tuple(bit_mask(range(start, start + 16)) for start in range(0, 64, 16))
 
 
+def narrowed_quarters(max_distance: int) -> tuple[int, ...]:
+    """Masks of which one is equal in any two hashes that share a quarter and lie within `max_distance`.
+
+    Each is a quarter and one of `max_distance` + 1 parts of the other bits, which can't all differ.
+    """
+    parts = max_distance + 1
+    others = {quarter: [bit for bit in range(64) if not quarter >> bit & 1] for quarter in QUARTER_MASKS}
+    return tuple(quarter | bit_mask(bits[part::parts]) for quarter, bits in others.items() for part in range(parts))
+
+
 def distance(left: Column, right: Column) -> Column:
     """The number of bits in which two hashes differ."""
     return F.bit_count(left.bitwiseXOR(right))

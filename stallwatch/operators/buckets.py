@@ -8,7 +8,7 @@ The input is one entry per item and bucket:
 
 Ordinary buckets go through an equi-join. A crowded bucket is first split into finer ones, if the matcher
 knows how. What stays crowded is compared in tiles of bounded size, and where the caller doesn't need every
-pair, a crowd of near copies is linked to one leader instead. No item and no candidate is ever dropped.
+pair, a crowd of near copies is linked to its leader instead. No item and no candidate is ever dropped.
 """
 
 from collections.abc import Callable
@@ -63,7 +63,7 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     if crowded is None:
         candidates = [_in_buckets(calm, matcher.screen)]
     elif stands_in:
-        candidates = _around_leaders(calm, _with_leaders(crowded, matcher, stands_in), matcher.screen)
+        candidates = _around_leaders(calm, _crowd_by_crowd(crowded, matcher, stands_in), matcher.screen)
     else:
         candidates = [_in_buckets(calm, matcher.screen), _in_tiles(crowded.where("probe"), crowded, matcher.screen)]
     return matcher.confirm(union_all(candidates))
@@ -179,6 +179,24 @@ def _with_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) ->
     return materialize(checked_against(leaders).withColumn("follows", follows))
 
 
+def _crowd_by_crowd(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -> DataFrame:
+    """`_with_leaders`, and again in a new bucket for the many that a leader leaves over: those who are `led_again`.
+
+    That goes on while a leader takes an eighth of its bucket or more, so the rounds are logarithmic in its size.
+    """
+    limit, rounds = setting(crowded.sparkSession, "bucketRows"), []
+    while True:
+        led = _with_leaders(crowded, matcher, stands_in)
+        taken, rest = F.count_if(led.follows).alias("taken"), F.count_if(~led.follows).alias("rest")
+        counts = led.groupBy("bucket").agg(taken, rest)
+        again = sized(counts.where(f"least(taken, rest) > {limit} AND 7 * taken >= rest").select("bucket"))
+        if again is None:
+            return union_all([*rounds, led.withColumn("led_again", F.lit(False))])
+        marked = lookup(led, again.withColumn("led_again", F.lit(True)), ["bucket"], "left")
+        rounds.append(marked.withColumn("led_again", F.expr("led_again IS NOT NULL AND NOT follows")))
+        crowded = rounds[-1].where("led_again").withColumn("bucket", F.xxhash64("bucket")).select(*_ENTRY)
+
+
 def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest) -> list[DataFrame]:
     """Each follower with its leader, and the other candidates without the pairs of two of a leader's followers."""
     followers, rest = crowded.where("follows"), crowded.where("NOT follows")
@@ -189,6 +207,6 @@ def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest) -> li
     return [
         unlinked.withColumns({side: F.col(side).dropFields("leader") for side in "ab"}),
         followers.selectExpr("chosen AS a", "item AS b"),
-        _in_tiles(rest.where("probe"), crowded, screen),
+        _in_tiles(rest.where("probe"), crowded.where("NOT led_again"), screen),
         _in_tiles(followers.where("probe"), rest, screen),
     ]

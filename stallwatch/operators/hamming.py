@@ -4,14 +4,14 @@ Hashes within d bits of each other are equal on at least k of any d + k disjoint
 each choice of k sets gives a bucket, and only hashes in a common bucket are compared.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions import photos
-from stallwatch.operators.buckets import ItemTest, Matcher, similar_pairs, uncrowded_pairs
+from stallwatch.functions import kernels, photos
+from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs, uncrowded_pairs
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
@@ -63,13 +63,28 @@ def cheapest_masks(max_distance: int, hash_count: int) -> tuple[int, ...]:
     return min((complete_masks(max_distance, sets_kept) for sets_kept in range(1, 5)), key=cost)
 
 
-def close_pairs(items: DataFrame, closeness: Closeness, stands_in: ItemTest | None = None) -> DataFrame:
+def close_pairs(items: DataFrame, closeness: Closeness) -> DataFrame:
     """The pairs `a`, `b` of close `items`, with their `distance`.
 
     `items` has the columns `id` and `probe` (see `operators.buckets`), the closeness's keys and any others,
     which `a` and `b` keep.
     """
-    return similar_pairs(_entries(items, closeness), _matcher(closeness), stands_in)
+    return similar_pairs(_entries(items, closeness), _matcher(closeness))
+
+
+def connecting_pairs(items: DataFrame, closeness: Closeness) -> DataFrame:
+    """Enough `close_pairs` to connect the same items, and to show which have an earlier partner.
+
+    The others are dropped in the task that finds them, so what is shuffled follows the items and not their pairs.
+    """
+
+    def confirm(candidates: DataFrame) -> DataFrame:
+        nodes = {f"_{side}": F.xxhash64(*(f"{side}.{key}" for key in closeness.keys)) for side in "ab"}
+        links = candidates.withColumns(nodes)
+        return matcher.confirm(links.mapInArrow(kernels.spanning_links(*nodes), links.schema).drop(*nodes))
+
+    matcher = _matcher(closeness)
+    return similar_pairs(_entries(items, closeness), replace(matcher, confirm=confirm), is_earlier)
 
 
 def pairs_and_crowd(items: DataFrame, closeness: Closeness) -> tuple[DataFrame, DataFrame | None]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stallwatch import rules, schemas
 from stallwatch.functions import json_values as js, photos, times
 from stallwatch.operators import graph, hamming
-from stallwatch.operators.buckets import is_earlier
 from stallwatch.operators.frames import totals, union_all, with_evaluated
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.sightings import Sightings
@@ -32,7 +31,7 @@ def photo_links(listings: DataFrame) -> DataFrame:
     """
     placed = listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS phash", f"{LISTING_PLACE} AS listing")
     hashes = materialize(placed.groupBy("phash").agg(F.min("listing").alias("id"), F.count("*").alias("copies")))
-    similar = hamming.close_pairs(hashes.selectExpr("id", "phash", "true AS probe"), SAME_PHOTO, is_earlier)
+    similar = hamming.connecting_pairs(hashes.selectExpr("id", "phash", "true AS probe"), SAME_PHOTO)
     copies = lookup(placed, hashes.where("copies > 1"), ["phash"]).where("listing != id")
     return similar.selectExpr("a.id AS earlier", "b.id AS later").union(copies.select("id", "listing"))
 

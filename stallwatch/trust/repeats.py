@@ -16,13 +16,14 @@ from stallwatch.functions import photos, text
 from stallwatch.operators import crowds, hamming
 from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
 from stallwatch.operators.frames import first_per_key, union_all
-from stallwatch.operators.joins import lookup, sized
+from stallwatch.operators.joins import lookup, sifted
 from stallwatch.trust.photos import SAME_PHOTO
 from stallwatch.trust.texts import with_signature
 from stallwatch.workspace import materialize
 
 _SEEN = f"struct({', '.join(schemas.ARRIVAL_ORDER)}, listing_id) AS seen"
 _IS_EXACT_REPEAT = "second <= seen"
+_PHOTO_KEYS = photos.narrowed_quarters(rules.MAX_PHOTO_DISTANCE)
 
 
 @dataclass(frozen=True)
@@ -97,19 +98,15 @@ TEXT = Likeness(
 PHOTO = Likeness(
     fingerprint_type="bigint",
     sightings=_photo_sightings,
-    buckets=f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in photos.QUARTER_MASKS)})",
+    buckets=f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in _PHOTO_KEYS)})",
     nearest=_nearest_photo,
 )
 
 
 def related(index: DataFrame, sightings: DataFrame, likeness: Likeness) -> DataFrame:
-    """The part of the index that shares a bucket with one of `sightings`."""
+    """The index rows that may share a bucket with one of `sightings`, with repeats. The index is only scanned."""
     bucket = f"explode({likeness.buckets}) AS bucket"
-    wanted = sized(sightings.selectExpr(bucket).distinct())
-    if wanted is None:
-        return index.limit(0)
-    hits = lookup(index.selectExpr("seen", bucket), wanted, ["bucket"], "semi")
-    return lookup(index, hits.select("seen").distinct(), ["seen"], "semi")
+    return sifted(index.selectExpr("*", bucket), sightings.selectExpr(bucket), "bucket").drop("bucket")
 
 
 def first_sightings(sightings: DataFrame, indexed: DataFrame) -> DataFrame:

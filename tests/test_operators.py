@@ -4,13 +4,14 @@ import random
 from itertools import combinations
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.photos import QUARTER_MASKS
 from stallwatch.operators import crowds, graph, hamming, jaccard
-from stallwatch.operators.buckets import is_earlier
+from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
 from stallwatch.operators.frames import local_rows
 from stallwatch.operators.jaccard import similar_sets
 from stallwatch.operators.joins import lookup
@@ -18,7 +19,7 @@ from stallwatch.operators.scans import trailing_median
 from stallwatch.operators.sightings import Sightings
 from stallwatch.operators.timeline import BLOCK, COLD, Timeline
 from stallwatch.schemas import ARRIVAL
-from stallwatch.trust import churn, velocity
+from stallwatch.trust import churn, repeats, velocity
 from tests.compare import assert_rows
 
 
@@ -157,6 +158,47 @@ def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark, confi
     assert len(links) < 3 * len(tokens)
 
 
+def test_each_of_two_crowds_in_a_bucket_gets_its_leader(spark, configure):
+    configure({"spark.stallwatch.bucketRows": 20})
+    entries = spark.range(900).selectExpr("0L AS bucket", "struct(id, id % 3 = 0 AS side) AS item", "true AS probe")
+    same_side = Matcher(lambda a, b: a["side"] == b["side"], lambda candidates: candidates.distinct())
+    links = similar_pairs(entries, same_side, is_earlier).select("a.id", "b.id")
+    assert_rows(links, [(int(later % 3 > 0), later) for later in range(2, 900)])
+
+
+def test_variants_of_one_photo_are_connected_by_few_links(spark):
+    draw = random.Random(11)
+    hashes = list({sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 5))) for _ in range(4000)})
+    differing = np.array(hashes)[:, None] ^ np.array(hashes)
+    close = (np.bitwise_count(differing) <= 6) & np.any([differing & mask == 0 for mask in QUARTER_MASKS], axis=0)
+
+    def components(first, second):
+        labels, before = np.arange(len(hashes)), None
+        while not np.array_equal(labels, before):
+            before = labels.copy()
+            np.minimum.at(labels, np.r_[first, second], labels[np.r_[second, first]])
+        return labels.tolist()
+
+    items = local_rows(spark, [(*item, True) for item in enumerate(hashes)], "id bigint, phash bigint, probe boolean")
+    links = hamming.connecting_pairs(items, hamming.Closeness(QUARTER_MASKS, 6)).select("a.id", "b.id").collect()
+    (earlier, later), all_pairs = np.array(links).T, np.nonzero(np.triu(close, 1))
+    assert len(all_pairs[0]) > 100 * len(hashes) and len(links) < 12 * len(hashes)
+    assert close[earlier, later].all() and set(later) == set(all_pairs[1])
+    assert components(earlier, later) == components(*all_pairs)
+
+
+def test_a_large_photo_index_is_not_shuffled_to_find_a_few_matches(spark):
+    index = spark.range(1_000_000).selectExpr("xxhash64(id) AS fingerprint", "id AS seen")
+    new = spark.range(10).selectExpr(f"xxhash64(id) ^ {0b11 << 16 | 0b11 << 32 | 0b11 << 48}L AS fingerprint")
+    related = repeats.related(index, new, repeats.PHOTO)
+    found = {row.seen for row in related.collect()}
+    assert found >= set(range(10)) and len(found) < 100
+    step = related._jdf.queryExecution().executedPlan().initialPlan()
+    while not step.children().isEmpty():
+        assert step.nodeName() != "Exchange"
+        step = step.children().head()
+
+
 def test_similar_sets_keeps_pairs_right_on_the_limit(spark):
     draw = random.Random(3)
     tokens = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(150)]
