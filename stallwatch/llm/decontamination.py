@@ -3,7 +3,9 @@
 A document overlaps a benchmark item where a window of its words equals one of the item's but for a few substitutions.
 A seed is the hash of the words under the ones of a mask; the words under its zeros are ignored. The masks are chosen so
 that one of them fits between any allowed substitutions, so joining on seeds finds every overlap. The words around each
-hit are then compared. Words are runs of letters and digits, in lower case.
+hit are then compared. A Bloom filter of the benchmark's seeds keeps nearly all others out of the shuffle.
+
+Words are runs of letters and digits, in lower case.
 """
 
 from dataclasses import dataclass
@@ -13,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.llm.frames import join_facts
-from stallwatch.operators.joins import broadcast_if_small, lookup
+from stallwatch.operators.joins import broadcast_if_small, lookup, sifted
 from stallwatch.workspace import materialize
 
-# The benchmark's seeds are summed up in a Bloom filter of at most this many 64-bit cells, whatever their number.
-_SIEVE_CELLS = 1 << 20
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
@@ -79,14 +79,6 @@ def _surroundings(seeds: SpacedSeeds) -> Column:
     return F.concat(F.array_repeat(F.lit(None), seeds.reach - before), within)
 
 
-def _sifted(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The seeds that the benchmark may have, picked out as they are made so that the others are never shuffled."""
-    cell = F.col("seed").bitwiseAND(_SIEVE_CELLS - 1)
-    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (32, 38, 44)))
-    sieve = materialize(item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marks")))
-    return doc_seeds.join(F.broadcast(sieve), (cell == sieve.cell) & (sieve.marks.bitwiseAND(marks) == marks), "semi")
-
-
 def _document_keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
 
@@ -100,7 +92,7 @@ def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataF
         .distinct()
     )
     keys = _document_keys()
-    doc_seeds = _sifted(_seeds(docs, [value.alias(name) for name, value in keys.items()], seeds), item_seeds)
+    doc_seeds = sifted(_seeds(docs, [value.alias(name) for name, value in keys.items()], seeds), item_seeds, "seed")
     # The stage ends here. With the comparisons below, its loop over all words would be too long for the JVM to compile.
     doc_seeds = materialize(doc_seeds.select(*keys, "at", "seed", _surroundings(seeds).alias("ours")))
     equal = F.zip_with("ours", "theirs", lambda ours, theirs: ours == theirs)
