@@ -16,7 +16,10 @@ from stallwatch.jobs.cloud import CloudConsumer, CloudStore
 from stallwatch.jobs.cycle import BatchCycle
 from stallwatch.jobs.growing_warehouse import GrowingWarehouse
 from stallwatch.jobs.live_reports import LiveReports
+from stallwatch.jobs.offset_history import OffsetHistory
 from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
+from stallwatch.operators.frames import local_rows
+from stallwatch.plans.reconciliation import current_cutoffs
 from stallwatch.queries import calibration, detection, ingestion, investigation, operations, reports, warehouse
 from stallwatch.session import build_session
 from stallwatch.sources.benchmarks import read_benchmarks
@@ -51,7 +54,7 @@ def _log_source(spark: SparkSession, options: argparse.Namespace, topics: Sequen
 
 def _consume(job: StreamJob, options: argparse.Namespace) -> None:
     if options.every and not isinstance(job.source, Replay):
-        job.start(f"{options.every} seconds").awaitTermination()
+        job.keep_running(f"{options.every} seconds")
     else:
         job.drain()
 
@@ -64,7 +67,8 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
         ends = logged.selectExpr(*schemas.LOG_PARTITION, "kafka_offset + 1 AS high_offset")
         publish = RiskLog(spark, options.risk_log, f"{options.state}/risk_log_ends", ends).publish
     source, benchmarks = _log_source(spark, options, schemas.CHANGE_TOPICS), read_benchmarks(spark, options.benchmarks)
-    _consume(Detector(source, options.state, benchmarks, publish, publish_poison=send), options)
+    detector = Detector(source, options.state, benchmarks, publish, publish_poison=send)
+    _consume(detector.recover(Lake(spark, options.recover_from)) if options.recover_from else detector, options)
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,15 +79,31 @@ def archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def cycle(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Build, test and publish the warehouse, and reconcile it with the lake and the log."""
-    offsets = archiver_progress(spark, options.archiver_state).offsets
+    commits = archiver_progress(spark, options.archiver_state).offsets
+    readings = OffsetHistory(_log_source(spark, options, schemas.ALL_TOPICS), f"{options.warehouse}/offset_history")
+
+    def read_offsets() -> DataFrame:
+        return readings.take_reading(commits.read(), [schemas.ARCHIVER_GROUP])
+
     target = (GrowingWarehouse if options.incremental else Warehouse)(spark, options.warehouse)
-    job = BatchCycle(Lake(spark, options.lake), target, offsets.read, options.schema)
+    job = BatchCycle(Lake(spark, options.lake), target, read_offsets, options.schema)
     return job.repeat(options.every) if options.every else job.run()
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite the lake into few files without repeated messages."""
-    return lake_upkeep.compact(Lake(spark, options.lake), options.since)
+    """Copy the lake into few files without repeated messages, and verify the copy."""
+    return lake_upkeep.compact_into(Lake(spark, options.lake), Lake(spark, options.into), options.since)
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Put archived messages that the lake has lost back into it, from stored messages or recovered lake files."""
+
+    def rows(path: str | None, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path else local_rows(spark, [], schema)
+
+    cutoffs = current_cutoffs(archiver_progress(spark, options.archiver_state).offsets.read())
+    sources = rows(options.messages, schemas.MESSAGES), rows(options.recovered, schemas.LAKE)
+    return lake_upkeep.repair(Lake(spark, options.lake), cutoffs, *sources, SnapshotTable(spark, options.still_missing))
 
 
 def bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,6 +146,8 @@ _HELP = {
     "archiver-state": "the archiver's state folder",
     "benchmarks": "CSV of category, location and median_price",
     "lake": "root folder of the lake",
+    "into": "new root folder for the compacted lake",
+    "still-missing": "folder of the table of offset ranges that stay lost",
     "warehouse": "root folder of the warehouse",
     "export": "folder with sellers.parquet, listings.parquet and listing_interactions.parquet",
     "exported-at": "UTC time of the export, such as 2025-03-01T00:00",
@@ -163,18 +185,24 @@ def _parser() -> argparse.ArgumentParser:
 
     detecting = command(detect, "state", "benchmarks")
     detecting.add_argument("--risk-log", metavar="FOLDER", help="publish risk records as message files in this folder")
+    detecting.add_argument("--recover-from", metavar="LAKE", help="first rebuild lost state from this lake, once")
     consumers = [detecting, command(archive, "state", "lake")]
-    for consumer in consumers:
-        log = consumer.add_mutually_exclusive_group(required=True)
-        log.add_argument("--kafka", metavar="SERVERS", help="read the log from these brokers")
-        log.add_argument("--landing", metavar="FOLDER", help="read message files as they land in a folder")
-        log.add_argument("--replay", metavar="PATH", help="replay stored messages in their original order, once")
     cycling = command(cycle, "lake", "archiver-state", "warehouse")
+    cycling.set_defaults(replay=None)
+    for reader in (*consumers, cycling):
+        log = reader.add_mutually_exclusive_group(required=True)
+        log.add_argument("--kafka", metavar="SERVERS", help="the log is on these brokers")
+        log.add_argument("--landing", metavar="FOLDER", help="the log is the message files that land in a folder")
+        if reader in consumers:
+            log.add_argument("--replay", metavar="PATH", help="replay stored messages in their original order, once")
     cycling.add_argument("--schema", default=ANALYTICS_SCHEMA, help="catalog schema to publish to")
     cycling.add_argument("--incremental", action="store_true", help="parse only messages that no earlier cycle saw")
     for repeating in (*consumers, cycling, command(cloud, "deliveries", "benchmarks", "store")):
         repeating.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this interval")
-    command(compact, "lake").add_argument("--since", type=date.fromisoformat, help="first day to rewrite")
+    command(compact, "lake", "into").add_argument("--since", type=date.fromisoformat, help="first day to copy")
+    repairing = command(repair, "lake", "archiver-state", "still-missing")
+    repairing.add_argument("--messages", metavar="PATH", help="stored log messages")
+    repairing.add_argument("--recovered", metavar="PATH", help="lake files from a backup or a late delivery")
     command(bootstrap, "export", "exported-at", "lake")
     command(backfill, "export", "benchmarks", "table")
     _add_reports(command(report, "detector-state", "archiver-state", "warehouse"))

@@ -1,6 +1,7 @@
 """The little that the library needs from a file system, through Hadoop so that any cluster store works."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,17 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller created itself during this run."""
     system, resolved = _resolve(spark, folder)
     system.delete(resolved, True)
+
+
+def move_own_folder(spark: SparkSession, folder: str, destination: str) -> None:
+    """Give a folder that the caller created itself during this run a new path, whose parent exists."""
+    system, resolved = _resolve(spark, folder)
+    if not system.rename(resolved, _resolve(spark, destination)[1]):
+        raise OSError(f"could not move {folder} to {destination}")
+
+
+def remove_own_files(spark: SparkSession, folder: str, uris: Iterable[str]) -> None:
+    """Remove some of the files under a folder that the caller created and filled itself during this run."""
+    system, as_path, as_uri = _resolve(spark, folder)[0], spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    for uri in uris:
+        system.delete(as_path(as_uri(uri)), False)

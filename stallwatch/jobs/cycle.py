@@ -9,8 +9,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import times
-from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
+from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Build, Warehouse
 from stallwatch.operators.frames import local_rows
+from stallwatch.plans import quality
 from stallwatch.plans.reconciliation import current_cutoffs, reconcile
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.tables import AppendTable
@@ -40,26 +41,40 @@ class BatchCycle:
 
     def run(self, as_of: datetime | None = None) -> DataFrame:
         """Run one cycle and return its reconciliation, which has no rows if nothing was archived yet."""
-        spark, started = self.warehouse.spark, times.utc_now()
         # The cutoffs are fixed before the lake is listed, so every file they vouch for is part of this build.
         cutoffs = current_cutoffs(self.read_offsets())
         if cutoffs.where("kafka_events > 0").isEmpty():
             log.info("nothing has been archived yet")
-            return local_rows(spark, [], RESULTS)
+            return local_rows(self.warehouse.spark, [], RESULTS)
+        return self.run_over(self.lake.read(), cutoffs, as_of)[1]
+
+    def run_over(self, lake: DataFrame, cutoffs: DataFrame, as_of: datetime | None = None) -> tuple[Build, DataFrame]:
+        """Build from these lake rows, test and publish what did build, and reconcile; return the build and the result.
+
+        A model that fails holds back only those that depend on it, until the next cycle tries them again.
+        """
+        spark, started = self.warehouse.spark, times.utc_now()
         # Versions that the last cycle took out of service have had a whole interval to lose their readers.
         if self._published:
             self.warehouse.discard_superseded()
         self._published = False
 
-        lake = self.lake.read()
-        models = self.warehouse.build(lake, as_of or started)
+        build = self.warehouse.try_build(lake, as_of or started)
         with Tasks(spark) as tasks:
-            tasks.submit(self.warehouse.test, models)
-            tasks.submit(self.warehouse.publish, self.schema)
-            result = reconcile(cutoffs, lake, models["stg_cdc_events"]).withColumn("run_at", times.literal(started))
-            result = self.history.append(result)
+            if build.keys() & quality.KEYS:
+                tasks.submit(self.warehouse.test, build)
+            tasks.submit(self.warehouse.publish, self.schema, build)
+            result = reconcile(cutoffs, lake, self._staged_messages(build, lake))
+            result = self.history.append(result.withColumn("run_at", times.literal(started)))
         self._published = True
-        return result
+        return build, result
+
+    def _staged_messages(self, build: Build, lake: DataFrame) -> DataFrame:
+        """The messages in the warehouse: those of this build, else of an earlier one, else none."""
+        if "stg_cdc_events" in build:
+            return build["stg_cdc_events"]
+        earlier = self.warehouse.tables["stg_cdc_events"]
+        return earlier.read() if earlier.location() else lake.limit(0)
 
     def repeat(self, interval_seconds: float = 120, cycles: int | None = None) -> None:
         """Run a cycle after every pause, for ever by default. A cycle that fails is made up for by the next."""

@@ -6,25 +6,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.jobs.warehouse import Warehouse
+from stallwatch.jobs.warehouse import Build, Warehouse
 from stallwatch.operators import offsets
 from stallwatch.operators.joins import broadcast_if_small
 from stallwatch.plans import staging
 from stallwatch.plans.models import AS_OF, LAKE, MODELS
+from stallwatch.plans.refresh import RISK_RECORDS, Refresh
 from stallwatch.schemas import POSITION
 from stallwatch.sources.tables import AppendTable
+from stallwatch.tasks import Tasks
 
 _MESSAGES = "stg_cdc_events"
+_BATCH = "_staged_in"
 
 # The models in which each message gives its own rows, whatever the others hold; each comes after its input.
 _PER_MESSAGE = ("stg_listings", "stg_sellers", "stg_interactions", "fact_listing_events", "fact_listing_interactions")
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+
+
 class GrowingWarehouse(Warehouse):
-    """Adds only the lake's unseen messages to the staging and fact tables, and rebuilds the rest from those.
+    """Adds only the lake's unseen messages to the staging and fact tables, and refreshes what they touch in the rest.
 
     The models equal those of a full rebuild, except that a message stays in them if the lake loses it later.
-    Of older messages, a build reads only the offsets.
+    Of older messages, a build reads only the offsets from the lake. A model's version is the last batch of staged
+    rows that it reflects, so one that failed or was stopped catches up in the next build.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,28 +40,48 @@ class GrowingWarehouse(Warehouse):
         self._seen = AppendTable(spark, f"{self.root}/growing/seen_offsets", offsets.WORDS, offsets.WORD_KEY)
         self._growing: dict[str, AppendTable] = {}
 
-    def build(self, lake: DataFrame, as_of: datetime, names: Iterable[str] = MODELS) -> dict[str, DataFrame]:
-        was_interrupted = self._table(_MESSAGES, staging.stg_cdc_events(lake)).has_batch(self._seen.next_batch())
-        if was_interrupted:
-            self._add_unseen(lake)
-        self._add_unseen(lake)
-        stored = {name: table.read() for name, table in self._growing.items()}
-        risk_events = staging.first_of_each_message(stored.pop("risk_records")).drop(*POSITION)
-        stored["stg_risk_events"] = self.tables["stg_risk_events"].replace(risk_events)
-        return stored | self._build_from(stored | {AS_OF: as_of}, names)
-
-    def _add_unseen(self, lake: DataFrame) -> None:
+    def try_build(self, lake: DataFrame, as_of: datetime, names: Iterable[str] = MODELS) -> Build:
+        begun = self._table(_MESSAGES, _stamped(staging.stg_cdc_events(lake), 0)).next_batch()
+        if begun > self._seen.next_batch():
+            self._add_unseen(lake, begun - 1)
+        batch_id = max(begun, *(table.next_batch() for table in self.tables.values()))
+        self._add_unseen(lake, batch_id)
+        stamped = {name: table.read() for name, table in self._growing.items()}
+
+        def staged(since: int = 0) -> dict[str, DataFrame]:
+            return {name: rows.where(F.col(_BATCH) >= since).drop(_BATCH) for name, rows in stamped.items()}
+
+        def store(name: str, *inputs) -> DataFrame:
+            table = self.tables[name]
+            if table.location() and hasattr(Refresh, name):
+                rows = getattr(Refresh(history, staged(table.next_batch())), name)(table.read(), *inputs)
+            elif name == "stg_risk_events":
+                rows = staging.first_of_each_message(history[RISK_RECORDS]).drop(*POSITION)
+            else:
+                rows = MODELS[name].build(*inputs)
+            return table.replace(rows, batch_id)
+
+        history = staged()
+        build = self._build_from(history | {LAKE: lake, AS_OF: as_of}, names, store)
+        build.update({name: history[name] for name in (_MESSAGES, *_PER_MESSAGE)})
+        return build
+
+    def _add_unseen(self, lake: DataFrame, batch_id: int) -> None:
         """The messages are stored first and marked as seen last, so a second attempt adds the same ones."""
-        batch_id = self._seen.next_batch()
 
         def add(name: str, rows: DataFrame) -> DataFrame:
-            return self._table(name, rows).write(batch_id, rows)
+            rows = _stamped(rows, batch_id)
+            return self._table(name, rows).write(batch_id, rows).drop(_BATCH)
+
+        def derive(name: str) -> DataFrame:
+            return add(name, MODELS[name].build(*(added[source].result() for source in MODELS[name].inputs)))
 
-        added = {LAKE: add(_MESSAGES, staging.stg_cdc_events(self._unseen(lake)))}
-        for name in _PER_MESSAGE:
-            added[name] = add(name, MODELS[name].build(*(added[source] for source in MODELS[name].inputs)))
-        add("risk_records", staging.first_risk_records(added[LAKE]))
-        self._seen.write(batch_id, offsets.offset_words(added[LAKE]))
+        with Tasks(self.spark) as tasks:
+            added = {LAKE: tasks.submit(add, _MESSAGES, staging.stg_cdc_events(self._unseen(lake)))}
+            for name in _PER_MESSAGE:
+                added[name] = tasks.submit(derive, name)
+            add(RISK_RECORDS, staging.first_risk_records(added[LAKE].result()))
+        self._seen.write(batch_id, offsets.offset_words(added[LAKE].result()))
 
     def _unseen(self, lake: DataFrame) -> DataFrame:
         """The lake rows whose offsets weren't seen, read from the days that have any."""

@@ -1,6 +1,5 @@
-"""Starting, inspecting and compacting the lake."""
+"""Starting, inspecting, repairing and compacting the lake."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.operators import offsets
-from stallwatch.operators.frames import totals, union_all
+from stallwatch.operators.frames import first_per_key, totals, union_all
+from stallwatch.plans import reconciliation
+from stallwatch.plans.changes import with_archive_form, with_arrival_hour
 from stallwatch.plans.exports import Export, snapshot_rows
-from stallwatch.sources.lake import LAKE_FOLDER, Lake
+from stallwatch.sources.lake import LAKE_FOLDER, Lake, WorkingLake
+from stallwatch.sources.tables import SnapshotTable
 from stallwatch.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 class LostMessages(RuntimeError):
     """A rewritten lake doesn't hold the messages of the one it was to replace."""
@@ -48,29 +48,72 @@ def inventory(lake: DataFrame) -> DataFrame:
     )
 
 
-def compact(lake: Lake, first_day: date | None = None) -> DataFrame:
-    """Rewrite the lake, or its days from `first_day` on, into few files that hold each message once.
+def repair(
+    lake: Lake, cutoffs: DataFrame, messages: DataFrame, recovered: DataFrame, still_missing: SnapshotTable
+) -> DataFrame:
+    """Append what the lake lacks below the `cutoffs`, from log `messages` or else from `recovered` lake rows.
+
+    The ranges that neither holds go to `still_missing`. Only what the lake lacks at the time is added, so a repair can
+    be run again after a stop. Returns what became of each missing range.
+    """
+    before = lake.read()
+    stored = materialize(before.select(*schemas.MESSAGE_ID))
+    missing = materialize(reconciliation.missing_ranges(cutoffs, stored))
+
+    def lost(rows: DataFrame, preference: int) -> DataFrame:
+        unstored = offsets.without_offsets(reconciliation.below_cutoff(rows, cutoffs), offsets.offset_words(stored))
+        return unstored.withColumn("preference", F.lit(preference))
+
+    logged = with_archive_form(with_arrival_hour(lost(messages.where("message_value IS NOT NULL"), 0)))
+    restored = first_per_key(union_all([logged, lost(recovered, 1)]), schemas.MESSAGE_ID, ["preference"])
+    lake.append(materialize(restored.select(*before.columns)))
+    left = still_missing.replace(reconciliation.missing_ranges(cutoffs, lake.read()))
+    return reconciliation.repair_report(missing, left)
+
 
-    The new files form a generation of their own, which readers are switched to only after its offsets were
-    found equal to the old ones. A stop at any point therefore leaves a complete lake. Pause the archiver
-    meanwhile; the old files are left for the store's retention rules. Returns the change per topic and day.
+def compact_into(lake: Lake, target: Lake, first_day: date | None = None) -> DataFrame:
+    """Copy the lake, or its days from `first_day` on, to an empty `target`, in few files that hold each message once.
+
+    The lake itself is only read; it is for its owner to put the verified folders in place of the old ones. Pause the
+    archiver until then. Returns the change per topic and day.
+    """
+    if target.stored_bytes():
+        raise FileExistsError(f"there already is a lake at {target.root}")
+    old_bytes = lake.stored_bytes()
+    messages = _counted_messages(lake.read().where(F.col("dt") >= first_day) if first_day else lake.read())
+    target.append(messages.drop("count"))
+    report = _verified(messages, target.read())
+    if lake.stored_bytes() != old_bytes:
+        raise LostMessages(f"{lake.root} was written to meanwhile, so {target.root} must not replace it")
+    return report
+
+
+def compact(lake: WorkingLake) -> DataFrame:
+    """Rewrite the lake's folders in place, into few files that hold each message once; return the change per day.
+
+    The new files are added beside the old ones, which go only after both were found to hold the same offsets. A stop
+    at any point leaves at worst some more copies, and rows that are appended meanwhile stay.
     """
-    old_folder, old_bytes = lake.folder(), lake.appended_bytes()
-    # Reading many small files is the costly part, so it happens once; the copies are counted as they are dropped.
-    old_rows = lake.read().where(F.col("dt") >= first_day) if first_day else lake.read()
-    values = (F.first(column).alias(column) for column in old_rows.columns if column not in schemas.MESSAGE_ID)
-    copies = old_rows.repartition(*schemas.MESSAGE_ID).groupBy(*schemas.MESSAGE_ID)
-    messages = materialize(copies.agg(*values, F.count("*").alias("count")))
-    generation = lake.next_generation(first_day or date.min)
-    generation.append(messages.drop("count"))
-
-    report = materialize(_compared(messages, generation.read()))
+    old = lake.read()
+    messages = _counted_messages(old)
+    lake.append(messages.drop("count"))
+    added = set(lake.read().inputFiles()) - set(old.inputFiles())
+    report = _verified(messages, lake.read({uri.rpartition("/")[2] for uri in added}))
+    lake.remove(old)
+    return report
+
+
+def _counted_messages(rows: DataFrame) -> DataFrame:
+    """Reading many small files is the costly part, so it happens once; the copies are counted as they are dropped."""
+    values = (F.first(column).alias(column) for column in rows.columns if column not in schemas.MESSAGE_ID)
+    copies = rows.repartition(*schemas.MESSAGE_ID).groupBy(*schemas.MESSAGE_ID)
+    return materialize(copies.agg(*values, F.count("*").alias("count")))
+
+
+def _verified(counted_messages: DataFrame, rewritten: DataFrame) -> DataFrame:
+    report = materialize(_compared(counted_messages, rewritten))
     if not report.where("differing > 0").isEmpty():
-        raise LostMessages(f"{generation.root} differs from {old_folder}; the lake was left as it was")
-    if lake.appended_bytes() != old_bytes:
-        raise LostMessages(f"{old_folder} was written to during compaction; the lake was left as it was")
-    lake.switch_to(generation)
-    log.info("%s now replaces the older files from %s on", generation.root, first_day or "the first day")
+        raise LostMessages("the new files don't hold the offsets of the old ones, which were all kept")
     return report.selectExpr(
         "topic", "dt", "rows_before", "rows_after", "rows_before - rows_after AS copies_removed", "files_after"
     )

@@ -105,4 +105,4 @@ class LiveReports:
         return self._risk_events().where(F.col("processed_at").between(start, end))
 
     def _readings(self) -> DataFrame:
-        return self._detector.progress.metrics.read().unionByName(self._archiver.metrics.read())
+        return self._detector.progress.readings().unionByName(self._archiver.readings())

@@ -161,3 +161,14 @@ def with_archive_form(messages: DataFrame) -> DataFrame:
     }
     parsed = with_evaluated(messages, envelope=raw_envelope(value))
     return parsed.withColumns(members).withColumns(columns).drop("envelope", "is_change")
+
+
+def archived_changes(lake: DataFrame) -> DataFrame:
+    """Lake rows of the change topics as messages again. An image that isn't a JSON object counts as null."""
+
+    def image(column: str) -> Column:
+        return F.when(js.parse_object(F.col(column), "op string").isNotNull(), F.col(column)).otherwise("null")
+
+    members = F.expr("substr(to_json(named_struct('source', named_struct('ts_ms', source_ts_ms), 'op', op)), 2)")
+    images = (F.lit('{"before":'), image("before_json"), F.lit(',"after":'), image("after_json"), F.lit(","))
+    return lake.select(*schemas.MESSAGE_ID, "kafka_ts_ms", F.concat(*images, members).alias("message_value"))

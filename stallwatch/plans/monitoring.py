@@ -5,14 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch import rules
+from stallwatch import rules, schemas
 from stallwatch.functions import times
 from stallwatch.functions.scoring import has_any
 from stallwatch.operators import quantiles
 from stallwatch.operators.frames import last_per_key, totals, union_all
+from stallwatch.operators.timeline import Timeline
 from stallwatch.plans.changes import IS_SCORED
+from stallwatch.workspace import materialize
 
 READING_SECONDS = 5
+_READING_MS = READING_SECONDS * 1000
+WINDOW_MS = f"kafka_ts_ms - pmod(kafka_ts_ms, {_READING_MS}) AS window_ms"
 
 # Sums per reading and latency `value` from which the detector's readings follow.
 READING_SUMS = "window_ms bigint, value bigint, weight bigint, events bigint, errors bigint"
@@ -99,7 +103,7 @@ def partition_latency(risk_events: DataFrame) -> DataFrame:
 def reading_sums(changes: DataFrame) -> DataFrame:
     """Decoded changes as `READING_SUMS`, by broker time. Snapshots carry old commit times and have no latency."""
     latencies = changes.selectExpr(
-        f"kafka_ts_ms - pmod(kafka_ts_ms, {READING_SECONDS * 1000}) AS window_ms",
+        WINDOW_MS,
         f"if({IS_SCORED} AND op != 'r', try_subtract(kafka_ts_ms, source_ts_ms), NULL) AS latency",
         "error",
     )
@@ -120,3 +124,36 @@ def detector_readings(sums: DataFrame) -> DataFrame:
         quantiles.exclusive_percentile(95).alias("latency_p95_ms"),
     )
     return readings.select(times.from_epoch_ms(F.col("window_ms")).alias("window_start"), *readings.columns[1:])
+
+
+def opened_windows(known: DataFrame, added: DataFrame) -> DataFrame:
+    """Every `window_ms` by which the `added` windows lengthen the span of the `known` ones, at either end."""
+    (start, end), (first, last) = (rows.agg(F.min("window_ms"), F.max("window_ms")).first() for rows in (known, added))
+    if first is None:
+        stretches = [(0, -1)]
+    else:
+        stretches = [(first, last)] if start is None else [(first, start - _READING_MS), (end + _READING_MS, last)]
+    ranges = (known.sparkSession.range(low, max(low, high + 1), _READING_MS) for low, high in stretches)
+    return union_all(ranges).toDF("window_ms")
+
+
+def service_readings(opened: DataFrame, detector: DataFrame, archiver: DataFrame, lags: DataFrame) -> DataFrame:
+    """The `detector_readings`, the archiver's events per `window_ms`, and idle readings for the other `opened` windows.
+
+    Each gets the `total_lag` of its consumer group as of the window's end.
+    """
+    start = times.from_epoch_ms(F.col("window_ms"))
+    parts = [
+        opened.select(start.alias("window_start"), F.explode(F.lit(list(schemas.SERVICE_GROUPS))).alias("service")),
+        detector.withColumn("service", F.lit("detector")),
+        archiver.withColumns({"service": F.lit("archiver"), "window_start": start}),
+    ]
+    latencies = (F.max(name).alias(name) for name in ("latency_p50_ms", "latency_p95_ms"))
+    groups = F.create_map(*(F.lit(name) for pair in schemas.SERVICE_GROUPS.items() for name in pair))
+    window_end = times.epoch_us(F.col("window_start")) + READING_SECONDS * times.MICROS_PER_SECOND
+    readings = union_all(parts).groupBy("service", "window_start").agg(*totals("events", "errors"), *latencies)
+    readings = readings.withColumns({"consumer_group": groups[F.col("service")], "at": window_end, "asks": F.lit(1)})
+    measured = lags.withColumns({"at": times.epoch_us(F.col("taken_at")), "asks": F.lit(0)})
+    events = materialize(union_all([readings, measured]))
+    with_lag = Timeline(events, ["consumer_group"], ["at", "asks"]).latest(events, lag=F.col("total_lag"))
+    return with_lag.where("asks = 1").withColumn("events_per_sec", F.col("events") / READING_SECONDS)

@@ -37,10 +37,13 @@ _TEST = ["model", "column_name", "test"]
 
 
 def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per data test, with its `failures` and a `status` of pass, warn or fail."""
-    tests = [(*key, test) for key in KEYS.items() for test in ("unique", "not_null")]
-    tests += [(*column, "accepted_values") for column in ACCEPTED_VALUES]
-    tests += [(*column, "relationships") for column in RELATIONSHIPS]
+    """One row per data test on these models, with its `failures` and a `status` of pass, warn or fail."""
+    key_columns = [key for key in KEYS.items() if key[0] in models]
+    value_lists = {column: values for column, values in ACCEPTED_VALUES.items() if column[0] in models}
+    parents = {column: parent for column, parent in RELATIONSHIPS.items() if {column[0], parent} <= models.keys()}
+    tests = [(*key, test) for key in key_columns for test in ("unique", "not_null")]
+    tests += [(*column, "accepted_values") for column in value_lists]
+    tests += [(*column, "relationships") for column in parents]
 
     def number(*test: str) -> Column:
         return F.lit(tests.index(test))
@@ -60,11 +63,11 @@ def data_test_report(models: Mapping[str, DataFrame]) -> DataFrame:
         return found.select(number(model, column, "relationships").alias("number"), "failures")
 
     # All key tests share one shuffle, in which a key keeps its own type and its test is just a number.
-    keys = union_all(key_values(*key) for key in KEYS.items())
+    keys = union_all(key_values(*key) for key in key_columns)
     repeated = keys.groupBy(*keys.columns).count().where("is_null OR count > 1")
     findings = [repeated.selectExpr("number", "if(is_null, count, 1) AS failures")]
-    findings += [strays(*column, accepted) for column, accepted in ACCEPTED_VALUES.items()]
-    findings += [orphans(*column, parent) for column, parent in RELATIONSHIPS.items()]
+    findings += [strays(*column, accepted) for column, accepted in value_lists.items()]
+    findings += [orphans(*column, parent) for column, parent in parents.items()]
 
     numbered = [(place, *test) for place, test in enumerate(tests)]
     names = local_rows(keys.sparkSession, numbered, "number int, model string, column_name string, test string")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
+from stallwatch.functions import times
 from stallwatch.operators import offsets
 from stallwatch.operators.frames import totals, union_all
 from stallwatch.operators.joins import broadcast_if_small, lookup
@@ -46,17 +47,44 @@ def current_cutoffs(offset_snapshots: DataFrame) -> DataFrame:
     return broadcast_if_small(all_cutoffs(latest_reading(offset_snapshots)))
 
 
-def _below_cutoff(messages: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    ranged = lookup(messages.select(*schemas.MESSAGE_ID), cutoffs, LOG_PARTITION)
-    return ranged.where("kafka_offset >= low_offset AND kafka_offset < cutoff")
+def offset_reading(extent: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """A consumer's place in each partition of its topics, in a log of the given `extent`, and its `pending_events`.
+
+    Only the commit is taken from the consumer's newest reading in `commits`, so a stopped one is seen to fall behind.
+    """
+    committed = latest_reading(commits, group).select(*LOG_PARTITION, "committed_offset")
+    partitions = extent.where(F.col("topic").isin(*schemas.GROUP_TOPICS[group]))
+    placed = partitions.join(committed, list(LOG_PARTITION), "left")
+    return placed.withColumn("consumer_group", F.lit(group)).selectExpr(
+        "consumer_group",
+        *LOG_PARTITION,
+        "low_offset",
+        f"{_RESUME_AT} AS committed_offset",
+        "high_offset",
+        f"high_offset - {_RESUME_AT} AS pending_events",
+    )
+
+
+def with_oldest_pending(reading: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add to an `offset_reading` when the oldest of the pending messages reached the broker."""
+    keys = ["consumer_group", *LOG_PARTITION]
+    pending = lookup(messages, broadcast_if_small(reading), LOG_PARTITION).where("kafka_offset >= committed_offset")
+    oldest = pending.groupBy(*keys).agg(times.from_epoch_ms(F.min("kafka_ts_ms")).alias("oldest_pending_ts"))
+    return reading.join(oldest, keys, "left")
+
+
+def below_cutoff(messages: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The messages that one reading's `cutoffs` vouch for."""
+    ranged = lookup(messages, cutoffs, LOG_PARTITION)
+    return ranged.where("kafka_offset >= low_offset AND kafka_offset < cutoff").select(*messages.columns)
 
 
 def reconcile(cutoffs: DataFrame, lake: DataFrame, stg_cdc_events: DataFrame) -> DataFrame:
     """Per topic, the messages below one reading's `cutoffs` in the log, in the lake and in the warehouse."""
-    in_lake = offsets.offset_words(_below_cutoff(lake, cutoffs)).selectExpr(
+    in_lake = offsets.offset_words(below_cutoff(lake, cutoffs)).selectExpr(
         "topic", "bigint(bit_count(bits)) AS s3_events", "rows - bit_count(bits) AS s3_duplicates"
     )
-    in_warehouse = _below_cutoff(stg_cdc_events, cutoffs).selectExpr("topic", "1L AS warehouse_events")
+    in_warehouse = below_cutoff(stg_cdc_events, cutoffs).selectExpr("topic", "1L AS warehouse_events")
     return (
         union_all([cutoffs.select("topic", "kafka_events", "pending_events"), in_lake, in_warehouse])
         .groupBy("topic")
@@ -101,7 +129,7 @@ def missing_ranges(cutoffs: DataFrame, lake: DataFrame) -> DataFrame:
     Each stored offset toggles a bit at itself and at its successor, and each range at its two ends. What
     doesn't cancel are the offsets at which a gap starts or stops, so only those need sorting.
     """
-    stored = offsets.offset_words(_below_cutoff(lake, cutoffs)).selectExpr(
+    stored = offsets.offset_words(below_cutoff(lake, cutoffs)).selectExpr(
         *LOG_PARTITION,
         "stack(2, word, bits ^ shiftleft(bits, 1), word + 1, shiftrightunsigned(bits, 63)) AS (word, bits)",
     )
@@ -125,6 +153,18 @@ def missing_ranges(cutoffs: DataFrame, lake: DataFrame) -> DataFrame:
     )
 
 
+def repair_report(missing_before: DataFrame, missing_after: DataFrame) -> DataFrame:
+    """Per range that was missing, its offsets that are `restored` and `still_missing`, and the `ranges_left` of it."""
+    ranges = union_all([missing_before.withColumn("remains", F.lit(0)), missing_after.withColumn("remains", F.lit(1))])
+    whole = F.expr("if(remains = 0, struct(first_offset, last_offset), NULL)")
+    placed = Timeline(ranges, LOG_PARTITION, ["first_offset", "remains"]).latest(ranges, whole=whole)
+    return placed.groupBy(*LOG_PARTITION, "whole.first_offset", "whole.last_offset").agg(
+        F.expr("sum(if(remains = 1, -missing_count, missing_count)) AS restored"),
+        F.expr("sum(remains * missing_count) AS still_missing"),
+        F.expr("sum(remains) AS ranges_left"),
+    )
+
+
 def lake_coverage(earlier_words: DataFrame, lake: DataFrame) -> DataFrame:
     """Per log partition, the offsets that the lake holds now, next to those it held as `earlier_words`."""
     before = earlier_words.selectExpr(*LOG_PARTITION, "bit_count(bits) AS offsets_before")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 EXPORTED_AT = datetime(2025, 3, 1)
 WAREHOUSE_AS_OF = datetime(2025, 4, 1)
+REFRESH_AS_OF = datetime(2025, 4, 5)
 LIVE_AS_OF = datetime(2025, 4, 2, 12)
 DASHBOARD_START = datetime(2025, 2, 1)
 DASHBOARD_END = datetime(2025, 3, 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.plans import changes, risk_records
 from stallwatch.schemas import CHANGE_TOPICS, LISTINGS_TOPIC, POSITION, RISK_TOPIC, SELLERS_TOPIC
-from stallwatch.sources.dataset import read_table, replay_table, stream_table
+from stallwatch.sources.dataset import read_table, replay_table, stored_lake, stream_table
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming import signals
 from stallwatch.streaming.dashboards import SellerDeletes
@@ -28,6 +28,13 @@ def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.drain().tables.risk.read().drop("kafka_ts_ms", "processed_at")
 
 
+def detector_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the detector's state from the lake, then score the part of the backlog that the lake doesn't hold."""
+    backlog = replay_table(spark, data_dir, "topic_messages", CHANGE_TOPICS)
+    detector = Detector(backlog, new_folder(spark, "detector"), read_table(spark, data_dir, "benchmark_prices"))
+    return detector.recover(stored_lake(spark, data_dir)).drain().tables.risk.read().drop("kafka_ts_ms", "processed_at")
+
+
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog's listing changes that get a score: creates, snapshots and price edits."""
     messages = changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))

@@ -12,7 +12,7 @@ from stallwatch.operators.offsets import offset_words
 from stallwatch.plans import changes, cloud, exports, quality, reconciliation
 from stallwatch.queries import defaults
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
-from stallwatch.sources.dataset import read_export, read_table, stream_table
+from stallwatch.sources.dataset import read_export, read_table, stream_table, working_lake
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming.archiver import Archiver
@@ -20,13 +20,6 @@ from stallwatch.streaming.intake import PoisonFilter
 from stallwatch.workspace import materialize, new_folder
 
 
-def _working_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A copy of the dataset's lake in topic, date and hour folders, for the jobs that change a lake."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    lake.append(read_table(spark, data_dir, "raw_lake"))
-    return lake
-
-
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid change messages of all three source tables, each once and in one shape."""
     messages = changes.distinct_messages(read_table(spark, data_dir, "topic_messages"))
@@ -48,19 +41,27 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the archiver from its committed offsets; report each log partition's coverage before and after."""
-    lake, snapshots = _working_lake(spark, data_dir), read_table(spark, data_dir, "offset_snapshots")
+    lake, snapshots = working_lake(spark, data_dir), read_table(spark, data_dir, "offset_snapshots")
     Archiver(stream_table(spark, data_dir, "topic_messages"), new_folder(spark, "archiver"), lake, snapshots).drain()
     return reconciliation.lake_coverage(offset_words(read_table(spark, data_dir, "raw_lake")), lake.read())
 
 
 def lake_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the lake out in folders and take stock of each."""
-    return lake_upkeep.inventory(_working_lake(spark, data_dir).read())
+    return lake_upkeep.inventory(working_lake(spark, data_dir).read())
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake without repeated messages; report rows and files per topic and day."""
-    return lake_upkeep.compact(_working_lake(spark, data_dir))
+    return lake_upkeep.compact(working_lake(spark, data_dir))
+
+
+def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put lost messages back from the backlog or the later lake files; report what became of each missing range."""
+    cutoffs = reconciliation.current_cutoffs(read_table(spark, data_dir, "offset_snapshots"))
+    sources = (read_table(spark, data_dir, name) for name in ("topic_messages", "lake_increment"))
+    still_missing = SnapshotTable(spark, new_folder(spark, "still-missing"))
+    return lake_upkeep.repair(working_lake(spark, data_dir), cutoffs, *sources, still_missing)
 
 
 def snapshot_bootstrap(spark: SparkSession, data_dir: str, exported_at: datetime = defaults.EXPORTED_AT) -> DataFrame:

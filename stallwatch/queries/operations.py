@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.jobs.offset_history import OffsetHistory
 from stallwatch.plans import history, monitoring, reconciliation, staging
 from stallwatch.queries import defaults
 from stallwatch.sources.dataset import read_table, stream_table
@@ -28,6 +29,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.consumer_lag(read_table(spark, data_dir, "offset_snapshots"))
 
 
+def log_offset_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the backlog itself, and tell how much each consumer has pending in each partition, and since when."""
+    readings = OffsetHistory(stream_table(spark, data_dir, "topic_messages"), new_folder(spark, "offset-history"))
+    reading = readings.take_reading(read_table(spark, data_dir, "offset_snapshots")).drop("taken_at")
+    return reconciliation.with_oldest_pending(reading, read_table(spark, data_dir, "topic_messages"))
+
+
 def unscored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's listing changes that are due a risk record but have none."""
     lake = read_table(spark, data_dir, "raw_lake")
@@ -92,6 +100,13 @@ def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.DetectorReadings(backlog, new_folder(spark, "readings")).drain().read()
 
 
+def service_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's and the archiver's reading for every five seconds of the backlog, idle ones included."""
+    backlog = stream_table(spark, data_dir, "topic_messages")
+    snapshots = read_table(spark, data_dir, "offset_snapshots")
+    return dashboards.ServiceReadings(backlog, new_folder(spark, "heartbeats"), snapshots).drain().read()
+
+
 def stream_trust_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trust figures, after streaming the lake's risk records."""
     records = stream_table(spark, data_dir, "raw_lake")

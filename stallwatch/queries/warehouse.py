@@ -1,17 +1,26 @@
 """The warehouse's models one by one, and the jobs that build, test and publish them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.jobs.cycle import BatchCycle
 from stallwatch.jobs.end_to_end import work_off_backlog
-from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, PUBLISHED, Warehouse, build_summary
-from stallwatch.plans import history, models, quality
-from stallwatch.queries.defaults import WAREHOUSE_AS_OF
+from stallwatch.jobs.growing_warehouse import GrowingWarehouse
+from stallwatch.jobs.warehouse import (
+    ANALYTICS_SCHEMA,
+    PUBLISHED,
+    Warehouse,
+    build_summary,
+    change_summary,
+    outcome_summary,
+)
+from stallwatch.operators import offsets
+from stallwatch.plans import history, models, quality, reconciliation
+from stallwatch.queries.defaults import REFRESH_AS_OF, WAREHOUSE_AS_OF
 from stallwatch.sources import catalog
-from stallwatch.sources.dataset import read_table, stored_lake, stream_table, table_path
-from stallwatch.sources.lake import Lake
+from stallwatch.sources.dataset import read_table, stored_lake, stream_table, table_path, working_lake
 from stallwatch.streaming.dimensions import ListingDimension
 from stallwatch.workspace import new_folder
 
@@ -139,10 +148,37 @@ def batch_cycle(spark: SparkSession, data_dir: str, as_of: datetime = WAREHOUSE_
     return cycle.run(as_of)
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
+    """Build the warehouse, deliver the later lake files and refresh it; report how each model changed."""
+    lake, warehouse = working_lake(spark, data_dir), GrowingWarehouse(spark, new_folder(spark, "warehouse"))
+    before = warehouse.build(stored_lake(spark, data_dir).read(), WAREHOUSE_AS_OF)
+    lake.append(read_table(spark, data_dir, "lake_increment"))
+    after = warehouse.build(lake.read(), as_of)
+    warehouse.publish()
+    return change_summary(before, after, warehouse.test(after))
+
+
+def cycle_partial_publish(spark: SparkSession, data_dir: str, failing: str = "stg_risk_events") -> DataFrame:
+    """Rehearse a cycle over the later lake files in which one model fails; report what is built and served after it."""
+
+    def fail(*_inputs) -> DataFrame:
+        raise RuntimeError(f"{failing} was made to fail for this rehearsal")
+
+    lake, snapshots = stored_lake(spark, data_dir), read_table(spark, data_dir, "offset_snapshots")
+    warehouse, earlier = Warehouse(spark, new_folder(spark, "warehouse")), lake.read()
+    warehouse.build(earlier, WAREHOUSE_AS_OF)
+    warehouse.publish()
+
+    impaired = Warehouse(spark, warehouse.root, models.MODELS | {failing: replace(models.MODELS[failing], build=fail)})
+    later = offsets.without_offsets(read_table(spark, data_dir, "lake_increment"), offsets.offset_words(earlier))
+    cycle, cutoffs = BatchCycle(lake, impaired, lambda: snapshots), reconciliation.current_cutoffs(snapshots)
+    build, _ = cycle.run_over(earlier.unionByName(later), cutoffs, WAREHOUSE_AS_OF)
+    return outcome_summary(impaired, build)
+
+
 def log_to_marts_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """Score and archive the backlog on top of a copy of the lake, then publish and reconcile the result."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    lake.append(stored_lake(spark, data_dir).read())
+    lake = working_lake(spark, data_dir)
     snapshots, benchmarks = (read_table(spark, data_dir, name) for name in ("offset_snapshots", "benchmark_prices"))
     backlog = table_path(data_dir, "topic_messages")
     return work_off_backlog(backlog, lake, snapshots, benchmarks, new_folder(spark, "backlog"), as_of)

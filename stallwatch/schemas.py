@@ -10,6 +10,8 @@ ALL_TOPICS = (*CHANGE_TOPICS, RISK_TOPIC)
 
 ARCHIVER_GROUP = "s3-archiver"
 DETECTOR_GROUP = "risk-detector"
+GROUP_TOPICS = {ARCHIVER_GROUP: ALL_TOPICS, DETECTOR_GROUP: CHANGE_TOPICS}
+SERVICE_GROUPS = {"archiver": ARCHIVER_GROUP, "detector": DETECTOR_GROUP}
 
 # A message's place in its topic, its identity in the whole log, and the order in which messages arrived.
 POSITION = ("kafka_partition", "kafka_offset")
@@ -63,6 +65,7 @@ RECON_RESULTS = """run_at timestamp_ntz, topic string, kafka_events bigint, s3_e
 TABLES = {
     "topic_messages": MESSAGES,
     "raw_lake": LAKE,
+    "lake_increment": LAKE,
     "offset_snapshots": OFFSET_SNAPSHOTS,
     "cloud_deliveries": CLOUD_DELIVERIES,
     "sellers": SELLERS,

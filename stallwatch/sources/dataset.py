@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import files, schemas
 from stallwatch.plans.exports import Export
-from stallwatch.sources.lake import Lake
+from stallwatch.sources.lake import Lake, WorkingLake
 from stallwatch.sources.log import FileSource, Replay
 from stallwatch.workspace import new_folder
 
@@ -42,3 +42,10 @@ def stored_lake(spark: SparkSession, folder: str) -> Lake:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no lake at {path}")
     return Lake(spark, path)
+
+
+def working_lake(spark: SparkSession, folder: str) -> WorkingLake:
+    """A copy of the dataset's lake in topic, date and hour folders, for the jobs that change a lake."""
+    lake = WorkingLake(spark)
+    lake.append(stored_lake(spark, folder).read())
+    return lake

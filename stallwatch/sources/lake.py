@@ -1,23 +1,20 @@
 """The raw lake: log messages as Parquet under `topic=/dt=/hour=` folders, each stored at least once."""
 
 import uuid
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch import files, schemas
-from stallwatch.operators.frames import local_rows, union_all
+from stallwatch.operators.frames import local_rows
 from stallwatch.operators.joins import lookup, sized
 from stallwatch.session import setting, shuffle_partitions
+from stallwatch.workspace import new_folder
 
 LAKE_FOLDER = ("topic", "dt", "hour")
 
-_GENERATIONS = "_generations"
-_ACTIVE = "_ACTIVE"
-
 # On a mounted file system Hadoop would double the lake's many files with hidden ones. Other stores ignore this.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -43,47 +40,27 @@ def append_by_hour(rows: DataFrame, path: str, folder: Sequence[str], order: Seq
     writer.mode("append").partitionBy(*folder).format(kind).save(path)
 
 
-def read_folders(spark: SparkSession, path: str, schema: str, kind: str) -> DataFrame:
+def read_folders(spark: SparkSession, path: str, schema: str, kind: str, **options: str) -> DataFrame:
     """Read partitioned files by a declared schema, matching columns by name; empty if nothing is there yet."""
     if not files.exists(spark, path):
         return local_rows(spark, [], schema)
-    return spark.read.schema(schema).format(kind).load(path).select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).format(kind).load(path, **options).select(*StructType.fromDDL(schema).names)
 
 
 class Lake:
-    """The lake at `root`.
-
-    Compaction adds a generation under `root/_generations` that replaces all older files from some day on. New
-    rows always go to the newest generation, so nothing ever hides them.
-    """
+    """The lake at `root`: plain partitioned Parquet, the same to any reader."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _generations(self) -> list[tuple[str, date]]:
-        """Each generation's folder and the first day that it replaces, newest first."""
-        parent = f"{self.root}/{_GENERATIONS}"
-        names = sorted(files.marked_folders(self.spark, parent, _ACTIVE), reverse=True)
-        compacted = [(f"{parent}/{name}", date.fromisoformat(name.split("_")[1])) for name in names]
-        return [*compacted, (self.root, date.min)]
-
-    def folder(self) -> str:
-        """The folder whose `topic=` folders take new rows."""
-        return self._generations()[0][0]
-
-    def read(self) -> DataFrame:
+    def read(self, file_names: Iterable[str] | None = None) -> DataFrame:
         """All rows, copies included, from the files that exist now. Filters on topic, dt and hour skip folders."""
-        layers, replaced_from = [], date.max
-        for folder, first_day in self._generations():
-            if replaced_from > date.min:
-                rows = read_folders(self.spark, folder, schemas.LAKE, "parquet")
-                layers.append(rows.where(F.col("dt") < replaced_from) if layers else rows)
-                replaced_from = min(replaced_from, first_day)
-        return union_all(layers)
-
-    def appended_bytes(self) -> int:
-        """The size of the folders that take new rows; any append changes it."""
-        return files.size(self.spark, f"{files.escape_glob(self.folder())}/topic=*")
+        chosen = {} if file_names is None else {"pathGlobFilter": "{" + ",".join(file_names) + "}"}
+        return read_folders(self.spark, self.root, schemas.LAKE, "parquet", **chosen)
+
+    def stored_bytes(self) -> int:
+        """The size of its folders; any append changes it."""
+        return files.size(self.spark, f"{files.escape_glob(self.root)}/topic=*")
 
     def append(self, rows: DataFrame) -> None:
         """Add lake rows, which are read twice, in few files per folder."""
@@ -91,14 +68,16 @@ class Lake:
 
     def append_arranged(self, rows: DataFrame, order: Sequence[str] = schemas.POSITION) -> None:
         """Add lake rows without a shuffle: each task writes a file, in `order`, to each folder it has rows for."""
-        append_by_hour(rows, self.folder(), LAKE_FOLDER, order, "parquet")
+        append_by_hour(rows, self.root, LAKE_FOLDER, order, "parquet")
+
+
+class WorkingLake(Lake):
+    """A lake that this run creates in the shared folder. Only such a lake ever has files removed."""
 
-    def next_generation(self, first_day: date) -> "Lake":
-        """An empty lake for the days from `first_day` on, invisible here until it is passed to `switch_to`."""
-        parent = f"{self.root}/{_GENERATIONS}"
-        numbers = [int(name.split("_")[0]) for name in files.marked_folders(self.spark, parent, _ACTIVE)]
-        return Lake(self.spark, f"{parent}/{max(numbers, default=0) + 1:08d}_{first_day}_{uuid.uuid4().hex[:8]}")
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "lake"))
 
-    def switch_to(self, generation: "Lake") -> None:
-        """Replace the files of a generation's days by its own, in one step."""
-        files.mark(self.spark, generation.root, _ACTIVE)
+    def remove(self, rows: DataFrame) -> None:
+        """Remove the files behind an earlier `read` of this lake."""
+        own_folder = f"/{self.root.rpartition('/')[2]}/"
+        files.remove_own_files(self.spark, self.root, (uri for uri in rows.inputFiles() if own_folder in uri))

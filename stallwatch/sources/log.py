@@ -3,9 +3,9 @@
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import files, schemas
@@ -25,8 +25,12 @@ class Source:
     # Whether reading a micro-batch a second time would fetch all of it again from another system.
     remote = False
 
-    def stream(self) -> DataFrame:
-        """The rows as a streaming DataFrame, from the earliest on."""
+    def stream(self, in_log_order: bool = False) -> DataFrame:
+        """The rows as a streaming DataFrame, from the earliest on.
+
+        Cutting a backlog by files or offset counts would let one partition run ahead of another. `in_log_order`, a
+        micro-batch therefore takes all that has been delivered.
+        """
         raise NotImplementedError
 
     def deliveries(self) -> Iterator[None]:
@@ -37,6 +41,10 @@ class Source:
         """The first and next offset of each log partition (`EXTENT`), given the reader's last progress report."""
         raise NotImplementedError
 
+    def measure(self) -> DataFrame:
+        """The `extent` as the log itself has it now, whether or not anything reads it."""
+        return self.extent(None)
+
 
 class KafkaSource(Source):
     """Topics of a broker as `schemas.MESSAGES`. Needs the spark-sql-kafka package on the class path."""
@@ -44,17 +52,29 @@ class KafkaSource(Source):
     remote = True
 
     def __init__(self, spark: SparkSession, servers: str, topics: Sequence[str], batch_messages: int = 50_000_000):
-        self.spark = spark
+        self.spark, self._batch_messages = spark, batch_messages
         self.options = {
             "kafka.bootstrap.servers": servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(batch_messages),
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options).load())
+    def stream(self, in_log_order: bool = False) -> DataFrame:
+        limit = {} if in_log_order else {"maxOffsetsPerTrigger": self._batch_messages}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options, **limit).load())
+
+    def measure(self) -> DataFrame:
+        kafka = self.spark._jvm.org.apache.kafka
+        as_bytes = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        settings = {name.removeprefix("kafka."): value for name, value in self.options.items() if "kafka." in name}
+        settings |= {"key.deserializer": as_bytes, "value.deserializer": as_bytes}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings)) as consumer:
+            found = (info for topic in self.options["subscribe"].split(",") for info in consumer.partitionsFor(topic))
+            parts = [kafka.common.TopicPartition(info.topic(), info.partition()) for info in found]
+            lows, highs = consumer.beginningOffsets(parts), consumer.endOffsets(parts)
+            rows = [(part.topic(), part.partition(), lows[part], highs[part]) for part in parts]
+        return local_rows(self.spark, rows, EXTENT)
 
     def extent(self, progress: dict | None) -> DataFrame:
         latest = (progress["sources"][0].get("latestOffset") if progress else None) or {}
@@ -88,15 +108,16 @@ def send_to_kafka(servers: str, batch_id: int, messages: DataFrame) -> None:
 
 
 class FileSource(Source):
-    """A Parquet file, or a folder that files keep landing in, for jobs to which the order doesn't matter."""
+    """A Parquet file, or a folder that files keep landing in."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.MESSAGES):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.batch_bytes = setting(spark, "batchBytesPerCore") * spark.sparkContext.defaultParallelism
         self._extent, self._measured_bytes = [], 0
 
-    def stream(self) -> DataFrame:
-        return self._stream_of(self.path, maxBytesPerTrigger=self.batch_bytes)
+    def stream(self, in_log_order: bool = False) -> DataFrame:
+        limit = {} if in_log_order else {"maxBytesPerTrigger": self.batch_bytes}
+        return self._stream_of(self.path, **limit)
 
     def extent(self, progress: dict | None) -> DataFrame:
         stored_bytes = self._stored_bytes()
@@ -123,11 +144,19 @@ class FileSource(Source):
         return self.spark.readStream.schema(self.schema).options(**options).parquet(path)
 
 
+def _slice_end(ends: Sequence[int]) -> Column:
+    """The first of the sorted `ends` that a message's time doesn't exceed, by bisection."""
+    if len(ends) == 1:
+        return F.lit(ends[0]).cast("bigint")
+    earlier, later = ends[: len(ends) // 2], ends[len(ends) // 2 :]
+    return F.when(F.col("kafka_ts_ms") <= earlier[-1], _slice_end(earlier)).otherwise(_slice_end(later))
+
+
 class Replay(FileSource):
     """A stored log, or some `topics` of it, delivered in the order of `kafka_ts_ms` however its files are laid out.
 
-    A log that fits into one micro-batch is streamed in place. A larger one is cut into time slices, which are
-    copied to `inbox` one by one as the job asks for more. Messages with equal times stay together. Started
+    A log that fits into one micro-batch is streamed in place. A larger one is cut into time slices in one pass,
+    and they enter `inbox` one by one as the job asks for more. Messages with equal times stay together. Started
     again with the same inbox, a replay redelivers from the first slice that wasn't consumed, as a broker would.
     """
 
@@ -146,7 +175,7 @@ class Replay(FileSource):
         self.slices = slices or math.ceil(self._stored_bytes() / self.batch_bytes)
         self._in_place = self.slices <= 1 and not files.exists(spark, self.inbox)
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_log_order: bool = False) -> DataFrame:
         if self._in_place:
             return self._stream_of(self.path).where(self._subscribed)
         files.make_folder(self.spark, self.inbox)
@@ -157,12 +186,20 @@ class Replay(FileSource):
             yield
             return
         consumed, begun = self._last_end(_CONSUMED), self._last_end("*")
-        ends = sorted({consumed, begun, *(end for end in self._slice_ends() if end > begun)})
-        for after, end in pairwise(ends):
+        ends = sorted({begun, *(end for end in self._slice_ends() if end > begun)} - {consumed})
+        if not ends:
+            return
+        cut = f"{self.inbox}-cut-{uuid.uuid4().hex[:8]}"
+        rest = self._rows().where(F.col("kafka_ts_ms") > consumed)
+        rest.withColumn("until", _slice_end(ends)).write.partitionBy("until").parquet(cut)
+        files.make_folder(self.spark, self.inbox)
+        for end in ends:
             folder = f"{self.inbox}/until_{end}_{uuid.uuid4().hex[:8]}"
-            self._rows().where(f"kafka_ts_ms > {after} AND kafka_ts_ms <= {end}").write.parquet(folder)
+            files.make_folder(self.spark, f"{cut}/until={end}")
+            files.move_own_folder(self.spark, f"{cut}/until={end}", folder)
             yield
             files.mark(self.spark, folder, _CONSUMED)
+        files.remove_own_folder(self.spark, cut)
 
     def _rows(self) -> DataFrame:
         return super()._rows().where(self._subscribed)

@@ -64,9 +64,9 @@ class _Parts:
 class SnapshotTable(_Parts):
     """A table that is replaced whole."""
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's contents and return them as stored. They may be derived from the old ones."""
-        return self.spark.read.schema(rows.schema).parquet(self._add(0, self.next_batch(), rows))
+    def replace(self, rows: DataFrame, version: int = 0) -> DataFrame:
+        """Store `rows`, which may derive from the old ones, as at least this `version`; return them as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self._add(0, max(version, self.next_batch()), rows))
 
     def location(self) -> str | None:
         """The folder of the current version, or None before the first."""

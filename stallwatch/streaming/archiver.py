@@ -40,6 +40,9 @@ class Archiver(StreamJob):
             self.progress.offsets.start_with(reading)
             self._cutoffs = sized(all_cutoffs(reading).select(*schemas.LOG_PARTITION, "cutoff"))
 
+    def heartbeat(self) -> None:
+        self.progress.report_if_idle(self.log_extent())
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         extent = batch.tasks.submit(self.log_extent)
         if self._cutoffs is not None:
@@ -56,5 +59,5 @@ class Archiver(StreamJob):
         # Reconciliation trusts these offsets, so they are recorded only now that the files exist.
         done = tallies.withColumn("kafka_offset", F.explode("offset_range"))
         offsets = self.progress.commit(done, extent.result(), batch)
-        outcomes = tallies.selectExpr("events", "int(error IS NOT NULL) AS errors", "bigint(NULL) AS latency_ms")
+        outcomes = tallies.selectExpr("events", "int(error IS NOT NULL) AS errors")
         self.progress.report(outcomes, offsets, batch)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.operators.frames import totals
-from stallwatch.plans import engagement, marts, monitoring, staging
+from stallwatch.operators.frames import totals, union_all, without_copies
+from stallwatch.plans import engagement, marts, monitoring, reconciliation, staging
 from stallwatch.plans.changes import IS_LISTING_DELETE, decode
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable, KeyedTable
@@ -31,30 +31,29 @@ class Dashboard(StreamJob):
         return self.table.read()
 
 
-class _StreamingAggregate(Dashboard):
-    """Figures that Spark's own streaming aggregation keeps; it pre-aggregates each task's rows."""
-
-    output_mode = "update"
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Spark saves the aggregation's state only if the batch is computed, even when the table has it already.
-        batch.write(self.table, materialize(rows) if self.table.has_batch(batch.id) else rows)
-
-
-class SellerDeletes(_StreamingAggregate):
+class SellerDeletes(Dashboard):
     """Listing deletions per seller, from log messages."""
 
     schema = "seller_id bigint, deletes bigint"
     keys = ("seller_id",)
 
+    def __init__(self, source: Source, root: str):
+        super().__init__(source, root)
+        self._intake = Intake(self.spark, self.root)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deletes = decode(stream).where(IS_LISTING_DELETE).select(*schemas.POSITION, "seller_id")
-        return deletes.dropDuplicates(schemas.POSITION).groupBy("seller_id").agg(F.count("*").alias("deletes"))
+        return stream.where(F.col("topic") == schemas.LISTINGS_TOPIC)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        added = self._intake.take(rows, batch, ["seller_id", "1L AS deletes"], IS_LISTING_DELETE)
+        counts = union_all([added, self.table.read(batch.id, keys_of=added)])
+        batch.write(self.table, counts.groupBy("seller_id").agg(*totals("deletes")))
 
 
-class AlertsPerMinute(_StreamingAggregate):
-    """Alerts of each kind per minute, from stored risk events."""
+class AlertsPerMinute(Dashboard):
+    """Alerts of each kind per minute, from stored risk events, kept by Spark's own streaming aggregation."""
 
+    output_mode = "update"
     schema = """minute_start timestamp_ntz, duplicates bigint, price_anomalies bigint, seller_velocity bigint,
         shared_phone bigint"""
     keys = ("minute_start",)
@@ -62,6 +61,10 @@ class AlertsPerMinute(_StreamingAggregate):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return monitoring.alerts_per_minute(stream)
 
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        # Spark saves the aggregation's state only if the batch is computed, even when the table has it already.
+        batch.write(self.table, materialize(rows) if self.table.has_batch(batch.id) else rows)
+
 
 class Funnel(Dashboard):
     """Daily views, favorites and leads per category and location, from interactions with known `listings`."""
@@ -105,9 +108,37 @@ class DetectorReadings(Dashboard):
         self._sums = AppendTable(self.spark, f"{self.root}/sums", monitoring.READING_SUMS, ["window_ms"])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        batch.write(self.table, self._touched_readings(rows, batch))
+
+    def _touched_readings(self, rows: DataFrame, batch: Batch) -> DataFrame:
         changes = self._intake.take(rows, batch, ["error", "op", "price", "price_before", "source_ts_ms"])
-        sums = _accumulate(self._sums, monitoring.reading_sums(changes), batch)
-        batch.write(self.table, monitoring.detector_readings(sums))
+        return monitoring.detector_readings(_accumulate(self._sums, monitoring.reading_sums(changes), batch))
+
+
+class ServiceReadings(DetectorReadings):
+    """A reading of detector and archiver for every five seconds that the log spans, so that idle differs from dead.
+
+    Their lag is that of the latest of the `offset_snapshots` by the end of each window.
+    """
+
+    schema = """service string, window_start timestamp_ntz, events bigint, events_per_sec double, lag bigint,
+        latency_p50_ms double, latency_p95_ms double, errors bigint"""
+    keys = ("service", "window_start")
+
+    def __init__(self, source: Source, root: str, offset_snapshots: DataFrame):
+        super().__init__(source, root)
+        self._lags = reconciliation.consumer_lag(offset_snapshots)
+        self._all_topics = Intake(self.spark, f"{self.root}/all_topics")
+        self._counts = AppendTable(self.spark, f"{self.root}/counts", "window_ms bigint, events bigint", ["window_ms"])
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        detector = batch.tasks.submit(self._touched_readings, rows, batch)
+        messages = rows.selectExpr(*schemas.MESSAGE_ID, monitoring.WINDOW_MS, "nvl2(message_value, 1, 0) AS events")
+        messages = self._all_topics.unseen(without_copies(messages, schemas.MESSAGE_ID), batch)
+        added = self._counts.write(batch.id, messages.groupBy("window_ms").agg(*totals("events")))
+        archiver = added.unionByName(self._counts.read(batch.id, keys_of=added))
+        opened = monitoring.opened_windows(self._counts.read(before=batch.id), added)
+        batch.write(self.table, monitoring.service_readings(opened, detector.result(), archiver, self._lags))
 
 
 class TrustMetrics(Dashboard):

@@ -1,29 +1,38 @@
 """The detector: scores every listing change on the log and delivers the risk records."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stallwatch import schemas
+from stallwatch import files, schemas
 from stallwatch.functions import times
-from stallwatch.operators.frames import last_per_key, union_all
-from stallwatch.plans.changes import IS_SCORED
+from stallwatch.operators.frames import last_per_key, union_all, without_copies
+from stallwatch.operators.offsets import offset_words
+from stallwatch.plans.changes import IS_SCORED, archived_changes, decode
 from stallwatch.plans.risk_records import with_flags_and_score, with_message
 from stallwatch.plans.staging import SOURCE_POSITION
 from stallwatch.schemas import POSITION
+from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import Source
-from stallwatch.sources.tables import AppendTable, KeyedTable
+from stallwatch.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from stallwatch.streaming import signals
 from stallwatch.streaming.intake import DEAD_LETTERS, Intake
 from stallwatch.streaming.job import Batch, StreamJob
 from stallwatch.streaming.progress import Progress
-from stallwatch.workspace import materialize
+from stallwatch.tasks import Tasks
+from stallwatch.workspace import materialize, scratch_space
 
 RISK_RECORDS = """source_partition int, source_offset bigint, listing_id bigint, seller_id bigint, op string,
     event_ts timestamp_ntz, flags array<string>, risk_score double, status string, latency_ms bigint,
     kafka_ts_ms bigint, processed_at timestamp_ntz"""
 
+_RECOVERED = "_RECOVERED"
+# The batch under which recovered state is stored: the one before a stream's first.
+_HISTORY_BATCH = -1
+
 # Takes a batch id and rows with `topic`, `message_key` and `message_value`; may get a batch again after a stop.
 Publisher = Callable[[int, DataFrame], object]
 
@@ -51,6 +60,8 @@ class Detector(StreamJob):
     go to `publish_poison`, if given.
     """
 
+    in_log_order = True
+
     def __init__(
         self,
         source: Source,
@@ -74,6 +85,47 @@ class Detector(StreamJob):
             signals.SharedPhone(spark, f"{root}/state/phones"),
         ]
 
+    def recover(self, lake: Lake) -> Self:
+        """Give a new detector the state it would have after all archived changes, without scoring them.
+
+        It then skips the messages that the lake holds. The history is stored first, so that a recovery which was
+        stopped goes on with the same one; once it has finished, this does nothing.
+        """
+        if files.exists(self.spark, f"{self.root}/history/{_RECOVERED}"):
+            return self
+        if self._intake.seen.next_batch() > 0:
+            raise ValueError(f"the detector under {self.root} has already run; recover into a new folder")
+        stored = SnapshotTable(self.spark, f"{self.root}/history")
+        history = stored.read() if stored.location() else stored.replace(self._history(lake.read()))
+        with scratch_space(self.spark), Tasks(self.spark) as tasks:
+            batch = Batch(_HISTORY_BATCH, tasks)
+            batch.write(self._intake.seen, offset_words(history))
+            for signal in self._signals:
+                tasks.submit(signal.remember, history.where(signal.reads), batch)
+        files.mark(self.spark, stored.path, _RECOVERED)
+        return self
+
+    def _history(self, lake: DataFrame) -> DataFrame:
+        """The decoded seller and listing changes, and of interactions just the positions."""
+        rows = lake.where(F.col("topic").isin(schemas.SELLERS_TOPIC, schemas.LISTINGS_TOPIC))
+        changes = decode(archived_changes(without_copies(rows, schemas.MESSAGE_ID)))
+        changes = changes.withColumn("batch", F.lit(_HISTORY_BATCH).cast("bigint"))
+        interactions = lake.where(F.col("topic") == schemas.INTERACTIONS_TOPIC).select(*schemas.MESSAGE_ID)
+        return union_all([changes.select("topic", *schemas.ARRIVAL_ORDER, *self._signal_columns()), interactions])
+
+    def _signal_columns(self) -> list[str]:
+        own = (column for signal in self._signals for column in signal.columns)
+        return list(dict.fromkeys((*signals.COMMON_COLUMNS, *own)))
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        history = f"{self.root}/history"
+        if files.exists(self.spark, history) and not files.exists(self.spark, f"{history}/{_RECOVERED}"):
+            raise RuntimeError(f"the state under {self.root} is half built; finish its recovery first")
+        return super().start(interval)
+
+    def heartbeat(self) -> None:
+        self.tables.progress.report_if_idle(self.prepare(self.log_extent()))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("topic").isin(*schemas.CHANGE_TOPICS))
 
@@ -81,9 +133,8 @@ class Detector(StreamJob):
         if rows.isEmpty():
             return
         extent = batch.tasks.submit(self.log_extent)
-        columns = [column for signal in self._signals for column in signal.columns]
-        columns += ["source_ts_ms", "event_ts", "nvl2(error, message_value, NULL) AS message_value"]
-        changes = self._intake.take(rows, batch, [*signals.COMMON_COLUMNS, *columns])
+        columns = ["source_ts_ms", "event_ts", "nvl2(error, message_value, NULL) AS message_value"]
+        changes = self._intake.take(rows, batch, [*self._signal_columns(), *columns])
 
         poison = changes.where("error IS NOT NULL")
         batch.write(self.tables.dead_letters, poison)
@@ -102,7 +153,7 @@ class Detector(StreamJob):
         # Snapshots carry old commit times, which say nothing about the detector's speed.
         latencies = records.where("op != 'r'").select("latency_ms")
         offsets = self.tables.progress.commit(rows, self.prepare(extent.result()), batch)
-        self.tables.progress.report(union_all([counts, latencies]), offsets, batch)
+        self.tables.progress.report(counts, offsets, batch, latencies)
 
     def _score(self, changes: DataFrame, batch: Batch) -> DataFrame:
         def raised_by(signal: signals.Signal) -> DataFrame:

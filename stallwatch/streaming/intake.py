@@ -27,10 +27,14 @@ class Intake:
         # Decoding is the costly step, and a micro-batch is sized to the cluster, so every core gets one share.
         distinct = distinct_messages(messages, messages.sparkSession.sparkContext.defaultParallelism)
         changes = decode(distinct).where(condition).withColumn("batch", F.lit(batch.id).cast("bigint"))
-        changes = materialize(changes.selectExpr(*dict.fromkeys(("topic", *schemas.ARRIVAL_ORDER, *columns))))
-        words = offsets.offset_words(changes)
+        return self.unseen(changes.selectExpr(*dict.fromkeys(("topic", *schemas.ARRIVAL_ORDER, *columns))), batch)
+
+    def unseen(self, distinct: DataFrame, batch: Batch) -> DataFrame:
+        """Those of a batch's `distinct` messages, in whatever form, that no earlier batch had."""
+        distinct = materialize(distinct)
+        words = offsets.offset_words(distinct)
         batch.write(self.seen, words)
-        return offsets.without_offsets(changes, self.seen.read(batch.id, keys_of=words))
+        return offsets.without_offsets(distinct, self.seen.read(batch.id, keys_of=words))
 
 
 class PoisonFilter(StreamJob):

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stallwatch.plans.monitoring import READING_SECONDS
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable
 from stallwatch.tasks import Tasks
@@ -39,6 +40,8 @@ class StreamJob:
     """A job that reads `source` and keeps its checkpoint and all of its tables under `root`."""
 
     output_mode = "append"
+    # Whether the result depends on the order of messages across log partitions.
+    in_log_order = False
 
     def __init__(self, source: Source, root: str):
         self.spark, self.source, self.root = source.spark, source, root.rstrip("/")
@@ -56,7 +59,7 @@ class StreamJob:
         """Start or resume: with a batch every `interval` ("30 seconds"), or else until nothing is left to read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._query = (
-            self.prepare(self.source.stream())
+            self.prepare(self.source.stream(self.in_log_order))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._attempt)
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -65,6 +68,18 @@ class StreamJob:
         )
         return self._query
 
+    def heartbeat(self) -> None:
+        """Show that the job is alive, if it has a way to."""
+
+    def keep_running(self, interval: str, heartbeat_seconds: float = READING_SECONDS) -> None:
+        """Run a batch every `interval`, and a `heartbeat` meanwhile, until the stream is stopped or fails."""
+        query = self.start(interval)
+        try:
+            while not query.awaitTermination(heartbeat_seconds - time.time() % heartbeat_seconds + 0.001):
+                self.heartbeat()
+        finally:
+            query.stop()
+
     def drain(self) -> Self:
         """Process everything that the source holds now, then stop."""
         for _ in self.source.deliveries():

@@ -1,10 +1,11 @@
-"""A log consumer's own bookkeeping: how far it has come, and one health reading per micro-batch."""
+"""A log consumer's own bookkeeping: how far it has come, and health readings, also while it is idle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.functions import times
+from stallwatch.operators import quantiles
 from stallwatch.operators.frames import totals, union_all
 from stallwatch.sources.tables import AppendTable, KeyedTable
 from stallwatch.streaming.job import Batch
@@ -12,6 +13,9 @@ from stallwatch.streaming.job import Batch
 # `schemas.SERVICE_METRICS` with counts wide enough for any batch.
 READINGS = schemas.SERVICE_METRICS.replace(" int", " bigint")
 
+_LAG = "high_offset - greatest(committed_offset, low_offset) AS lag"
+_PERCENTILES = ("latency_p50_ms", "latency_p95_ms")
+
 
 class Progress:
     """The tables `offsets` (`schemas.OFFSET_SNAPSHOTS`, newest reading only) and `metrics` of one consumer."""
@@ -20,6 +24,12 @@ class Progress:
         self.service, self.group = service, group
         self.offsets = KeyedTable(spark, f"{root}/offsets", schemas.OFFSET_SNAPSHOTS, schemas.LOG_PARTITION)
         self.metrics = AppendTable(spark, f"{root}/metrics", READINGS)
+        self._idle_metrics = AppendTable(spark, f"{root}/idle_metrics", READINGS)
+        self._has_reported = False
+
+    def readings(self) -> DataFrame:
+        """The `metrics` of the batches, and the readings taken between them."""
+        return self.metrics.read().unionByName(self._idle_metrics.read())
 
     def commit(self, messages: DataFrame, extent: DataFrame, batch: Batch) -> DataFrame:
         """Record that a batch's `messages` are done, in a log that has the given `extent`; return the offsets."""
@@ -38,17 +48,32 @@ class Progress:
         )
         return self.offsets.write(batch.id, reading)
 
-    def report(self, outcomes: DataFrame, offsets: DataFrame, batch: Batch) -> None:
-        """Append the batch's reading, from rows of `events`, `errors` and `latency_ms` and the committed `offsets`."""
-        lags = offsets.selectExpr("high_offset - greatest(committed_offset, low_offset) AS lag")
-        reading = union_all([outcomes, lags]).agg(
-            *totals("events", "errors", "lag"),
-            F.percentile_approx("latency_ms", 0.5).alias("latency_p50_ms"),
-            F.percentile_approx("latency_ms", 0.95).alias("latency_p95_ms"),
-        )
-        context = {
-            "ts": times.literal(times.utc_now()),
-            "service": F.lit(self.service),
-            "events_per_sec": F.col("events") / batch.seconds(),
-        }
-        self.metrics.write(batch.id, reading.withColumns(context))
+    def report(self, counts: DataFrame, offsets: DataFrame, batch: Batch, latencies: DataFrame | None = None) -> None:
+        """Append the batch's reading, from rows of `events` and `errors`, the committed `offsets` and `latency_ms`."""
+        figures = [counts, offsets.selectExpr(_LAG, *(f"double(NULL) AS {name}" for name in _PERCENTILES))]
+        if latencies is not None:
+            figures.append(_exact_percentiles(latencies))
+        percentiles = (F.max(name).alias(name) for name in _PERCENTILES)
+        reading = union_all(figures).agg(*totals("events", "errors", "lag"), *percentiles)
+        reading = reading.withColumn("events_per_sec", F.col("events") / batch.seconds())
+        self.metrics.write(batch.id, self._dated(reading))
+        self._has_reported = True
+
+    def report_if_idle(self, extent: DataFrame) -> None:
+        """Append a reading of just the lag behind `extent`, unless a batch reported since the last call."""
+        has_reported, self._has_reported = self._has_reported, False
+        if not has_reported:
+            ends = (F.max(name).alias(name) for name in ("low_offset", "committed_offset", "high_offset"))
+            lags = union_all([self.offsets.read(), extent]).groupBy(*schemas.LOG_PARTITION).agg(*ends).selectExpr(_LAG)
+            nothing = dict.fromkeys(("events", "events_per_sec", "errors"), F.lit(0))
+            nothing |= dict.fromkeys(_PERCENTILES, F.lit(None))
+            self._idle_metrics.append(self._dated(lags.agg(*totals("lag")).withColumns(nothing)))
+
+    def _dated(self, reading: DataFrame) -> DataFrame:
+        return reading.withColumns({"ts": times.literal(times.utc_now()), "service": F.lit(self.service)})
+
+
+def _exact_percentiles(latencies: DataFrame) -> DataFrame:
+    histogram = latencies.groupBy(F.col("latency_ms").alias("value")).agg(F.count("*").alias("weight"))
+    ranked = quantiles.with_ranks(histogram.withColumn("reading", F.lit(0)), ["reading"])
+    return ranked.agg(quantiles.middle_sum() / 2, quantiles.exclusive_percentile(95)).toDF(*_PERCENTILES)

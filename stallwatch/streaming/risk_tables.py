@@ -26,6 +26,8 @@ class RiskLoader(StreamJob):
     The source must deliver in log order. Incomplete records are not inserted.
     """
 
+    in_log_order = True
+
     def __init__(self, source: Source, root: str, risk_events: DataFrame):
         super().__init__(source, root)
         self.table = AppendTable(self.spark, f"{self.root}/risk", STORED_RISK, SOURCE_POSITION)

@@ -39,6 +39,10 @@ class Signal:
         """The findings for a batch's new changes that meet `reads`; also starts writing the new state."""
         raise NotImplementedError
 
+    def remember(self, changes: DataFrame, batch: Batch) -> None:
+        """Start writing the state that `observe` would, when the findings aren't wanted."""
+        self.observe(changes, batch)
+
 
 class _Repeats(Signal):
     reads = IS_NEW_LISTING
@@ -47,14 +51,20 @@ class _Repeats(Signal):
     def __init__(self, spark: SparkSession, path: str):
         self.index = AppendTable(spark, path, self.likeness.index_schema)
 
-    def _nearest(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        sightings = materialize(self.likeness.sightings(changes))
+    def remember(self, changes: DataFrame, batch: Batch) -> None:
+        self._add_to_index(self.likeness.sightings(changes), batch)
+
+    def _add_to_index(self, sightings: DataFrame, batch: Batch) -> DataFrame:
         indexed = self.index.read(before=batch.id)
         if self.index.has_batches(before=batch.id):
             indexed = repeats.related(indexed, sightings, self.likeness)
         firsts = repeats.first_sightings(sightings, indexed)
         batch.write(self.index, repeats.index_additions(firsts, batch.id))
-        return self.likeness.nearest(sightings, firsts)
+        return firsts
+
+    def _nearest(self, changes: DataFrame, batch: Batch) -> DataFrame:
+        sightings = materialize(self.likeness.sightings(changes))
+        return self.likeness.nearest(sightings, self._add_to_index(sightings, batch))
 
 
 class RepeatedText(_Repeats):
@@ -189,6 +199,8 @@ class SharedPhone(Signal):
 class SignalMonitor(StreamJob):
     """Runs one signal on its own and keeps its `findings` in full, for tuning it or explaining its flags."""
 
+    in_log_order = True
+
     def __init__(self, source: Source, root: str, signal: Signal):
         super().__init__(source, root)
         self._intake, self._signal = Intake(self.spark, self.root), signal

@@ -2,29 +2,32 @@
 
 import json
 import shutil
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch import schemas
+from stallwatch import files, schemas
 from stallwatch.cli import TOKEN_VARIABLE, main
 from stallwatch.jobs import end_to_end, lake_upkeep
 from stallwatch.jobs.cycle import BatchCycle
 from stallwatch.jobs.growing_warehouse import GrowingWarehouse
 from stallwatch.jobs.live_reports import LiveReports
 from stallwatch.jobs.warehouse import PUBLISHED, Warehouse
-from stallwatch.plans import models, reconciliation, staging
+from stallwatch.plans import models, quality, reconciliation, staging
+from stallwatch.plans.refresh import Refresh
+from stallwatch.queries import sql
 from stallwatch.queries import warehouse as warehouse_queries
 from stallwatch.sources.benchmarks import write_benchmarks
-from stallwatch.sources.dataset import read_table, table_path
-from stallwatch.sources.lake import Lake
+from stallwatch.sources.dataset import read_export, read_table, table_path, working_lake
+from stallwatch.sources.lake import Lake, WorkingLake
 from stallwatch.sources.tables import SnapshotTable
 from stallwatch.streaming.archiver import archiver_progress
 from stallwatch.streaming.risk_log import RiskLog
-from tests.compare import assert_rows, assert_same, stated
-from tests.rows import START, change, listing, messages, write_rows
+from tests.compare import assert_rows, assert_same, connect, stated
+from tests.rows import START, change, listing, messages, write_dataset, write_rows
 
 
 @pytest.fixture
@@ -44,13 +47,15 @@ def run(command: str, **options) -> None:
     main([*command.split(), *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def test_reconciliation_tells_a_lost_file_from_a_copied_one(spark, tmp_path):
+def test_reconciliation_tells_pending_copied_and_lost_messages_apart(spark, tmp_path):
     root, state = tmp_path / "lake", tmp_path / "archiver"
     for first in (0, 3):
         created = messages([change("c", listing(first + number)) for number in range(3)], first=first)
         run("archive", landing=write_rows(tmp_path / "landing", created, schemas.MESSAGES), state=state, lake=root)
-    run(f"--output={tmp_path}/result cycle", lake=root, archiver_state=state, warehouse=tmp_path / "warehouse")
-    assert_rows(spark.read.parquet(f"{tmp_path}/result").drop("topic", "run_at"), [(6, 6, 0, 6, 0, 0, "OK")])
+    landing = write_rows(tmp_path / "landing", messages(["{}"] * 100, first=6), schemas.MESSAGES)
+    folders = {"landing": landing, "lake": root, "archiver_state": state, "warehouse": tmp_path / "warehouse"}
+    run(f"--output={tmp_path}/result cycle", **folders)
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").drop("topic", "run_at"), [(6, 6, 0, 6, 100, 0, "OK")])
 
     built = Warehouse(spark, str(tmp_path / "warehouse")).tables["stg_cdc_events"].read()
     cutoffs = reconciliation.current_cutoffs(archiver_progress(spark, str(state)).offsets.read())
@@ -63,6 +68,9 @@ def test_reconciliation_tells_a_lost_file_from_a_copied_one(spark, tmp_path):
     assert_rows(reconciled(), [(6, 6, 3, 6, 0, 0, "OK")])
     lost.unlink()
     assert_rows(reconciled(), [(6, 3, 3, 6, 0, 6, "MISMATCH")])
+    for _ in range(2):
+        run("repair", lake=root, archiver_state=state, messages=landing, still_missing=tmp_path / "missing")
+        assert_rows(reconciled(), [(6, 6, 3, 6, 0, 0, "OK")])
 
 
 def test_live_reports_answer_from_the_tables_of_the_running_jobs(spark, benchmark_file, tmp_path):
@@ -74,7 +82,8 @@ def test_live_reports_answer_from_the_tables_of_the_running_jobs(spark, benchmar
     folders = {name: str(tmp_path / name) for name in ("detector_state", "archiver_state", "warehouse")}
     run("detect", landing=landing, risk_log=landing, benchmarks=benchmark_file, state=folders["detector_state"])
     run("archive", landing=landing, lake=lake, state=folders["archiver_state"])
-    run("cycle --incremental", lake=lake, archiver_state=folders["archiver_state"], warehouse=folders["warehouse"])
+    cycled = {name: folders[name] for name in ("archiver_state", "warehouse")}
+    run("cycle --incremental", landing=landing, lake=lake, **cycled)
 
     flags = " ".join(f"--{name.replace('_', '-')}={folder}" for name, folder in folders.items())
     run(f"--output={tmp_path}/answer report {flags} listing_risk", listing_id=12)
@@ -125,6 +134,58 @@ def test_a_growing_warehouse_equals_a_rebuild_despite_late_rows_and_a_stop(spark
         assert_same(table, stated(name, awkward_dir))
 
 
+def test_a_few_new_messages_reach_every_model_even_one_that_failed_on_them(spark, sample_dir, tmp_path, monkeypatch):
+    warehouse, as_of = GrowingWarehouse(spark, str(tmp_path)), datetime(2025, 4, 1)
+    lake = read_table(spark, sample_dir, "raw_lake")
+    warehouse.build(lake.where("kafka_offset % 23 > 1"), as_of)
+    with monkeypatch.context() as patched:
+        patched.setattr(Refresh, "dim_seller", lambda *inputs: 1 / 0)
+        partial = warehouse.try_build(lake.where("kafka_offset % 23 > 0"), as_of)
+    assert models.MODELS.keys() - partial.keys() == {"dim_seller", "mart_seller_health"}
+    for name, table in warehouse.build(lake, as_of).items():
+        assert_same(table, stated(name, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def grown_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample's lake with the unseen messages of its later files."""
+    rows = "FROM raw_lake UNION ALL FROM lake_increment ANTI JOIN raw_lake USING (topic, kafka_partition, kafka_offset)"
+    return write_dataset(tmp_path_factory.mktemp("grown"), {"raw_lake": connect(sample_dir).sql(rows).fetchall()})
+
+
+def test_a_refresh_reports_the_difference_between_two_rebuilds(spark, sample_dir, grown_dir):
+    failures = Counter(test["model"] for test in stated("dq_report", grown_dir).to_pylist() if test["status"] == "fail")
+    expected = []
+    for name in models.MODELS:
+        later = sql.statement(name).replace("2025-04-01", "2025-04-05").replace("2025-03-25", "2025-03-29")
+        before = Counter(map(repr, stated(name, sample_dir).to_pylist()))
+        after = Counter(map(repr, connect(grown_dir).sql(later).to_arrow_table().to_pylist()))
+        counts = (rows.total() for rows in (before, after, after - before, before - after))
+        expected.append((name, *counts, failures[name]))
+    assert_rows(warehouse_queries.warehouse_refresh(spark, sample_dir), expected)
+    assert_same(spark.table("analytics.mart_seller_health"), stated("mart_seller_health", grown_dir))
+
+
+def test_a_failing_model_holds_back_only_those_that_depend_on_it(spark, sample_dir, grown_dir):
+    skipped = ("fact_risk_events", "mart_seller_health", "mart_listing_quality", "mart_trust_metrics")
+    outcomes = dict.fromkeys(models.MODELS, "built") | dict.fromkeys(skipped, "skipped") | {"stg_risk_events": "failed"}
+    expected = [
+        (name, outcome, rows, rows if name in PUBLISHED else None, outcome == "failed")
+        for name, outcome in outcomes.items()
+        for rows in [len(stated(name, grown_dir if outcome == "built" else sample_dir))]
+    ]
+    report = warehouse_queries.cycle_partial_publish(spark, sample_dir)
+    assert_rows(report.withColumn("error", F.col("error").isNotNull()), expected)
+
+
+def test_validation_names_the_offending_rows(spark, awkward_dir):
+    dangling = "SELECT interaction_id FROM listing_interactions ANTI JOIN listings USING (listing_id)"
+    expected = connect(awkward_dir).sql(dangling).fetchall()
+    found = quality.export_violations(read_export(spark, awkward_dir)).where("column_name = 'listing_id'")
+    assert expected
+    assert_rows(found.select("row_id"), expected)
+
+
 def test_publishing_again_leaves_only_the_new_version(spark, awkward_dir, sample_dir):
     warehouse_queries.warehouse_publish(spark, awkward_dir).collect()
     described = warehouse_queries.warehouse_publish(spark, sample_dir).collect()
@@ -145,30 +206,41 @@ def test_a_model_reads_only_its_topic_and_columns(lake):
     assert plan.toString().count("from_json") == 1
 
 
-def test_compaction_removes_copies_once_from_the_days_it_is_given(spark, lake):
-    messages_before = lake.read().distinct().collect()
-    run("compact", lake=lake.root)
-    assert_rows(lake.read(), messages_before)
-    lake.append(lake.read().where("topic = 'risk.events'"))
-    for first_day in (date(2025, 3, 25), date(2025, 3, 24)):
-        report = lake_upkeep.compact(lake, first_day).collect()
-        assert [(row.topic, row.dt) for row in report if row.copies_removed] == [("risk.events", first_day)]
-        assert_rows(lake.read().distinct(), messages_before)
-    assert_rows(lake.read(), messages_before)
+def test_any_reader_finds_each_message_once_after_a_stopped_compaction_and_an_append(spark, awkward_dir, monkeypatch):
+    rows, lake, remove = read_table(spark, awkward_dir, "raw_lake"), WorkingLake(spark), files.remove_own_files
+    changes, risk_records = (rows.where(f"topic {relation} 'risk.events'") for relation in ("!=", "="))
+    lake.append(changes)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(files, "remove_own_files", lambda *place: (remove(*place[:2], list(place[2])[::2]), 1 / 0))
+        lake_upkeep.compact(lake)
+    assert_rows(lake.read().distinct(), changes.distinct().collect())
+    lake_upkeep.compact(lake)
+    lake.append(risk_records.distinct())
+    assert_rows(spark.read.parquet(lake.root).select(*rows.columns), rows.distinct().collect())
+    assert lake_upkeep.compact(lake).where("copies_removed != 0").isEmpty()
 
 
-@pytest.mark.parametrize("mishap", ["a message is lost", "the archiver writes"])
-def test_compaction_leaves_the_lake_alone_if(lake, monkeypatch, mishap):
-    append, rows_before = Lake.append, lake.read().count()
+def test_compaction_keeps_the_old_files_if_a_message_is_lost(spark, awkward_dir, monkeypatch):
+    lake, append = working_lake(spark, awkward_dir), Lake.append
+    old_files = set(lake.read().inputFiles())
+    monkeypatch.setattr(Lake, "append", lambda target, rows: append(target, rows.where("kafka_offset % 50 != 0")))
+    with pytest.raises(lake_upkeep.LostMessages):
+        lake_upkeep.compact(lake)
+    assert old_files <= set(lake.read().inputFiles())
+
 
-    def troubled(generation, rows):
-        append(generation, rows.where("kafka_offset % 50 != 0") if mishap == "a message is lost" else rows)
-        append(lake, rows.limit(int(mishap == "the archiver writes")))
+def test_a_given_lake_is_compacted_into_a_copy_of_the_days_asked_for(spark, lake, tmp_path):
+    old_files, copy = lake.read().inputFiles(), Lake(spark, str(tmp_path / "copy"))
+    run("compact", lake=lake.root, into=copy.root, since=date(2025, 3, 25))
+    assert_rows(copy.read(), lake.read().where("dt >= '2025-03-25'").distinct().collect())
+    assert lake.read().inputFiles() == old_files
 
-    monkeypatch.setattr(Lake, "append", troubled)
+
+def test_a_compacted_copy_is_refused_if_the_archiver_wrote_meanwhile(spark, lake, tmp_path, monkeypatch):
+    append = Lake.append
+    monkeypatch.setattr(Lake, "append", lambda target, rows: (append(target, rows), append(lake, rows.limit(1))))
     with pytest.raises(lake_upkeep.LostMessages):
-        lake_upkeep.compact(lake)
-    assert lake.read().count() == rows_before + (mishap == "the archiver writes")
+        lake_upkeep.compact_into(lake, Lake(spark, str(tmp_path / "copy")))
 
 
 def test_logged_changes_win_over_a_bootstrapped_export(spark, awkward_dir, lake):

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from stallwatch.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from stallwatch.tasks import Tasks
 from tests.awkward import LOCATIONS
 from tests.compare import assert_rows
+from tests.rows import messages, write_rows
 
 
 def test_a_repeated_batch_keeps_its_first_rows(spark, tmp_path):
@@ -110,6 +112,18 @@ def test_a_kafka_source_takes_the_log_ends_from_the_last_progress_report(spark):
     assert_rows(source.extent(progress), [("t", 0, None, 5), ("t", 1, None, 9)])
 
 
+def test_a_replay_reads_its_log_as_often_for_many_slices_as_for_few(spark, tmp_path, monkeypatch):
+    stored = write_rows(tmp_path / "log", messages(["{}"] * 100)[::-1], schemas.MESSAGES)
+    reads, rows = [], log.Replay._rows
+    monkeypatch.setattr(log.Replay, "_rows", lambda replay: reads.append(replay.slices) or rows(replay))
+    for slices in (2, 10):
+        inbox = tmp_path / f"inbox{slices}"
+        for number, _ in enumerate(log.Replay(spark, stored, str(inbox), slices=slices).deliveries(), 1):
+            delivered = pq.read_table(inbox)["kafka_offset"].to_pylist()
+            assert sorted(delivered) == list(range(number * 100 // slices))
+    assert reads.count(10) == reads.count(2)
+
+
 def test_scratch_space_removes_only_what_was_materialized_within_it(spark):
     def is_stored(rows) -> bool:
         return all(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())

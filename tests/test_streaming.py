@@ -1,6 +1,9 @@
 """Streaming jobs under stops, restarts, redeliveries and late rows."""
 
 import json
+import statistics
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,14 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from stallwatch import schemas
 from stallwatch.jobs.cloud import CloudConsumer
-from stallwatch.queries import detection
-from stallwatch.sources.dataset import read_table, table_path
+from stallwatch.operators.frames import local_rows
+from stallwatch.operators.offsets import offset_words
+from stallwatch.plans import reconciliation
+from stallwatch.plans.changes import with_archive_form, with_arrival_hour
+from stallwatch.queries import detection, warehouse
+from stallwatch.sources.dataset import read_table, table_path, working_lake
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import FileSource, Replay
 from stallwatch.streaming import dashboards, signals
 from stallwatch.streaming.archiver import Archiver
 from stallwatch.streaming.detector import Detector
-from stallwatch.streaming.job import StreamJob
+from stallwatch.streaming.dimensions import ListingDimension
+from stallwatch.streaming.job import Batch, StreamJob
 from stallwatch.streaming.risk_tables import LatestRisk, RiskLoader
 from tests.compare import assert_rows, assert_same, connect, stated
 from tests.rows import START_MS, change, listing, messages, write_rows
@@ -168,3 +176,84 @@ def test_a_running_signal_ignores_redeliveries_and_scores_late_messages(spark, t
     finally:
         query.stop()
     assert_rows(monitor.findings.read().drop("kafka_partition"), [(1, 1, False), (3, 1, False), (0, 2, True)])
+
+
+def landed_detector(spark, folder) -> Detector:
+    """A detector without benchmarks that reads `landing` and keeps `state` under a folder."""
+    benchmarks = local_rows(spark, [], schemas.BENCHMARK_PRICES)
+    return Detector(FileSource(spark, f"{folder}/landing"), f"{folder}/state", benchmarks)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 2**27])
+def test_a_landed_backlog_is_read_in_log_order_whatever_the_batch_size(spark, configure, tmp_path, batch_bytes):
+    configure({"spark.stallwatch.batchBytesPerCore": batch_bytes})
+    created = [change("c", listing(number), ts_ms=START_MS - number**3) for number in range(8)]
+    accounts = [change("c", {"seller_id": seller, "phone": "1"}) for seller in (1, 1, 2)]
+    write_rows(tmp_path / "landing", messages(created), schemas.MESSAGES)
+    write_rows(tmp_path / "landing", messages(accounts, schemas.SELLERS_TOPIC), schemas.MESSAGES)
+    tables = landed_detector(spark, tmp_path).drain().tables
+    assert_rows(tables.risk.read().select("listing_id", "flags"), [(n, ["shared_phone"] * (n >= 2)) for n in range(8)])
+
+
+def test_a_batch_reports_its_exact_latency_percentiles(spark, tmp_path):
+    latencies, progress = [number**3 for number in range(12)], landed_detector(spark, tmp_path).tables.progress
+    measured = local_rows(spark, [(1, 0, value) for value in latencies], "events int, errors int, latency_ms bigint")
+    progress.report(measured.drop("latency_ms"), progress.offsets.read(), Batch(0, None), measured)
+    expected = statistics.median(latencies), statistics.quantiles(latencies, n=20)[18]
+    assert progress.readings().select("latency_p50_ms", "latency_p95_ms").first() == pytest.approx(expected)
+
+
+def test_an_idle_detector_keeps_reporting(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    detector, deadline = landed_detector(spark, tmp_path), time.monotonic() + 90
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(detector.keep_running, "1 second", heartbeat_seconds=0.5)
+        while detector.tables.progress.readings().count() < 2 and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.3)
+        for query in spark.streams.active:
+            query.stop()
+    running.result()
+    readings = detector.tables.progress.readings().drop("ts").collect()
+    assert len(readings) >= 2 and set(readings) == {("detector", 0, 0, 0, None, None, 0)}
+
+
+def test_a_recovered_detector_scores_like_one_that_never_lost_its_state(spark, sample_dir, tmp_path, monkeypatch):
+    log, lake = read_table(spark, sample_dir, "topic_messages"), Lake(spark, str(tmp_path / "lake"))
+    archived = log.where(log.kafka_ts_ms <= log.approxQuantile("kafka_ts_ms", [0.6], 0)[0])
+    lake.append(with_archive_form(with_arrival_hour(archived)).select(*lake.read().columns))
+    log.write.parquet(f"{tmp_path}/landing")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(signals.SharedPhone, "remember", lambda *arguments: 1 / 0)
+        landed_detector(spark, tmp_path).recover(lake)
+    with pytest.raises(RuntimeError, match="half built"):
+        landed_detector(spark, tmp_path).drain()
+    monkeypatch.setattr(lake, "read", lambda: 1 / 0)
+    recovered = landed_detector(spark, tmp_path).recover(lake).recover(lake).drain().tables.risk.read()
+
+    log.write.parquet(f"{tmp_path}/whole/landing")
+    whole = landed_detector(spark, tmp_path / "whole").drain().tables.risk.read().drop("latency_ms", "processed_at")
+    expected = whole.where(whole.kafka_ts_ms > archived.agg({"kafka_ts_ms": "max"}).first()[0]).collect()
+    assert any(row.flags for row in expected)
+    assert_rows(recovered.select(*whole.columns), expected)
+
+
+def test_the_listing_dimension_resumes_without_counting_a_change_twice(spark, awkward_dir, tmp_path):
+    def dimension() -> ListingDimension:
+        backlog = Replay(spark, table_path(awkward_dir, "topic_messages"), str(tmp_path / "inbox"), slices=2)
+        return ListingDimension(backlog, str(tmp_path / "state"), read_table(spark, awkward_dir, "raw_lake"))
+
+    stop_before_commit(dimension(), 0)
+    assert_rows(dimension().drain().read(), warehouse.dim_listing_incremental(spark, awkward_dir).collect())
+
+
+def test_catching_up_survives_a_stop_midway(spark, awkward_dir, tmp_path):
+    lake, snapshots = working_lake(spark, awkward_dir), read_table(spark, awkward_dir, "offset_snapshots")
+    earlier = offset_words(read_table(spark, awkward_dir, "raw_lake"))
+
+    def archiver() -> Archiver:
+        backlog = Replay(spark, table_path(awkward_dir, "topic_messages"), str(tmp_path / "inbox"), slices=2)
+        return Archiver(backlog, str(tmp_path / "state"), lake, snapshots)
+
+    stop_before_commit(archiver(), 0)
+    archiver().drain()
+    assert_same(reconciliation.lake_coverage(earlier, lake.read()), stated("lake_catch_up", awkward_dir))
