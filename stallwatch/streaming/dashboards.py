@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.operators.frames import totals, union_all, without_copies
 from stallwatch.plans import engagement, marts, monitoring, reconciliation, staging
-from stallwatch.plans.changes import IS_LISTING_DELETE, decode
+from stallwatch.plans.changes import IS_LISTING_DELETE
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable, KeyedTable
 from stallwatch.streaming.intake import Intake
