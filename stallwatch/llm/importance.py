@@ -34,7 +34,9 @@ from stallwatch.llm.words import (
 )
 from stallwatch.workspace import materialize
 
-_WORD_BUCKETS, _SHAPE_BUCKETS = 1 << 18, 1 << 15
+# Single words have buckets of their own, where the far more numerous word pairs can't drown a telling one.
+_UNIGRAM_BUCKETS, _BIGRAM_BUCKETS, _SHAPE_BUCKETS = 1 << 20, 1 << 18, 1 << 15
+_WORD_BUCKETS = _UNIGRAM_BUCKETS + _BIGRAM_BUCKETS
 _BUCKETS = _WORD_BUCKETS + _SHAPE_BUCKETS
 _SHAPE_CLASSES = {"Lu": "A", "Lt": "A", "Nd": "0"} | dict.fromkeys(("Ll", "Lm", "Lo", "Mn", "Mc"), "a")
 _PUNCTUATION = string.punctuation + "‘’“”«»…¿¡"
@@ -62,19 +64,20 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (row, bucket) of the texts' word 1- and 2-grams and shape 1- to 3-grams."""
     words = Words(texts)
-    bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION))
+    bare = string_hashes(pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION)))[words.ids]
 
     # A shape also says roughly how often the word has just been repeated.
     places = np.arange(len(words.ids))
     fresh = (np.diff(words.ids, prepend=-1) != 0) | (np.diff(words.rows, prepend=-1) != 0)
     stutter = np.frexp(places - np.maximum.accumulate(places * fresh))[1].astype(np.uint64)
     views = [
-        (string_hashes(bare)[words.ids], 2, 0, _WORD_BUCKETS),
-        (scramble(_shapes(words.vocabulary)[words.ids] + stutter), 3, _WORD_BUCKETS, _SHAPE_BUCKETS),
+        (bare, [1], 0, _UNIGRAM_BUCKETS),
+        (bare, [2], _UNIGRAM_BUCKETS, _BIGRAM_BUCKETS),
+        (scramble(_shapes(words.vocabulary)[words.ids] + stutter), [1, 2, 3], _WORD_BUCKETS, _SHAPE_BUCKETS),
     ]
     cells = []
-    for hashes, longest, first, count in views:
-        for length in range(1, longest + 1):
+    for hashes, lengths, first, count in views:
+        for length in lengths:
             grams, rows = ngrams(hashes, words.rows, length)
             cells.append((rows << 32) + first + (grams & (count - 1)).view(np.int64))
     cells = distinct(np.concatenate(cells))

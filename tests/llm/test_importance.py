@@ -47,6 +47,18 @@ def test_unlabelled_junk_goes_and_clean_text_of_any_length_stays(spark):
     assert not {2001, 2002} & set(wrong)
 
 
+def test_one_telling_word_is_not_drowned_by_the_word_pairs_of_a_large_corpus(spark):
+    random = Random(4)
+    vocabulary = prose(random, 5000).split()
+    # Made-up insults, one in every fourth text.
+    insults = [f"dolt{letter}" for letter in "abcdefghijklmnopqrst"]
+    endings = [random.choice(vocabulary if n % 4 else insults) for n in range(6000)]
+    docs = documents(spark, enumerate(" ".join([*random.choices(vocabulary, k=600), end]) for end in endings))
+    labels = local_rows(spark, [(n, n % 4 != 0) for n in range(5000)], LABELS)
+    verdicts = select_like_labelled(docs, labels).verdicts()
+    assert verdicts.where("doc_id >= 5000 AND kept = (doc_id % 4 = 0)").count() <= 50
+
+
 def test_odd_rows(spark):
     random = Random(3)
     rows = [(n, prose(random, 30) if n % 2 else prose(random, 30).upper().replace(" ", "$$ ")) for n in range(60)]
