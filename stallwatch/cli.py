@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from stallwatch.jobs.warehouse import ANALYTICS_SCHEMA, Warehouse
 from stallwatch.operators.frames import local_rows
 from stallwatch.plans.reconciliation import current_cutoffs
 from stallwatch.queries import calibration, detection, ingestion, investigation, operations, reports, warehouse
+from stallwatch.rules import Limits
 from stallwatch.session import build_session
 from stallwatch.sources.benchmarks import read_benchmarks
 from stallwatch.sources.dataset import read_export
@@ -67,7 +69,7 @@ def detect(spark: SparkSession, options: argparse.Namespace) -> None:
         ends = logged.selectExpr(*schemas.LOG_PARTITION, "kafka_offset + 1 AS high_offset")
         publish = RiskLog(spark, options.risk_log, f"{options.state}/risk_log_ends", ends).publish
     source, benchmarks = _log_source(spark, options, schemas.CHANGE_TOPICS), read_benchmarks(spark, options.benchmarks)
-    detector = Detector(source, options.state, benchmarks, publish, publish_poison=send)
+    detector = Detector(source, options.state, benchmarks, publish, publish_poison=send, limits=options.limits)
     _consume(detector.recover(Lake(spark, options.recover_from)) if options.recover_from else detector, options)
 
 
@@ -115,7 +117,8 @@ def bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a whole database export, replacing the scores of an earlier backfill."""
     export, benchmarks = read_export(spark, options.export), read_benchmarks(spark, options.benchmarks)
-    SnapshotTable(spark, options.table).replace(score_listings(export.listings, export.sellers, benchmarks))
+    scores = score_listings(export.listings, export.sellers, benchmarks, options.limits)
+    SnapshotTable(spark, options.table).replace(scores)
 
 
 def cloud(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -145,6 +148,7 @@ _HELP = {
     "detector-state": "the detector's state folder",
     "archiver-state": "the archiver's state folder",
     "benchmarks": "CSV of category, location and median_price",
+    "limits": 'limits and weights that differ from the defaults, such as {"churn_edits": 6}',
     "lake": "root folder of the lake",
     "into": "new root folder for the compacted lake",
     "still-missing": "folder of the table of offset ranges that stay lost",
@@ -158,6 +162,13 @@ _HELP = {
 }
 
 
+def _limits(text: str) -> Limits:
+    try:
+        return Limits(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_reports(parser: argparse.ArgumentParser) -> None:
     """One subcommand per live report, with the report's parameters as its options."""
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time that counts as now")
@@ -204,7 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     repairing.add_argument("--messages", metavar="PATH", help="stored log messages")
     repairing.add_argument("--recovered", metavar="PATH", help="lake files from a backup or a late delivery")
     command(bootstrap, "export", "exported-at", "lake")
-    command(backfill, "export", "benchmarks", "table")
+    for scoring in (detecting, command(backfill, "export", "benchmarks", "table")):
+        scoring.add_argument("--limits", type=_limits, default=Limits(), metavar="JSON", help=_HELP["limits"])
     _add_reports(command(report, "detector-state", "archiver-state", "warehouse"))
     command(query, "data").add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwatch import rules
+from stallwatch.rules import Limits
 
 # Above the error of one division, below the gap between a limit and any other ratio of two prices.
 _RATIO_NOISE = 1e-14
@@ -45,16 +46,16 @@ def risk_score(flags: Column, weights: Mapping[str, float] = rules.FLAG_WEIGHTS)
     return F.get(F.expr(f"array({scores})"), flag_pattern(flags))
 
 
-def risk_status(score: Column) -> Column:
+def risk_status(score: Column, limits: Limits = Limits()) -> Column:
     """OK, WATCH or REVIEW for a rounded score."""
-    return F.when(score >= rules.REVIEW_SCORE, "REVIEW").when(score >= rules.WATCH_SCORE, "WATCH").otherwise("OK")
+    return F.when(score >= limits.review_score, "REVIEW").when(score >= limits.watch_score, "WATCH").otherwise("OK")
 
 
-def price_flag(price: Column, usual_price: Column) -> Column:
+def price_flag(price: Column, usual_price: Column, limits: Limits = Limits()) -> Column:
     """The flag of a price far from the usual one; null right on a limit, or if the usual price is null or 0."""
     ratio = F.try_divide(price.cast("double"), usual_price.cast("double"))
     low, high = rules.PRICE_FLAGS
     return (
-        F.when(ratio < rules.LOW_PRICE_RATIO - _RATIO_NOISE, low)
-        .when(ratio > rules.HIGH_PRICE_RATIO + _RATIO_NOISE, high)
+        F.when(ratio < limits.low_price_ratio - _RATIO_NOISE, low)
+        .when(ratio > limits.high_price_ratio + _RATIO_NOISE, high)
     )

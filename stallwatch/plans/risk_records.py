@@ -10,6 +10,7 @@ from stallwatch.functions import json_values as js, times
 from stallwatch.functions.rounding import rounded_ratio
 from stallwatch.functions.scoring import in_flag_order, risk_score, risk_status
 from stallwatch.operators.frames import last_per_key, with_evaluated
+from stallwatch.rules import Limits
 
 _MEMBERS = {
     "listing_id": "bigint",
@@ -24,32 +25,35 @@ _MEMBERS = {
 }
 
 
-def with_score(flagged: DataFrame) -> DataFrame:
+def with_score(flagged: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add the `risk_score` and `status` that follow from `flags`."""
-    scored = flagged.withColumn("risk_score", risk_score(F.col("flags")))
-    return scored.withColumn("status", risk_status(F.col("risk_score")))
+    scored = flagged.withColumn("risk_score", risk_score(F.col("flags"), limits.weights))
+    return scored.withColumn("status", risk_status(F.col("risk_score"), limits))
 
 
-def with_flags_and_score(events: DataFrame, raised: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_flags_and_score(
+    events: DataFrame, raised: DataFrame, keys: Sequence[str], limits: Limits = Limits()
+) -> DataFrame:
     """Add `flags`, `risk_score` and `status` to events, from rows of their `keys` and a raised `flag`."""
     flags = raised.groupBy(*keys).agg(F.collect_set("flag").alias("flags"))
-    return with_score(events.join(flags, list(keys), "left").withColumn("flags", in_flag_order(F.col("flags"))))
+    flagged = events.join(flags, list(keys), "left").withColumn("flags", in_flag_order(F.col("flags")))
+    return with_score(flagged, limits)
 
 
-def rescore(risk_events: DataFrame) -> DataFrame:
+def rescore(risk_events: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Stored flags under today's weights, and whether that changes the event's status."""
-    rescored = with_score(risk_events.withColumnRenamed("status", "old_status"))
+    rescored = with_score(risk_events.withColumnRenamed("status", "old_status"), limits)
     return rescored.selectExpr(
         "risk_event_id", "listing_id", "risk_score", "status", "old_status", "status != old_status AS status_changed"
     )
 
 
-def status_precision(risk_events: DataFrame, verdicts: DataFrame) -> DataFrame:
+def status_precision(risk_events: DataFrame, verdicts: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Per stored and rescored status, the events and the share of their decided verdicts that were upheld.
 
     Where the two statuses differ, that share tells whether today's weights moved the right events.
     """
-    reviewed = rescore(risk_events).join(verdicts, "risk_event_id", "left")
+    reviewed = rescore(risk_events, limits).join(verdicts, "risk_event_id", "left")
     return reviewed.groupBy("old_status", "status").agg(
         F.count("*").alias("events"),
         F.count("upheld").alias("decided"),

@@ -1,5 +1,8 @@
 """The business rules of trust scoring: limits, weights and status bands."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 # Text: word triples, a 64-value signature in 16 bands, and the similarity from which a text is a repeat.
 SHINGLE_WORDS = 3
 SIGNATURE_SIZE = 64
@@ -46,3 +49,46 @@ SCORES_ROUNDED_DOWN = (0.5125, 0.5875, 0.6425, 0.7525, 0.7855)
 WATCH_SCORE = 0.3
 REVIEW_SCORE = 0.6
 STATUSES = ("OK", "WATCH", "REVIEW")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The rules that a job can be given in place of the defaults. Flags that `flag_weights` omits keep their weight."""
+
+    min_text_similarity: float = MIN_TEXT_SIMILARITY
+    max_photo_distance: int = MAX_PHOTO_DISTANCE
+    velocity_listings: int = VELOCITY_LISTINGS
+    velocity_window_seconds: int = VELOCITY_WINDOW_SECONDS
+    velocity_memory_seconds: int = VELOCITY_MEMORY_SECONDS
+    churn_edits: int = CHURN_EDITS
+    churn_window_seconds: int = CHURN_WINDOW_SECONDS
+    low_price_ratio: float = LOW_PRICE_RATIO
+    high_price_ratio: float = HIGH_PRICE_RATIO
+    price_history: int = PRICE_HISTORY
+    min_price_history: int = MIN_PRICE_HISTORY
+    flag_weights: Mapping[str, float] = field(default_factory=dict)
+    watch_score: float = WATCH_SCORE
+    review_score: float = REVIEW_SCORE
+
+    def __post_init__(self):
+        demands = {
+            "0 < min_text_similarity <= 1": 0 < self.min_text_similarity <= 1,
+            "0 < max_photo_distance < 16": 0 < self.max_photo_distance < 16,
+            "0 < velocity_window_seconds < velocity_memory_seconds": (
+                0 < self.velocity_window_seconds < self.velocity_memory_seconds
+            ),
+            "0 < churn_window_seconds": 0 < self.churn_window_seconds,
+            "low_price_ratio <= high_price_ratio": self.low_price_ratio <= self.high_price_ratio,
+            "0 < min_price_history <= price_history": 0 < self.min_price_history <= self.price_history,
+            "known flags with weights from 0 to 1": all(
+                flag in FLAGS and 0 <= weight <= 1 for flag, weight in self.flag_weights.items()
+            ),
+            "watch_score <= review_score": self.watch_score <= self.review_score,
+        }
+        if unmet := [demand for demand, met in demands.items() if not met]:
+            raise ValueError(f"limits need {'; '.join(unmet)}")
+
+    @property
+    def weights(self) -> dict[str, float]:
+        """The weight of every flag."""
+        return FLAG_WEIGHTS | dict(self.flag_weights)

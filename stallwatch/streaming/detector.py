@@ -14,6 +14,7 @@ from stallwatch.operators.offsets import offset_words
 from stallwatch.plans.changes import IS_SCORED, archived_changes, decode
 from stallwatch.plans.risk_records import with_flags_and_score, with_message
 from stallwatch.plans.staging import SOURCE_POSITION
+from stallwatch.rules import Limits
 from stallwatch.schemas import POSITION
 from stallwatch.sources.lake import Lake
 from stallwatch.sources.log import Source
@@ -44,20 +45,20 @@ class DetectorTables:
     recent listings.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, limits: Limits = Limits()):
         self.risk = AppendTable(spark, f"{root}/risk", RISK_RECORDS)
         self.latest_risk = KeyedTable(spark, f"{root}/latest_risk", RISK_RECORDS, ["listing_id"])
         self.dead_letters = AppendTable(spark, f"{root}/dead_letters", DEAD_LETTERS)
         self.outbox = AppendTable(spark, f"{root}/outbox", "topic string, message_key string, message_value string")
         self.progress = Progress(spark, root, "detector", schemas.DETECTOR_GROUP)
-        self.velocity = signals.SellerVelocity(spark, f"{root}/state/postings")
+        self.velocity = signals.SellerVelocity(spark, f"{root}/state/postings", limits)
 
 
 class Detector(StreamJob):
     """Keeps its `tables` current from the change topics.
 
     Risk records also go to `publish` as keyed JSON, by default into the table `outbox`; poison messages also
-    go to `publish_poison`, if given.
+    go to `publish_poison`, if given. Other `limits` apply from the next batch on, to the state as it was kept.
     """
 
     in_log_order = True
@@ -69,19 +70,20 @@ class Detector(StreamJob):
         benchmarks: DataFrame,
         publish: Publisher | None = None,
         publish_poison: Publisher | None = None,
+        limits: Limits = Limits(),
     ):
         super().__init__(source, root)
         spark, root = self.spark, self.root
-        self.tables = DetectorTables(spark, root)
+        self.limits, self.tables = limits, DetectorTables(spark, root, limits)
         self._publish, self._publish_poison = publish or self.tables.outbox.write, publish_poison
         self._intake = Intake(spark, root)
         self._signals = [
-            signals.RepeatedText(spark, f"{root}/state/texts"),
-            signals.RepeatedPhoto(spark, f"{root}/state/photos"),
+            signals.RepeatedText(spark, f"{root}/state/texts", limits),
+            signals.RepeatedPhoto(spark, f"{root}/state/photos", limits),
             self.tables.velocity,
-            signals.PriceChurn(spark, f"{root}/state/edit_windows"),
-            signals.BenchmarkPrice(benchmarks),
-            signals.RollingPrice(spark, f"{root}/state/prices"),
+            signals.PriceChurn(spark, f"{root}/state/edit_windows", limits),
+            signals.BenchmarkPrice(benchmarks, limits),
+            signals.RollingPrice(spark, f"{root}/state/prices", limits),
             signals.SharedPhone(spark, f"{root}/state/phones"),
         ]
 
@@ -164,7 +166,7 @@ class Detector(StreamJob):
         raised = union_all(flags.result() for flags in pending)
         now = times.utc_now()
         return (
-            with_flags_and_score(changes.where(IS_SCORED), raised, POSITION)
+            with_flags_and_score(changes.where(IS_SCORED), raised, POSITION, self.limits)
             .withColumnsRenamed(dict(zip(POSITION, SOURCE_POSITION)))
             .withColumn("processed_at", times.literal(now))
             .withColumn("latency_ms", F.try_subtract(F.lit(times.to_epoch_ms(now)), "source_ts_ms"))

@@ -7,10 +7,10 @@ task, and here one seller, phone, subcategory or photo may account for much of a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch import rules
 from stallwatch.functions import times
 from stallwatch.operators.frames import first_per_key, last_per_key, totals, union_all
 from stallwatch.plans.changes import IS_NEW_LISTING, IS_PRICE_EDIT, IS_SCORED, IS_SELLER_PROFILE
+from stallwatch.rules import Limits
 from stallwatch.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION
 from stallwatch.sources.log import Source
 from stallwatch.sources.tables import AppendTable, KeyedTable
@@ -46,10 +46,9 @@ class Signal:
 
 class _Repeats(Signal):
     reads = IS_NEW_LISTING
-    likeness: repeats.Likeness
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.index = AppendTable(spark, path, self.likeness.index_schema)
+    def __init__(self, spark: SparkSession, path: str, likeness: repeats.Likeness):
+        self.likeness, self.index = likeness, AppendTable(spark, path, likeness.index_schema)
 
     def remember(self, changes: DataFrame, batch: Batch) -> None:
         self._add_to_index(self.likeness.sightings(changes), batch)
@@ -73,7 +72,9 @@ class RepeatedText(_Repeats):
     columns = ("category", "title", "description")
     findings = f"{_EVENT}, is_near_duplicate boolean"
     flag = "if(is_near_duplicate, 'near_duplicate', NULL)"
-    likeness = repeats.TEXT
+
+    def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
+        super().__init__(spark, path, repeats.text_likeness(limits.min_text_similarity))
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         return self._nearest(changes, batch).withColumn("is_near_duplicate", F.col("min_distance").isNotNull())
@@ -85,7 +86,9 @@ class RepeatedPhoto(_Repeats):
     columns = ("image_phash",)
     findings = f"{_EVENT}, is_duplicate_image boolean, min_distance int"
     flag = "if(is_duplicate_image, 'duplicate_image', NULL)"
-    likeness = repeats.PHOTO
+
+    def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
+        super().__init__(spark, path, repeats.photo_likeness(limits.max_photo_distance))
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         without_photo = changes.where("image_phash IS NULL").select(*POSITION, "listing_id")
@@ -101,14 +104,16 @@ class SellerVelocity(Signal):
     findings = f"{_EVENT}, seller_id bigint, recent_listings bigint, is_velocity boolean"
     flag = "if(is_velocity, 'seller_velocity', NULL)"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
+        self.limits = limits
         posting = f"{ARRIVAL}, seller_id bigint, listing_id bigint, created bigint"
         self.postings = KeyedTable(spark, path, posting, ["seller_id"])
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         created = times.epoch_us(F.col("created_at")).alias("created")
         new = changes.select(*ARRIVAL_ORDER, "seller_id", "listing_id", created)
-        counted = materialize(velocity.on_arrival(new.unionByName(self.postings.read(batch.id, keys_of=new))))
+        known = new.unionByName(self.postings.read(batch.id, keys_of=new))
+        counted = materialize(velocity.on_arrival(known, self.limits))
         batch.write(self.postings, counted.where("remembered"))
         return counted.where(F.col("batch") == batch.id)
 
@@ -120,12 +125,13 @@ class PriceChurn(Signal):
     findings = f"{_EVENT}, window_start_ms bigint, edit_number bigint, is_churn boolean"
     flag = "if(is_churn, 'price_churn', NULL)"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
+        self.limits = limits
         self.open_windows = KeyedTable(spark, path, f"{ARRIVAL}, listing_id bigint, weight bigint", ["listing_id"])
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         new = changes.selectExpr(*ARRIVAL_ORDER, "listing_id", "1L AS weight")
-        numbered = churn.edit_windows(new.unionByName(self.open_windows.read(batch.id, keys_of=new)))
+        numbered = churn.edit_windows(new.unionByName(self.open_windows.read(batch.id, keys_of=new)), self.limits)
         numbered = materialize(numbered.where(F.col("batch") == batch.id))
         as_window = {"kafka_ts_ms": F.col("window_start_ms"), "weight": F.col("edit_number")}
         batch.write(self.open_windows, last_per_key(numbered, ["listing_id"], ARRIVAL_ORDER).withColumns(as_window))
@@ -140,11 +146,11 @@ class BenchmarkPrice(Signal):
     findings = f"{_EVENT}, location string, price double, median_price double, price_flag string"
     flag = "price_flag"
 
-    def __init__(self, benchmarks: DataFrame):
-        self.benchmarks = benchmarks
+    def __init__(self, benchmarks: DataFrame, limits: Limits = Limits()):
+        self.benchmarks, self.limits = benchmarks, limits
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        return prices.against_benchmark(changes, self.benchmarks)
+        return prices.against_benchmark(changes, self.benchmarks, self.limits)
 
 
 class RollingPrice(Signal):
@@ -155,15 +161,16 @@ class RollingPrice(Signal):
     findings = f"{_EVENT}, price double, history_size int, median_price double, price_flag string"
     flag = "price_flag"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
+        self.limits = limits
         price = f"{ARRIVAL}, category string, subcategory string, price double"
         self.recent = KeyedTable(spark, path, price, prices.PEER_GROUP)
 
     def observe(self, changes: DataFrame, batch: Batch) -> DataFrame:
         new = changes.select(*ARRIVAL_ORDER, *prices.PEER_GROUP, "price", "listing_id")
         known = union_all([new, self.recent.read(batch.id, keys_of=new)])
-        batch.write(self.recent, last_per_key(known, prices.PEER_GROUP, ARRIVAL_ORDER, rules.PRICE_HISTORY))
-        return prices.against_recent_prices(known, ARRIVAL_ORDER).where(F.col("batch") == batch.id)
+        batch.write(self.recent, last_per_key(known, prices.PEER_GROUP, ARRIVAL_ORDER, self.limits.price_history))
+        return prices.against_recent_prices(known, ARRIVAL_ORDER, self.limits).where(F.col("batch") == batch.id)
 
 
 class SharedPhone(Signal):

@@ -7,6 +7,7 @@ from stallwatch.functions import times
 from stallwatch.operators.frames import union_all
 from stallwatch.operators.joins import lookup
 from stallwatch.plans.risk_records import with_flags_and_score
+from stallwatch.rules import Limits
 from stallwatch.tasks import Tasks
 from stallwatch.trust import prices, velocity
 from stallwatch.trust.phones import sharing_sellers
@@ -15,28 +16,32 @@ from stallwatch.trust.texts import ListingTexts
 from stallwatch.workspace import materialize
 
 
-def score_listings(listings: DataFrame, sellers: DataFrame, benchmarks: DataFrame) -> DataFrame:
+def score_listings(
+    listings: DataFrame, sellers: DataFrame, benchmarks: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Each listing's flags, score and status, measured against the listings created before it.
 
     Text similarity is exact here. An export has no edits, so there is no price churn.
     """
 
     def repeated_text() -> DataFrame:
-        return ListingTexts(listings).links().selectExpr("later.listing_id", "'near_duplicate' AS flag")
+        links = ListingTexts(listings).links(limits.min_text_similarity)
+        return links.selectExpr("later.listing_id", "'near_duplicate' AS flag")
 
     def repeated_photo() -> DataFrame:
-        return photo_links(listings).selectExpr("later.listing_id", "'duplicate_image' AS flag")
+        links = photo_links(listings, limits.max_photo_distance)
+        return links.selectExpr("later.listing_id", "'duplicate_image' AS flag")
 
     def bursts() -> DataFrame:
-        in_burst = velocity.by_creation_time(listings).where("is_velocity")
+        in_burst = velocity.by_creation_time(listings, limits).where("is_velocity")
         return in_burst.selectExpr("listing_id", "'seller_velocity' AS flag")
 
     def odd_prices() -> DataFrame:
         created = times.epoch_us(F.col("created_at")).alias("created")
         timed = listings.select("listing_id", *prices.PEER_GROUP, "price", created)
         checks = [
-            prices.against_benchmark(listings, benchmarks),
-            prices.against_recent_prices(timed, ["created", "listing_id"]),
+            prices.against_benchmark(listings, benchmarks, limits),
+            prices.against_recent_prices(timed, ["created", "listing_id"], limits),
         ]
         return union_all(check.selectExpr("listing_id", "price_flag AS flag") for check in checks).dropna()
 
@@ -48,4 +53,4 @@ def score_listings(listings: DataFrame, sellers: DataFrame, benchmarks: DataFram
         signals = (repeated_text, repeated_photo, bursts, odd_prices, shared_phones)
         raised = [tasks.submit(lambda find: materialize(find()), signal) for signal in signals]
     flags = union_all(found.result() for found in raised)
-    return with_flags_and_score(listings.select("listing_id", "seller_id"), flags, ["listing_id"])
+    return with_flags_and_score(listings.select("listing_id", "seller_id"), flags, ["listing_id"], limits)

@@ -3,47 +3,46 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch import rules
 from stallwatch.functions import kernels
 from stallwatch.operators import graph
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.scans import scan_groups
 from stallwatch.operators.timeline import Timeline
+from stallwatch.rules import Limits
 from stallwatch.schemas import ARRIVAL_ORDER
 from stallwatch.workspace import materialize
 
-_WINDOW_MS = rules.CHURN_WINDOW_SECONDS * 1000
 _WINDOW = ("listing_id", "window_start_ms")
 
 
-def edit_windows(edits: DataFrame) -> DataFrame:
+def edit_windows(edits: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add each edit's `window_start_ms`, its `edit_number` in that window and `is_churn`.
 
-    A window opens at a listing's first edit, and again at the first edit an hour or more after that. `edits`
+    A window opens at a listing's first edit, and again at the first edit after it has run its length. `edits`
     has `listing_id`, `ARRIVAL_ORDER` and a `weight` of 1, and is read several times. They come from one
     batch; a window left open by earlier batches is one row at its start whose weight is its edits so far.
     """
-    timeline = Timeline(edits, ["listing_id"], ARRIVAL_ORDER)
-    openings = kernels.window_openings("kafka_ts_ms", _WINDOW_MS)
+    timeline, window_ms = Timeline(edits, ["listing_id"], ARRIVAL_ORDER), limits.churn_window_seconds * 1000
+    openings = kernels.window_openings("kafka_ts_ms", window_ms)
     in_window = Window.partitionBy(*_WINDOW).orderBy(*ARRIVAL_ORDER)
     numbered = scan_groups(
         edits.where(~timeline.is_hot()), ["listing_id"], ARRIVAL_ORDER, openings, "window_start_ms bigint"
     ).withColumn("edit_number", F.sum("weight").over(in_window))
     if timeline.block_count:
-        hot = materialize(_with_window_start(materialize(edits.where(timeline.is_hot())), timeline))
+        hot = materialize(_with_window_start(materialize(edits.where(timeline.is_hot())), timeline, window_ms))
         windows = Timeline(hot, _WINDOW, ARRIVAL_ORDER)
         numbered = numbered.unionByName(windows.running_sum(hot, edit_number=F.col("weight")))
-    return numbered.withColumn("is_churn", F.col("edit_number") >= rules.CHURN_EDITS)
+    return numbered.withColumn("is_churn", F.col("edit_number") >= limits.churn_edits)
 
 
-def _with_window_start(edits: DataFrame, timeline: Timeline) -> DataFrame:
+def _with_window_start(edits: DataFrame, timeline: Timeline, window_ms: int) -> DataFrame:
     """The windows of listings with too many edits for one task.
 
     Every edit time points to the first one a window's length later; the windows open along the path that these
     pointers take from the listing's first edit.
     """
     moments = materialize(edits.select("listing_id", "kafka_ts_ms").distinct()).selectExpr(
-        "*", f"stack(2, kafka_ts_ms + {_WINDOW_MS}, 0, kafka_ts_ms, 1) AS (at, is_edit)"
+        "*", f"stack(2, kafka_ts_ms + {window_ms}, 0, kafka_ts_ms, 1) AS (at, is_edit)"
     )
     node = F.struct("listing_id", "kafka_ts_ms")
     steps = (

@@ -18,20 +18,22 @@ from stallwatch.schemas import POSITION
 from stallwatch.trust.texts import LISTING_PLACE
 from stallwatch.workspace import materialize
 
-# What the detector takes for one photo: hashes that are close, and equal in a quarter.
-SAME_PHOTO = hamming.Closeness(photos.QUARTER_MASKS, rules.MAX_PHOTO_DISTANCE)
-
 _SELLERS_OWN = hamming.Closeness(hamming.WHOLE_SCOPE, rules.MAX_PHOTO_DISTANCE, ("seller_id",))
 
 
-def photo_links(listings: DataFrame) -> DataFrame:
+def same_photo(max_distance: int = rules.MAX_PHOTO_DISTANCE) -> hamming.Closeness:
+    """What the detector takes for one photo: hashes that are close, and equal in a quarter."""
+    return hamming.Closeness(photos.QUARTER_MASKS, max_distance)
+
+
+def photo_links(listings: DataFrame, max_distance: int = rules.MAX_PHOTO_DISTANCE) -> DataFrame:
     """Enough pairs (`earlier`, `later`) of listings with matching photos to connect all of them.
 
     Every listing whose photo matches an earlier one is `later` in some pair.
     """
     placed = listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS phash", f"{LISTING_PLACE} AS listing")
     hashes = materialize(placed.groupBy("phash").agg(F.min("listing").alias("id"), F.count("*").alias("copies")))
-    similar = hamming.connecting_pairs(hashes.selectExpr("id", "phash", "true AS probe"), SAME_PHOTO)
+    similar = hamming.connecting_pairs(hashes.selectExpr("id", "phash", "true AS probe"), same_photo(max_distance))
     copies = lookup(placed, hashes.where("copies > 1"), ["phash"]).where("listing != id")
     return similar.selectExpr("a.id AS earlier", "b.id AS later").union(copies.select("id", "listing"))
 
@@ -116,4 +118,4 @@ def _photos(listings: DataFrame) -> DataFrame:
 def _sightings(listings: DataFrame) -> Sightings:
     """Every listing asks just before it shows its own photo."""
     rows = _photos(listings).withColumn("shown", F.explode(F.lit([0, 1])))
-    return Sightings(rows, SAME_PHOTO, ["at", "owner", "shown"])
+    return Sightings(rows, same_photo(), ["at", "owner", "shown"])

@@ -10,27 +10,28 @@ from stallwatch.functions.scoring import price_flag
 from stallwatch.operators import quantiles
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.scans import trailing_median
+from stallwatch.rules import Limits
 
 IS_BENCHMARKED = f"category = '{rules.BENCHMARKED_CATEGORY}'"
 PEER_GROUP = ("category", "subcategory")
 AREA = ("category", "location")
 
 
-def _with_flag(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("price_flag", price_flag(F.col("price"), F.col("median_price")))
+def _with_flag(rows: DataFrame, limits: Limits) -> DataFrame:
+    return rows.withColumn("price_flag", price_flag(F.col("price"), F.col("median_price"), limits))
 
 
-def against_benchmark(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
+def against_benchmark(rows: DataFrame, benchmarks: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The benchmarked rows, with their area's `median_price` and their `price_flag`."""
     medians = benchmarks.where(IS_BENCHMARKED).selectExpr("location", "double(median_price) AS median_price")
-    return _with_flag(lookup(rows.where(IS_BENCHMARKED), medians, ["location"], "left"))
+    return _with_flag(lookup(rows.where(IS_BENCHMARKED), medians, ["location"], "left"), limits)
 
 
-def against_recent_prices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def against_recent_prices(rows: DataFrame, order: Sequence[str], limits: Limits = Limits()) -> DataFrame:
     """The other rows, with the `median_price` and `history_size` of their peers before them and `price_flag`."""
     prices = rows.where(f"NOT {IS_BENCHMARKED}").withColumn("price", F.col("price").cast("double"))
-    medians = trailing_median(prices, PEER_GROUP, order, "price", rules.PRICE_HISTORY, rules.MIN_PRICE_HISTORY)
-    return _with_flag(medians.withColumnRenamed("median", "median_price"))
+    medians = trailing_median(prices, PEER_GROUP, order, "price", limits.price_history, limits.min_price_history)
+    return _with_flag(medians.withColumnRenamed("median", "median_price"), limits)
 
 
 def area_medians(listings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ listing. So the index holds at most two rows per fingerprint, and a stock photo
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from stallwatch.operators import crowds, hamming
 from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs
 from stallwatch.operators.frames import first_per_key, union_all
 from stallwatch.operators.joins import lookup, sifted
-from stallwatch.trust.photos import SAME_PHOTO
+from stallwatch.trust.photos import same_photo
 from stallwatch.trust.texts import with_signature
 from stallwatch.workspace import materialize
 
 _SEEN = f"struct({', '.join(schemas.ARRIVAL_ORDER)}, listing_id) AS seen"
 _IS_EXACT_REPEAT = "second <= seen"
-_PHOTO_KEYS = photos.narrowed_quarters(rules.MAX_PHOTO_DISTANCE)
+_TEXT_BUCKETS = "transform(fingerprint.bands, (key, band) -> xxhash64(fingerprint.category, band, key))"
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,9 @@ def _text_sightings(listings: DataFrame) -> DataFrame:
     return with_signature(listings).select(F.struct("category", bands, bits).alias("fingerprint"), F.expr(_SEEN))
 
 
-def _nearest_text(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
+def _nearest_text(min_similarity: float, sightings: DataFrame, firsts: DataFrame) -> DataFrame:
     def alike(a: Column, b: Column) -> Column:
-        return text.compact_agreement(a["bits"], b["bits"]) >= rules.MIN_TEXT_SIMILARITY
+        return text.compact_agreement(a["bits"], b["bits"]) >= min_similarity
 
     def confirm(candidates: DataFrame) -> DataFrame:
         pairs = candidates.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b")
@@ -63,7 +64,7 @@ def _nearest_text(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
         return is_earlier(leader, member) & (leader["id"]["listing_id"] != member["id"]["listing_id"])
 
     entries = firsts.selectExpr(
-        f"explode({TEXT.buckets}) AS bucket", "struct(id, second, fingerprint.bits) AS item", "probe"
+        f"explode({_TEXT_BUCKETS}) AS bucket", "struct(id, second, fingerprint.bits) AS item", "probe"
     )
     return _nearest_among(similar_pairs(entries, Matcher(alike, confirm), is_witness), 1, sightings, firsts)
 
@@ -72,9 +73,9 @@ def _photo_sightings(listings: DataFrame) -> DataFrame:
     return listings.where("image_phash IS NOT NULL").selectExpr("image_phash AS fingerprint", _SEEN)
 
 
-def _nearest_photo(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
-    pairs, crowd = hamming.pairs_and_crowd(firsts.withColumnRenamed("fingerprint", "phash"), SAME_PHOTO)
-    nearest = _nearest_among(pairs, SAME_PHOTO.max_distance, sightings, firsts)
+def _nearest_photo(closeness: hamming.Closeness, sightings: DataFrame, firsts: DataFrame) -> DataFrame:
+    pairs, crowd = hamming.pairs_and_crowd(firsts.withColumnRenamed("fingerprint", "phash"), closeness)
+    nearest = _nearest_among(pairs, closeness.max_distance, sightings, firsts)
     if crowd is None:
         return nearest
     members = materialize(lookup(firsts, crowd.toDF("fingerprint"), ["fingerprint"], "semi"))
@@ -83,24 +84,30 @@ def _nearest_photo(sightings: DataFrame, firsts: DataFrame) -> DataFrame:
     rows = union_all([asking.withColumn("shown", F.lit(0)), shown.withColumn("shown", F.lit(1))]).selectExpr(
         "seen.*", "fingerprint AS phash", "seen.listing_id AS owner", "seen.kafka_ts_ms AS at", "shown"
     )
-    in_crowd = crowds.earlier_matches(rows, [*schemas.ARRIVAL_ORDER, "shown"], SAME_PHOTO)
+    in_crowd = crowds.earlier_matches(rows, [*schemas.ARRIVAL_ORDER, "shown"], closeness)
     found = union_all([nearest, in_crowd]).groupBy(*schemas.POSITION, "listing_id")
     return found.agg(F.min("min_distance").alias("min_distance"))
 
 
-TEXT = Likeness(
-    fingerprint_type="struct<category string, bands array<bigint>, bits array<bigint>>",
-    sightings=_text_sightings,
-    buckets="transform(fingerprint.bands, (key, band) -> xxhash64(fingerprint.category, band, key))",
-    nearest=_nearest_text,
-)
+def text_likeness(min_similarity: float = rules.MIN_TEXT_SIMILARITY) -> Likeness:
+    """Texts of one category that share a band, and whose signatures estimate at least this similarity."""
+    return Likeness(
+        fingerprint_type="struct<category string, bands array<bigint>, bits array<bigint>>",
+        sightings=_text_sightings,
+        buckets=_TEXT_BUCKETS,
+        nearest=partial(_nearest_text, min_similarity),
+    )
+
 
-PHOTO = Likeness(
-    fingerprint_type="bigint",
-    sightings=_photo_sightings,
-    buckets=f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in _PHOTO_KEYS)})",
-    nearest=_nearest_photo,
-)
+def photo_likeness(max_distance: int = rules.MAX_PHOTO_DISTANCE) -> Likeness:
+    """Photo hashes that are equal in a quarter and differ in at most so many bits."""
+    keys = (f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in photos.narrowed_quarters(max_distance))
+    return Likeness(
+        fingerprint_type="bigint",
+        sightings=_photo_sightings,
+        buckets=f"array({', '.join(keys)})",
+        nearest=partial(_nearest_photo, same_photo(max_distance)),
+    )
 
 
 def related(index: DataFrame, sightings: DataFrame, likeness: Likeness) -> DataFrame:

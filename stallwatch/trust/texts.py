@@ -65,12 +65,12 @@ class ListingTexts:
         distinct = earliest.selectExpr("listing AS id", "listing.listing_id AS key", "scope", "tokens")
         self._distinct = materialize(distinct)
 
-    def links(self) -> DataFrame:
+    def links(self, min_similarity: float = rules.MIN_TEXT_SIMILARITY) -> DataFrame:
         """Enough pairs (`earlier`, `later`) of repeating listings to connect all that repeat each other.
 
         Every listing that repeats an earlier one is `later` in some pair, yet n copies give only n - 1 pairs.
         """
-        similar = similar_sets(self._distinct, rules.MIN_TEXT_SIMILARITY, is_earlier)
+        similar = similar_sets(self._distinct, min_similarity, is_earlier)
         copies = self._copies.where("listing != id").selectExpr("id AS earlier", "listing AS later")
         return similar.selectExpr("a.id AS earlier", "b.id AS later").unionByName(copies)
 

@@ -4,57 +4,64 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch import rules
 from stallwatch.functions import kernels, times
 from stallwatch.operators.frames import last_per_key, union_all
 from stallwatch.operators.scans import scan_groups
 from stallwatch.operators.timeline import BLOCK, COLD, Timeline
+from stallwatch.rules import Limits
 from stallwatch.schemas import ARRIVAL_ORDER, POSITION
 from stallwatch.workspace import materialize
 
-_WINDOW = rules.VELOCITY_WINDOW_SECONDS * times.MICROS_PER_SECOND
-_MEMORY = rules.VELOCITY_MEMORY_SECONDS * times.MICROS_PER_SECOND
-_IS_VELOCITY = f"recent_listings >= {rules.VELOCITY_LISTINGS}"
 
+def _spans(limits: Limits) -> tuple[int, int]:
+    """The window and the memory in microseconds."""
+    second = times.MICROS_PER_SECOND
+    return limits.velocity_window_seconds * second, limits.velocity_memory_seconds * second
 
-def by_creation_time(listings: DataFrame) -> DataFrame:
+
+def _is_velocity(limits: Limits) -> str:
+    return f"recent_listings >= {limits.velocity_listings} AS is_velocity"
+
+
+def by_creation_time(listings: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Each listing's `recent_listings` and `is_velocity`, when all listings are known at once.
 
     Each listing enters and leaves a running count, which stays linear where a sliding frame would add up a
     whole burst again for each of its rows.
     """
+    window, _ = _spans(limits)
     steps = listings.withColumn("created", times.epoch_us(F.col("created_at"))).selectExpr(
         "listing_id",
         "seller_id",
-        f"stack(3, created, 0, 1, created, 1, 0, created + {_WINDOW + 1}, 0, -1) AS (at, reads, change)",
+        f"stack(3, created, 0, 1, created, 1, 0, created + {window + 1}, 0, -1) AS (at, reads, change)",
     )
     timeline = Timeline(steps, ["seller_id"], ["at", "reads", "listing_id"])
     counted = timeline.running_sum(steps, recent_listings=F.col("change")).where("reads = 1")
-    return counted.selectExpr("listing_id", "seller_id", "recent_listings", f"{_IS_VELOCITY} AS is_velocity")
+    return counted.selectExpr("listing_id", "seller_id", "recent_listings", _is_velocity(limits))
 
 
-def on_arrival(postings: DataFrame) -> DataFrame:
+def on_arrival(postings: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add `recent_listings` and `is_velocity` as known when each posting arrives, and whether it is `remembered`.
 
     `postings` has `seller_id`, `listing_id`, `created` (microseconds) and `ARRIVAL_ORDER`, and is read
     several times. A seller's posting is remembered until the same listing comes again, or until one arrives
-    that was created an hour or more after it. Passing the remembered postings in again continues a stream.
+    that was created the memory's length or more after it. Passing the remembered ones in again continues a stream.
     """
     timeline = Timeline(postings, ["seller_id"], ARRIVAL_ORDER)
     blocks = timeline.with_blocks(postings)
     if timeline.block_count:
-        counted = _across_blocks(materialize(blocks), timeline.block_count)
+        counted = _across_blocks(materialize(blocks), timeline.block_count, *_spans(limits))
     else:
-        counted = _within_blocks(blocks)
-    return counted.selectExpr(*postings.columns, "recent_listings", f"{_IS_VELOCITY} AS is_velocity", "remembered")
+        counted = _within_blocks(blocks, *_spans(limits))
+    return counted.selectExpr(*postings.columns, "recent_listings", _is_velocity(limits), "remembered")
 
 
-def _within_blocks(blocks: DataFrame) -> DataFrame:
-    scan = kernels.remembered_counts("listing_id", "created", _WINDOW, _MEMORY)
+def _within_blocks(blocks: DataFrame, window: int, memory: int) -> DataFrame:
+    scan = kernels.remembered_counts("listing_id", "created", window, memory)
     return scan_groups(blocks, ["seller_id", BLOCK], ARRIVAL_ORDER, scan, "recent_listings bigint, remembered boolean")
 
 
-def _across_blocks(blocks: DataFrame, block_count: int) -> DataFrame:
+def _across_blocks(blocks: DataFrame, block_count: int, window: int, memory: int) -> DataFrame:
     """Count within each block of a hot seller, then add the postings still remembered from earlier blocks.
 
     A posting whose listing comes again in a later block is handed to that block, which forgets it at the right
@@ -69,20 +76,20 @@ def _across_blocks(blocks: DataFrame, block_count: int) -> DataFrame:
             }
         )
     )
-    survivors = materialize(_survivors(hot, block_count))
+    survivors = materialize(_survivors(hot, block_count, memory))
     handed_on = survivors.where("replaced_in <= coalesce(forgotten_in, replaced_in)")
     guests = handed_on.withColumn(BLOCK, F.col("replaced_in")).selectExpr(*blocks.columns, "true AS is_guest")
-    own = _within_blocks(union_all([blocks, guests])).where("is_guest IS NULL")
+    own = _within_blocks(union_all([blocks, guests]), window, memory).where("is_guest IS NULL")
     lasting = survivors.where("replaced_in IS NULL AND forgotten_in IS NULL").selectExpr(*POSITION, "true AS lasts")
     return (
-        own.join(_inherited_counts(hot, survivors, block_count), list(POSITION), "left")
+        own.join(_inherited_counts(hot, survivors, block_count, window, memory), list(POSITION), "left")
         .join(lasting, list(POSITION), "left")
         .withColumn("recent_listings", F.expr("recent_listings + zeroifnull(inherited)"))
         .withColumn("remembered", F.expr(f"if({BLOCK} = {COLD}, remembered, lasts IS NOT NULL)"))
     )
 
 
-def _survivors(hot: DataFrame, block_count: int) -> DataFrame:
+def _survivors(hot: DataFrame, block_count: int, memory: int) -> DataFrame:
     """The postings that outlast their own block, with the later blocks that replace and forget them, if any."""
     peaks, owners = np.full(block_count + 1, np.iinfo(np.int64).min), np.zeros(block_count + 1, np.int64)
     # One row per block, and a timeline has a bounded number of blocks.
@@ -92,12 +99,12 @@ def _survivors(hot: DataFrame, block_count: int) -> DataFrame:
     return (
         last_per_key(hot, [BLOCK, "listing_id"], ARRIVAL_ORDER)
         .withColumn("replaced_in", F.lead(BLOCK).over(Window.partitionBy("seller_id", "listing_id").orderBy(BLOCK)))
-        .where(f"newest_to_come < created + {_MEMORY}")
-        .withColumn("forgotten_in", first_reaching(BLOCK, F.col("created") + _MEMORY))
+        .where(f"newest_to_come < created + {memory}")
+        .withColumn("forgotten_in", first_reaching(BLOCK, F.col("created") + memory))
     )
 
 
-def _inherited_counts(hot: DataFrame, survivors: DataFrame, block_count: int) -> DataFrame:
+def _inherited_counts(hot: DataFrame, survivors: DataFrame, block_count: int, window: int, memory: int) -> DataFrame:
     """Per posting, the survivors of earlier blocks that lie in its window and are not yet forgotten.
 
     A survivor counts +1 for the blocks after its own and -1 for those after its last. Block e is before block
@@ -111,7 +118,7 @@ def _inherited_counts(hot: DataFrame, survivors: DataFrame, block_count: int) ->
         "0 AS reads",
         f"stack(2, {BLOCK}, 1, least(forgotten_in, replaced_in - 1), -1) AS (block, change)",
     )
-    too_old = f"least(created, greatest(created - {_WINDOW + 1}, newest_so_far - {_MEMORY}))"
+    too_old = f"least(created, greatest(created - {window + 1}, newest_so_far - {memory}))"
     readings = hot.selectExpr(
         "seller_id",
         *POSITION,

@@ -190,7 +190,7 @@ def test_variants_of_one_photo_are_connected_by_few_links(spark):
 def test_a_large_photo_index_is_not_shuffled_to_find_a_few_matches(spark):
     index = spark.range(1_000_000).selectExpr("xxhash64(id) AS fingerprint", "id AS seen")
     new = spark.range(10).selectExpr(f"xxhash64(id) ^ {0b11 << 16 | 0b11 << 32 | 0b11 << 48}L AS fingerprint")
-    related = repeats.related(index, new, repeats.PHOTO)
+    related = repeats.related(index, new, repeats.photo_likeness())
     found = {row.seen for row in related.collect()}
     assert found >= set(range(10)) and len(found) < 100
     step = related._jdf.queryExecution().executedPlan().initialPlan()
