@@ -191,16 +191,22 @@ class SharedPhone(Signal):
         events = changes.where(IS_SCORED).select(*ARRIVAL_ORDER, "listing_id", "seller_id")
         profiles = changes.where(IS_SELLER_PROFILE).select(*ARRIVAL_ORDER, "seller_id", "phone")
         batch.write(self.current_phones, last_per_key(profiles, ["seller_id"], ARRIVAL_ORDER))
+        new_accounts = batch.tasks.submit(self._add_accounts, profiles, batch)
         known_profiles = profiles.unionByName(self.current_phones.read(batch.id, keys_of=events))
+        known_counts = self.account_counts.read(batch.id, keys_of=known_profiles)
 
+        additions = union_all([new_accounts.result(), known_counts])
+        counts = additions.groupBy("phone").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), *totals("added"))
+        batch.write(self.account_counts, counts.select("last.*", "phone", "added").where(F.col("batch") == batch.id))
+        return phones.with_phone_accounts(events, known_profiles, additions)
+
+    def _add_accounts(self, profiles: DataFrame, batch: Batch) -> DataFrame:
+        """The profiles in which a seller uses a phone for the first time; also starts storing them."""
         first_uses = first_per_key(profiles, self.accounts.keys, ARRIVAL_ORDER)
         new_accounts = first_uses.join(self.accounts.read(batch.id, keys_of=profiles), self.accounts.keys, "anti")
         new_accounts = materialize(new_accounts.withColumn("added", F.lit(1)))
-        additions = union_all([new_accounts, self.account_counts.read(batch.id, keys_of=known_profiles)])
-        counts = additions.groupBy("phone").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), *totals("added"))
         batch.write(self.accounts, new_accounts)
-        batch.write(self.account_counts, counts.select("last.*", "phone", "added").where(F.col("batch") == batch.id))
-        return phones.with_phone_accounts(events, known_profiles, additions)
+        return new_accounts
 
 
 class SignalMonitor(StreamJob):
