@@ -28,7 +28,7 @@ from stallwatch.sources.benchmarks import read_benchmarks
 from stallwatch.sources.dataset import read_export
 from stallwatch.sources.lake import Lake, read_folders
 from stallwatch.sources.log import FileSource, KafkaSource, Replay, Source, send_to_kafka
-from stallwatch.sources.tables import SnapshotTable
+from stallwatch.sources.tables import SnapshotTable, superseded_folders
 from stallwatch.streaming.archiver import Archiver, archiver_progress
 from stallwatch.streaming.detector import Detector
 from stallwatch.streaming.job import StreamJob
@@ -108,6 +108,12 @@ def repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return lake_upkeep.repair(Lake(spark, options.lake), cutoffs, *sources, SnapshotTable(spark, options.still_missing))
 
 
+def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of table versions that later ones have replaced, for their owner to remove."""
+    for folder in superseded_folders(spark, options.root.rstrip("/")):
+        print(folder)
+
+
 def bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a database export into the lake as snapshot rows."""
     exported_at = datetime.fromisoformat(options.exported_at)
@@ -153,6 +159,7 @@ _HELP = {
     "into": "new root folder for the compacted lake",
     "still-missing": "folder of the table of offset ranges that stay lost",
     "warehouse": "root folder of the warehouse",
+    "root": "a job's state folder, a warehouse or one table",
     "export": "folder with sellers.parquet, listings.parquet and listing_interactions.parquet",
     "exported-at": "UTC time of the export, such as 2025-03-01T00:00",
     "table": "folder of the table of scores",
@@ -214,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     repairing = command(repair, "lake", "archiver-state", "still-missing")
     repairing.add_argument("--messages", metavar="PATH", help="stored log messages")
     repairing.add_argument("--recovered", metavar="PATH", help="lake files from a backup or a late delivery")
+    command(superseded, "root")
     command(bootstrap, "export", "exported-at", "lake")
     for scoring in (detecting, command(backfill, "export", "benchmarks", "table")):
         scoring.add_argument("--limits", type=_limits, default=Limits(), metavar="JSON", help=_HELP["limits"])

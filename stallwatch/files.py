@@ -46,6 +46,12 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     system.create(resolved).close()
 
 
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders directly under `parent`, in order."""
+    system, resolved = _resolve(spark, parent)
+    return sorted(status.getPath().getName() for status in system.listStatus(resolved) if status.isDirectory())
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a marker file."""
     system, pattern = _resolve(spark, f"{escape_glob(parent)}/*/{marker}")

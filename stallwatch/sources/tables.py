@@ -5,7 +5,7 @@ complete. Nothing is changed in place, so readers see a write whole or not at al
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,29 @@ class _Part(NamedTuple):
     path: str
 
 
+def _complete_parts(spark: SparkSession, path: str) -> list[_Part]:
+    names = files.marked_folders(spark, path, _COMPLETE)
+    return [_Part(*map(int, name.split("_")[1:3]), f"{path}/{name}") for name in names if name.startswith("batches_")]
+
+
+def _live_among(parts: list[_Part]) -> list[_Part]:
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.last > live[-1].last:
+            live.append(part)
+    return live
+
+
+def superseded_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folders that the tables at or under `root` no longer read. An unfinished write is never among them."""
+    if parts := _complete_parts(spark, root):
+        live = set(_live_among(parts))
+        yield from (part.path for part in parts if part not in live)
+    else:
+        for name in files.subfolders(spark, root):
+            yield from superseded_folders(spark, f"{root}/{name}")
+
+
 class _Parts:
     """A table's complete folders. A folder supersedes those whose batches it covers."""
 
@@ -35,13 +58,7 @@ class _Parts:
         self._written: set[str] = set()
 
     def _live(self) -> list[_Part]:
-        names = files.marked_folders(self.spark, self.path, _COMPLETE)
-        parts = [_Part(*map(int, name.split("_")[1:3]), f"{self.path}/{name}") for name in names]
-        live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-            if not live or part.last > live[-1].last:
-                live.append(part)
-        return live
+        return _live_among(_complete_parts(self.spark, self.path))
 
     def next_batch(self) -> int:
         """The number that follows the last batch or version written."""

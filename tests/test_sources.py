@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallwatch import schemas, workspace
+from stallwatch.cli import main
 from stallwatch.operators.frames import local_rows
 from stallwatch.sources import catalog, log
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
@@ -55,6 +56,21 @@ def test_parts_are_merged_even_if_batches_are_skipped(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_only_replaced_versions_are_listed_as_superseded_and_none_is_removed(spark, tmp_path, capsys):
+    snapshot, appended = SnapshotTable(spark, f"{tmp_path}/mart"), AppendTable(spark, f"{tmp_path}/state/ids", "id int")
+    for batch in (3, 16, 17, 32):
+        appended.write(batch, spark.range(batch, batch + 1))
+    for size in (1, 2):
+        snapshot.replace(spark.range(size))
+    (tmp_path / "mart/batches_0_2_unfinished").mkdir()
+
+    main(["superseded", f"--root={tmp_path}/"])
+    listed = capsys.readouterr().out.splitlines()
+    replaced = ["mart/batches_0_0", "state/ids/batches_16_16", "state/ids/batches_17_17"]
+    assert [folder.rpartition("_")[0] for folder in listed] == [f"{tmp_path}/{name}" for name in replaced]
+    assert all(Path(folder).exists() for folder in listed)
+
+
 def test_files_that_a_killed_writer_left_behind_never_join_a_later_append(spark, tmp_path):
     def append(number: int, folder: Path) -> None:
         append_by_hour(local_rows(spark, [(number, 5)], "id int, hour int"), str(folder), ["hour"], [], "parquet")
