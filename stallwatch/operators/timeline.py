@@ -9,6 +9,8 @@ Results never depend on where the cuts fall.
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -137,13 +139,17 @@ class Timeline:
 
         block = [*self.keys, BLOCK]
         carried = {name: f"_carried_{name}" for name in values}
-        across_blocks = window(self.keys, [BLOCK], _ALL_ROWS if frame == _ALL_ROWS else _BEFORE_ROW)
+        across_blocks = window(self.keys, [BLOCK], _ALL_ROWS if frame == _ALL_ROWS else _THROUGH_ROW)
+        # In an as-of join only one side of a union has values, and this filter spares a scan of the other.
+        has_value = reduce(or_, (value.isNotNull() for value in values.values()))
         summaries = (
-            self.with_blocks(rows.where(self.is_hot()))
+            self.with_blocks(rows.where(self.is_hot() & has_value))
             .groupBy(*block)
             .agg(*(summarize(value).alias(carried[name]) for name, value in values.items()))
             .withColumns({column: fold(F.col(column)).over(across_blocks) for column in carried.values()})
         )
+        if frame != _ALL_ROWS:
+            summaries = self._handed_on(summaries, direction)
         in_block = window(block, self.order, frame)
         scanned = self.with_blocks(rows).withColumns({name: fold(v).over(in_block) for name, v in values.items()})
         # One summary per block, and the sample's size limit bounds the blocks.
@@ -152,3 +158,13 @@ class Timeline:
             .withColumns({name: combine(F.col(name), F.col(column)) for name, column in carried.items()})
             .drop(BLOCK, *carried.values())
         )
+
+    def _handed_on(self, summaries: DataFrame, direction: Callable[[str], Column]) -> DataFrame:
+        """Give each summary to the key's further blocks, up to and including the next that has one of its own."""
+        numbered = list(enumerate(self._cuts, 1))
+        ends = {cut[0]: number for number, cut in (numbered if direction is F.asc else reversed(numbered))}
+        end_of_key = F.from_json(F.lit(json.dumps([ends[cut[0]] for cut in self._cuts])), "array<int>")
+        following = F.lead(BLOCK).over(Window.partitionBy(*self.keys).orderBy(direction(BLOCK)))
+        reaching = summaries.withColumn("_until", F.coalesce(following, F.element_at(end_of_key, F.col(BLOCK))))
+        further = F.array_remove(F.sequence(BLOCK, "_until"), F.col(BLOCK))
+        return reaching.withColumn(BLOCK, F.explode(further)).drop("_until")
