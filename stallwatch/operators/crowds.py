@@ -5,10 +5,12 @@ close ones that other owners have shown (`shown` 1) before it.
 
 The asking rows of each bucket are cut into blocks. A block meets the rows shown during it one by one, but all
 earlier ones only as a summary of at most two rows per hash. Block and summary are compared in tiles of bounded
-size, and only each asking row's totals leave a tile.
+size, and only each asking row's totals leave a tile. A row that needs only its latest match first looks among the
+rows shown just before it, where nearly every member of a crowd finds one.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from stallwatch.session import setting, shuffle_partitions
 from stallwatch.workspace import materialize
 
 _FOUND = "matches bigint, min_distance int, last_at bigint, last_owner bigint, last_distance int"
+_MATCHES = ("matches", "min_distance", "last")
 
 
 def earlier_matches(sightings: DataFrame, order: Sequence[str], closeness: Closeness) -> DataFrame:
@@ -31,10 +34,51 @@ def earlier_matches(sightings: DataFrame, order: Sequence[str], closeness: Close
     That is their `min_distance`, the `last` of them as a struct of `at`, `owner` and `nearness` (the negated
     distance), and their number `matches`, which is exact if no owner asks after showing.
     """
-    spark, bucket = sightings.sparkSession, [*closeness.scope, "mask_number", "bits"]
-    size, block = setting(spark, "tileRows"), [*bucket, "block"]
+    return _among_all(_masked(sightings, closeness), order, closeness).select(*sightings.columns, *_MATCHES)
+
+
+def latest_matches(sightings: DataFrame, order: Sequence[str], closeness: Closeness) -> DataFrame:
+    """The asking rows that have matches, each a few times, with a match as `last`. The greatest is the latest of all.
+
+    The shown rows of each bucket are cut into blocks, and an asking row meets the newest two before it. Only if those
+    don't settle it does it meet all earlier hashes.
+    """
+    size, bucket = setting(sightings.sparkSession, "tileRows"), _bucket(closeness)
+    masked = _masked(sightings, closeness)
+    numbered = materialize(
+        Timeline(masked, bucket, order)
+        .running_sum(masked, turn=F.col("shown"))
+        .where("turn > 0")
+        .withColumns({"block": F.expr(f"(turn - 1) div {size}"), "weight": F.col("shown").cast("bigint")})
+    )
+    asking, shown = numbered.where("shown = 0"), numbered.where("shown = 1")
+    visits = asking.withColumn("block", F.expr("explode(sequence(greatest(block - 1, 0), block))"))
+    # A match may be found in several buckets here, so that it settles the row in each of them.
+    recent = materialize(_in_tiles(visits, shown, masked.columns, order, replace(closeness, masks=())))
+
+    # A match that ties with its block's first row may have a nearer twin in the block before.
+    openings = shown.where(f"(turn - 1) % {size} = 0").selectExpr(*bucket, "block", "struct(at, owner) AS opening")
+    settled = lookup(recent, openings, [*bucket, "block"]).where("struct(last.at, last.owner) > opening")
+    row = [*bucket, *order]
+    unsettled = materialize(lookup(asking.where("block > 1"), settled.select(*row), row, "anti"))
+    found = [recent]
+    if not unsettled.isEmpty():
+        needed = lookup(shown, broadcast_if_small(unsettled.select(*bucket).distinct()), bucket, "semi")
+        found.append(_among_all(union_all([unsettled, needed]).select(*masked.columns), order, closeness))
+    return union_all(found).select(*sightings.columns, "last")
+
+
+def _bucket(closeness: Closeness) -> list[str]:
+    return [*closeness.scope, "mask_number", "bits"]
+
+
+def _masked(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     masked = materialize(sightings).select("*", F.posexplode(closeness.mask_array()).alias("mask_number", "mask"))
-    masked = masked.withColumn("bits", F.expr("phash & mask")).drop("mask")
+    return masked.withColumn("bits", F.expr("phash & mask")).drop("mask")
+
+
+def _among_all(masked: DataFrame, order: Sequence[str], closeness: Closeness) -> DataFrame:
+    size, bucket = setting(masked.sparkSession, "tileRows"), _bucket(closeness)
     # Asking rows are numbered from 0, and a shown row gets the number of the first that comes after it.
     numbered = materialize(
         Timeline(masked, bucket, order)
@@ -46,16 +90,24 @@ def earlier_matches(sightings: DataFrame, order: Sequence[str], closeness: Close
     last_turns = asking.groupBy(*bucket).agg(F.max("turn").alias("last_turn"), F.max("block").alias("last_block"))
     shown = materialize(lookup(numbered.where("shown = 1"), last_turns, bucket).where("turn <= last_turn"))
     met = union_all([shown.withColumn("weight", F.lit(1)), _summaries(shown, bucket)])
+    return _in_tiles(met, asking.withColumn("weight", F.lit(0)), masked.columns, order, closeness)
+
 
-    slices = broadcast_if_small(met.groupBy(*block).agg(F.ceil(F.count("*") / size).alias("slices")))
-    columns = lookup(met, slices, block).withColumn("slice", F.pmod(F.xxhash64("phash", *order), "slices"))
-    rows = lookup(asking, slices, block).selectExpr("*", "0 AS weight", "explode(sequence(0, slices - 1)) AS slice")
+def _in_tiles(
+    many: DataFrame, few: DataFrame, columns: list[str], order: Sequence[str], closeness: Closeness
+) -> DataFrame:
+    """Compare the `few` rows on one side of each block with each slice of the `many` on the other."""
+    spark, block = many.sparkSession, [*_bucket(closeness), "block"]
+    size = setting(spark, "tileRows")
+    slices = broadcast_if_small(many.groupBy(*block).agg(F.ceil(F.count("*") / size).alias("slices")))
+    sliced = lookup(many, slices, block).withColumn("slice", F.pmod(F.xxhash64("phash", *order), "slices"))
+    repeated = lookup(few, slices, block).withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     tile = [*block, "slice"]
-    tiles = union_all([rows, columns]).select(*dict.fromkeys([*sightings.columns, *tile, "turn", "weight"]))
+    tiles = union_all([repeated, sliced]).select(*columns, "block", "slice", "turn", "weight")
     compare = kernels.tile_matches(closeness.masks, closeness.max_distance)
     found = scan_groups(tiles, tile, ["shown", "at", "owner"], compare, _FOUND, shuffle_partitions(spark))
     last = "struct(last_at AS at, last_owner AS owner, -last_distance AS nearness) AS last"
-    return found.where("min_distance IS NOT NULL").selectExpr(*sightings.columns, "matches", "min_distance", last)
+    return found.where("min_distance IS NOT NULL").selectExpr(*columns, "block", "matches", "min_distance", last)
 
 
 def _summaries(shown: DataFrame, bucket: list[str]) -> DataFrame:

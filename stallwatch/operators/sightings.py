@@ -5,9 +5,9 @@ an ordered scan answers for all their sightings at once. Hashes with very many c
 rooms, and meet each other in `operators.crowds` instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallwatch.operators import crowds, hamming
@@ -40,9 +40,9 @@ class Sightings:
         )
         items = hashes.drop("is_shared").selectExpr("*", "phash AS id", "shown_rows > 0 AS probe")
         pairs, crowd = _set_crowd_apart(*hamming.pairs_and_crowd(items, closeness), keys)
-        self._columns, self._in_crowd = rows.columns, []
+        self._columns, self._order, self._closeness, self._crowd = rows.columns, [*order, *identity], closeness, None
         if crowd is not None:
-            self._in_crowd = [crowds.earlier_matches(lookup(rows, crowd, keys, "semi"), [*order, *identity], closeness)]
+            self._crowd = lookup(rows, crowd, keys, "semi")
             hashes = lookup(hashes, crowd, keys, "anti")
         self._rooms = materialize(lookup(rows, _routes(hashes.where("is_shared"), pairs, keys), [*keys, "shown"]))
         self._timeline = Timeline(self._rooms, [*closeness.scope, *_ROOM], [*order, "nearness", *identity])
@@ -50,7 +50,7 @@ class Sightings:
     def match_counts(self) -> DataFrame:
         """The asking rows that have `matches`, with their number. No owner may ask after showing."""
         in_rooms = self._timeline.running_sum(self._rooms, matches=F.col("shown")).where("shown = 0 AND matches > 0")
-        return union_all([in_rooms, *self._in_crowd]).groupBy(*self._columns).agg(F.sum("matches").alias("matches"))
+        return self._by_row(in_rooms, crowds.earlier_matches).agg(F.sum("matches").alias("matches"))
 
     def last_matches(self) -> DataFrame:
         """The asking rows that another owner matches, with the `last` such match: `at`, `owner` and `nearness`.
@@ -67,7 +67,11 @@ class Sightings:
             .where("shown = 0 AND last IS NOT NULL")
             .withColumn("last", F.col("last").withField("nearness", F.expr("last.nearness + nearness")))
         )
-        return union_all([in_rooms, *self._in_crowd]).groupBy(*self._columns).agg(F.max("last").alias("last"))
+        return self._by_row(in_rooms, crowds.latest_matches).agg(F.max("last").alias("last"))
+
+    def _by_row(self, in_rooms: DataFrame, search_crowd: Callable[..., DataFrame]) -> GroupedData:
+        in_crowd = [] if self._crowd is None else [search_crowd(self._crowd, self._order, self._closeness)]
+        return union_all([in_rooms, *in_crowd]).groupBy(*self._columns)
 
 
 def _set_crowd_apart(pairs: DataFrame, crowd: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
