@@ -11,12 +11,13 @@ knows how. What stays crowded is compared in tiles of bounded size, and where th
 pair, a crowd of near copies is linked to its leader instead. No item and no candidate is ever dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions import kernels
 from stallwatch.operators.frames import union_all
 from stallwatch.operators.joins import broadcast_if_small, lookup, sized
 from stallwatch.session import setting
@@ -27,20 +28,30 @@ ItemTest = Callable[[Column, Column], Column]
 _ENTRY = ("bucket", "item", "probe")
 
 
+@dataclass(frozen=True)
+class Proof:
+    """The exact test, which `holds` for two similar items once `attach` has given each entry's item its `evidence`."""
+
+    attach: Callable[[DataFrame], DataFrame]
+    holds: ItemTest
+
+
 @dataclass(frozen=True)
 class Matcher:
     """What makes two items similar.
 
     `plausible` is a cheap test that all similar items pass. `confirm` turns the candidates that pass it, items `a`
-    and `b` with repeats, into one row per similar pair with structs `a` and `b` that hold at least `id`. `refine`
+    and `b` with repeats, into the similar pairs, with structs `a` and `b` that hold at least `id`. `refine`
     turns entries into those of smaller buckets, of which similar items still share one, with the old bucket as
-    `parent`. `meet_here` is a further cheap test that similar items pass in at least one shared bucket.
+    `parent`. `meet_here` is a further cheap test that similar items pass in at least one shared bucket. A `proof`
+    settles the candidates of a tile on the spot.
     """
 
     plausible: ItemTest
     confirm: Callable[[DataFrame], DataFrame]
     refine: Callable[[DataFrame], DataFrame] | None = None
     meet_here: ItemTest | None = None
+    proof: Proof | None = None
 
     def screen(self, a: Column, b: Column) -> Column:
         """Whether two items of one bucket are a candidate."""
@@ -63,7 +74,8 @@ def similar_pairs(entries: DataFrame, matcher: Matcher, stands_in: ItemTest | No
     if crowded is None:
         candidates = [_in_buckets(calm, matcher.screen)]
     elif stands_in:
-        candidates = _around_leaders(calm, _crowd_by_crowd(crowded, matcher, stands_in), matcher.screen)
+        proof = matcher.proof if stands_in is is_earlier else None
+        candidates = _around_leaders(calm, _crowd_by_crowd(crowded, matcher, stands_in), matcher.screen, proof)
     else:
         candidates = [_in_buckets(calm, matcher.screen), _in_tiles(crowded.where("probe"), crowded, matcher.screen)]
     return matcher.confirm(union_all(candidates))
@@ -75,6 +87,16 @@ def uncrowded_pairs(entries: DataFrame, matcher: Matcher) -> tuple[DataFrame, Da
     return matcher.confirm(_in_buckets(calm, matcher.screen)), crowded
 
 
+def spanning(pairs: DataFrame, node: Sequence[str] = ("id",)) -> DataFrame:
+    """Of each task's similar pairs, enough to connect the same items and to show which have an earlier partner.
+
+    The fields `node` tell items apart.
+    """
+    nodes = {f"_{side}": F.xxhash64(*(f"{side}.{field}" for field in node)) for side in "ab"}
+    links = pairs.withColumns(nodes)
+    return links.mapInArrow(kernels.spanning_links(*nodes), links.schema).drop(*nodes)
+
+
 def _compared(probes: DataFrame, others: DataFrame, keys: list[str], screen: ItemTest) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     left = probes.select(*keys, F.col("item").alias("x"))
@@ -169,7 +191,7 @@ def _with_leaders(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) ->
         paired = materialize(paired.withColumns(ids))
         candidates = paired.select("a", "b").where(matcher.plausible(F.col("a"), F.col("b")))
         confirmed = matcher.confirm(candidates).withColumns(ids).select(*ids, F.lit(True).alias("similar"))
-        return lookup(paired, confirmed, list(ids), "left").select(*_ENTRY, "chosen", "similar")
+        return lookup(paired, confirmed.distinct(), list(ids), "left").select(*_ENTRY, "chosen", "similar")
 
     pivots = crowded.groupBy("bucket").agg(F.min_by(item, F.xxhash64("item.id")).alias("chosen"))
     leaders = checked_against(pivots).groupBy("bucket").agg(
@@ -197,9 +219,9 @@ def _crowd_by_crowd(crowded: DataFrame, matcher: Matcher, stands_in: ItemTest) -
         crowded = rounds[-1].where("led_again").withColumn("bucket", F.xxhash64("bucket")).select(*_ENTRY)
 
 
-def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest) -> list[DataFrame]:
+def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest, proof: Proof | None) -> list[DataFrame]:
     """Each follower with its leader, and the other candidates without the pairs of two of a leader's followers."""
-    followers, rest = crowded.where("follows"), crowded.where("NOT follows")
+    followers = crowded.where("follows")
     leaders = followers.groupBy("item.id").agg(F.min(F.xxhash64("chosen.id")).alias("leader"))
     led = lookup(calm.withColumn("id", F.col("item.id")), broadcast_if_small(leaders), ["id"], "left")
     led = led.withColumn("item", F.col("item").withField("leader", F.col("leader")))
@@ -207,6 +229,20 @@ def _around_leaders(calm: DataFrame, crowded: DataFrame, screen: ItemTest) -> li
     return [
         unlinked.withColumns({side: F.col(side).dropFields("leader") for side in "ab"}),
         followers.selectExpr("chosen AS a", "item AS b"),
-        _in_tiles(rest.where("probe"), crowded.where("NOT led_again"), screen),
-        _in_tiles(followers.where("probe"), rest, screen),
+        _beyond_leaders(crowded, screen) if proof is None else _proven_links(crowded, screen, proof),
     ]
+
+
+def _beyond_leaders(crowded: DataFrame, screen: ItemTest) -> DataFrame:
+    """The candidates with an item that follows no leader."""
+    rest = crowded.where("NOT follows")
+    sides = [(rest, crowded.where("NOT led_again")), (crowded.where("follows"), rest)]
+    return union_all(_in_tiles(probes.where("probe"), others, screen) for probes, others in sides)
+
+
+def _proven_links(crowded: DataFrame, screen: ItemTest, proof: Proof) -> DataFrame:
+    """A `spanning` part of the similar pairs `_beyond_leaders`, so that a loose crowd's pairs are never shuffled."""
+    loose = broadcast_if_small(crowded.where("NOT follows AND item.id != chosen.id").select("bucket").distinct())
+    evident = materialize(proof.attach(lookup(crowded, loose, ["bucket"], "semi")))
+    similar = _beyond_leaders(evident, screen).where(proof.holds(F.col("a"), F.col("b")))
+    return spanning(similar.withColumns({side: F.col(side).dropFields("evidence") for side in "ab"}))

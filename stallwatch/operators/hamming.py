@@ -10,8 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions import kernels, photos
-from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs, uncrowded_pairs
+from stallwatch.functions import photos
+from stallwatch.operators.buckets import Matcher, is_earlier, similar_pairs, spanning, uncrowded_pairs
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
 
@@ -79,9 +79,7 @@ def connecting_pairs(items: DataFrame, closeness: Closeness) -> DataFrame:
     """
 
     def confirm(candidates: DataFrame) -> DataFrame:
-        nodes = {f"_{side}": F.xxhash64(*(f"{side}.{key}" for key in closeness.keys)) for side in "ab"}
-        links = candidates.withColumns(nodes)
-        return matcher.confirm(links.mapInArrow(kernels.spanning_links(*nodes), links.schema).drop(*nodes))
+        return matcher.confirm(spanning(candidates, closeness.keys))
 
     matcher = _matcher(closeness)
     return similar_pairs(_entries(items, closeness), replace(matcher, confirm=confirm), is_earlier)

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.buckets import ItemTest, Matcher, similar_pairs
+from stallwatch.operators.buckets import ItemTest, Matcher, Proof, similar_pairs
 from stallwatch.operators.frames import with_evaluated
 from stallwatch.operators.joins import lookup
 from stallwatch.workspace import materialize
@@ -55,6 +55,16 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
         similarity = shared / (a_size + b_size - shared)
         return pairs.where(enough(shared, a_size, b_size)).select("a", "b", similarity.alias("similarity"))
 
+    def with_sets(crowded: DataFrame) -> DataFrame:
+        whole = sets.selectExpr("key", "struct(scope, tokens) AS evidence")
+        known = lookup(crowded.withColumn("key", F.col("item.key")), whole, ["key"])
+        return known.withColumn("item", F.col("item").withField("evidence", F.col("evidence"))).drop(*whole.columns)
+
+    def sets_agree(a: Column, b: Column) -> Column:
+        ours, theirs = a["evidence"], b["evidence"]
+        shared = F.size(F.array_intersect(ours["tokens"], theirs["tokens"]))
+        return F.when(ours["scope"] == theirs["scope"], enough(shared, a["size"], b["size"]))
+
     ordered = materialize(_rarest_first(sets).where(F.size("rarest_first") >= _fewest_shared(limit)))
 
     def refine(crowded: DataFrame) -> DataFrame:
@@ -63,7 +73,8 @@ def similar_sets(sets: DataFrame, min_similarity: float, stands_in: ItemTest | N
 
     unplaced = ordered.selectExpr("*", "0L AS parent", "-1 AS place", "size(rarest_first) AS reach", "NULL AS skipped")
     entries = _entries(unplaced, limit).drop("parent")
-    return similar_pairs(entries, Matcher(sketches_agree, confirm, refine, meet_first_here), stands_in)
+    matcher = Matcher(sketches_agree, confirm, refine, meet_first_here, Proof(with_sets, sets_agree))
+    return similar_pairs(entries, matcher, stands_in)
 
 
 def _fewest_shared(share: Fraction) -> Column:

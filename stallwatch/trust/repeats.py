@@ -57,8 +57,8 @@ def _nearest_text(min_similarity: float, sightings: DataFrame, firsts: DataFrame
         return text.compact_agreement(a["bits"], b["bits"]) >= min_similarity
 
     def confirm(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b")
-        return pairs.distinct().withColumn("distance", F.lit(1))
+        # Repeats stay: each task reduces its pairs to one witness per text, so no pair is shuffled.
+        return candidates.selectExpr("struct(a.id, a.second) AS a", "struct(b.id, b.second) AS b", "1 AS distance")
 
     def is_witness(leader: Column, member: Column) -> Column:
         return is_earlier(leader, member) & (leader["id"]["listing_id"] != member["id"]["listing_id"])

@@ -1,7 +1,7 @@
 """Operators against brute force, and the balance they promise when a key is hot."""
 
 import random
-from itertools import combinations
+from itertools import combinations, islice
 from statistics import median
 
 import numpy as np
@@ -20,6 +20,7 @@ from stallwatch.operators.sightings import Sightings
 from stallwatch.operators.timeline import BLOCK, COLD, Timeline
 from stallwatch.schemas import ARRIVAL
 from stallwatch.trust import churn, repeats, velocity
+from stallwatch.workspace import materialize
 from tests.compare import assert_rows
 
 
@@ -51,6 +52,16 @@ def test_timeline_scans_equal_plain_windows(skewed, everything_hot):
         assert_rows(scanned, skewed.withColumn("found", expected).collect())
 
 
+def test_an_as_of_join_scans_the_asking_side_once(spark, skewed, everything_hot):
+    asking, values = materialize(skewed.drop("rare")), skewed.where("rare IS NOT NULL").withColumn("id", -skewed.id - 1)
+    events = asking.unionByName(values, allowMissingColumns=True)
+    timeline = Timeline(events, ["key"], ["at", "id"])
+    joined = timeline.latest(events, found=F.col("rare"))
+    assert timeline.block_count and joined._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    expected = F.last("rare", True).over(Window.partitionBy("key").orderBy("at", "id"))
+    assert_rows(joined, events.withColumn("found", expected).collect())
+
+
 def test_lookup_is_split_for_skew_between_aggregations_on_its_key(spark, configure):
     configure(
         {
@@ -133,6 +144,31 @@ def test_last_and_nearest_match_of_another_owner_in_a_crowd(spark, everything_ho
     assert_rows(crowds.earlier_matches(table, [*order, "id"], closeness).groupBy("id").min("min_distance"), nearest)
 
 
+def test_only_rows_without_a_recent_match_meet_the_whole_crowd(spark, configure, monkeypatch):
+    configure({"spark.stallwatch.tileRows": 100})
+    draw, searched, among_all = random.Random(12), [], crowds._among_all
+    monkeypatch.setattr(crowds, "_among_all", lambda rows, *rest: searched.append(rows) or among_all(rows, *rest))
+    hashes = [sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 4))) for _ in range(3000)]
+    hashes[5] = hashes[2990] = 0xFFF
+    expected = []
+    for id, phash in enumerate(hashes):
+        distances = ((other, distance_if_close(phash, hashes[other], QUARTER_MASKS)) for other in reversed(range(id)))
+        matches = ((id, (other, other, -distance)) for other, distance in distances if distance is not None)
+        expected += islice(matches, 1)
+    rows = [(id, shown, id, id, phash) for id, phash in enumerate(hashes) for shown in (0, 1)]
+    closeness = hamming.Closeness(QUARTER_MASKS, 6)
+    found = crowds.latest_matches(local_rows(spark, rows, SIGHTING), ["at", "owner", "shown"], closeness)
+    assert_rows(found.groupBy("id").agg(F.max("last")), expected)
+    assert (2990, (5, 5, 0)) in expected and searched[0].where("shown = 0").count() < len(hashes) / 50
+
+
+def test_the_nearest_of_simultaneous_matches_is_found_across_blocks(spark, everything_hot):
+    rows = [(1, 1, 7, id, 0b111 if id else 0b1) for id in range(18)] + [(2, 0, 8, 99, 0)]
+    closeness = hamming.Closeness(hamming.WHOLE_SCOPE, 6)
+    found = crowds.latest_matches(local_rows(spark, rows, SIGHTING), ["at", "shown", "owner", "id"], closeness)
+    assert_rows(found.groupBy("id").agg(F.max("last")), [(99, (1, 7, -1))])
+
+
 def test_matches_are_counted_once_across_rooms_tiles_and_quarters(spark, configure):
     configure({"spark.stallwatch.bucketRows": 60, "spark.stallwatch.roomFanOut": 1, "spark.stallwatch.tileRows": 40})
     draw = random.Random(8)
@@ -166,27 +202,40 @@ def test_each_of_two_crowds_in_a_bucket_gets_its_leader(spark, configure):
     assert_rows(links, [(int(later % 3 > 0), later) for later in range(2, 900)])
 
 
-def test_variants_of_one_photo_are_connected_by_few_links(spark):
-    draw = random.Random(11)
-    hashes = list({sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 5))) for _ in range(4000)})
-    differing = np.array(hashes)[:, None] ^ np.array(hashes)
-    close = (np.bitwise_count(differing) <= 6) & np.any([differing & mask == 0 for mask in QUARTER_MASKS], axis=0)
+def assert_few_links_stand_for(links, similar: np.ndarray) -> None:
+    """The links connect the same items as the far more pairs in the matrix, and show the same ones to be later."""
 
     def components(first, second):
-        labels, before = np.arange(len(hashes)), None
+        labels, before = np.arange(len(similar)), None
         while not np.array_equal(labels, before):
             before = labels.copy()
             np.minimum.at(labels, np.r_[first, second], labels[np.r_[second, first]])
         return labels.tolist()
 
-    items = local_rows(spark, [(*item, True) for item in enumerate(hashes)], "id bigint, phash bigint, probe boolean")
-    links = hamming.connecting_pairs(items, hamming.Closeness(QUARTER_MASKS, 6)).select("a.id", "b.id").collect()
-    (earlier, later), all_pairs = np.array(links).T, np.nonzero(np.triu(close, 1))
-    assert len(all_pairs[0]) > 100 * len(hashes) and len(links) < 12 * len(hashes)
-    assert close[earlier, later].all() and set(later) == set(all_pairs[1])
+    (earlier, later), all_pairs = np.array(links.select("a.id", "b.id").collect()).T, np.nonzero(np.triu(similar, 1))
+    assert len(all_pairs[0]) > 100 * len(similar) and len(later) < 12 * len(similar)
+    assert similar[earlier, later].all() and set(later) == set(all_pairs[1])
     assert components(earlier, later) == components(*all_pairs)
 
 
+def test_two_loose_crowds_of_texts_are_connected_by_few_links(spark):
+    draw = random.Random(13)
+    tokens = [[*range(6), *draw.sample(range(6 + key % 2 * 40, 46 + key % 2 * 40), 24)] for key in range(3000)]
+    held = np.array([np.bincount(values, minlength=86) for values in tokens], np.float32)
+    rows = [(key, key, "", values) for key, values in enumerate(tokens)]
+    sets = local_rows(spark, rows, "id bigint, key bigint, scope string, tokens array<bigint>")
+    assert_few_links_stand_for(similar_sets(sets, 0.55, is_earlier), held @ held.T >= 22)
+
+
+def test_variants_of_one_photo_are_connected_by_few_links(spark):
+    draw = random.Random(11)
+    hashes = list({sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 5))) for _ in range(4000)})
+    differing = np.array(hashes)[:, None] ^ np.array(hashes)
+    close = (np.bitwise_count(differing) <= 6) & np.any([differing & mask == 0 for mask in QUARTER_MASKS], axis=0)
+    items = local_rows(spark, [(*item, True) for item in enumerate(hashes)], "id bigint, phash bigint, probe boolean")
+    assert_few_links_stand_for(hamming.connecting_pairs(items, hamming.Closeness(QUARTER_MASKS, 6)), close)
+
+
 def test_a_large_photo_index_is_not_shuffled_to_find_a_few_matches(spark):
     index = spark.range(1_000_000).selectExpr("xxhash64(id) AS fingerprint", "id AS seen")
     new = spark.range(10).selectExpr(f"xxhash64(id) ^ {0b11 << 16 | 0b11 << 32 | 0b11 << 48}L AS fingerprint")
