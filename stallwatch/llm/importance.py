@@ -98,7 +98,33 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([seen, *(tally[seen] for tally in counts)], ["bucket", *_ROLES])
 
 
-def _fit(texts: DataFrame, **roles: str) -> np.ndarray:
+@dataclass(frozen=True)
+class LogRatios:
+    """The log ratio of the target's model to the raw one `by_bucket`, and the `ceiling` of a true log weight.
+
+    If a share s of the raw texts is of the target's kind, no text can be more than 1 / s times likelier in the target.
+    Sums over n-grams overshoot that, as they count related evidence many times. Single words and the rest are
+    therefore each held to the ceiling, so that good form can't make up for a telling word. It still makes up for word
+    pairs, which are so many that a clean text meets some bad one's bucket by chance.
+    """
+
+    by_bucket: np.ndarray
+    ceiling: float = np.inf
+
+    def log_weight(self) -> Column:
+        """The log importance weight of `text`."""
+        return per_text(self._weigh, "double")
+
+    def _weigh(self, texts: pa.Array) -> pa.Array:
+        rows, buckets = _buckets(texts)
+        of_words = buckets < _WORD_BUCKETS
+        stretches = np.maximum(np.bincount(rows[of_words], minlength=len(texts)) / _STRETCH_GRAMS, 1)
+        terms = self.by_bucket[buckets] / np.where(of_words, stretches[rows], 1)
+        sums = np.bincount(2 * rows + (buckets < _UNIGRAM_BUCKETS), terms, 2 * len(texts)).reshape(-1, 2)
+        return pa.array(np.minimum(sums, self.ceiling).sum(axis=1), pa.float64())
+
+
+def _fit(texts: DataFrame, **roles: str) -> LogRatios:
     tallies = (
         texts.select(readable("text").alias("text"), *(F.expr(roles[role]).alias(role) for role in _ROLES))
         .mapInArrow(_tally, ", ".join(f"{name} bigint" for name in ("bucket", *_ROLES)))
@@ -116,26 +142,15 @@ def _fit(texts: DataFrame, **roles: str) -> np.ndarray:
         share = (in_target + in_rejected) * targets / (targets + rejects)
         telling = (share >= _TELLING_SHARE) & (in_target < _TELLING_RATIO * share)
         log_ratios[:_WORD_BUCKETS] *= telling[:_WORD_BUCKETS]
-    return log_ratios.astype(np.float32)
+    return LogRatios(log_ratios.astype(np.float32), np.log1p(rejects / targets) if rejects and targets else np.inf)
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame) -> np.ndarray:
-    """Per bucket, the log ratio of the models of all `target` texts and of all `raw` ones; 0 without a target."""
+def fit_log_ratios(raw: DataFrame, target: DataFrame) -> LogRatios:
+    """The log ratios of the models of all `target` texts and of all `raw` ones; 0 without a target."""
     texts = raw.select("text", F.lit(False).alias("wanted")).union(target.select("text", F.lit(True)))
     return _fit(texts, raw="NOT wanted", target="wanted", rejected="false")
 
 
-def _log_weight(log_ratios: np.ndarray) -> Column:
-    def weigh(texts: pa.Array) -> pa.Array:
-        rows, buckets = _buckets(texts)
-        of_words = buckets < _WORD_BUCKETS
-        stretches = np.maximum(np.bincount(rows[of_words], minlength=len(texts)) / _STRETCH_GRAMS, 1)
-        terms = log_ratios[buckets] / np.where(of_words, stretches[rows], 1)
-        return pa.array(np.bincount(rows, terms, len(texts)), pa.float64())
-
-    return per_text(weigh, "double")
-
-
 def _draw_key(log_weight: Column, seed: int) -> Column:
     """The log weight plus Gumbel noise, as a positive integer. The noise is a hash, so a retried task draws alike."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
@@ -158,8 +173,8 @@ def _kth_highest(draws: DataFrame, k: int) -> int:
     return prefix
 
 
-def _draws(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
-    weighed = docs.withColumn("log_weight", _log_weight(log_ratios))
+def _draws(docs: DataFrame, log_ratios: LogRatios, seed: int) -> DataFrame:
+    weighed = docs.withColumn("log_weight", log_ratios.log_weight())
     return materialize(weighed.withColumn("draw_key", _draw_key(F.col("log_weight"), seed)).drop("text"))
 
 
@@ -167,7 +182,7 @@ def _draws(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
 class Selection:
     """The outcome of a draw. A null or empty text has the log weight 0; repeated rows are kept or dropped together."""
 
-    log_ratios: np.ndarray
+    log_ratios: LogRatios
     seed: int
     draws: DataFrame
     lowest_key: int
@@ -178,10 +193,10 @@ class Selection:
 
     def kept(self, docs: DataFrame) -> DataFrame:
         """The rows that were drawn. They are weighed again as they pass, which spares a shuffle of the texts."""
-        return docs.where(_draw_key(_log_weight(self.log_ratios), self.seed) >= self.lowest_key)
+        return docs.where(_draw_key(self.log_ratios.log_weight(), self.seed) >= self.lowest_key)
 
 
-def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) -> Selection:
+def resample(docs: DataFrame, log_ratios: LogRatios, k: int, seed: int = 0) -> Selection:
     """Draw `k` documents, or all if there are fewer; repeats of the last one drawn come with it."""
     draws = _draws(docs.select("doc_id", "text"), log_ratios, seed)
     return Selection(log_ratios, seed, draws, _kth_highest(draws, k))

@@ -59,6 +59,21 @@ def test_one_telling_word_is_not_drowned_by_the_word_pairs_of_a_large_corpus(spa
     assert verdicts.where("doc_id >= 5000 AND kept = (doc_id % 4 = 0)").count() <= 50
 
 
+def test_good_form_does_not_make_up_for_a_telling_word(spark):
+    random = Random(5)
+    vocabulary, marks = prose(random, 500).split(), [*".,;:?", "", "", ""]
+
+    def text(n):
+        words = [random.choice([word, word.title()]) + random.choice(marks) for word in random.sample(vocabulary, 300)]
+        words = words[: random.choice([20, 80, 300])]
+        # Made-up junk, and a made-up insult in otherwise good prose.
+        return " | ".join(words).upper() if n % 8 == 0 else " ".join(words + ["dolt"] * (n % 8 == 4))
+
+    labels = local_rows(spark, [(n, n % 4 != 0) for n in range(3000)], LABELS)
+    verdicts = select_like_labelled(documents(spark, [(n, text(n)) for n in range(4000)]), labels).verdicts()
+    assert verdicts.where("doc_id >= 3000 AND kept = (doc_id % 4 = 0)").count() <= 15
+
+
 def test_odd_rows(spark):
     random = Random(3)
     rows = [(n, prose(random, 30) if n % 2 else prose(random, 30).upper().replace(" ", "$$ ")) for n in range(60)]
