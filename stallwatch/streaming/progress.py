@@ -37,10 +37,10 @@ class Progress:
             *schemas.LOG_PARTITION, "kafka_offset AS low_offset", "kafka_offset + 1 AS committed_offset"
         )
         reading = (
-            union_all([self.offsets.read(before=batch.id), done, extent])
+            union_all([self.offsets.read(before=batch.id), done, extent.withColumn("retained", F.col("low_offset"))])
             .groupBy(*schemas.LOG_PARTITION)
             .agg(
-                F.expr("coalesce(min(low_offset), max(high_offset)) AS low_offset"),
+                F.expr("coalesce(max(retained), min(low_offset), max(high_offset)) AS low_offset"),
                 F.expr("coalesce(max(committed_offset), min(low_offset), max(high_offset)) AS committed_offset"),
                 F.expr("greatest(max(high_offset), max(committed_offset)) AS high_offset"),
             )

@@ -18,13 +18,15 @@ from stallwatch.plans.changes import with_archive_form, with_arrival_hour
 from stallwatch.queries import detection, warehouse
 from stallwatch.sources.dataset import read_table, table_path, working_lake
 from stallwatch.sources.lake import Lake
-from stallwatch.sources.log import FileSource, Replay
+from stallwatch.sources.log import EXTENT, FileSource, Replay
 from stallwatch.streaming import dashboards, signals
 from stallwatch.streaming.archiver import Archiver
 from stallwatch.streaming.detector import Detector
 from stallwatch.streaming.dimensions import ListingDimension
 from stallwatch.streaming.job import Batch, StreamJob
+from stallwatch.streaming.progress import Progress
 from stallwatch.streaming.risk_tables import LatestRisk, RiskLoader
+from stallwatch.tasks import Tasks
 from tests.compare import assert_rows, assert_same, connect, stated
 from tests.rows import START_MS, change, listing, messages, write_rows
 
@@ -203,6 +205,16 @@ def test_a_batch_reports_its_exact_latency_percentiles(spark, tmp_path):
     assert progress.readings().select("latency_p50_ms", "latency_p95_ms").first() == pytest.approx(expected)
 
 
+def test_a_consumers_low_offset_follows_the_logs_retention(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path), "detector", schemas.DETECTOR_GROUP)
+    with Tasks(spark) as tasks:
+        for number, (retained_from, low) in enumerate([(0, 0), (8, 8), (None, 8)]):
+            done = local_rows(spark, [("t", 0, 10 + number)], "topic string, kafka_partition int, kafka_offset bigint")
+            extent = local_rows(spark, [("t", 0, retained_from, 20)], EXTENT)
+            offsets = progress.commit(done, extent, Batch(number, tasks))
+            assert_rows(offsets.select("low_offset", "committed_offset", "high_offset"), [(low, 11 + number, 20)])
+
+
 def test_an_idle_detector_keeps_reporting(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     detector, deadline = landed_detector(spark, tmp_path), time.monotonic() + 90
