@@ -44,15 +44,16 @@ def with_keys_of(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return lookup(table, F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted.distinct(), keys, "semi")
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sifted(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """The `rows` whose `key`, a 64-bit hash, is among those `wanted`, and a few others. They aren't shuffled.
 
     The wanted keys are broadcast as a Bloom filter, which has a bounded number of cells however many keys there are.
+    With `how` "anti", the result is all the other rows, none of which is wanted.
     """
     cell = F.col(key).bitwiseAND(_SIEVE_CELLS - 1)
     marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (32, 38, 44)))
     sieve = F.broadcast(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(marks).alias("_marks")))
-    return rows.join(sieve, (cell == F.col("_cell")) & (F.col("_marks").bitwiseAND(marks) == marks), "semi")
+    return rows.join(sieve, (cell == F.col("_cell")) & (F.col("_marks").bitwiseAND(marks) == marks), how)
 
 
 def sized(table: DataFrame) -> DataFrame | None:
