@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import MAX_BROADCAST_ROWS, lookup, sifted
 from stallwatch.session import shuffle_partitions
+from stallwatch.workspace import materialize
 
 _BLOCKS_PER_TASK = 4
 
@@ -27,6 +28,21 @@ def join_facts(rows: DataFrame, facts: DataFrame, how: str = "left", **keys: Col
     return joined.withColumns({name: F.col(prefix + name) for name in added}).drop(*renamed.columns)
 
 
+def filter_by_facts(rows: DataFrame, facts: DataFrame, how: str, **keys: Column) -> DataFrame:
+    """`join_facts` as a semi or anti join, for rows with long texts. The last of the `keys` is a 64-bit hash.
+
+    Few facts are broadcast. Of more, only a Bloom filter of bounded size is, and only the rows that it can't rule out
+    are shuffled; an anti join then reads `rows` twice.
+    """
+    facts = materialize(facts)
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return join_facts(rows, F.broadcast(facts), how, **keys)
+    *_, hashed = keys
+    packed = rows.select(*(value.alias(name) for name, value in keys.items()), F.struct("*").alias("row"))
+    checked = lookup(sifted(packed, facts, hashed), facts, list(keys), how)
+    return (checked.union(sifted(packed, facts, hashed, how)) if how == "anti" else checked).select("row.*")
+
+
 def with_total_before(rows: DataFrame, key: str, order: Sequence[str], weight: Column | str, name: str) -> DataFrame:
     """Add the sum of `weight` over the key's earlier rows. `rows` are read twice.
 

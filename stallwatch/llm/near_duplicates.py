@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import join_facts
+from stallwatch.llm.frames import filter_by_facts
 from stallwatch.llm.set_trie import RankedSets, similar_sets
 from stallwatch.llm.shingles import Similarity
 from stallwatch.llm.words import WORD_CHARACTER
@@ -62,7 +62,7 @@ def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct suspect text once: its `text_key`, `copies` and `shingles`, and a `node` number."""
-    suspects = join_facts(texts, broadcast_if_small(_suspects(texts, similarity)), "semi", owner=F.xxhash64("text"))
+    suspects = filter_by_facts(texts, _suspects(texts, similarity), "semi", owner=F.xxhash64("text"))
     return materialize(
         suspects.groupBy(_text_key())
         .agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
