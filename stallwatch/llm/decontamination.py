@@ -14,7 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import join_facts
+from stallwatch.llm.frames import filter_by_facts, join_facts
+from stallwatch.operators.frames import first_per_key
 from stallwatch.operators.joins import broadcast_if_small, lookup, sifted
 from stallwatch.workspace import materialize
 
@@ -83,8 +84,8 @@ def _document_keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
 
 
-def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Every `window` of a document that matches an `item_id`, once or several times."""
+def _seed_tables(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """The seeds of the documents that the benchmark may have too, and all of its own, with their surroundings."""
     item_seeds = materialize(
         _seeds(benchmark, ["item_id"], seeds)
         .select("item_id", "seed", _surroundings(seeds), F.least(F.size("words"), F.lit(seeds.window)))
@@ -95,6 +96,12 @@ def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataF
     doc_seeds = sifted(_seeds(docs, [value.alias(name) for name, value in keys.items()], seeds), item_seeds, "seed")
     # The stage ends here. With the comparisons below, its loop over all words would be too long for the JVM to compile.
     doc_seeds = materialize(doc_seeds.select(*keys, "at", "seed", _surroundings(seeds).alias("ours")))
+    return doc_seeds, item_seeds
+
+
+def _windows(doc_seeds: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Every `window` of a document that matches an `item_id`, once or several times."""
+    keys = _document_keys()
     equal = F.zip_with("ours", "theirs", lambda ours, theirs: ours == theirs)
     hits = lookup(doc_seeds, item_seeds, ["seed"]).withColumn("equal", equal)
 
@@ -134,7 +141,7 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """
     keys = _document_keys()
     found = (
-        _windows(docs, benchmark, seeds)
+        _windows(*_seed_tables(docs, benchmark, seeds), seeds)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"), _merged(F.collect_set("window")).alias("spans"))
     )
@@ -150,7 +157,14 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows in which `with_overlaps` finds nothing."""
+    """The rows in which `with_overlaps` finds nothing.
+
+    One overlap is enough, so each hit is first compared with just one passage that has its seed. Only the documents
+    that this leaves in doubt meet the others, and an instruction that thousands of items share costs as much as one.
+    """
     keys = _document_keys()
-    contaminated = _windows(docs, benchmark, seeds).select(*keys).distinct()
-    return join_facts(docs, broadcast_if_small(contaminated), "anti", **keys)
+    doc_seeds, passages = _seed_tables(docs, benchmark.select(F.lit(0).alias("item_id"), "text"), seeds)
+    examples = materialize(first_per_key(passages, ["seed"], ["width", "theirs"]))
+    evident = broadcast_if_small(_windows(doc_seeds, examples, seeds).select(*keys).distinct())
+    others = _windows(lookup(doc_seeds, evident, list(keys), "anti"), passages, seeds).select(*keys).distinct()
+    return filter_by_facts(docs, evident.union(others), "anti", **keys)

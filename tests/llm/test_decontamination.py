@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from stallwatch.llm import decontamination
 from stallwatch.llm.decontamination import SpacedSeeds, drop_contaminated, with_overlaps
 from stallwatch.operators.frames import local_rows
 from tests.compare import assert_rows
@@ -43,6 +44,26 @@ def test_overlaps_equal_brute_force(spark):
         assert (row.contaminated, row.overlap_words) == (bool(places), len(places))
 
 
+def test_an_instruction_that_many_items_share_is_compared_once(spark, monkeypatch):
+    random = Random(4)
+    instruction, opening = prose(random, 20), prose(random, 11)
+    items = [f"{instruction} {prose(random, 20)}" for _ in range(300)]
+    # The last two texts have only seeds that the last two items share, and each overlaps another of those.
+    items += [f"{prose(random, 12)} {opening}", f"{opening} {prose(random, 12)}"]
+    texts = [f"{instruction} {prose(random, 20)}" for _ in range(300)]
+    texts += [prose(random, 40), f"up down {opening}", f"{opening} up down"]
+    hits, windows = [], decontamination._windows
+
+    def counted_windows(doc_seeds, item_seeds, seeds):
+        hits.append(doc_seeds.join(item_seeds, "seed").count())
+        return windows(doc_seeds, item_seeds, seeds)
+
+    monkeypatch.setattr(decontamination, "_windows", counted_windows)
+    kept = drop_contaminated(documents(spark, enumerate(texts)), local_rows(spark, list(enumerate(items)), ITEM))
+    assert_rows(kept.select("doc_id"), [(300,)])
+    assert sum(hits) < 3 * 20 * len(texts)
+
+
 def test_odd_rows(spark):
     random = Random(2)
     item, nameless = prose(random, 30), prose(random, 15)
