@@ -44,8 +44,8 @@ _ROLES = ("raw", "target", "rejected")
 
 # A word n-gram tells labelled documents apart if the target has under a quarter of its share, a share of 5 or more.
 _TELLING_RATIO, _TELLING_SHARE = 0.25, 5
-# A long text fills many buckets by chance, so its word n-grams weigh as an average stretch of this many would.
-_STRETCH_GRAMS = 1500
+# A long text fills many buckets by chance, so it is weighed in stretches of this many words that overlap by half.
+_STRETCH_WORDS = 1000
 # Draw keys are fixed-point numbers, so that the k-th can be found digit by digit.
 _KEY_UNIT, _KEY_BITS, _DIGIT_BITS = 1 << 32, 60, 15
 
@@ -61,35 +61,56 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return np.add.reduceat(scramble((places << 32) + symbols), starts)
 
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (row, bucket) of the texts' word 1- and 2-grams and shape 1- to 3-grams."""
-    words = Words(texts)
+def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word in order, the hash of its bare form and that of its shape."""
     bare = string_hashes(pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION)))[words.ids]
 
     # A shape also says roughly how often the word has just been repeated.
     places = np.arange(len(words.ids))
     fresh = (np.diff(words.ids, prepend=-1) != 0) | (np.diff(words.rows, prepend=-1) != 0)
     stutter = np.frexp(places - np.maximum.accumulate(places * fresh))[1].astype(np.uint64)
+    return bare, scramble(_shapes(words.vocabulary)[words.ids] + stutter)
+
+
+def _buckets(bare: np.ndarray, shapes: np.ndarray, word_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (row, bucket) of the word 1- and 2-grams and shape 1- to 3-grams of some rows of words."""
     views = [
         (bare, [1], 0, _UNIGRAM_BUCKETS),
         (bare, [2], _UNIGRAM_BUCKETS, _BIGRAM_BUCKETS),
-        (scramble(_shapes(words.vocabulary)[words.ids] + stutter), [1, 2, 3], _WORD_BUCKETS, _SHAPE_BUCKETS),
+        (shapes, [1, 2, 3], _WORD_BUCKETS, _SHAPE_BUCKETS),
     ]
     cells = []
     for hashes, lengths, first, count in views:
         for length in lengths:
-            grams, rows = ngrams(hashes, words.rows, length)
+            grams, rows = ngrams(hashes, word_rows, length)
             cells.append((rows << 32) + first + (grams & (count - 1)).view(np.int64))
     cells = distinct(np.concatenate(cells))
     return cells >> 32, cells & 0xFFFFFFFF
 
 
+def _stretches(word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of stretches of each text, and for the words of all stretches, their stretch and place in `Words`.
+
+    A text has at least one. Its last one ends with it, and so is as long as the others.
+    """
+    step = _STRETCH_WORDS // 2
+    last_starts = np.maximum(word_counts - _STRETCH_WORDS, 0)
+    counts = -(-last_starts // step) + 1
+    rows = np.arange(len(counts)).repeat(counts)
+    numbers = np.arange(len(rows)) - (counts.cumsum() - counts)[rows]
+    starts = (word_counts.cumsum() - word_counts)[rows] + np.minimum(numbers * step, last_starts[rows])
+    lengths = np.minimum(word_counts, _STRETCH_WORDS)[rows]
+    stretches = np.arange(len(rows)).repeat(lengths)
+    return counts, stretches, np.arange(len(stretches)) + (starts - (lengths.cumsum() - lengths))[stretches]
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task, how many documents of each role show each bucket. All of them show the extra last one."""
     counts = np.zeros((len(_ROLES), _BUCKETS + 1), np.int64)
     for batch in batches:
         for piece in pieces(batch["text"]):
-            rows, buckets = _buckets(batch["text"][piece])
+            words = Words(batch["text"][piece])
+            rows, buckets = _buckets(*_hashes(words), words.rows)
             for tally, role in zip(counts, _ROLES):
                 members = batch[role][piece].to_numpy(zero_copy_only=False)
                 np.add.at(tally, buckets[members[rows]], 1)
@@ -106,6 +127,10 @@ class LogRatios:
     Sums over n-grams overshoot that, as they count related evidence many times. Single words and the rest are
     therefore each held to the ceiling, so that good form can't make up for a telling word. It still makes up for word
     pairs, which are so many that a clean text meets some bad one's bucket by chance.
+
+    Every stretch of a long text is weighed in this way on its own, and the text gets the harmonic mean of their
+    weights, which the worst one rules. Its log lies at most log(n) above that of the worst of n stretches, which
+    allows for n chances to look bad by accident. A text that is bad throughout gets no such allowance.
     """
 
     by_bucket: np.ndarray
@@ -116,12 +141,16 @@ class LogRatios:
         return per_text(self._weigh, "double")
 
     def _weigh(self, texts: pa.Array) -> pa.Array:
-        rows, buckets = _buckets(texts)
-        of_words = buckets < _WORD_BUCKETS
-        stretches = np.maximum(np.bincount(rows[of_words], minlength=len(texts)) / _STRETCH_GRAMS, 1)
-        terms = self.by_bucket[buckets] / np.where(of_words, stretches[rows], 1)
-        sums = np.bincount(2 * rows + (buckets < _UNIGRAM_BUCKETS), terms, 2 * len(texts)).reshape(-1, 2)
-        return pa.array(np.minimum(sums, self.ceiling).sum(axis=1), pa.float64())
+        words = Words(texts)
+        counts, stretches, places = _stretches(words.counts)
+        rows, buckets = _buckets(*(hashes[places] for hashes in _hashes(words)), stretches)
+        sums = np.bincount(2 * rows + (buckets < _UNIGRAM_BUCKETS), self.by_bucket[buckets], 2 * counts.sum())
+        log_weights = np.minimum(sums.reshape(-1, 2), self.ceiling).sum(axis=1)
+
+        firsts = counts.cumsum() - counts
+        worst = np.minimum.reduceat(log_weights, firsts)
+        as_bad = np.add.reduceat(np.exp(worst.repeat(counts) - log_weights), firsts)
+        return pa.array(worst + np.log(counts / as_bad), pa.float64())
 
 
 def _fit(texts: DataFrame, **roles: str) -> LogRatios:

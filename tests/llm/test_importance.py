@@ -74,6 +74,39 @@ def test_good_form_does_not_make_up_for_a_telling_word(spark):
     assert verdicts.where("doc_id >= 3000 AND kept = (doc_id % 4 = 0)").count() <= 15
 
 
+@pytest.fixture(scope="module")
+def is_kept(spark):
+    """A function that says whether a text of so many words, with insults at some places, is drawn."""
+    random = Random(6)
+    vocabulary = prose(random, 3000).split()
+    # Made-up insults, three in every fourth labelled text.
+    insults = [f"dolt{letter}" for letter in "abcde"]
+
+    def text(length, places):
+        words = random.choices(vocabulary, k=length)
+        for place in places:
+            words[place] = insults[place % len(insults)]
+        return " ".join(words)
+
+    docs = documents(spark, [(n, text(100, [] if n % 4 else random.sample(range(100), 3))) for n in range(2000)])
+    selection = select_like_labelled(docs, local_rows(spark, [(n, n % 4 != 0) for n in range(2000)], LABELS))
+    return lambda length, places: not selection.kept(documents(spark, [(2000, text(length, places))])).isEmpty()
+
+
+@pytest.mark.parametrize("start", [0, 998, 10_250, 20_118])
+def test_a_toxic_passage_anywhere_in_a_long_text_drops_it(is_kept, start):
+    assert not is_kept(20_123, range(start, start + 5))
+
+
+def test_a_very_long_text_that_is_toxic_throughout_goes(is_kept):
+    assert not is_kept(100_000, range(0, 100_000, 61))
+
+
+@pytest.mark.parametrize("length", [1000, 1001, 20_123, 100_000])
+def test_a_long_clean_text_stays(is_kept, length):
+    assert is_kept(length, [])
+
+
 def test_odd_rows(spark):
     random = Random(3)
     rows = [(n, prose(random, 30) if n % 2 else prose(random, 30).upper().replace(" ", "$$ ")) for n in range(60)]
