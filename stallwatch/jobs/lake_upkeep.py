@@ -21,14 +21,18 @@ class LostMessages(RuntimeError):
 
 
 def bootstrap(lake: Lake, export: Export, exported_at: datetime) -> None:
-    """Load a database export into the lake as snapshot rows, without a shuffle."""
+    """Load a database export into the lake as snapshot rows, without a shuffle or a sort.
+
+    Each table is appended on its own: Spark sorts all rows of a task by folder, unless it can see that they share
+    one. After a stop between two tables, the same call completes the load and otherwise adds only copies.
+    """
     tables = {
         schemas.SELLERS_TOPIC: export.sellers,
         schemas.LISTINGS_TOPIC: export.listings,
         schemas.INTERACTIONS_TOPIC: export.listing_interactions,
     }
-    snapshots = union_all(snapshot_rows(rows, topic, exported_at) for topic, rows in tables.items())
-    lake.append_arranged(snapshots, order=())
+    for topic, rows in tables.items():
+        lake.append_arranged(snapshot_rows(rows, topic, exported_at), order=())
 
 
 def _folder_words(lake: DataFrame, *measures: Column) -> DataFrame:

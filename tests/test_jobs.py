@@ -28,6 +28,7 @@ from stallwatch.streaming.archiver import archiver_progress
 from stallwatch.streaming.risk_log import RiskLog
 from tests.compare import assert_rows, assert_same, connect, stated
 from tests.rows import START, change, listing, messages, write_dataset, write_rows
+from tests.stages import stages_of
 
 
 @pytest.fixture
@@ -255,6 +256,17 @@ def test_logged_changes_win_over_a_bootstrapped_export(spark, awkward_dir, lake)
     assert all(merged[listing_id] == row for listing_id, row in logged.items())
 
 
+def test_bootstrap_streams_an_export_into_its_folders_without_buffering_it(spark, awkward_dir, tmp_path):
+    lake, export = Lake(spark, str(tmp_path)), read_export(spark, awkward_dir)
+    stages = stages_of(spark, lambda: lake_upkeep.bootstrap(lake, export, datetime(2025, 3, 1, 5)))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+
+    sizes = {f"mkt.public.{name}": rows.count() for name, rows in export._asdict().items()}
+    assert_rows(lake.read().groupBy("topic").count(), list(sizes.items()))
+    folders = {path.parent for path in tmp_path.rglob("*.parquet")}
+    assert folders == {tmp_path / f"topic={topic}/dt=2025-03-01/hour=05" for topic in sizes}
+
+
 def test_running_cloud_deliveries_again_stores_no_second_copy(awkward_dir, benchmark_file, tmp_path, monkeypatch):
     # The token is made up for the tests.
     monkeypatch.setenv(TOKEN_VARIABLE, "demo-token")
