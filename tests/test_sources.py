@@ -15,7 +15,7 @@ from stallwatch.cli import main
 from stallwatch.operators.frames import local_rows
 from stallwatch.sources import catalog, log
 from stallwatch.sources.benchmarks import read_benchmarks, write_benchmarks
-from stallwatch.sources.lake import append_by_hour
+from stallwatch.sources.lake import append_by_hour, arrange_for_files
 from stallwatch.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from stallwatch.tasks import Tasks
 from tests.awkward import LOCATIONS
@@ -80,6 +80,14 @@ def test_files_that_a_killed_writer_left_behind_never_join_a_later_append(spark,
     assert_rows(spark.read.parquet(str(tmp_path / "hour=05")), [(2,)])
 
 
+def test_a_folder_with_most_of_the_rows_is_shared_between_tasks(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id < 1000, 4, 5) AS hour")
+    shares = arrange_for_files(rows, ["hour"], ["id"]).groupBy("hour", F.spark_partition_id()).count().collect()
+    small, large = ([count for hour, _, count in shares if hour == wanted] for wanted in (4, 5))
+    assert small == [1000]
+    assert sum(large) == 199_000 and max(large) < 100_000
+
+
 def test_publishing_never_drops_a_table_that_owns_its_files(spark, tmp_path):
     catalog.create_schema(spark, "other_team", str(tmp_path / "schema"))
     spark.range(2).write.saveAsTable("other_team.figures")

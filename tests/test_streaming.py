@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stallwatch import schemas
+from stallwatch import rules, schemas
 from stallwatch.jobs.cloud import CloudConsumer
 from stallwatch.operators.frames import local_rows
 from stallwatch.operators.offsets import offset_words
@@ -27,8 +27,11 @@ from stallwatch.streaming.job import Batch, StreamJob
 from stallwatch.streaming.progress import Progress
 from stallwatch.streaming.risk_tables import LatestRisk, RiskLoader
 from stallwatch.tasks import Tasks
+from stallwatch.trust import repeats
+from stallwatch.workspace import materialize
 from tests.compare import assert_rows, assert_same, connect, stated
 from tests.rows import START_MS, change, listing, messages, write_rows
+from tests.stages import stages_of
 
 
 def stop_before_commit(job: StreamJob, batch_id: int) -> None:
@@ -269,3 +272,22 @@ def test_catching_up_survives_a_stop_midway(spark, awkward_dir, tmp_path):
     stop_before_commit(archiver(), 0)
     archiver().drain()
     assert_same(reconciliation.lake_coverage(earlier, lake.read()), stated("lake_catch_up", awkward_dir))
+
+
+def test_texts_that_resemble_no_other_stay_out_of_the_comparison(spark):
+    # Made-up texts that are all unlike, except that the last is the first with one more word.
+    count, likeness = 2000, repeats.text_likeness()
+    words = f"transform(sequence(1, if(id = {count}, 21, 20)), word -> concat('w', id % {count}, 'x', word))"
+    listings = spark.range(count + 1).selectExpr(
+        *("0L AS batch", "id AS kafka_ts_ms", "0 AS kafka_partition", "id AS kafka_offset", "id AS listing_id"),
+        *("'car' AS category", "'' AS title", f"array_join({words}, ' ') AS description"),
+    )
+    sightings = materialize(likeness.sightings(listings))
+    firsts, repeated = repeats.first_sightings(sightings, sightings.limit(0)), []
+
+    def compare() -> None:
+        repeated.extend(likeness.nearest(sightings, firsts).dropna().select("listing_id", "min_distance").collect())
+
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, compare))
+    assert repeated == [(count, 1)]
+    assert shuffled < 1.5 * rules.SIGNATURE_BANDS * count
